@@ -1,0 +1,178 @@
+"""Requests set against prices in time: those known then, the next that fits, the following day's.
+
+Pairing requests with observations would be quadratic, so none of these does it.
+"""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pricetrail.functions.clock import DAY
+from pricetrail.operators.facets import Facets, per_facet, profile, with_facet
+from pricetrail.operators.history import product_timeline
+from pricetrail.operators.offers import OBSERVATION_ORDER, priced
+from pricetrail.operators.search import CHEAPEST_FIRST, OFFERS_SHOWN
+from pricetrail.plans.asof import aggregate_up_to
+from pricetrail.plans.crossing import next_at_or_below
+from pricetrail.plans.intervals import TimeGrid
+from pricetrail.plans.ranking import top_per_key
+from pricetrail.plans.scratch import materialize
+from pricetrail.plans.skew import HotKeys, fan_out, lookup
+from pricetrail.plans.timeline import (
+    Timeline,
+    following,
+    previous,
+    running_max,
+    running_min,
+    running_sum,
+)
+
+WATCH_FOR = DAY
+
+
+def answer_as_of(
+    requests: DataFrame, products: DataFrame, history: DataFrame, limit: int = OFFERS_SHOWN
+) -> DataFrame:
+    """Answer each request from the prices that were known at its ``requested_at``.
+
+    Every price holds over a span of time, which is covered by cells of a time grid. Each facet
+    keeps its cheapest offers per cell, and a request picks from the few cells around its instant.
+    """
+    grid = TimeGrid.fitting(requests, "requested_at")
+    timeline = product_timeline(history)
+    matched = Facets(requests).match(products).select("product_id", "facets")
+    spans = _contenders(_price_spans(history, timeline, grid), matched, timeline.hot, grid, limit)
+    cell = ["facet", "cell"]
+    shortlists = top_per_key(per_facet(grid.cover(spans)), cell, CHEAPEST_FIRST, limit).drop("rank")
+
+    around = grid.cells_around(grid.at_or_before("requested_at"))
+    probes = with_facet(requests).select(
+        "request_id", "requested_at", "max_price", "facet", F.explode(around).alias("cell")
+    )
+    fitting = lookup(probes, shortlists, cell, ["request_id"]).where("price <= max_price")
+    answers = materialize(
+        top_per_key(fitting, ["request_id"], CHEAPEST_FIRST, limit).select(
+            "request_id", "rank", "product_id", "price", F.col("requested_at").alias("at")
+        )
+    )
+
+    shown = answers.select("product_id").distinct()
+    sightings = timeline.hot.join(priced(history), shown, ["obs_id"], "semi").select(
+        "product_id", "parsed_at", F.col("parsed_at").alias("at")
+    )
+    dated = aggregate_up_to(
+        answers, sightings, ["product_id"], "at", parsed_at=running_max("parsed_at")
+    )
+    return dated.drop("at")
+
+
+def _price_spans(history: DataFrame, timeline: Timeline, grid: TimeGrid) -> DataFrame:
+    """The ticks from ``start`` up to ``stop`` at which each price was its product's latest."""
+    paired = timeline.scan(priced(history), old_price=previous("price"))
+    changes = paired.where(~F.col("price").eqNullSafe(F.col("old_price")))
+    return timeline.scan(changes, until=following("parsed_at")).select(
+        "product_id",
+        "price",
+        F.greatest(grid.at_or_after("parsed_at"), F.lit(0)).alias("start"),
+        F.least(grid.at_or_after("until"), F.lit(grid.n_ticks)).alias("stop"),
+    )
+
+
+def _contenders(
+    spans: DataFrame, matched: DataFrame, hot_products: HotKeys, grid: TimeGrid, limit: int
+) -> DataFrame:
+    """The pieces of spans that can reach a shortlist, with the facets of their products.
+
+    Within a top cell, a price has no chance if ``limit`` cheaper ones of products with the same
+    facets hold throughout. That leaves a few prices per cell for the finer levels.
+    """
+    matched = materialize(matched.withColumn("profile", profile())).where(F.size("facets") > 0)
+    spans = materialize(hot_products.join(spans, matched.drop("facets"), ["start"]))
+    pieces = grid.split_at_top_cells(spans)
+    place = ["profile", "top_cell"]
+    steady = materialize(top_per_key(pieces.where("fills_it"), place, CHEAPEST_FIRST, limit))
+    offer = F.struct(*CHEAPEST_FIRST)
+    bars = steady.where(F.col("rank") == limit).select(*place, offer.alias("bar"))
+    passing = lookup(pieces.where("NOT fills_it"), bars, place, ["product_id", "start"], "left")
+    passing = passing.where(F.col("bar").isNull() | (offer < F.col("bar")))
+    columns = ["product_id", "price", "start", "stop"]
+    contenders = steady.select(columns).unionByName(passing.select(columns))
+    return hot_products.join(contenders, matched.drop("profile"), ["start"])
+
+
+def first_hits(requests: DataFrame, products: DataFrame, history: DataFrame) -> DataFrame:
+    """Per request, taken as a standing alert: the first later observation that fits it, if any."""
+    grid = TimeGrid.fitting(requests, "requested_at")
+    matched = materialize(Facets(requests).match(products).select("product_id", "facets"))
+    # All observations after the last request are equally "later", so they share one tick.
+    tick = F.least(grid.at_or_after("parsed_at"), F.lit(grid.n_ticks))
+    later = priced(history).withColumn("tick", tick).where(F.col("tick") > 0)
+    hot_products = HotKeys.find(history, ["product_id"])
+    sightings = per_facet(hot_products.join(fan_out(later), matched, ["obs_id"]))
+
+    watches = with_facet(requests).select(
+        "request_id",
+        "facet",
+        grid.at_or_before("requested_at").alias("tick"),
+        F.col("max_price").alias("bound"),
+    )
+    lows = sightings.select("facet", "tick", F.col("price").alias("value"))
+    triggered = materialize(next_at_or_below(watches, lows, ["facet"], grid.n_ticks))
+
+    moment = ["facet", "tick"]
+    hit = F.struct(*OBSERVATION_ORDER, "product_id", "price")
+    candidates = (
+        sightings.join(triggered.select(moment).distinct(), moment, "semi")
+        .groupBy(*moment, F.col("price").alias("bound"))
+        .agg(F.min(hit).alias("candidate"))
+    )
+    hits = aggregate_up_to(triggered, candidates, moment, "bound", hit=running_min("candidate"))
+    return requests.join(hits, "request_id", "left").select(
+        "request_id", "hit.obs_id", "hit.product_id", "hit.price", "hit.parsed_at"
+    )
+
+
+def following_hits(
+    requests: DataFrame, sightings: DataFrame, span: timedelta = WATCH_FOR
+) -> DataFrame:
+    """Per request with any: the fitting sightings in the ``span`` from it on, and the cheapest.
+
+    Sightings are distinct priced listings, matched by their own titles. They are tallied by price
+    in every cell of a time grid, and a request adds up the cells that cover its span.
+    """
+    grid = TimeGrid.fitting(requests, "requested_at")
+    start = grid.at_or_before("requested_at")
+    seen = grid.at_or_before("parsed_at")
+    first_seen, last_seen = sightings.agg(F.min(seen), F.max(seen)).first()
+    spans = with_facet(requests).select(
+        "request_id",
+        "requested_at",
+        "facet",
+        F.col("max_price").alias("price"),
+        start.alias("start"),
+        (start + grid.ticks_in(span)).alias("stop"),
+    )
+    overlaps = (F.col("stop") > F.lit(first_seen)) & (F.col("start") <= F.lit(last_seen))
+    probes = materialize(grid.cover(spans.where(overlaps)))
+
+    cell = ["facet", "cell"]
+    matches = per_facet(Facets(requests).match(fan_out(sightings)))
+    tallies = (
+        matches.withColumn("cell", F.explode(grid.cells_around(seen)))
+        .join(probes.select(cell).distinct(), cell, "semi")
+        .groupBy(*cell, "price")
+        .agg(F.count("*").alias("n"), F.min(F.struct("price", *OBSERVATION_ORDER)).alias("first"))
+    )
+    per_cell = aggregate_up_to(
+        probes, tallies, cell, "price", n_hits=running_sum("n"), best=running_min("first")
+    )
+    hits = materialize(
+        per_cell.where(F.col("n_hits") > 0)
+        .groupBy("request_id", "requested_at")
+        .agg(F.sum("n_hits").alias("n_hits"), F.min("best")["obs_id"].alias("obs_id"))
+    )
+    described = lookup(hits, sightings.select("obs_id", "link", "price"), ["obs_id"], ["request_id"])
+    return described.select("request_id", "requested_at", "n_hits", "obs_id", "link", "price")

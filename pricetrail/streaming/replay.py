@@ -1,0 +1,40 @@
+"""Playing a stored table through a running stream, to see how a job would have behaved live."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from pricetrail.plans.scratch import new_folder
+from pricetrail.sources.files import Location
+from pricetrail.streaming.running import Pace
+
+
+class Replay:
+    """A table cut into deliveries of equal time spans. Start a stream on ``path`` at ``pace``."""
+
+    pace = Pace(interval="100 milliseconds")
+
+    def __init__(self, rows: DataFrame, time: str, n_deliveries: int):
+        folder = Location(rows.sparkSession, new_folder(rows.sparkSession, "replay"))
+        self._waiting, self._delivered = folder / "waiting", folder / "delivered"
+        self._n_deliveries = n_deliveries
+        self.path = f"{self._delivered}/*"
+
+        instant = F.unix_micros(time)
+        first, last = (bound or 0 for bound in rows.agg(F.min(instant), F.max(instant)).first())
+        span = (last - first) // n_deliveries + 1
+        delivery = F.call_function("div", instant - first, F.lit(span))
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(self._waiting))
+
+    def through(self, query: StreamingQuery) -> None:
+        """Hand over the deliveries oldest first, each when the last is done; then stop the stream."""
+        try:
+            for number in range(self._n_deliveries):
+                delivery = self._waiting / f"delivery={number}"
+                if delivery.exists():
+                    delivery.move_to(self._delivered / str(number))
+                    query.processAllAvailable()
+        finally:
+            query.stop()

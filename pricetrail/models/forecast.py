@@ -38,7 +38,7 @@ def fall_forecast(history: DataFrame, weeks_back: int = 1) -> DataFrame:
     in_order = Window.partitionBy("product_id").orderBy(F.desc("weeks_ago"))
     price, weeks_ago = F.col("price"), F.col("weeks_ago")
     next_seen = F.lead(weeks_ago, default=-1).over(in_order)
-    fell = F.when(next_seen == weeks_ago - 1, F.lead(price).over(in_order) < price)
+    fell = F.when(next_seen >= weeks_back - 1, F.lead(price).over(in_order) < price)
 
     def move_from(earlier: Column) -> Column:
         move = F.zeroifnull(F.log(price / earlier))
@@ -58,7 +58,7 @@ def fall_forecast(history: DataFrame, weeks_back: int = 1) -> DataFrame:
         "product_id",
         "price",
         fell.alias("fell"),
-        (fell.isNotNull() & (weeks_ago > weeks_back)).alias("is_lesson"),
+        (next_seen >= weeks_back).alias("is_lesson"),
         ((weeks_ago >= weeks_back) & (next_seen < weeks_back)).alias("is_current"),
         *(feature.alias(name) for name, feature in features.items()),
     )

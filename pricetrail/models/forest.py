@@ -31,10 +31,14 @@ Result = TypeVar("Result")
 
 @dataclass(frozen=True)
 class Forest:
-    """How the forest is grown."""
+    """How the forest is grown.
+
+    With four features, the holdout error stops falling at a depth of about ten, while the time to
+    fit keeps growing. MLlib allows up to thirty.
+    """
 
     n_trees: int = 100
-    max_depth: int = 30
+    max_depth: int = 10
     seed: int = SEED
 
     def fit(self, training: DataFrame) -> PipelineModel:
@@ -53,6 +57,9 @@ class Forest:
         n_groups = measured["n_rows"]
         if not n_groups:
             raise NoTrainingDataError("no priced products to fit the price model on")
+        if n_groups == 1:
+            # MLlib needs at least as many rows as a one-hot slot has values.
+            groups = groups.union(groups)
         # Resampling follows the layout of the rows, so a fixed layout makes the fit repeatable.
         identity = [*FEATURES, "group"]
         n_tasks = math.ceil(n_groups / _GROUPS_PER_TASK)

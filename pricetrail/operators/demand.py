@@ -9,7 +9,7 @@ from pricetrail.operators.facets import Facets, per_facet, profile, with_facet
 from pricetrail.operators.requests import answer
 from pricetrail.plans.asof import aggregate_up_to
 from pricetrail.plans.quantiles import distribution, median
-from pricetrail.plans.scratch import materialize, materialize_measured
+from pricetrail.plans.scratch import materialize
 from pricetrail.plans.skew import HotKeys, lookup
 from pricetrail.plans.timeline import running_sum
 
@@ -87,14 +87,12 @@ def _user_tallies(asked: DataFrame, profiles: DataFrame, hot_facets: HotKeys) ->
     budgets = asked.groupBy("user_id", "facet", is_open.alias("is_open")).agg(
         F.max("max_price").alias("max_price")
     )
-    budgets, measured = materialize_measured(budgets)
+    budgets = materialize(budgets)
     open_budgets = budgets.where("is_open")
     baseline = open_budgets.groupBy("facet", "max_price").agg(F.count("*").alias("users"))
 
     floors = open_budgets.select("user_id", F.col("max_price").alias("floor"))
-    narrow = lookup(
-        budgets.where("NOT is_open"), floors, ["user_id"], ["facet"], "left", measured["n_rows"]
-    )
+    narrow = lookup(budgets.where("NOT is_open"), floors, ["user_id"], ["facet"], "left")
     higher = narrow.where(F.col("floor").isNull() | (F.col("max_price") > F.col("floor")))
     moves = (
         hot_facets.join(higher, profiles, ["user_id"])

@@ -10,7 +10,7 @@ from pricetrail.operators.listings import saved
 from pricetrail.operators.offers import OBSERVATION_ORDER
 from pricetrail.plans.components import connected_components
 from pricetrail.plans.ranking import last_per_key
-from pricetrail.plans.scratch import materialize_measured
+from pricetrail.plans.scratch import materialize
 from pricetrail.plans.similarity import best_matches
 from pricetrail.plans.skew import lookup
 
@@ -28,14 +28,14 @@ def duplicate_groups(products: DataFrame) -> DataFrame:
     marks = products.select(
         "product_id", F.posexplode(F.array(bare_link, plain_title)).alias("kind", "mark")
     )
-    marks, measured = materialize_measured(marks.where(F.col("mark") != ""))
+    marks = materialize(marks.where(F.col("mark") != ""))
     # All products with a mark point to the least of them: n - 1 edges instead of all pairs.
     hubs = (
         marks.groupBy("kind", "mark")
         .agg(F.min("product_id").alias("a"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
     )
-    spokes = lookup(marks, hubs, ["kind", "mark"], ["product_id"], n_rows=measured["n_rows"])
+    spokes = lookup(marks, hubs, ["kind", "mark"], ["product_id"])
     edges = spokes.select("a", F.col("product_id").alias("b")).where(F.col("a") != F.col("b"))
     groups = connected_components(edges).withColumnRenamed("node", "product_id")
     return products.join(groups, "product_id", "left").select(
@@ -60,8 +60,8 @@ def match_new_links(
         .select("link", "product_name", _title_words().alias("words"))
         .withColumn("probe", F.unhex(F.sha1(F.array_join("words", " "))))
     )
-    newcomers, measured = materialize_measured(newcomers)
+    newcomers = materialize(newcomers)
     titles = products.groupBy(_title_words().alias("words")).agg(F.min("product_id").alias("target"))
     matches = best_matches(newcomers.select("probe", "words").distinct(), titles, threshold)
-    matched = lookup(newcomers, matches, ["probe"], ["link"], "left", measured["n_rows"])
+    matched = lookup(newcomers, matches, ["probe"], ["link"], "left")
     return matched.select("link", "product_name", F.col("target").alias("product_id"), "similarity")

@@ -13,7 +13,7 @@ from pricetrail.operators.deals import MAX_BENEFIT_SHARE, with_benefit
 from pricetrail.operators.search import CHEAPEST_FIRST, OFFERS_SHOWN
 from pricetrail.plans.quantiles import distribution, median
 from pricetrail.plans.ranking import top_per_key
-from pricetrail.plans.scratch import materialize, materialize_measured
+from pricetrail.plans.scratch import materialize
 from pricetrail.plans.skew import lookup
 
 # What a subtotal shows in a column that it leaves out.
@@ -58,13 +58,11 @@ def buying_guide(offers: DataFrame, limit: int = OFFERS_SHOWN) -> DataFrame:
 def peer_deals(snapshot: DataFrame, max_share: float = MAX_BENEFIT_SHARE) -> DataFrame:
     """Fresh offers plausibly below the mean price of all other offers with the same features."""
     described = with_title_features(snapshot).select("product_id", "price", "is_fresh", *FEATURES)
-    described, measured = materialize_measured(described)
+    described = materialize(described)
     totals = described.groupBy(*FEATURES).agg(
         (F.count("*") - 1).alias("n_peers"), exact_sum().alias("total")
     )
-    fresh = lookup(
-        described.where("is_fresh"), totals, FEATURES, ["product_id"], n_rows=measured["n_rows"]
-    )
+    fresh = lookup(described.where("is_fresh"), totals, FEATURES, ["product_id"])
     # Whole-number arithmetic keeps an offer that lies exactly on a bound on the right side of it.
     peers_cost = F.col("total") - F.col("price")
     saving = peers_cost - F.col("price").cast("decimal(20,0)") * F.col("n_peers")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.plans.scratch import materialize_measured
+from pricetrail.plans.scratch import materialize
 from pricetrail.plans.timeline import Running, Timeline
 
 
@@ -24,7 +24,6 @@ def aggregate_up_to(
         return rows.withColumns({"_is_probe": F.lit(is_probe), "_tie": F.hash(*rows.columns)})
 
     both = tagged(facts, 0).unionByName(tagged(probes, 1), allowMissingColumns=True)
-    both, measured = materialize_measured(both)
-    merged = Timeline(both, keys, [on, "_is_probe", "_tie"], measured["n_rows"])
-    scanned = merged.scan(both, **measures)
+    both = materialize(both)
+    scanned = Timeline(both, keys, [on, "_is_probe", "_tie"]).scan(both, **measures)
     return scanned.where(F.col("_is_probe") == 1).select(*probes.columns, *measures)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.plans.scratch import materialize, materialize_measured
+from pricetrail.plans.scratch import materialize
 from pricetrail.plans.skew import lookup
 
 _BITS = 8
@@ -40,8 +40,7 @@ def next_at_or_below(
 
     paths = probes.withColumn("_block", F.lit(0).cast("bigint"))
     for level, blocks in reversed(list(enumerate(levels))):
-        paths, measured = materialize_measured(paths)
-        opened = lookup(paths, blocks, [*keys, "_block"], probes.columns, n_rows=measured["n_rows"])
+        opened = lookup(materialize(paths), blocks, [*keys, "_block"], probes.columns)
         paths = _descend(opened, level, probes.columns)
     identity = [name for name in probes.columns if name != "tick"]
     return paths.groupBy(*identity).agg(F.min("_block").alias("tick"))

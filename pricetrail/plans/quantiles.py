@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.plans.scratch import materialize_measured
+from pricetrail.plans.scratch import materialize
 from pricetrail.plans.timeline import Timeline, running_sum, total
 
 
@@ -24,8 +24,8 @@ def distribution(
     ``n_all`` all of them. Rows that are counts already name their ``weight``.
     """
     counts = rows.groupBy(*keys, value).agg(F.sum(weight or F.lit(1)).alias("n_equal"))
-    counts, measured = materialize_measured(counts)
-    ascending = Timeline(counts, keys, [value], measured["n_rows"])
+    counts = materialize(counts)
+    ascending = Timeline(counts, keys, [value])
     scanned = ascending.scan(counts, n_upto=running_sum("n_equal"), n_all=total("n_equal"))
     return scanned.select(*keys, value, "n_equal", "n_upto", "n_all")
 

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -37,8 +37,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``; the same pass yields ``n_rows`` and any further aggregates."""
-    observation = Observation()
+    """Like ``materialize``, and also return ``n_rows`` and any further aggregates of the rows."""
+    kept = materialize(rows)
     named = [column.alias(name) for name, column in aggregates.items()]
-    kept = materialize(rows.observe(observation, F.count("*").alias("n_rows"), *named))
-    return kept, observation.get
+    return kept, kept.agg(F.count("*").alias("n_rows"), *named).first().asDict()

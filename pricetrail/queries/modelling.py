@@ -63,7 +63,7 @@ def train_price_model(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def saved_model(spark: SparkSession, folder: str) -> str:
+def _saved_model(spark: SparkSession, folder: str) -> str:
     """Fit the fair-price model on the folder's store and return where it was saved."""
     model_path = new_folder(spark, "model")
     modelling.refit_price_model(spark, folder, model_path)
@@ -72,12 +72,12 @@ def saved_model(spark: SparkSession, folder: str) -> str:
 
 def score_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """A fair price for every product, priced or not, from the saved and reloaded model."""
-    return modelling.score_catalog(spark, folder, saved_model(spark, folder))
+    return modelling.score_catalog(spark, folder, _saved_model(spark, folder))
 
 
 def top_deals(spark: SparkSession, folder: str) -> DataFrame:
     """The last day's offers against their fair price, with a rank on the five best deals."""
-    appraised = questions.appraise_fresh_offers(spark, folder, saved_model(spark, folder))
+    appraised = questions.appraise_fresh_offers(spark, folder, _saved_model(spark, folder))
     appraised = materialize(appraised)
     return with_deal_rank(appraised, best_deals(appraised))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetrail.jobs.modelling import refit_price_model
 from pricetrail.plans.scratch import new_folder
 from pricetrail.queries import dialect as sql
 from pricetrail.queries.chat import (
@@ -15,7 +16,6 @@ from pricetrail.queries.chat import (
 from pricetrail.queries.collection import PRICED_LISTINGS_SQL, SCREENED_LISTINGS_SQL
 from pricetrail.queries.history import TOP_DISCOUNTS_SQL
 from pricetrail.queries.market import MARKET_STATS_SQL
-from pricetrail.queries.modelling import saved_model
 from pricetrail.queries.requests import VALID_REQUESTS_SQL
 from pricetrail.sources.store import Store
 from pricetrail.sources.tables import (
@@ -197,8 +197,9 @@ SELECT *, 'no_model', 0, NULL, NULL FROM handled WHERE handler = 'ai'
 
 def stream_deal_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Every arriving price against its fair price, flagged if it is a plausible deal."""
-    feed, output = LISTINGS.path_in(folder), new_folder(spark, "deal-alerts")
-    scoring.start_deal_alerts(spark, feed, saved_model(spark, folder), output).awaitTermination()
+    model, output = new_folder(spark, "model"), new_folder(spark, "deal-alerts")
+    refit_price_model(spark, folder, model)
+    scoring.start_deal_alerts(spark, LISTINGS.path_in(folder), model, output).awaitTermination()
     return scoring.read_appraisals(spark, output).drop("parsed_at", "model_version")
 
 

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.plans.constants import small_table
@@ -111,17 +111,12 @@ class Ledger:
         """Write rows where no reader sees them yet; ``split_by`` makes a subfolder per value."""
         part = self.new_part(table.name)
         split = [split_by] if split_by else []
-        time = F.unix_micros(table.time) if table.time else F.lit(None).cast("bigint")
-        written = Observation()
-        rows = rows.select(*table.schema.names, *split).observe(
-            written,
-            F.count("*").alias("n_rows"),
-            F.min(time).alias("first_time"),
-            F.max(time).alias("last_time"),
-        )
         with using_settings(rows.sparkSession, _PARQUET_SETTINGS):
-            rows.write.partitionBy(*split).parquet(self.locate(part))
-        return Part(part.table, part.path, **written.get)
+            writer = rows.select(*table.schema.names, *split).write.partitionBy(*split)
+            writer.parquet(self.locate(part))
+        span = [F.unix_micros(end(table.time)) for end in (F.min, F.max) if table.time]
+        written = self.read_parts(table, [part]).agg(F.count("*"), *span).first()
+        return Part(part.table, part.path, *written)
 
     def commit(
         self,

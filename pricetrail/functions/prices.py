@@ -16,7 +16,7 @@ def parse_price(text: Column | str) -> Column:
 
     The currency sign and plain spaces may stand anywhere, other white space only at the ends.
     """
-    bare = F.translate(text, CURRENCY_SIGN + " ", "")
+    bare = F.replace(F.replace(text, F.lit(CURRENCY_SIGN)), F.lit(" "))
     return F.regexp_extract(bare, r"(?U)\A\s*+([0-9]++)\s*+\z", 1).try_cast("bigint")
 
 

@@ -21,11 +21,6 @@ def first_word(text: Column | str) -> Column:
     return F.regexp_extract(text, r"(?U)\S+", 0)
 
 
-def second_word(text: Column | str) -> Column:
-    """The second word, or an empty string if there is none."""
-    return F.regexp_extract(text, r"(?U)\A\s*+\S++\s++(\S+)", 1)
-
-
 def whole_number(text: Column | str) -> Column:
     """The value of a text made of ASCII digits alone; null otherwise, or if it exceeds a bigint."""
     return F.regexp_extract(text, r"\A[0-9]++\z", 0).try_cast("bigint")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.prices import parse_price
-from pricetrail.functions.text import second_word
+from pricetrail.functions.text import words
 from pricetrail.functions.titles import FEATURES, with_title_features
 from pricetrail.operators.offers import OBSERVATION_ORDER
 from pricetrail.plans.runs import runs
@@ -15,16 +15,19 @@ from pricetrail.plans.timeline import Timeline
 IRRELEVANT, NO_LINK, UNPRICED, PRICED = "irrelevant", "no_link", "unpriced", "priced"
 
 
+def _is_relevant() -> Column:
+    """Searches also show unrelated goods, so the title must hold the search's second word."""
+    model_number = F.get(words("target"), 1)
+    return F.coalesce(F.col("product_name").contains(model_number), F.lit(False))
+
+
 def screen(listings: DataFrame) -> DataFrame:
     """Add each listing's cleaned ``price`` and a ``verdict`` on it.
 
-    Searches also show unrelated goods, so a listing is relevant only if its title holds the model
-    number, the second word of the search. Relevant listings with a link are saved, priced or not.
+    Relevant listings with a link are saved, priced or not.
     """
-    model_number = F.nullif(second_word("target"), F.lit(""))
-    is_relevant = F.coalesce(F.col("product_name").contains(model_number), F.lit(False))
     verdict = (
-        F.when(~is_relevant, IRRELEVANT)
+        F.when(~_is_relevant(), IRRELEVANT)
         .when(F.coalesce("link", F.lit("")) == "", NO_LINK)
         .when(F.col("price").isNull(), UNPRICED)
         .otherwise(PRICED)
@@ -42,7 +45,8 @@ def is_priced() -> Column:
 
 def saved(listings: DataFrame) -> DataFrame:
     """The listings that go into the store, with their prices. Repeated deliveries remain."""
-    return screen(listings).where(is_saved()).drop("target", "price_text", "verdict")
+    kept = listings.where((F.col("link") != "") & _is_relevant())
+    return kept.withColumn("price", parse_price("price_text")).drop("target", "price_text")
 
 
 def link_timeline(listings: DataFrame) -> Timeline:

@@ -20,7 +20,7 @@ from pricetrail.plans.crossing import next_at_or_below
 from pricetrail.plans.intervals import TimeGrid
 from pricetrail.plans.ranking import top_per_key
 from pricetrail.plans.scratch import materialize
-from pricetrail.plans.skew import HotKeys, fan_out, lookup
+from pricetrail.plans.skew import HotKeys, KeyFilter, fan_out, lookup
 from pricetrail.plans.timeline import (
     Timeline,
     following,
@@ -42,16 +42,18 @@ def answer_as_of(
     keeps its cheapest offers per cell, and a request picks from the few cells around its instant.
     """
     grid = TimeGrid.fitting(requests, "requested_at")
-    timeline = product_timeline(history)
-    matched = Facets(requests).match(products).select("product_id", "facets")
-    spans = _contenders(_price_spans(history, timeline, grid), matched, timeline.hot, grid, limit)
-    cell = ["facet", "cell"]
-    shortlists = top_per_key(per_facet(grid.cover(spans)), cell, CHEAPEST_FIRST, limit).drop("rank")
+    matched = _ever_cheap(Facets(requests).match(products), history, limit)
+    prices = priced(history).transform(KeyFilter(matched, ["product_id"]))
+    timeline = product_timeline(prices)
+    spans = _contenders(_price_spans(prices, timeline, grid), matched, timeline.hot, grid, limit)
 
     around = grid.cells_around(grid.at_or_before("requested_at"))
     probes = with_facet(requests).select(
         "request_id", "requested_at", "max_price", "facet", F.explode(around).alias("cell")
     )
+    cell = ["facet", "cell"]
+    offers = per_facet(grid.cover(spans).transform(KeyFilter(probes, ["cell"])))
+    shortlists = top_per_key(offers, cell, CHEAPEST_FIRST, limit).drop("rank")
     fitting = lookup(probes, shortlists, cell, ["request_id"]).where("price <= max_price")
     answers = materialize(
         top_per_key(fitting, ["request_id"], CHEAPEST_FIRST, limit).select(
@@ -59,8 +61,8 @@ def answer_as_of(
         )
     )
 
-    shown = answers.select("product_id").distinct()
-    sightings = timeline.hot.join(priced(history), shown, ["obs_id"], "semi").select(
+    of_shown_products = KeyFilter(answers, ["product_id"])
+    sightings = of_shown_products(priced(history)).select(
         "product_id", "parsed_at", F.col("parsed_at").alias("at")
     )
     dated = aggregate_up_to(
@@ -69,9 +71,27 @@ def answer_as_of(
     return dated.drop("at")
 
 
-def _price_spans(history: DataFrame, timeline: Timeline, grid: TimeGrid) -> DataFrame:
+def _ever_cheap(matched: DataFrame, history: DataFrame, limit: int) -> DataFrame:
+    """The ``profile`` and ``facets`` of the products that might be on a shortlist at some time.
+
+    A product never is if ``limit`` others with the same facets were priced before it and always
+    cost less than its lowest price. Taking one rival from each of as many lots keeps them distinct.
+    """
+    ranges = priced(history).groupBy("product_id").agg(
+        F.min("parsed_at").alias("first_at"), F.min("price").alias("low"), F.max("price").alias("high")
+    )
+    described = matched.select("product_id", "facets", profile().alias("profile"))
+    ranges = materialize(ranges.join(described, "product_id")).where(F.size("facets") > 0)
+    lot = F.pmod(F.xxhash64("product_id"), F.lit(limit))
+    rivals = {f"rival_{n}": running_min(F.when(lot == n, F.col("high"))) for n in range(limit)}
+    scanned = Timeline(ranges, ["profile"], ["first_at", "product_id"]).scan(ranges, **rivals)
+    stands_a_chance = F.exists(F.array(*rivals), lambda high: high.isNull() | (high >= F.col("low")))
+    return materialize(scanned.where(stands_a_chance).select(described.columns))
+
+
+def _price_spans(prices: DataFrame, timeline: Timeline, grid: TimeGrid) -> DataFrame:
     """The ticks from ``start`` up to ``stop`` at which each price was its product's latest."""
-    paired = timeline.scan(priced(history), old_price=previous("price"))
+    paired = timeline.scan(prices, old_price=previous("price"))
     changes = paired.where(~F.col("price").eqNullSafe(F.col("old_price")))
     return timeline.scan(changes, until=following("parsed_at")).select(
         "product_id",
@@ -89,7 +109,6 @@ def _contenders(
     Within a top cell, a price has no chance if ``limit`` cheaper ones of products with the same
     facets hold throughout. That leaves a few prices per cell for the finer levels.
     """
-    matched = materialize(matched.withColumn("profile", profile())).where(F.size("facets") > 0)
     spans = materialize(hot_products.join(spans, matched.drop("facets"), ["start"]))
     pieces = grid.split_at_top_cells(spans)
     place = ["profile", "top_cell"]
@@ -125,7 +144,7 @@ def first_hits(requests: DataFrame, products: DataFrame, history: DataFrame) ->
     moment = ["facet", "tick"]
     hit = F.struct(*OBSERVATION_ORDER, "product_id", "price")
     candidates = (
-        sightings.join(triggered.select(moment).distinct(), moment, "semi")
+        sightings.transform(KeyFilter(triggered, moment))
         .groupBy(*moment, F.col("price").alias("bound"))
         .agg(F.min(hit).alias("candidate"))
     )
@@ -162,7 +181,7 @@ def following_hits(
     matches = per_facet(Facets(requests).match(fan_out(sightings)))
     tallies = (
         matches.withColumn("cell", F.explode(grid.cells_around(seen)))
-        .join(probes.select(cell).distinct(), cell, "semi")
+        .transform(KeyFilter(probes, cell))
         .groupBy(*cell, "price")
         .agg(F.count("*").alias("n"), F.min(F.struct("price", *OBSERVATION_ORDER)).alias("first"))
     )

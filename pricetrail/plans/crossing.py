@@ -38,19 +38,16 @@ def next_at_or_below(
         levels.append(blocks.drop("value"))
         lows = blocks.select(*keys, F.col("_block").alias("tick"), "value")
 
-    paths = probes.withColumn("_block", F.lit(0).cast("bigint"))
+    found = probes.withColumn("_block", F.lit(0).cast("bigint"))
     for level, blocks in reversed(list(enumerate(levels))):
-        opened = lookup(materialize(paths), blocks, [*keys, "_block"], probes.columns)
-        paths = _descend(opened, level, probes.columns)
-    identity = [name for name in probes.columns if name != "tick"]
-    return paths.groupBy(*identity).agg(F.min("_block").alias("tick"))
-
-
-def _descend(opened: DataFrame, level: int, columns: Sequence[str]) -> DataFrame:
-    own = F.shiftright("tick", level * _BITS)
-    later = F.filter("_parts", lambda part: (part.tick > own) & (part.value <= F.col("bound")))
-    steps = [F.array_min(later["tick"])]
-    if level:
-        steps.append(F.when(F.shiftright(own, _BITS) == F.col("_block"), own))
-    stepped = opened.select(*columns, F.explode(F.array(*steps)).alias("_block"))
-    return stepped.where(F.col("_block").isNotNull())
+        own = F.shiftright("tick", level * _BITS)
+        found = (
+            lookup(found, blocks, [*keys, "_block"], probes.columns)
+            .select(*probes.columns, F.inline("_parts").alias("_part", "_low"))
+            .where((F.col("_part") > own) & (F.col("_low") <= F.col("bound")))
+            .groupBy(probes.columns)
+            .agg(F.min("_part").alias("_block"))
+        )
+        if level:
+            found = materialize(found.unionByName(probes.withColumn("_block", own)))
+    return found.drop("tick").withColumnRenamed("_block", "tick")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.plans.constants import constant
+from pricetrail.plans.scratch import materialize_measured
 
 SLICE_ROWS_SETTING = "spark.pricetrail.sliceRows"
 DEFAULT_SLICE_ROWS = 32_768
@@ -22,6 +23,7 @@ DEFAULT_SLICE_ROWS = 32_768
 # than 1/4096 of the rows; beyond the greatest number of slices, the slices grow instead.
 MAX_HOT_KEYS = 4_096
 MAX_SLICES = 16_384
+MAX_FILTER_KEYS = 4_000_000
 
 _SAMPLES_PER_SLICE = 64
 _SEED = 17
@@ -112,6 +114,24 @@ def lookup(
     return HotKeys.find(rows, keys, n_rows).join(rows, table, spread_by, how)
 
 
+class KeyFilter:
+    """Drops rows whose key is not among some wanted ones, without a shuffle, to save later work.
+
+    It may let other rows through: it compares hashes, and does nothing at all if there are too many
+    of them to broadcast. Whether a row passes depends only on its key.
+    """
+
+    def __init__(self, wanted: DataFrame, keys: Sequence[str]):
+        self._key_hash = F.xxhash64(*keys)
+        hashes, measured = materialize_measured(wanted.select(self._key_hash.alias("_wanted")).distinct())
+        self._hashes = hashes if measured["n_rows"] <= MAX_FILTER_KEYS else None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        if self._hashes is None:
+            return rows
+        return rows.join(F.broadcast(self._hashes), self._key_hash == F.col("_wanted"), "semi")
+
+
 def fan_out(scanned: DataFrame) -> DataFrame:
     """Give every core a share of a small input before costly per-row work; leave a large one be."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism

@@ -118,36 +118,39 @@ class Timeline:
         self.order = list(order)
         self.hot = HotKeys.find(sample, keys, n_rows)
         self.slice_column = "_".join(["_slice", *keys, *order])
-        self._slice = self._cut(sample) if self.hot else None
-
-    def _cut(self, sample: DataFrame) -> Column:
-        """A row's slice number: how many of the sampled cuts lie at or before it."""
         times = {field.name for field in sample.schema if field.dataType == TimestampType()}
-        numbers = [F.unix_micros(name) if name in times else F.col(name) for name in self.order]
-        position = F.array(self.hot.key_hash, *(number.cast("bigint") for number in numbers))
+        numbers = [F.unix_micros(name) if name in times else F.col(name) for name in order]
+        self._position = F.array(self.hot.key_hash, *numbers)
+        self._cuts = self._draw_cuts(sample) if self.hot else []
+
+    def _draw_cuts(self, sample: DataFrame) -> list[list[int]]:
+        """Ascending positions, a slice apart; taking every few of a larger sample evens the gaps."""
         stride = min(_SAMPLES_PER_CUT, self.hot.rows_per_slice)
         drawn = (
             sample.where(self.hot.is_hot)
             .sample(stride / self.hot.rows_per_slice, _SEED)
-            .select(position)
+            .select(self._position)
             .distinct()
             .take(2 * stride * MAX_SLICES)
         )
-        chosen = sorted(row[0] for row in drawn)[stride - 1 :: stride]
-        cuts = constant(chosen, "array<array<bigint>>")
-        halving = [1 << bit for bit in reversed(range(len(chosen).bit_length()))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-        search = F.aggregate(constant(halving, "array<int>"), F.lit(0), advance)
-        return F.when(self.hot.is_hot, search).otherwise(0)
+        return sorted(row[0] for row in drawn)[stride - 1 :: stride]
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the slice column, unless no key is cut or an earlier scan left it in place."""
-        if self._slice is None or self.slice_column in rows.columns:
+        """Add the slice column, unless no key is hot or an earlier scan left it in place.
+
+        A row's slice is the number of cuts at or before it. A binary search finds it bit by bit;
+        written as a column per step, it stays within generated code.
+        """
+        if not self.hot or self.slice_column in rows.columns:
             return rows
-        return rows.withColumn(self.slice_column, self._slice)
+        found = F.col(self.slice_column)
+        start = {self.slice_column: F.lit(0), "_place": F.when(self.hot.is_hot, self._position)}
+        rows = rows.withColumns(start)
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            midpoints = constant(self._cuts[(1 << bit) - 1 :: 2 << bit], "array<array<bigint>>")
+            is_beyond = F.coalesce(F.get(midpoints, found) <= F.col("_place"), F.lit(False))
+            rows = rows.withColumn(self.slice_column, 2 * found + is_beyond.cast("int"))
+        return rows.drop("_place")
 
     def scan(
         self, rows: DataFrame, /, descending: bool = False, **measures: Neighbour | Running

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 from urllib.parse import urljoin
 
@@ -13,102 +15,138 @@ NAME_CLASS = "catalog-product__name"
 PRICE_CLASS = "product-buy__price"
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
+_TAG = re.compile(rf"<(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>", re.IGNORECASE | re.ASCII)
 _MARKUP = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)"
-    rf"|(?P<raw>script|style)(?=[\s/>]){_ATTRIBUTES}.*?(?:</(?P=raw)\s*>|\Z)"
-    rf"|(?P<tag>/?[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?"
-    r"|[!?/][^>]*>?)",
+    r"(<(?:!--.*?(?:-->|\Z)"
+    r"|script(?=[\s/>]).*?(?:</script\s*>|\Z)"
+    r"|style(?=[\s/>]).*?(?:</style\s*>|\Z)"
+    rf"|/?[a-z]{_ATTRIBUTES}>?"
+    r"|[!?/][^>]*>?))",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_TEXT_ENTITY = re.compile(r"&#?\w{1,32};?", re.ASCII)
 # In an attribute, "&copy=1" is part of an address and not an entity.
-_ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
+_ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w{1,32};?|\w{1,32};)", re.ASCII)
 _CLASS_TOKEN = re.compile(r"\S+", re.ASCII)
+_PLAIN_PATH = re.compile(r"(?:/[\w-]+)+/?")
 # Python also takes four separator controls for white space; Unicode does not.
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
-_LINE_BREAKS = {"br", "/br", "div", "/div", "p", "/p"}
 
-
-class _Element:
-    """Where an element's content lies in the page. A card also knows its name and price."""
-
-    def __init__(self, start: int, end: int, href: str | None = None):
-        self.start, self.end, self.href = start, end, href
-        self.name: _Element | None = None
-        self.price: _Element | None = None
+# What a tag does, as bit flags.
+_BREAKS_LINE, _OPENS_DIV, _CLOSES_DIV, _ENDS_ANCHOR, _CARD, _NAME, _PRICE = (1 << n for n in range(7))
+_TAG_ROLES = {
+    "div": _OPENS_DIV | _BREAKS_LINE,
+    "/div": _CLOSES_DIV | _BREAKS_LINE,
+    **dict.fromkeys(["a", "/a"], _ENDS_ANCHOR),
+    **dict.fromkeys(["br", "/br", "p", "/p"], _BREAKS_LINE),
+}
+_CLASS_ROLES = {("div", CARD_CLASS): _CARD, ("div", PRICE_CLASS): _PRICE, ("a", NAME_CLASS): _NAME}
 
 
-def read_cards(url: str, html: str) -> Iterator[tuple[int, str, str | None, str | None]]:
-    """Yield the number, title, link and price text of every card that has a name."""
-    for card_no, card in enumerate(_find_cards(html), 1):
-        if card.name:
-            price_text = card.price and _text(html, card.price)
-            yield card_no, _text(html, card.name), _resolve(url, card.name.href), price_text
-
-
-def _find_cards(html: str) -> list[_Element]:
+@dataclass(slots=True)
+class _Element:
+    """The places of an element's start and end among the tags. A card has a name and a price."""
+
+    start: int
+    end: int
+    name: _Element | None = None
+    price: _Element | None = None
+
+
+class CardReader:
+    """Reads page after page. Pages repeat their tags and entities, so each is worked out once."""
+
+    def __init__(self) -> None:
+        self._role = lru_cache(4096)(_role)
+        self._entity = lru_cache(4096)(unescape)
+
+    def read(self, url: str, html: str) -> Iterator[tuple[int, str, str | None, str | None]]:
+        """Yield the number, title, link and price text of every card that has a name."""
+        pieces = _MARKUP.split(html)
+        tags, texts_after = pieces[1::2], pieces[2::2]
+        roles = list(map(self._role, tags))
+        site = _resolve(url, "/", None)
+
+        def shown(element: _Element) -> str:
+            inside = slice(element.start, element.end)
+            return self._text(roles[inside], texts_after[inside])
+
+        for card_no, card in enumerate(_find_cards(roles), 1):
+            if card.name:
+                link = _resolve(url, _attribute(tags[card.name.start][2:-1], "href"), site)
+                yield card_no, shown(card.name), link, card.price and shown(card.price)
+
+    def _text(self, roles: list[int], texts: list[str]) -> str:
+        """The text as a browser shows it: white space collapsed, lines broken between blocks."""
+        lines = [""]
+        for role, text in zip(roles, texts):
+            if role & _BREAKS_LINE and lines[-1]:
+                lines.append("")
+            if "&" in text:
+                text = _TEXT_ENTITY.sub(lambda entity: self._entity(entity[0]), text)
+            lines[-1] += text
+        return "\n".join(filter(None, [_WHITE_SPACE.sub(" ", line).strip(" ") for line in lines]))
+
+
+def _role(markup: str) -> int:
+    """Comments, scripts, styles and a tag that the end of the page cuts short do nothing."""
+    tag = _TAG.fullmatch(markup)
+    if not tag or (name := tag[1].lower()) not in _TAG_ROLES:
+        return 0
+    role = _TAG_ROLES[name]
+    for token in _CLASS_TOKEN.findall(_attribute(tag[2], "class") or ""):
+        role |= _CLASS_ROLES.get((name, token), 0)
+    return role
+
+
+def _find_cards(roles: list[int]) -> list[_Element]:
     """An element ends at its end tag, or else with the div around it or with the page."""
     cards: list[_Element] = []
     open_cards: list[_Element] = []
     open_divs: list[_Element | None] = []
     anchor, anchor_depth = None, 0
-    for match in _MARKUP.finditer(html):
-        tag = (match["tag"] or "").lower()
-        if anchor and (tag in ("a", "/a") or (tag == "/div" and len(open_divs) == anchor_depth)):
-            anchor.end, anchor = match.start(), None
-        if tag == "/div" and open_divs:
-            if div := open_divs.pop():
-                div.end = match.start()
+    for place, role in enumerate(roles):
+        if not role:
+            continue
+        if anchor and (role & _ENDS_ANCHOR or role & _CLOSES_DIV and len(open_divs) == anchor_depth):
+            anchor.end, anchor = place, None
+        if role & _CLOSES_DIV:
+            if open_divs and (div := open_divs.pop()):
+                div.end = place
                 if open_cards and open_cards[-1] is div:
                     open_cards.pop()
-        elif tag == "div":
-            is_card, is_price = _has_class(match, CARD_CLASS), _has_class(match, PRICE_CLASS)
-            div = _Element(match.end(), len(html)) if is_card or is_price else None
+        elif role & _OPENS_DIV:
+            div = _Element(place, len(roles)) if role & (_CARD | _PRICE) else None
             open_divs.append(div)
-            if is_price:
+            if role & _PRICE:
                 for card in open_cards:
                     card.price = card.price or div
-            if is_card:
+            if role & _CARD:
                 cards.append(div)
                 open_cards.append(div)
-        elif tag == "a" and open_cards and _has_class(match, NAME_CLASS):
-            anchor = _Element(match.end(), len(html), _attribute(match, "href"))
-            anchor_depth = len(open_divs)
+        elif role & _NAME:
+            anchor, anchor_depth = _Element(place, len(roles)), len(open_divs)
             for card in open_cards:
                 card.name = card.name or anchor
     return cards
 
 
-def _attribute(tag: re.Match[str], wanted: str) -> str | None:
-    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(tag["attributes"]):
+def _attribute(attributes: str, wanted: str) -> str | None:
+    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(attributes):
         if name.lower() == wanted:
             value = double_quoted or single_quoted or bare
             return _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), value)
     return None
 
 
-def _has_class(tag: re.Match[str], name: str) -> bool:
-    """A tag that the end of the page cuts short has no classes."""
-    if name not in tag["attributes"] or tag.end() == tag.end("attributes"):
-        return False
-    return name in _CLASS_TOKEN.findall(_attribute(tag, "class") or "")
-
-
-def _text(html: str, element: _Element) -> str:
-    """The text as a browser shows it: white space collapsed, lines broken between blocks."""
-    lines, position = [""], element.start
-    for match in _MARKUP.finditer(html, element.start, element.end):
-        lines[-1] += unescape(html[position : match.start()])
-        position = match.end()
-        if (match["tag"] or "").lower() in _LINE_BREAKS:
-            lines.append("")
-    lines[-1] += unescape(html[position : element.end])
-    trimmed = (_WHITE_SPACE.sub(" ", line).strip(" ") for line in lines)
-    return "\n".join(line for line in trimmed if line)
-
-
-def _resolve(url: str, href: str | None) -> str | None:
+def _resolve(url: str, href: str | None, site: str | None) -> str | None:
+    """The absolute address. Most are plain paths, which only need the ``site`` put in front."""
+    if href is None:
+        return None
+    if site and _PLAIN_PATH.fullmatch(href):
+        return site + href[1:]
     try:
-        return None if href is None else urljoin(url, href.strip(" \t\n\f\r"))
+        return urljoin(url, href.strip(" \t\n\f\r"))
     except ValueError:
         return None

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from pricetrail.plans.skew import fan_out
 from pricetrail.sources import cards
-from pricetrail.sources.cards import read_cards
+from pricetrail.sources.cards import CardReader
 
 # The card reader travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(cards)
@@ -28,15 +28,17 @@ def with_cards(pages: DataFrame) -> DataFrame:
 
     @F.arrow_udf(spark_type)
     def page_cards(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        reader = CardReader()
         for urls, htmls in batches:
             pairs = zip(urls.to_pylist(), htmls.to_pylist())
-            yield pa.array([list(read_cards(url, html or "")) for url, html in pairs], arrow_type)
+            yield pa.array([list(reader.read(url, html or "")) for url, html in pairs], arrow_type)
 
     return fan_out(pages).withColumn("cards", page_cards("url", "html")).drop("url", "html")
 
 
 def extract_listings(pages: DataFrame) -> DataFrame:
     """One raw listing per product card with a name; ``card_no`` counts all cards of its page."""
-    return with_cards(pages).select("page_id", "target", "fetched_at", F.inline("cards")).select(
+    listings = with_cards(pages).select("page_id", "target", "fetched_at", F.inline("cards"))
+    return listings.select(
         "page_id", "card_no", "target", "product_name", "link", "price_text", "fetched_at"
     )

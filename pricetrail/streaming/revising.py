@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetrail.functions.clock import micros
-from pricetrail.plans.skew import lookup
+from pricetrail.plans.skew import KeyFilter
 from pricetrail.sources.ledger import Ledger, Part
 from pricetrail.sources.tables import Table
 from pricetrail.streaming.running import Pace, checkpoint_in
@@ -112,11 +112,7 @@ class Revising:
         return batch if earliest is None else batch.subtract(ledger.read(self.events, earliest))
 
     def _revise_keys(self, ledger: Ledger, rows: DataFrame, earliest: int) -> DataFrame:
-        touched = rows.select(self.key).distinct()
-
-        def of_touched_keys(table: DataFrame) -> DataFrame:
-            return lookup(table, touched, [self.key], table.columns, "semi")
-
+        of_touched_keys = KeyFilter(rows, [self.key])
         since = earliest - micros(self.reach)
         context = of_touched_keys(self._past(ledger, earliest))
         published = of_touched_keys(ledger.read(self.results, since))

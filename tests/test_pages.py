@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from pricetrail.operators.listings import screen
 from pricetrail.queries import collection
-from pricetrail.sources.cards import read_cards
+from pricetrail.sources.cards import CardReader
 from tests.compare import assert_rows, sql_rows, tuples
 
 URL = "https://shop.test/search/?q=1"
@@ -46,7 +46,7 @@ LINK = "https://shop.test/p/1"
     ],
 )
 def test_odd_markup(html, expected):
-    assert list(read_cards(URL, html)) == expected
+    assert list(CardReader().read(URL, html)) == expected
 
 
 FRAGMENTS = [CARD, NAME, PRICE, "</div>", "</a>", "<", ">", '"', "<!--", "<script>", "&#xD800;", "&#"]
@@ -55,7 +55,7 @@ FRAGMENTS = [CARD, NAME, PRICE, "</div>", "</a>", "<", ">", '"', "<!--", "<scrip
 @settings(database=None, deadline=None)
 @given(st.lists(st.sampled_from([*FRAGMENTS, "9" * 5000]) | st.text(max_size=5)), st.text())
 def test_no_page_stops_the_reader(fragments, url):
-    for card in read_cards(url, "".join(fragments)):
+    for card in CardReader().read(url, "".join(fragments)):
         assert repr(card).encode()
 
 

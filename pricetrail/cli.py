@@ -109,7 +109,11 @@ def _instant(text: str) -> datetime:
 
 _CONVERTERS = {
     "as_of": _instant,
-    **dict.fromkeys(["limit", "retrain_after", "files_per_batch", "n_trees", "max_depth"], int),
+    "limit": int,
+    "retrain_after": int,
+    "files_per_batch": int,
+    "n_trees": int,
+    "max_depth": int,
     "seed": int,
 }
 # Parameters that are settings objects; each of their fields becomes an option.
@@ -132,14 +136,17 @@ def _add_arguments(parser: argparse.ArgumentParser, function: Callable[..., Any]
 
 
 def _call(function: Callable[..., Any], given: dict[str, Any]) -> Any:
-    names = inspect.signature(function).parameters
-    return function(**{n: _call(_SETTINGS[n], given) if n in _SETTINGS else given[n] for n in names})
+    arguments = {
+        name: _call(_SETTINGS[name], given) if name in _SETTINGS else given[name]
+        for name in inspect.signature(function).parameters
+    }
+    return function(**arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("pricetrail", description="Retail price monitoring on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
-    parser.add_argument("--save", metavar="PATH", help="write a result table to a new Parquet folder")
+    parser.add_argument("--save", metavar="PATH", help="write a result table to a new folder")
     parser.add_argument("--show", metavar="N", type=int, default=20, help="rows of it to print")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():

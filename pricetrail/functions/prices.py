@@ -26,7 +26,7 @@ def is_plausible(price: str = "price") -> Column:
 
 
 def exact_sum(price: str = "price") -> Column:
-    """A sum that neither overflows nor rounds, however many 64-bit prices go into it."""
+    """An exact sum that does not overflow, however many 64-bit prices go into it."""
     return F.sum(F.col(price).cast("decimal(28,0)"))
 
 

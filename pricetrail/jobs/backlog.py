@@ -2,14 +2,12 @@
 
 Loading day after day would read the catalog and the history once per day. Instead, one pass works
 out what every day changes, given the days before it. The days are then committed oldest first,
-each with its catalog rows, its prices and its record, so a restart resumes at the first one missing.
+each with its catalog rows, its prices and its record. A restart resumes at the first one missing.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.clock import utc_day
@@ -20,8 +18,9 @@ from pricetrail.plans.constants import small_table
 from pricetrail.plans.ranking import last_per_key
 from pricetrail.plans.scratch import materialize, materialize_measured
 from pricetrail.plans.skew import lookup
+from pricetrail.sources.ledger import Part
 from pricetrail.sources.store import CATALOG, DAILY_RUNS, Store
-from pricetrail.sources.tables import LISTINGS, PRICE_HISTORY
+from pricetrail.sources.tables import LISTINGS, PRICE_HISTORY, Table
 
 _DAY = "day"
 
@@ -29,7 +28,7 @@ _DAY = "day"
 def ingest_daily_runs(
     spark: SparkSession, feed_path: str, store_path: str, start_from: str | None = None
 ) -> DataFrame:
-    """Load every UTC day of the feed that has no finished run, and return the record of all runs."""
+    """Load every UTC day of the feed that has no finished run; return the record of all runs."""
     listings = LISTINGS.read(spark, feed_path).withColumn(_DAY, utc_day("parsed_at"))
     store = Store.open_or_create(spark, store_path, start_from)
     finished = store.read(DAILY_RUNS).select(F.col("run_date").alias(_DAY))
@@ -54,29 +53,32 @@ def _load_days(store: Store, listings: DataFrame) -> None:
     prices = lookup(prices, ids, ["link"], ["obs_id"], n_rows=measured["n_rows"])
     prices = materialize(prices.select(_DAY, *PRICE_HISTORY.schema.names))
 
-    runs = _run_records(store, screened, titles, prices)
+    _publish(load, _run_records(store, screened, titles, prices), titles, prices)
+
+
+def _publish(load: Load, runs: list[dict], titles: DataFrame, prices: DataFrame) -> None:
+    """Write each table once with a folder per day, then commit those folders day by day."""
+    fields = DAILY_RUNS.schema.names
     records = small_table(
-        store.spark, [[run[name] for name in DAILY_RUNS.schema.names] for run in runs], DAILY_RUNS.columns
+        load.store.spark, [[run[name] for name in fields] for run in runs], DAILY_RUNS.columns
     )
-    written = {
-        count: store.write(table, rows.hint("rebalance", _DAY), split_by=_DAY)
-        for table, rows, count in (
-            (CATALOG, titles, "n_titled"),
-            (PRICE_HISTORY, prices, "n_appended"),
-            (DAILY_RUNS, records.withColumn(_DAY, F.col("run_date")), "n_listings"),
-        )
-    }
+
+    def write(table: Table, rows: DataFrame) -> Part:
+        return load.store.write(table, rows.hint("rebalance", _DAY), split_by=_DAY)
+
+    # Each part with the count that says whether a day has a folder in it.
+    written = [
+        (write(CATALOG, titles), "n_titled"),
+        (write(PRICE_HISTORY, prices), "n_appended"),
+        (write(DAILY_RUNS, records.withColumn(_DAY, F.col("run_date"))), "n_listings"),
+    ]
     for run in runs:
-        load.parts = [
-            replace(part, path=f"{part.path}/{_DAY}={run['run_date']}", n_rows=None)
-            for count, part in written.items()
-            if run[count]
-        ]
+        load.parts += [part.split(_DAY, run["run_date"]) for part, count in written if run[count]]
         load.commit()
 
 
 def _daily_titles(sightings: DataFrame, links: DataFrame) -> DataFrame:
-    """The catalog row that each day leaves for a link, and whether that day inserts or renames it."""
+    """The catalog row that each day leaves for a link, and whether it inserts or renames it."""
     newest = last_per_key(
         sightings.select("link", _DAY, "stamp", "product_name"), ["link", _DAY], ["stamp"]
     )
@@ -95,7 +97,7 @@ def _run_records(
     """What each day's run changes and how large it leaves the tables, oldest first."""
     every = F.lit(True)
 
-    def per_day(rows: DataFrame, **conditions) -> DataFrame:
+    def per_day(rows: DataFrame, **conditions: Column | str) -> DataFrame:
         counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
         return rows.groupBy(F.col(_DAY).alias("run_date")).agg(*counts)
 

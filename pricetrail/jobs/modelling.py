@@ -85,7 +85,7 @@ def train_title_word_model(spark: SparkSession, store_path: str, model_path: str
 
 @dataclass(frozen=True)
 class Refreshed:
-    """What a cycle produced: the model, all fresh offers as it sees them, and the deals published."""
+    """A cycle's model, all fresh offers as that model sees them, and the deals published."""
 
     trained: TrainedModel
     appraised: DataFrame

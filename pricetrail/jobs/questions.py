@@ -45,7 +45,7 @@ def appraise_fresh_offers(
 ) -> DataFrame:
     """The offers of the day up to ``as_of`` with their fair price and their benefit against it.
 
-    Without ``as_of``, that is the history's last day. Raises ``ModelNotFoundError`` without a model.
+    Without ``as_of``, that is the history's last day. May raise ``ModelNotFoundError``.
     """
     model = load_model(spark, model_path)
     fresh = offers.fresh_offers(*Store.open(spark, store_path).tables(), as_of)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +10,8 @@ from pricetrail.operators.quality import judge_prices, store_findings
 from pricetrail.operators.trends import daily_product_sketches
 from pricetrail.sources.database import SOURCE_TABLES, Database
 from pricetrail.sources.files import Location
-from pricetrail.sources.ledger import Ledger
-from pricetrail.sources.store import QUARANTINE, Store
+from pricetrail.sources.ledger import Ledger, Part
+from pricetrail.sources.store import QUARANTINE, STORE_TABLES, Store
 from pricetrail.sources.tables import PRICE_HISTORY, Table
 
 DAILY_SKETCHES = Table("daily_sketches", "price_date date, n_prices bigint, sketch binary")
@@ -24,7 +22,7 @@ class ImportMismatchError(RuntimeError):
 
 
 def validate_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """Count the rows that break each rule. Raises ``SchemaError`` if a table has the wrong shape."""
+    """Count the rows that break each rule. Raises ``SchemaError`` on a misshapen table."""
     return store_findings(*Store.open(spark, store_path).tables())
 
 
@@ -39,9 +37,9 @@ def import_database(spark: SparkSession, database: Database, store_path: str) ->
         rows, expected = database.read(spark, source)
         part = store.write(source.target, rows)
         if part.n_rows != expected:
-            raise ImportMismatchError(f"{source.name} has {expected} rows, but {part.n_rows} arrived")
+            raise ImportMismatchError(f"{source.name} has {expected} rows; {part.n_rows} arrived")
         parts.append(part)
-    store.commit(replace=parts, notes={"last_ids": None})
+    store.commit(clear=STORE_TABLES, add=parts, notes={"last_ids": None})
     return store
 
 
@@ -64,13 +62,12 @@ def quarantine_outliers(
     judged = judged.withColumn("median_price", F.when(F.col("flagged"), F.col("median_price")))
     both = store.write(QUARANTINE, judged, split_by="flagged")
 
-    def side(table: Table, flagged: str):
-        part = replace(both, table=table.name, path=f"{both.path}/flagged={flagged}", n_rows=None)
-        if Location(spark, store.locate(part)).exists():
-            return part
-        return store.write(table, judged.limit(0))
+    def side(table: Table, flagged: str) -> list[Part]:
+        part = both.split("flagged", flagged, table.name)
+        return [part] if Location(spark, store.locate(part)).exists() else []
 
-    store.commit(add=[side(QUARANTINE, "true")], replace=[side(PRICE_HISTORY, "false")])
+    parts = side(QUARANTINE, "true") + side(PRICE_HISTORY, "false")
+    store.commit(clear=[PRICE_HISTORY], add=parts)
     return store
 
 

@@ -27,13 +27,13 @@ from pricetrail.operators.listings import saved
 from pricetrail.operators.offers import OBSERVATION_ORDER, priced
 from pricetrail.plans.constants import small_table
 from pricetrail.plans.ranking import last_per_key
-from pricetrail.plans.scratch import materialize, materialize_measured
+from pricetrail.plans.scratch import materialize_measured
 
 TRIED_DEPTHS = (3, 6, 12)
 
 
 def error_by_segment(training: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """Holdout error and bias per series and brand and in total, beside those of guessing the mean."""
+    """Holdout error and bias per series and brand and in total, against guessing the mean."""
     is_test = F.col("is_test")
     split, measured = materialize_measured(
         with_holdout(training, seed=forest.seed), mean=F.avg(F.when(~is_test, F.col("price")))
@@ -91,7 +91,7 @@ def cross_validate_depth(
 def backtest(
     products: DataFrame, history: DataFrame, n_weeks: int = 3, forest: Forest = Forest()
 ) -> DataFrame:
-    """For cutoffs one to ``n_weeks`` weeks ago: train on the prices known then, test on the next week."""
+    """For cutoffs 1 to ``n_weeks`` weeks ago: fit on what was known then, test on the next week."""
     spark = history.sparkSession
     now = history.agg(F.max(F.unix_micros("parsed_at"))).first()[0] or 0
     # One pass serves all cutoffs: a last price per recent week, and one for all the time before.
@@ -159,4 +159,5 @@ def feature_drift(training: DataFrame, listings: DataFrame) -> DataFrame:
         .withColumn("is_unseen", F.col("n_old") == 0)
     )
     distance = F.sum(F.abs(F.col("share_old") - F.col("share_new"))) / 2
-    return shares.join(F.broadcast(shares.groupBy("feature").agg(distance.alias("drift"))), "feature")
+    per_feature = shares.groupBy("feature").agg(distance.alias("drift"))
+    return shares.join(F.broadcast(per_feature), "feature")

@@ -121,8 +121,7 @@ def train(training: DataFrame, forest: Forest = Forest()) -> TrainedModel:
         untried = split.withColumn("holdout_prediction", F.lit(None).cast("double"))
         return TrainedModel(forest.fit(split), untried, None, n_rows)
     tried, final = side_by_side(split.sparkSession, forest.fit, [split.where("NOT is_test"), split])
-    trial = score(split, tried).select(
-        *split.columns, F.when(F.col("is_test"), F.col("predicted_price")).alias("holdout_prediction")
-    )
+    if_held_out = F.when(F.col("is_test"), F.col("predicted_price"))
+    trial = score(split, tried).select(*split.columns, if_held_out.alias("holdout_prediction"))
     trial, measured = materialize_measured(trial, mae=mean_absolute_error("holdout_prediction"))
     return TrainedModel(final, trial, measured["mae"], n_rows)

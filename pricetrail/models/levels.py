@@ -63,7 +63,8 @@ def clipped_prices(training: DataFrame, deviations: float = 3.0) -> DataFrame:
     def report(first: Row) -> tuple:
         *discarding, last = passes[first.chip]
         counts = (first.n_offers, last.n_offers, len(discarding))
-        return first.series, first.is_ti, *counts, last.min_price, last.max_price, math.exp(last.mean)
+        prices = (last.min_price, last.max_price, math.exp(last.mean))
+        return first.series, first.is_ti, *counts, *prices
 
     return small_table(
         training.sparkSession,
@@ -98,21 +99,27 @@ def price_tiers(offers: DataFrame, n_tiers: int = 5) -> DataFrame:
     positions = [F.col("n_all") * (2 * tier + 1) / (2 * n_tiers) for tier in range(n_tiers)]
     centres = list(histogram.agg(*(F.log(value_at("price", at)) for at in positions)).first())
 
-    tiers, before = [], None
-    while before != (extents := [tier[:4] for tier in tiers]):
-        before = extents
-        distances = F.transform(
-            constant(centres, "array<double>"), lambda centre: F.abs(F.log("price") - centre)
-        )
-        nearest = F.array_position(distances, F.array_min(distances)).alias("tier")
-        assigned = histogram.groupBy(nearest).agg(
-            *_extent(), _weighted_mean(F.log("price")).alias("centre")
-        )
-        tiers = sorted(assigned.collect())
+    extents = None
+    while True:
+        tiers = _nearest_to(histogram, centres)
+        # Tiers are intervals, so equal extents mean that no offer has moved.
+        before, extents = extents, [tier[:-1] for tier in tiers]
+        if extents == before:
+            break
         for tier in tiers:
             centres[tier.tier - 1] = tier.centre
     return small_table(
         offers.sparkSession,
-        [(*tier[:4], math.exp(tier.centre)) for tier in tiers],
+        [(*tier[:-1], math.exp(tier.centre)) for tier in tiers],
         "tier int, n_offers bigint, min_price bigint, max_price bigint, centre_price double",
     )
+
+
+def _nearest_to(histogram: DataFrame, centres: list[float]) -> list[Row]:
+    """The extent and the new ``centre`` of the offers nearest to each centre that has any."""
+    distances = F.transform(
+        constant(centres, "array<double>"), lambda centre: F.abs(F.log("price") - centre)
+    )
+    nearest = F.array_position(distances, F.array_min(distances)).alias("tier")
+    mean = _weighted_mean(F.log("price")).alias("centre")
+    return sorted(histogram.groupBy(nearest).agg(*_extent(), mean).collect())

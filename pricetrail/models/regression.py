@@ -93,7 +93,7 @@ def fixed_effects_index(history: DataFrame) -> DataFrame:
 
 
 def _normal_equations(per_product: DataFrame) -> DataFrame:
-    """Each batch of products' share of the week-by-week matrix; the diagonal also carries the sums."""
+    """Each batch's share of the week-by-week matrix; the diagonal also carries the weekly sums."""
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

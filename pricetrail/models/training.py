@@ -68,6 +68,7 @@ def encode_catalog(products: DataFrame, training: DataFrame) -> DataFrame:
     known = materialize(training.select(*FEATURES).distinct())
     described = with_title_features(products)
     if known.isEmpty():
-        return described.select("product_id", F.array(*NUMBERS).cast("array<double>").alias("features"))
+        numbers_alone = F.array(*NUMBERS).cast("array<double>")
+        return described.select("product_id", numbers_alone.alias("features"))
     encoded = Pipeline(stages=encoding_stages()).fit(known).transform(described)
     return encoded.select("product_id", vector_to_array("features").alias("features"))

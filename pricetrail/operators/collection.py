@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.clock import utc_day
+from pricetrail.functions.prices import CURRENCY_SIGN, is_plausible
+from pricetrail.functions.text import first_word
 from pricetrail.operators.listings import IRRELEVANT, is_priced, is_saved, screen
 from pricetrail.sources.pages import with_cards
 
@@ -24,8 +26,33 @@ def ingest_report(listings: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_prices(listings: DataFrame) -> DataFrame:
+    """Per search and cause: the saved listings without a usable price, and an example of the text.
+
+    A missing price or a notice is ordinary. Growth in any other cause means that the shop has
+    changed how it shows prices and the collector is losing them.
+    """
+    text = F.col("price_text")
+    cause = (
+        F.when(F.col("price").isNotNull(), "implausible")
+        .when(F.coalesce(first_word(text), F.lit("")) == "", "missing")
+        .when(~text.rlike(r"\p{Nd}"), "notice")
+        .when(text.rlike(r"\p{L}"), "worded")
+        .when(text.rlike(r"[-+.,]"), "signed_or_decimal")
+        .when(text.rlike(rf"(?s){CURRENCY_SIGN}.*[0-9]"), "two_prices")
+        .otherwise("odd_digits_or_spaces")
+    )
+    unusable = screen(listings).where(is_saved() & ~F.coalesce(is_plausible(), F.lit(False)))
+    return (
+        unusable.select("obs_id", "target", cause.alias("cause"), text)
+        .distinct()
+        .groupBy("target", "cause")
+        .agg(F.count("*").alias("n_listings"), F.min(text).alias("example"))
+    )
+
+
 def coverage(targets: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per planned search and day: what was delivered, and the first stage that delivered nothing."""
+    """Per planned search and day: what was delivered, and the first stage that gave nothing."""
     day = utc_day("fetched_at")
     cards = with_cards(pages).select(
         "target", day.alias("fetch_date"), F.posexplode_outer("cards").alias("place", "card")

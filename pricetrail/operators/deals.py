@@ -15,7 +15,8 @@ MAX_BENEFIT_SHARE = 0.40
 def with_benefit(scored: DataFrame, fair_price: str = "predicted_price") -> DataFrame:
     """Add ``benefit``, the saving against the fair price, and ``benefit_pct``, its share of it."""
     benefit = F.col(fair_price) - F.col("price")
-    return scored.withColumns({"benefit": benefit, "benefit_pct": F.try_divide(benefit, fair_price)})
+    share = F.try_divide(benefit, fair_price)
+    return scored.withColumns({"benefit": benefit, "benefit_pct": share})
 
 
 def is_deal(max_share: float = MAX_BENEFIT_SHARE) -> Column:

@@ -15,7 +15,7 @@ from pricetrail.plans.timeline import running_sum
 
 
 def unmet_demand(requests: DataFrame, offers: DataFrame) -> DataFrame:
-    """Per brand and memory asked for: the requests that nothing fits, and how far short they fall."""
+    """Per choice of brand and memory: the requests that nothing fits, and how far off they are."""
     facets = Facets(requests)
     cheapest = (
         per_facet(facets.match(offers)).groupBy("facet").agg(F.min("price").alias("cheapest_price"))

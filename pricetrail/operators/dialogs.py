@@ -22,6 +22,8 @@ COMMANDS = (*ALWAYS_HANDLED, "discounts")
 # The handlers that move a dialog on. All but the first are also the states that await them.
 STEPS = ("find", "budget", "brand", "vram")
 IDLE = "idle"
+# A state, the signal that it awaits, and the state that follows.
+_TRANSITIONS = (("budget", "number", "brand"), ("brand", "brand", "vram"), ("vram", "vram", IDLE))
 
 SIGNAL_COLUMNS = (
     "event_id bigint, user_id bigint, ts timestamp, signal string, amount bigint, choice string"
@@ -104,15 +106,13 @@ def _walk(events: DataFrame, partition: list[str]) -> DataFrame:
     )
     signal, state, n_finds = F.col("signal"), F.col("_state"), F.col("_n_finds")
     walked = events.withColumn("_n_finds", F.count_if(signal == "find").over(earlier))
-    walked = walked.withColumn("_state", F.when(n_finds > 0, "budget").otherwise(F.col("entry.state")))
+    at_least = F.when(n_finds > 0, "budget").otherwise(F.col("entry.state"))
+    walked = walked.withColumn("_state", at_least)
     # One pass per step: rows move on if an earlier event of their dialog gave the awaited answer.
-    for awaiting, awaited, then in (
-        ("budget", "number", "brand"),
-        ("brand", "brand", "vram"),
-        ("vram", "vram", IDLE),
-    ):
-        answered_in = F.max(F.when((state == awaiting) & (signal == awaited), n_finds)).over(earlier)
-        walked = walked.withColumn("_state", F.when(answered_in == n_finds, then).otherwise(state))
+    for awaiting, awaited, then in _TRANSITIONS:
+        answers = (state == awaiting) & (signal == awaited)
+        is_answered = F.max(F.when(answers, n_finds)).over(earlier) == n_finds
+        walked = walked.withColumn("_state", F.when(is_answered, then).otherwise(state))
 
     handler = (
         F.when(signal.isin(*ALWAYS_HANDLED), signal)

@@ -59,8 +59,8 @@ class Facets:
     def match(self, rows: DataFrame) -> DataFrame:
         """Add ``facets``, the array of all facets that a row's ``product_name`` matches."""
         titled = rows.withColumn("_title", folded("product_name"))
-        matched = self._match_by_join(titled) if self._inline is None else self._match_inline(titled)
-        return matched.select(*rows.columns, "facets")
+        method = self._match_by_join if self._inline is None else self._match_inline
+        return method(titled).select(*rows.columns, "facets")
 
     def attach(
         self, requests: DataFrame, table: DataFrame, spread_by: Sequence[str], how: str = "inner"
@@ -82,7 +82,8 @@ class Facets:
         def occurring(entries: Column) -> Column:
             return F.filter(entries, lambda entry: F.col("_title").contains(entry["text"]))
 
-        return titled.withColumn("facets", occurring(F.flatten(occurring(brands)["sizes"]))["facet"])
+        sizes_of_its_brands = F.flatten(occurring(brands)["sizes"])
+        return titled.withColumn("facets", occurring(sizes_of_its_brands)["facet"])
 
     def _match_by_join(self, titled: DataFrame) -> DataFrame:
         """Equi-join the pieces of every distinct title with the texts of their length."""

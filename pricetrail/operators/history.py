@@ -98,6 +98,6 @@ def time_weighted_prices(history: DataFrame) -> DataFrame:
 
 
 def stale_offers(history: DataFrame) -> DataFrame:
-    """The prices that were not followed by another while they were fresh, with their ``stale_at``."""
+    """The prices that no other followed while they were fresh, with their ``stale_at``."""
     held = _held_prices(history).withColumn("stale_at", shifted("parsed_at", FRESH_FOR))
     return held.where(F.col("until") > F.col("stale_at")).select(*history.columns, "stale_at")

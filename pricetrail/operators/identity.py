@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.text import folded, words
 from pricetrail.operators.listings import saved
 from pricetrail.operators.offers import OBSERVATION_ORDER
+from pricetrail.operators.search import CHEAPEST_FIRST
 from pricetrail.plans.components import connected_components
 from pricetrail.plans.ranking import last_per_key
 from pricetrail.plans.scratch import materialize
@@ -45,6 +46,26 @@ def duplicate_groups(products: DataFrame) -> DataFrame:
     )
 
 
+def cheaper_duplicates(groups: DataFrame, offers: DataFrame) -> DataFrame:
+    """The offers whose goods are on sale for less under another link, with the cheapest such."""
+    grouped = materialize(
+        offers.join(groups.where(F.col("group_size") > 1), "product_id").select(
+            "group_id", "product_id", "price", "link"
+        )
+    )
+    offer = F.struct(*CHEAPEST_FIRST, "link")
+    cheapest = grouped.groupBy("group_id").agg(F.min(offer).alias("best"))
+    saving = F.col("price") - F.col("best.price")
+    compared = lookup(grouped, cheapest, ["group_id"], ["product_id"])
+    return compared.where(saving > 0).select(
+        "product_id",
+        "price",
+        F.col("best.product_id").alias("cheaper_product_id"),
+        F.col("best.link").alias("cheaper_link"),
+        saving.alias("saving"),
+    )
+
+
 def _title_words() -> Column:
     return F.sort_array(F.array_distinct(words(folded("product_name"))))
 
@@ -52,7 +73,7 @@ def _title_words() -> Column:
 def match_new_links(
     listings: DataFrame, products: DataFrame, threshold: float = MIN_TITLE_SIMILARITY
 ) -> DataFrame:
-    """For each saved link that the catalog lacks: the product with the most similar title, if any."""
+    """Per saved link that the catalog lacks: the product with the most similar title, if any."""
     sightings = saved(listings).select("link", "product_name", *OBSERVATION_ORDER)
     newcomers = (
         last_per_key(sightings, ["link"], OBSERVATION_ORDER)
@@ -61,7 +82,8 @@ def match_new_links(
         .withColumn("probe", F.unhex(F.sha1(F.array_join("words", " "))))
     )
     newcomers = materialize(newcomers)
-    titles = products.groupBy(_title_words().alias("words")).agg(F.min("product_id").alias("target"))
+    by_words = products.groupBy(_title_words().alias("words"))
+    titles = by_words.agg(F.min("product_id").alias("target"))
     matches = best_matches(newcomers.select("probe", "words").distinct(), titles, threshold)
     matched = lookup(newcomers, matches, ["probe"], ["link"], "left")
     return matched.select("link", "product_name", F.col("target").alias("product_id"), "similarity")

@@ -42,7 +42,7 @@ def store_findings(products: DataFrame, history: DataFrame) -> DataFrame:
     )
     is_blank = F.coalesce(first_word("product_name"), F.lit("")) == ""
     listed = products.select("product_id", is_blank.alias("is_blank"))
-    is_listed = F.col("is_blank").isNotNull()
+    is_listed, is_unpriced = F.col("is_blank").isNotNull(), F.zeroifnull("n_prices") == 0
 
     def finding(table: str, rule: str, n_flagged: Column) -> Column:
         n_rows = F.count_if(is_listed) if table == "products" else F.sum("n_obs")
@@ -55,7 +55,7 @@ def store_findings(products: DataFrame, history: DataFrame) -> DataFrame:
 
     findings = F.array(
         finding("products", "blank_title", F.count_if("is_blank")),
-        finding("products", "never_priced", F.count_if(is_listed & (F.zeroifnull("n_prices") == 0))),
+        finding("products", "never_priced", F.count_if(is_listed & is_unpriced)),
         finding("price_history", "orphan", F.sum(F.when(~is_listed, F.col("n_obs")))),
         *(finding("price_history", rule, F.sum(rule)) for rule in row_rules),
     )
@@ -81,7 +81,7 @@ def judge_prices(history: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
 
 
 def facet_match_audit(products: DataFrame) -> DataFrame:
-    """Per button of the guided search: the products it matches by text, by feature, or both ways."""
+    """Per button of the guided search: the products it matches by text, by feature, or by both."""
     by_feature = {brand: F.lower("brand") == brand for brand in OFFERED_BRANDS}
     by_feature |= {f"{gb} {MEMORY_UNIT}": F.col("vram_gb") == gb for gb in OFFERED_MEMORY_GB}
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.operators.dialogs import signals
-from pricetrail.operators.requests import answer
+from pricetrail.operators.facets import Facets
+from pricetrail.operators.requests import OFFER_COLUMNS, answer, shortlists
 from pricetrail.operators.search import CHEAPEST_FIRST, OFFERS_SHOWN
-from pricetrail.plans.constants import constant
+from pricetrail.plans.constants import constant, small_table
 from pricetrail.plans.ranking import top
+from pricetrail.plans.scratch import materialize
 
 OK, EMPTY, BAD_BUDGET, NO_MODEL = "ok", "empty", "bad_budget", "no_model"
 
@@ -19,8 +22,8 @@ QUESTION_COLUMNS = (
     "event_id bigint, user_id bigint, ts timestamp, handler string, "
     "max_price bigint, brand string, vram string"
 )
-_LINE = "status string, rank int, product_id bigint, amount bigint"
-REPLY_COLUMNS = f"event_id bigint, user_id bigint, ts timestamp, handler string, {_LINE}"
+_LINE_COLUMNS = "status string, rank int, product_id bigint, amount bigint"
+REPLY_COLUMNS = f"event_id bigint, user_id bigint, ts timestamp, handler string, {_LINE_COLUMNS}"
 
 _SEARCHES = ("search", "vram")
 
@@ -63,38 +66,55 @@ def questions(routed: DataFrame) -> DataFrame:
     )
 
 
-Line = tuple[str, int, int | None, int | None]
+class Line(NamedTuple):
+    """One row of a reply."""
+
+    status: str
+    rank: int = 0
+    product_id: int | None = None
+    amount: int | None = None
 
 
 def ranking_lines(ranked: DataFrame, amount: Column | str) -> list[Line]:
     """The reply that lists a top-k report."""
-    lines = [(OK, *row) for row in ranked.select("rank", "product_id", amount).collect()]
-    return lines or [(EMPTY, 0, None, None)]
+    lines = [Line(OK, *row) for row in ranked.select("rank", "product_id", amount).collect()]
+    return lines or [Line(EMPTY)]
 
 
-@dataclass(frozen=True)
 class Answers:
-    """What the store has to say: its offers, and the replies that are the same for everybody."""
+    """What one version of the store has to say to batch after batch of questions.
+
+    ``fixed`` holds, per handler, the reply that is the same for everybody. Searches are answered
+    from the few offers on the shortlists of the facets asked for so far; all offers are read again
+    only when a new facet comes up.
+    """
 
-    offers: DataFrame
-    fixed: dict[str, list[Line]]
+    def __init__(self, offers: DataFrame, fixed: Mapping[str, Sequence[Line]]):
+        self._offers = offers
+        self._fixed = {name: [line._asdict() for line in lines] for name, lines in fixed.items()}
+        self._facets = small_table(offers.sparkSession, [], "brand string, vram string")
+        self._shortlisted = offers.select(*OFFER_COLUMNS).limit(0)
 
     def reply_to(self, asked: DataFrame) -> DataFrame:
         """The rows of the reply to every question."""
         header = ["event_id", "user_id", "ts", "handler"]
         is_search = F.col("handler").isin(*_SEARCHES)
         searches = asked.where(is_search).withColumn("request_id", F.col("event_id"))
-        found = answer(searches, self.offers, keep_unanswered=True).select(
+        self._extend_shortlists(searches)
+        found = answer(searches, self._shortlisted, keep_unanswered=True).select(
             *header,
             _search_status().alias("status"),
             "rank",
             "product_id",
             F.col("price").alias("amount"),
         )
-        fields = found.columns[len(header) :]
-        by_handler = constant(
-            {name: [dict(zip(fields, line)) for line in lines] for name, lines in self.fixed.items()},
-            f"map<string, array<struct<{_LINE}>>>",
-        )
+        by_handler = constant(self._fixed, f"map<string, array<struct<{_LINE_COLUMNS}>>>")
         others = asked.where(~is_search).select(*header, F.inline(by_handler[F.col("handler")]))
         return found.unionByName(others)
+
+    def _extend_shortlists(self, searches: DataFrame) -> None:
+        new = materialize(searches.select(self._facets.columns).distinct().subtract(self._facets))
+        if not new.isEmpty():
+            listed = shortlists(Facets(new), self._offers).select(*OFFER_COLUMNS)
+            self._shortlisted = materialize(self._shortlisted.unionByName(listed).distinct())
+            self._facets = materialize(self._facets.unionByName(new))

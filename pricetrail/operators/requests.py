@@ -17,9 +17,11 @@ from pricetrail.plans.asof import aggregate_up_to
 from pricetrail.plans.ranking import top_per_key
 from pricetrail.plans.timeline import running_max, running_sum, total
 
+OFFER_COLUMNS = ("product_id", "product_name", "price", "link")
+
 
 def normalize(raw_requests: DataFrame) -> DataFrame:
-    """The requests whose budget is all digits, with their button choices turned into title texts."""
+    """The requests whose budget is all digits, with their choices turned into title texts."""
     requests = raw_requests.select(
         "request_id",
         "user_id",
@@ -31,6 +33,12 @@ def normalize(raw_requests: DataFrame) -> DataFrame:
     return requests.where(F.col("max_price").isNotNull())
 
 
+def shortlists(facets: Facets, offers: DataFrame, limit: int = OFFERS_SHOWN) -> DataFrame:
+    """The cheapest offers that match each ``facet``, ranked."""
+    matches = per_facet(facets.match(offers.select(*OFFER_COLUMNS)))
+    return top_per_key(matches, ["facet"], CHEAPEST_FIRST, limit)
+
+
 def answer(
     requests: DataFrame, offers: DataFrame, limit: int = OFFERS_SHOWN, keep_unanswered: bool = False
 ) -> DataFrame:
@@ -41,15 +49,13 @@ def answer(
     nothing fits gives one row of rank 0.
     """
     facets = Facets(requests)
-    offer = ["product_id", "product_name", "price", "link"]
-    matches = per_facet(facets.match(offers.select(offer)))
-    shortlists = (
-        top_per_key(matches, ["facet"], CHEAPEST_FIRST, limit)
+    listed = (
+        shortlists(facets, offers, limit)
         .groupBy("facet")
-        .agg(F.collect_list(F.struct("rank", *offer)).alias("shortlist"))
+        .agg(F.collect_list(F.struct("rank", *OFFER_COLUMNS)).alias("shortlist"))
     )
-    asked = facets.attach(with_facet(requests), shortlists, ["request_id"], "left")
-    fitting = F.filter("shortlist", lambda listed: listed.price <= F.col("max_price"))
+    asked = facets.attach(with_facet(requests), listed, ["request_id"], "left")
+    fitting = F.filter("shortlist", lambda offer: offer.price <= F.col("max_price"))
     unpack = F.inline_outer if keep_unanswered else F.inline
     return asked.select(*requests.columns, unpack(fitting)).fillna(0, ["rank"])
 

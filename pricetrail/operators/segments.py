@@ -26,7 +26,7 @@ def price_cube(offers: DataFrame) -> DataFrame:
     counts = with_title_features(offers).groupBy(*axes, "price").count()
     for axis, subtotal in _SUBTOTAL.items():
         counts = counts.withColumn(axis, F.explode(F.array(axis, F.lit(subtotal))))
-    n_offers = F.sum("n_equal")
+    n_offers, cost = F.sum("n_equal"), F.sum(F.col("price").cast("double") * F.col("n_equal"))
     return (
         distribution(counts, axes, "price", weight="count")
         .groupBy(*axes)
@@ -34,7 +34,7 @@ def price_cube(offers: DataFrame) -> DataFrame:
             n_offers.alias("n_offers"),
             F.min("price").alias("min_price"),
             median("price").alias("median_price"),
-            (F.sum(F.col("price").cast("double") * F.col("n_equal")) / n_offers).alias("mean_price"),
+            (cost / n_offers).alias("mean_price"),
             F.max("price").alias("max_price"),
         )
     )

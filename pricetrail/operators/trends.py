@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pricetrail.functions import titles
 from pricetrail.functions.clock import utc_day, utc_week
 from pricetrail.functions.prices import is_plausible
-from pricetrail.operators.history import daily_closes, product_days
+from pricetrail.operators.history import daily_closes, product_days, product_timeline
 from pricetrail.operators.offers import priced
 from pricetrail.plans.skew import lookup
+from pricetrail.plans.timeline import previous
 
 # 2^14 HyperLogLog registers: about 8 KB a day and a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -92,10 +93,35 @@ def assortment_churn(products: DataFrame, history: DataFrame) -> DataFrame:
     return weeks.withColumn("n_gone", n_before - n_stayed)
 
 
+def repricing_pace(products: DataFrame, history: DataFrame) -> DataFrame:
+    """Per series and week: how often a product seen again had risen or fallen in price.
+
+    A low ``changed_share`` says that the series could be collected less often.
+    """
+    paired = product_timeline(history).scan(
+        history.where(is_plausible()), old_price=previous("price")
+    )
+    move = F.col("price") - F.col("old_price")
+    counts = {
+        "n_revisits": F.count(move),
+        "n_rises": F.count_if(move > 0),
+        "n_falls": F.count_if(move < 0),
+    }
+    return (
+        paired.where(move.isNotNull())
+        .groupBy("product_id", utc_week("parsed_at").alias("week_start"))
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .join(product_series(products), "product_id")
+        .groupBy("series", "week_start")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .withColumn("changed_share", (F.col("n_rises") + F.col("n_falls")) / F.col("n_revisits"))
+    )
+
+
 def weekly_price_quantiles(
     products: DataFrame, history: DataFrame, percents: Sequence[int] = (10, 50, 90)
 ) -> DataFrame:
-    """Approximate quantiles of all prices seen per series and week; each is a price that occurred."""
+    """Approximate quantiles of all prices per series and week; each is a price that occurred."""
     prices = lookup(priced(history), product_series(products), ["product_id"], ["parsed_at"])
     sketches = prices.groupBy("series", utc_week("parsed_at").alias("week_start")).agg(
         F.count("*").alias("n_prices"),
@@ -112,7 +138,8 @@ def daily_product_sketches(history: DataFrame) -> DataFrame:
     """Per day: the number of prices, and a small mergeable sketch of the products that had one."""
     days = priced(history).groupBy(utc_day("parsed_at").alias("price_date"))
     return days.agg(
-        F.count("*").alias("n_prices"), F.hll_sketch_agg("product_id", _REGISTER_BITS).alias("sketch")
+        F.count("*").alias("n_prices"),
+        F.hll_sketch_agg("product_id", _REGISTER_BITS).alias("sketch"),
     )
 
 

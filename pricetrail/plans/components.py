@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.plans.scratch import materialize, materialize_measured
@@ -19,7 +19,7 @@ from pricetrail.plans.skew import lookup, slice_rows
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For every ``node`` on an edge from ``a`` to ``b``: the ``least`` node and the ``size`` of its component."""
+    """Every ``node`` of the edges ``a``-``b``, with its component's ``least`` node and ``size``."""
     edges, measured = materialize_measured(edges)
     n_edges = measured["n_rows"]
     n_nodes = 2 * n_edges
@@ -43,16 +43,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _merge_into_neighbours(edges: DataFrame, turn: int) -> DataFrame:
     """The first pass goes by id, which collapses a star around its least node at once."""
-    ends = [
-        F.struct((F.xxhash64(end, F.lit(turn)) if turn else F.col(end)).alias("order"), F.col(end).alias("id"))
-        for end in "ab"
-    ]
-    touching = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("first"))
+
+    def ranked(end: str) -> Column:
+        order = F.xxhash64(end, F.lit(turn)) if turn else F.col(end)
+        return F.struct(order.alias("order"), F.col(end).alias("id"))
+
+    first = F.least(ranked("a"), ranked("b"))
+    touching = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
     return touching.groupBy("node").agg(F.min("first")["id"].alias("label"))
 
 
 def _contract(edges: DataFrame, merged: DataFrame, n_edges: int) -> DataFrame:
-    for end, other in ("ab", "ba"):
+    """The distinct edges between different labels."""
+    for end, other in (("a", "b"), ("b", "a")):
         labels = merged.toDF(end, f"label_{end}")
         edges = lookup(edges, labels, [end], [other], n_rows=n_edges)
     labels = ("label_a", "label_b")
@@ -61,6 +64,8 @@ def _contract(edges: DataFrame, merged: DataFrame, n_edges: int) -> DataFrame:
 
 
 def _union_find(edges: DataFrame) -> DataFrame:
+    """Label the nodes of a graph that is known to be small."""
+
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent: dict[int, int] = {}
 

@@ -73,7 +73,10 @@ class TimeGrid:
         return F.array(*(self._cell(level, F.shiftright(tick, level * _BITS)) for level in levels))
 
     def split_at_top_cells(self, spans: DataFrame) -> DataFrame:
-        """Cut spans from ``start`` up to ``stop`` into pieces with ``top_cell`` and ``fills_it``."""
+        """Cut spans from ``start`` up to ``stop`` into one piece per ``top_cell`` that they touch.
+
+        ``fills_it`` tells whether the piece is the whole cell.
+        """
         bits = self.top_level * _BITS
         start, stop = F.col("start"), F.col("stop")
         touched = F.sequence(F.shiftright(start, bits), F.shiftright(stop - 1, bits))

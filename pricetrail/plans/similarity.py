@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.plans.ranking import last_per_key
 from pricetrail.plans.scratch import materialize, materialize_measured
-from pricetrail.plans.skew import lookup
+from pricetrail.plans.skew import KeyFilter, lookup
 
 # Sets up to this size leave out two words, which makes about a hundred subsets; longer ones one.
 _SHORT = 14
@@ -29,41 +29,59 @@ def best_matches(probes: DataFrame, targets: DataFrame, threshold: float) -> Dat
     Both tables have a unique id and an array of distinct ``words``.
     """
     least = Fraction(str(threshold))
-    probes, measured = materialize_measured(probes.where(F.size("words") > 0))
-    targets = materialize(targets.where(F.size("words") > 0))
+    probes = materialize(probes.where(F.size("words") > 0))
+    targets = materialize(targets).where(F.size("words") > 0)
 
-    smallest = _subsets(targets, "target", least).groupBy("subset", "shared").agg(
-        F.min(F.struct("size", "target")).alias("other")
-    )
-    estimate = F.col("shared") / (F.col("size") + F.col("other.size") - F.col("shared"))
-    paired = lookup(_subsets(probes, "probe", least), smallest, ["subset", "shared"], ["probe"])
-    closest = paired.groupBy("probe").agg(F.max(F.struct(estimate, "other.target"))["target"].alias("target"))
-    other_words = targets.withColumnRenamed("words", "other_words")
-    closest = lookup(closest, other_words, ["target"], ["probe"], n_rows=measured["n_rows"])
-
-    near = probes.join(closest, "probe", "left").withColumn("similarity", _jaccard())
-    near = near.drop("other_words").withColumn("n_rare", _rare_words_needed(threshold))
     is_open = F.col("n_rare") > 0
-    near, measured = materialize_measured(near, shortest=F.min(F.when(is_open, F.size("words"))))
+    near, measured = materialize_measured(
+        _by_subsets(probes, targets, least).withColumn("n_rare", _rare_words_needed(threshold)),
+        shortest_open=F.min(F.when(is_open, F.size("words"))),
+    )
     found = near.select("probe", "similarity", "target")
-    if measured["shortest"] is not None:
-        long_enough = targets.where(F.size("words") >= math.ceil(measured["shortest"] * least))
-        found = found.unionByName(_by_rare_words(near.where(is_open), long_enough))
+    if measured["shortest_open"] is not None:
+        long_enough = F.size("words") >= math.ceil(measured["shortest_open"] * least)
+        found = found.unionByName(_by_rare_words(near.where(is_open), targets.where(long_enough)))
     similar = found.where(F.col("similarity") >= threshold)
     return last_per_key(similar, ["probe"], ["similarity", "target"])
 
 
+def _by_subsets(probes: DataFrame, targets: DataFrame, least: Fraction) -> DataFrame:
+    """Every probe with the most similar ``target`` that shares one of its subsets, if any."""
+    subset = ["subset", "shared"]
+    asked = _subsets(probes, "probe", least)
+    smallest = (
+        _subsets(targets, "target", least)
+        .transform(KeyFilter(asked, subset))
+        .groupBy(subset)
+        .agg(F.min(F.struct("size", "target")).alias("other"))
+    )
+    at_least = F.col("shared") / (F.col("size") + F.col("other.size") - F.col("shared"))
+    closest = materialize(
+        lookup(asked, smallest, subset, ["probe"])
+        .groupBy("probe")
+        .agg(F.max(F.struct(at_least, "other.target"))["target"].alias("target"))
+    )
+    other_words = targets.withColumnRenamed("words", "other_words")
+    paired = probes.join(lookup(closest, other_words, ["target"], ["probe"]), "probe", "left")
+    return paired.select("probe", "words", "target", _jaccard().alias("similarity"))
+
+
 def _jaccard() -> Column:
     shared = F.array_size(F.array_intersect("words", "other_words"))
     return shared / (F.size("words") + F.size("other_words") - shared)
 
 
 def _omissions(size: Column) -> Column:
+    """How many words the subsets of a set leave out at most."""
     return F.when(size <= _SHORT, 2).otherwise(1)
 
 
 def _subsets(sets: DataFrame, identity: str, least: Fraction) -> DataFrame:
-    """A hash and the size ``shared`` of each subset that leaves out few enough words."""
+    """A hash and the size ``shared`` of each subset that leaves out few enough words.
+
+    A subset's hash is the XOR of its words' hashes. ``first`` and ``second`` are the places of the
+    words left out, 0 standing for none.
+    """
     size, first, second = F.col("size"), F.col("first"), F.col("second")
     spare = F.floor(size * (least.denominator - least.numerator) / least.denominator)
     allowed = F.least(_omissions(size), spare)

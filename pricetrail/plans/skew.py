@@ -123,7 +123,8 @@ class KeyFilter:
 
     def __init__(self, wanted: DataFrame, keys: Sequence[str]):
         self._key_hash = F.xxhash64(*keys)
-        hashes, measured = materialize_measured(wanted.select(self._key_hash.alias("_wanted")).distinct())
+        hashes = wanted.select(self._key_hash.alias("_wanted")).distinct()
+        hashes, measured = materialize_measured(hashes)
         self._hashes = hashes if measured["n_rows"] <= MAX_FILTER_KEYS else None
 
     def __call__(self, rows: DataFrame) -> DataFrame:

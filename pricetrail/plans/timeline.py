@@ -124,7 +124,7 @@ class Timeline:
         self._cuts = self._draw_cuts(sample) if self.hot else []
 
     def _draw_cuts(self, sample: DataFrame) -> list[list[int]]:
-        """Ascending positions, a slice apart; taking every few of a larger sample evens the gaps."""
+        """Ascending positions, a slice apart. Thinning a larger sample evens out the gaps."""
         stride = min(_SAMPLES_PER_CUT, self.hot.rows_per_slice)
         drawn = (
             sample.where(self.hot.is_hot)

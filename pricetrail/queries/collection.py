@@ -52,6 +52,25 @@ FROM ({SCREENED_LISTINGS_SQL}) GROUP BY target
 """
 
 
+def unreadable_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Why saved listings have no usable price: an early sign that the shop's markup has changed."""
+    return collection.unreadable_prices(LISTINGS.read_in(spark, folder))
+
+
+UNREADABLE_PRICES_SQL = rf"""
+SELECT target,
+       CASE WHEN price IS NOT NULL THEN 'implausible'
+            WHEN len({sql.words("price_text")}) = 0 THEN 'missing'
+            WHEN NOT regexp_matches(price_text, '\p{{Nd}}') THEN 'notice'
+            WHEN regexp_matches(price_text, '\pL') THEN 'worded'
+            WHEN regexp_matches(price_text, '[-+.,]') THEN 'signed_or_decimal'
+            WHEN regexp_matches(price_text, '(?s)₽.*[0-9]') THEN 'two_prices'
+            ELSE 'odd_digits_or_spaces' END AS cause,
+       count(*) AS n_listings, min(price_text) AS example
+FROM ({SAVED_LISTINGS_SQL}) WHERE price IS NULL OR price NOT BETWEEN 1 AND 9999999 GROUP BY ALL
+"""
+
+
 def upsert_products(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the listing feed into the catalog, and show what that did to each link."""
     feed = LISTINGS.read_in(spark, folder)
@@ -120,7 +139,8 @@ WITH dated AS (
     WINDOW days AS (PARTITION BY link ORDER BY run_date)
 ), runs AS (
     SELECT run_date, count(*) AS n_listings, count(*) FILTER (is_saved) AS n_saved,
-           (SELECT count(*) FROM titles t WHERE t.run_date = d.run_date AND NOT known) AS n_inserted,
+           (SELECT count(*) FROM titles t WHERE t.run_date = d.run_date AND NOT known)
+               AS n_inserted,
            (SELECT count(*) FROM titles t WHERE t.run_date = d.run_date AND known
                 AND title IS DISTINCT FROM title_before) AS n_renamed,
            count(*) FILTER (verdict = 'priced' AND obs_id NOT IN (SELECT obs_id FROM price_history))
@@ -153,7 +173,7 @@ WINDOW versions AS (PARTITION BY link ORDER BY run_no)
 
 
 def stockout_spells(spark: SparkSession, folder: str) -> DataFrame:
-    """When links were listed without a price, which the history hides, and at what price they returned."""
+    """When links were listed without a price, and at what price they came back."""
     return listings.stockout_spells(LISTINGS.read_in(spark, folder))
 
 
@@ -184,7 +204,8 @@ def approx_frequent_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_new_links(spark: SparkSession, folder: str) -> DataFrame:
     """For each newly seen link, the catalog product with nearly the same title, if there is one."""
-    return identity.match_new_links(LISTINGS.read_in(spark, folder), PRODUCTS.read_in(spark, folder))
+    feed = LISTINGS.read_in(spark, folder)
+    return identity.match_new_links(feed, PRODUCTS.read_in(spark, folder))
 
 
 # Any of several equally similar products may be named, so this leaves ``product_id`` out.

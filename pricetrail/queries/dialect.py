@@ -36,7 +36,8 @@ def title_features(title: str) -> str:
 def matches(title: str, request: str) -> str:
     """The condition that a title holds a request's brand and memory."""
     folded = f"lower(coalesce({title}, ''))"
-    return " AND ".join(f"contains({folded}, lower({request}.{text}))" for text in ("brand", "vram"))
+    brand, vram = (f"contains({folded}, lower({request}.{text}))" for text in ("brand", "vram"))
+    return f"{brand} AND {vram}"
 
 
 def numbered_runs(rows: str, key: str, value: str) -> str:

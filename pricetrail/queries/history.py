@@ -109,7 +109,8 @@ def daily_price_grid(spark: SparkSession, folder: str) -> DataFrame:
 DAILY_PRICE_GRID_SQL = f"""
 WITH bars AS ({DAILY_PRICE_BARS_SQL}), days AS (
     SELECT product_id,
-           unnest(generate_series(first_day, {sql.day(sql.NOW)}, INTERVAL 1 DAY))::DATE AS price_date
+           unnest(generate_series(first_day, {sql.day(sql.NOW)}, INTERVAL 1 DAY))::DATE
+               AS price_date
     FROM (SELECT product_id, min(price_date) AS first_day FROM bars GROUP BY product_id)
 )
 SELECT days.*, close_price AS price, (days.price_date - bars.price_date)::INT AS age_days
@@ -183,6 +184,23 @@ FROM presence GROUP BY ALL
 """
 
 
+def repricing_pace(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each series' prices move between sightings: a guide to how often to collect."""
+    return trends.repricing_pace(*Store.open(spark, folder).tables())
+
+
+REPRICING_PACE_SQL = f"""
+SELECT series, {sql.week("parsed_at")} AS week_start, count(*) AS n_revisits,
+       count(*) FILTER (move > 0) AS n_rises, count(*) FILTER (move < 0) AS n_falls,
+       avg((move <> 0)::INT) AS changed_share
+FROM (
+    SELECT *, price - lag(price) OVER {sql.BY_PRODUCT} AS move
+    FROM price_history WHERE price BETWEEN 1 AND 9999999
+) JOIN ({TITLE_FEATURES_SQL}) USING (product_id)
+WHERE move IS NOT NULL GROUP BY ALL
+"""
+
+
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of all prices seen, per series and week."""
     return trends.weekly_price_quantiles(*Store.open(spark, folder).tables())

@@ -169,6 +169,22 @@ FROM (SELECT product_id, min(other) AS group_id FROM reached GROUP BY product_id
 """
 
 
+def cheaper_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Offers whose goods were last seen for less under another link, and by how much."""
+    products, history = Store.open(spark, folder).tables()
+    groups = identity.duplicate_groups(products)
+    return identity.cheaper_duplicates(groups, offers.latest_offers(products, history))
+
+
+CHEAPER_DUPLICATES_SQL = f"""
+SELECT product_id, price, first(product_id) OVER goods AS cheaper_product_id,
+       first(link) OVER goods AS cheaper_link, price - first(price) OVER goods AS saving
+FROM ({LATEST_OFFERS_SQL}) JOIN ({DUPLICATE_PRODUCT_GROUPS_SQL}) USING (product_id)
+WINDOW goods AS (PARTITION BY group_id ORDER BY price, product_id)
+QUALIFY saving > 0
+"""
+
+
 def validate_store(spark: SparkSession, folder: str) -> DataFrame:
     """Per rule, the number of rows that would mislead searches, discounts or the model."""
     return upkeep.validate_store(spark, folder)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.operators import demand, requests, timed_requests
+from pricetrail.operators import demand, past_answers, requests, watches
 from pricetrail.operators.offers import latest_offers
 from pricetrail.queries import dialect as sql
 from pricetrail.queries.market import LATEST_OFFERS_SQL
@@ -43,7 +43,8 @@ def answer_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 REQUEST_ANSWERS_SQL = f"""
-SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY price, product_id)::INT AS rank,
+SELECT request_id,
+       row_number() OVER (PARTITION BY request_id ORDER BY price, product_id)::INT AS rank,
        product_id, product_name, price, link
 FROM ({_MATCHES_SQL}) WHERE fits QUALIFY rank <= 3
 """
@@ -97,7 +98,7 @@ GROUP BY ALL
 def answer_requests_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """What each user was told: every request answered from the prices known when it was made."""
     tables = Store.open(spark, folder).tables()
-    return timed_requests.answer_as_of(normalize_requests(spark, folder), *tables)
+    return past_answers.answer_as_of(normalize_requests(spark, folder), *tables)
 
 
 REQUEST_ANSWERS_AS_OF_SQL = f"""
@@ -113,9 +114,9 @@ WHERE price <= max_price QUALIFY rank <= 3
 
 
 def price_watch_first_hit(spark: SparkSession, folder: str) -> DataFrame:
-    """Every request as a standing price alert, with the first later observation that triggers it."""
+    """Every request as a standing price alert, with the first observation that triggers it."""
     tables = Store.open(spark, folder).tables()
-    return timed_requests.first_hits(normalize_requests(spark, folder), *tables)
+    return watches.first_hits(normalize_requests(spark, folder), *tables)
 
 
 PRICE_WATCH_FIRST_HIT_SQL = f"""

@@ -31,8 +31,8 @@ from pricetrail.streaming.replay import Replay
 
 def collect_pages_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Build a store from arriving result pages, and list each link with each of its prices."""
-    store_path = new_folder(spark, "store")
-    loading.start_page_collection(spark, LISTING_PAGES.path_in(folder), store_path).awaitTermination()
+    source, store_path = LISTING_PAGES.path_in(folder), new_folder(spark, "store")
+    loading.start_page_collection(spark, source, store_path).awaitTermination()
     store = Store.open(spark, store_path)
     products, history = store.tables()
     listed = store.with_products(history).unionByName(
@@ -159,7 +159,8 @@ def stream_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
 USER_SESSIONS_SQL = f"""
 SELECT user_id, min(ts) AS started_at, max(ts) AS last_at, count(*) AS n_events,
        count(*) FILTER (kind = 'callback') AS n_callbacks,
-       count(*) FILTER (command IN ('/stats', '/search', '/find', '/discounts', '/ai')) AS n_questions
+       count(*) FILTER (command IN ('/stats', '/search', '/find', '/discounts', '/ai'))
+           AS n_questions
 FROM (
     SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY user_id ORDER BY ts) AS session_no
     FROM (
@@ -189,7 +190,8 @@ UNION ALL
 SELECT handled.*, if(rank > 0, 'ok', 'empty'), coalesce(rank, 0), product_id, discount
 FROM handled LEFT JOIN ({TOP_DISCOUNTS_SQL}) ON true WHERE handler = 'discounts'
 UNION ALL
-SELECT handled.*, 'ok', 0, NULL, avg_price FROM handled, ({MARKET_STATS_SQL}) WHERE handler = 'stats'
+SELECT handled.*, 'ok', 0, NULL, avg_price
+FROM handled, ({MARKET_STATS_SQL}) WHERE handler = 'stats'
 UNION ALL
 SELECT *, 'no_model', 0, NULL, NULL FROM handled WHERE handler = 'ai'
 """
@@ -208,7 +210,8 @@ def stream_model_refresh(spark: SparkSession, folder: str) -> DataFrame:
     store, model, output = (new_folder(spark, name) for name in ("store", "model", "appraisals"))
     Store.open_or_create(spark, store, start_from=folder)
     replay = Replay(LISTINGS.read_in(spark, folder), "parsed_at", n_deliveries=2)
-    replay.through(
-        scoring.start_model_refresh(spark, replay.path, store, model, output, replay.pace, 1)
+    stream = scoring.start_model_refresh(
+        spark, replay.path, store, model, output, replay.pace, retrain_after=1
     )
+    replay.through(stream)
     return scoring.read_appraisals(spark, output)

@@ -34,7 +34,8 @@ _PLAIN_PATH = re.compile(r"(?:/[\w-]+)+/?")
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
 # What a tag does, as bit flags.
-_BREAKS_LINE, _OPENS_DIV, _CLOSES_DIV, _ENDS_ANCHOR, _CARD, _NAME, _PRICE = (1 << n for n in range(7))
+_BREAKS_LINE, _OPENS_DIV, _CLOSES_DIV, _ENDS_ANCHOR = 1, 2, 4, 8
+_CARD, _NAME, _PRICE = 16, 32, 64
 _TAG_ROLES = {
     "div": _OPENS_DIV | _BREAKS_LINE,
     "/div": _CLOSES_DIV | _BREAKS_LINE,
@@ -109,7 +110,9 @@ def _find_cards(roles: list[int]) -> list[_Element]:
     for place, role in enumerate(roles):
         if not role:
             continue
-        if anchor and (role & _ENDS_ANCHOR or role & _CLOSES_DIV and len(open_divs) == anchor_depth):
+        if anchor and (
+            role & _ENDS_ANCHOR or (role & _CLOSES_DIV and len(open_divs) == anchor_depth)
+        ):
             anchor.end, anchor = place, None
         if role & _CLOSES_DIV:
             if open_divs and (div := open_divs.pop()):

@@ -46,6 +46,11 @@ class Part:
     first_time: int | None = None
     last_time: int | None = None
 
+    def split(self, column: str, value: object, table: str | None = None) -> Part:
+        """The subfolder for one value of the column that the part was split by."""
+        path = f"{self.path}/{column}={value}"
+        return Part(table or self.table, path, None, self.first_time, self.last_time)
+
 
 class Ledger:
     """One version of the tables in a folder, the newest unless another is asked for.
@@ -122,13 +127,14 @@ class Ledger:
         self,
         add: Sequence[Part] = (),
         replace: Sequence[Part] = (),
+        clear: Sequence[Table] = (),
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Publish parts that ``add`` to their tables or ``replace`` them, as one new version.
 
-        A commit that would change nothing makes no version.
+        The tables in ``clear`` are emptied first. If nothing would change, no version is made.
         """
-        replaced = {part.table for part in replace}
+        replaced = {part.table for part in replace} | {table.name for table in clear}
         parts = [part for part in self._parts if part.table not in replaced]
         parts += [*replace, *(part for part in add if part.n_rows != 0)]
         notes = {**self.notes, **(notes or {})}

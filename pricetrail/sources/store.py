@@ -26,7 +26,7 @@ DAILY_RUNS = Table(
 )
 QUARANTINE = Table("quarantine", f"{PRICE_HISTORY.columns}, median_price double, reason string")
 
-_TABLES = (CATALOG, PRICE_HISTORY, LOADED_PAGES, DAILY_RUNS, QUARANTINE)
+STORE_TABLES = (CATALOG, PRICE_HISTORY, LOADED_PAGES, DAILY_RUNS, QUARANTINE)
 
 
 class StoreNotFoundError(FileNotFoundError):
@@ -38,7 +38,7 @@ class Store(Ledger):
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, version: int | None = None) -> Store:
-        """Open a store. A folder with plain ``products`` and ``price_history`` tables is one too."""
+        """Open a store. A data folder with ``products`` and ``price_history`` is one too."""
         store = cls(spark, path, version)
         if not store.version:
             store._parts = [_adopted(spark, table, path) for table in (PRODUCTS, PRICE_HISTORY)]
@@ -62,7 +62,7 @@ class Store(Ledger):
             notes = origin.notes
             parts = [
                 replace(part, path=Location(spark, origin.locate(part)).qualified())
-                for table in _TABLES
+                for table in STORE_TABLES
                 for part in origin.parts(table.name)
             ]
         store.commit(add=parts, notes={**notes, "started_from": start_from})

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pricetrail.sources.files import Location
 
+# Stored types that are read as a declared one without loss. Times without a zone count as UTC.
+_READS_AS = {"int": "bigint", "timestamp_ntz": "timestamp"}
+
 
 class SchemaError(ValueError):
     """Files lack a declared column or hold it with another type."""
@@ -39,12 +44,11 @@ class Table:
     def check(self, spark: SparkSession, path: str) -> None:
         """Raise ``SchemaError`` for files that Spark would read as nulls or fail on mid-job."""
         found = dict(spark.read.parquet(path).dtypes)
-        problems = [
-            f"{field.name} should be {field.dataType.simpleString()} "
-            f"but is {found.get(field.name, 'missing')}"
-            for field in self.schema
-            if found.get(field.name) != field.dataType.simpleString()
-        ]
+        problems = []
+        for field in self.schema:
+            declared, actual = field.dataType.simpleString(), found.get(field.name, "missing")
+            if declared not in (actual, _READS_AS.get(actual)):
+                problems.append(f"{field.name} should be {declared} but is {actual}")
         if problems:
             raise SchemaError(f"{self.name} at {path}: {'; '.join(problems)}")
 
@@ -60,6 +64,9 @@ class Table:
         self, spark: SparkSession, path: str, files_per_batch: int | None = None
     ) -> DataFrame:
         """Read the Parquet files that are at ``path`` or arrive there later."""
+        with suppress(AnalysisException):
+            # There may be no files to check yet.
+            self.check(spark, path)
         reader = spark.readStream.schema(self.columns)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

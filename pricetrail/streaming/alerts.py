@@ -11,7 +11,7 @@ from pricetrail.operators.history import stale_offers
 from pricetrail.operators.listings import link_timeline, saved
 from pricetrail.operators.offers import FRESH_FOR, OBSERVATION_ORDER, priced
 from pricetrail.operators.requests import normalize
-from pricetrail.operators.timed_requests import WATCH_FOR, following_hits
+from pricetrail.operators.watches import WATCH_FOR, following_hits
 from pricetrail.plans.ranking import last_per_key
 from pricetrail.sources.tables import LISTINGS, PRICE_HISTORY, RAW_REQUESTS, Table
 from pricetrail.streaming.revising import Revising, changelog
@@ -58,7 +58,7 @@ STALE_OFFERS = Revising(
 def start_stale_offers(
     spark: SparkSession, history_path: str, output_path: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Signal every price that goes a day without a successor, as soon as the stream is past that."""
+    """Signal every price that goes a day without a successor, once the stream is past that day."""
     return STALE_OFFERS.start(pace.read(spark, PRICE_HISTORY, history_path), output_path, pace)
 
 

@@ -14,7 +14,6 @@ from pricetrail.operators import dialogs, engagement, replies
 from pricetrail.operators.discounts import top_discounts
 from pricetrail.operators.offers import latest_offers, market_stats
 from pricetrail.plans.ranking import last_per_key
-from pricetrail.plans.scratch import materialize
 from pricetrail.sources.ledger import Ledger, Part
 from pricetrail.sources.store import Store
 from pricetrail.sources.tables import INTERACTIONS, Table
@@ -61,7 +60,9 @@ class _Desk:
     """Replies to questions from the store and the model, read anew only when either has changed."""
 
     def __init__(self, store_path: str, model_path: str, replies_path: str):
-        self._store_path, self._model_path, self._replies_path = store_path, model_path, replies_path
+        self._store_path = store_path
+        self._model_path = model_path
+        self._replies_path = replies_path
         self._versions: tuple[int, int] | None = None
         self._answers: replies.Answers | None = None
 
@@ -70,7 +71,7 @@ class _Desk:
         QUESTIONS.apply(ledger, batch, lambda changes: [self._write_replies(ledger, changes)])
 
     def _write_replies(self, ledger: Ledger, changes: Part) -> Part:
-        """Answer new questions, and withdraw the replies to those that a late event has overturned."""
+        """Answer new questions; withdraw the replies to those that a late event has overturned."""
         questions = ledger.read_parts(QUESTIONS.results, [changes])
         given = self._current_answers(ledger.spark).reply_to(questions.where("change > 0"))
         withdrawn = standing(ledger, REPLIES, changes.first_time).join(
@@ -88,14 +89,14 @@ class _Desk:
             deal_lines = replies.ranking_lines(deals, F.round("benefit").cast("bigint"))
         else:
             log.warning("no model at %s: the deals question stays unanswered", self._model_path)
-            deal_lines = [(replies.NO_MODEL, 0, None, None)]
+            deal_lines = [replies.Line(replies.NO_MODEL)]
         tables = store.tables()
         fixed = {
-            "stats": [(replies.OK, 0, None, market_stats(*tables).first().avg_price)],
+            "stats": [replies.Line(replies.OK, amount=market_stats(*tables).first().avg_price)],
             "discounts": replies.ranking_lines(top_discounts(*tables), "discount"),
             "ai": deal_lines,
         }
-        self._answers = replies.Answers(materialize(latest_offers(*tables)), fixed)
+        self._answers = replies.Answers(latest_offers(*tables), fixed)
         self._versions = (store.version, model_version)
         return self._answers
 

@@ -26,10 +26,11 @@ class Replay:
         first, last = (bound or 0 for bound in rows.agg(F.min(instant), F.max(instant)).first())
         span = (last - first) // n_deliveries + 1
         delivery = F.call_function("div", instant - first, F.lit(span))
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(self._waiting))
+        writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+        writer.parquet(str(self._waiting))
 
     def through(self, query: StreamingQuery) -> None:
-        """Hand over the deliveries oldest first, each when the last is done; then stop the stream."""
+        """Hand over the deliveries in order, each when the last is done; then stop the stream."""
         try:
             for number in range(self._n_deliveries):
                 delivery = self._waiting / f"delivery={number}"

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetrail.functions.clock import micros
+from pricetrail.plans.scratch import materialize_measured
 from pricetrail.plans.skew import KeyFilter
 from pricetrail.sources.ledger import Ledger, Part
 from pricetrail.sources.tables import Table
@@ -88,35 +89,36 @@ class Revising:
         arrived = ledger.write(self.events, self._unseen(ledger, batch))
         if not arrived.n_rows:
             return
-        rows = ledger.read_parts(self.events, [arrived])
-        logged = ledger.parts(self.events.name)
-        if not logged:
-            changes = self.compute(rows).withColumn("change", F.lit(1).cast("bigint"))
-        elif self.key:
-            changes = self._revise_keys(ledger, rows, arrived.first_time)
-        else:
-            since = min(arrived.first_time, max(part.last_time for part in logged))
-            since -= micros(self.reach)
-            context = ledger.read(self.events, since)
-            changes = self._difference(context.unionByName(rows), ledger.read(self.results, since), since)
-        written = ledger.write(self.results, changes)
+        written = ledger.write(self.results, self._changes(ledger, arrived))
         more = follow_up(written) if follow_up and written.n_rows else []
         ledger.commit(add=[arrived, written, *more])
 
     def _unseen(self, ledger: Ledger, batch: DataFrame) -> DataFrame:
-        """Repeats are equal in time too, so they are looked for only within the batch's own span."""
+        """Repeats are equal in time too, so the log before the batch need not be read."""
         batch = batch.select(self.events.schema.names).distinct()
         if not ledger.parts(self.events.name):
             return batch
-        earliest = batch.agg(F.min(F.unix_micros(self.events.time))).first()[0]
-        return batch if earliest is None else batch.subtract(ledger.read(self.events, earliest))
+        batch, measured = materialize_measured(batch, first=F.min(F.unix_micros(self.events.time)))
+        if not measured["n_rows"]:
+            return batch
+        return batch.subtract(ledger.read(self.events, measured["first"]))
 
-    def _revise_keys(self, ledger: Ledger, rows: DataFrame, earliest: int) -> DataFrame:
-        of_touched_keys = KeyFilter(rows, [self.key])
-        since = earliest - micros(self.reach)
-        context = of_touched_keys(self._past(ledger, earliest))
-        published = of_touched_keys(ledger.read(self.results, since))
-        return self._difference(rows.unionByName(context), published, since)
+    def _changes(self, ledger: Ledger, arrived: Part) -> DataFrame:
+        """The results to publish and to withdraw because of the rows that have just arrived."""
+        rows = ledger.read_parts(self.events, [arrived])
+        logged = ledger.parts(self.events.name)
+        if not logged:
+            return self.compute(rows).withColumn("change", F.lit(1).cast("bigint"))
+        if self.key:
+            since = arrived.first_time - micros(self.reach)
+            of_touched_keys = KeyFilter(rows, [self.key])
+            past = of_touched_keys(self._past(ledger, arrived.first_time))
+            published = of_touched_keys(ledger.read(self.results, since))
+        else:
+            clock = max(part.last_time for part in logged)
+            since = min(arrived.first_time, clock) - micros(self.reach)
+            past, published = ledger.read(self.events, since), ledger.read(self.results, since)
+        return self._difference(rows.unionByName(past), published, since)
 
     def _difference(self, events: DataFrame, published: DataFrame, since: int) -> DataFrame:
         due = self.compute(events).where(F.unix_micros(self.results.time) >= since)
@@ -126,18 +128,18 @@ class Revising:
     def _past(self, ledger: Ledger, earliest: int) -> DataFrame:
         """Rows that stand for the whole log, and are the log itself from ``earliest`` onwards."""
         digest = Table("digest", self.events.columns)
+
+        def digest_and_rest() -> DataFrame:
+            rest = ledger.read(self.events, ledger.notes.get("digest_until"))
+            return rest.unionByName(ledger.read(digest))
+
         until = ledger.notes.get("digest_until")
-        usable = until is not None and until <= earliest
-        past = ledger.read(self.events, until if usable else None)
-        if usable:
-            past = past.unionByName(ledger.read(digest))
-        else:
+        if until is None or until > earliest:
+            ledger.commit(clear=[digest], notes={"digest_until": None})
             until = min(part.first_time for part in ledger.parts(self.events.name))
-        new_until = earliest - micros(USUAL_LATENESS)
-        if new_until - until < micros(USUAL_LATENESS):
-            if not usable:
-                ledger.commit(notes={"digest_until": None})
-            return past
-        settled = self.digest(past.where(F.unix_micros(self.events.time) < new_until))
-        ledger.commit(replace=[ledger.write(digest, settled)], notes={"digest_until": new_until})
-        return ledger.read(self.events, new_until).unionByName(ledger.read(digest))
+        due_until = earliest - micros(USUAL_LATENESS)
+        if due_until - until >= micros(USUAL_LATENESS):
+            settled = digest_and_rest().where(F.unix_micros(self.events.time) < due_until)
+            part = ledger.write(digest, self.digest(settled))
+            ledger.commit(replace=[part], notes={"digest_until": due_until})
+        return digest_and_rest()

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from pricetrail.session import using_settings
 from pricetrail.sources.tables import Table
@@ -34,11 +34,6 @@ class Pace:
     def read(self, spark: SparkSession, table: Table, path: str) -> DataFrame:
         return table.stream(spark, path, self.files_per_batch)
 
-    def start(self, stream: DataFrame, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with using_settings(stream.sparkSession, _STATE_SETTINGS):
-            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
     def for_each_batch(
         self,
         stream: DataFrame,
@@ -46,7 +41,11 @@ class Pace:
         checkpoint: str,
         mode: str = "append",
     ) -> StreamingQuery:
-        return self.start(stream, stream.writeStream.outputMode(mode).foreachBatch(handle), checkpoint)
+        """Start the stream. After a failure, ``handle`` may see its last batch a second time."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+        with using_settings(stream.sparkSession, _STATE_SETTINGS):
+            return writer.option("checkpointLocation", checkpoint).start()
 
 
 def checkpoint_in(output_path: str, name: str) -> str:

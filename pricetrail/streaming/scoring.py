@@ -94,9 +94,8 @@ class _Refresher:
         n_since = n_appraised - saved_models.notes.get("n_appraised", 0)
         if not saved_models.version or n_since >= self._retrain_after:
             self._model = self._forest.fit(training_set(*store.tables()))
-            self._version = save_model(
-                store.spark, self._model, self._model_path, n_appraised=n_appraised, holdout_mae=None
-            )
+            notes = {"n_appraised": n_appraised, "holdout_mae": None}
+            self._version = save_model(store.spark, self._model, self._model_path, **notes)
         elif saved_models.version != self._version:
             self._version = saved_models.version
             self._model = load_model(store.spark, self._model_path, self._version)

@@ -1,6 +1,8 @@
 """Comparing Spark results with plain SQL and with rows worked out in Python."""
 
+import io
 import math
+from contextlib import redirect_stdout
 
 import duckdb
 
@@ -26,6 +28,12 @@ def sql_rows(folder, statement):
     return tuples(run_sql(folder, statement))
 
 
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row):
     return [(0,) if v is None else (1, round(v, 4) if isinstance(v, float) else v) for v in row]
 

@@ -50,7 +50,7 @@ def card(title, href, price_text):
 
 
 def awkward_tables(seed=7):
-    """Small tables full of ties, nulls, repeats and exact boundaries; one key holds a third of each."""
+    """Tables full of ties, nulls, repeats and exact boundaries, a third of each in one key."""
     rng = random.Random(seed)
     pick = rng.choice
 
@@ -72,7 +72,8 @@ def awkward_tables(seed=7):
         return rng.sample(range(-n, 4 * n), n)
 
     def moment(days, first=0):
-        return at(hours=12 * rng.randrange(2 * first, 2 * days), microseconds=pick([0, 0, 0, 1, -1]))
+        half_days = rng.randrange(2 * first, 2 * days)
+        return at(hours=12 * half_days, microseconds=pick([0, 0, 0, 1, -1]))
 
     product_ids = ids(44)
     links = [f"https://shop.test/p/{n // 2}{'/?ref=1' * (n % 2)}" for n in range(56)]
@@ -141,10 +142,10 @@ def awkward_tables(seed=7):
             ]
         )
 
-    events = [
-        (event_id, skewed(users), at(days=4 * rng.randrange(9), minutes=15 * rng.randrange(9)), *said())
-        for event_id in ids(900)
-    ]
+    def during_a_visit():
+        return at(days=4 * rng.randrange(9), minutes=15 * rng.randrange(9))
+
+    events = [(event_id, skewed(users), during_a_visit(), *said()) for event_id in ids(900)]
     return {
         "products": products,
         "price_history": history,

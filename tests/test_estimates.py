@@ -24,7 +24,8 @@ def folder(request):
 
 def training_rows(folder, condition):
     columns = "brand, series, is_ti, vram_gb, price"
-    return sql_rows(folder, f"SELECT {columns} FROM ({modelling.TRAINING_SET_SQL}) WHERE {condition}")
+    statement = f"SELECT {columns} FROM ({modelling.TRAINING_SET_SQL}) WHERE {condition}"
+    return sql_rows(folder, statement)
 
 
 def test_quantiles_are_real_prices_within_one_percent_of_rank(spark, folder):
@@ -54,7 +55,7 @@ def test_active_products_are_within_five_percent(spark, folder):
 
 
 def test_frequent_links_stand_out_among_more_links_than_the_sketch_holds(spark):
-    link = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 30 = 1 THEN 'warm' ELSE string(id % 50021) END"
+    link = "if(id % 3 = 0, 'hot', if(id % 30 = 1, 'warm', string(id % 50021)))"
     listings = spark.range(300_000).selectExpr("'RTX 4060' AS target", f"{link} AS link")
     found = {row.link: row for row in frequent_links(listings).collect()}
     assert found.keys() == {"hot", "warm"}
@@ -92,7 +93,8 @@ def test_clipping(spark, folder):
 def test_clipping_spares_equal_prices_and_those_exactly_on_the_bound(spark):
     prices = {"equal": [33333] * 7, "on": [1000] * 9 + [7000], "beyond": [1000] * 10 + [7000]}
     rows = [(series, 0, price) for series in prices for price in prices[series]]
-    clipped = levels.clipped_prices(small_table(spark, rows, "series string, is_ti int, price bigint"))
+    offers = small_table(spark, rows, "series string, is_ti int, price bigint")
+    clipped = levels.clipped_prices(offers)
     assert_rows(clipped.select("series", "n_kept"), [("equal", 7), ("on", 10), ("beyond", 10)])
 
 

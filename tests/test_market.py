@@ -7,7 +7,7 @@ from pricetrail.operators import deals, dialogs, offers
 from pricetrail.plans.constants import small_table
 from pricetrail.sources.store import Store
 from pricetrail.sources.tables import INTERACTIONS, PRICE_HISTORY, PRODUCTS
-from tests.compare import assert_rows, tuples
+from tests.compare import assert_rows, plan_of, tuples
 from tests.samples import at, write_folder
 
 ABSENT = "absent"
@@ -74,13 +74,24 @@ def test_a_missing_price_breaks_a_drop_and_a_product_may_drop_twice(spark, marke
 
 @pytest.mark.parametrize(
     "as_of, expected",
-    [(None, [(1, 45000), (3, 40000), (4, 290005)]), (at(days=1), [(1, 35000), (2, 32000), (3, 60000)])],
+    [
+        (None, [(1, 45000), (3, 40000), (4, 290005)]),
+        (at(days=1), [(1, 35000), (2, 32000), (3, 60000)]),
+    ],
 )
 def test_fresh_offers_include_both_ends_of_the_day(spark, market, as_of, expected):
     fresh = offers.fresh_offers(*Store.open(spark, market).tables(), as_of)
     assert_rows(fresh.select("product_id", "price"), expected)
 
 
+def test_filters_reach_the_scan_and_top_lists_need_no_full_sort(spark, market):
+    fresh = offers.fresh_offers(*Store.open(spark, market).tables(), at(days=1))
+    assert "GreaterThanOrEqual(parsed_at" in plan_of(fresh)
+    assert "ReadSchema: struct<price:bigint>" in plan_of(questions.market_stats(spark, market))
+    search = plan_of(questions.find_offers(spark, market, 40000))
+    assert "partial_max" in search and "TakeOrderedAndProject" in search and "Window" not in search
+
+
 def test_deals_lie_strictly_within_the_band_and_rank_by_amount(spark):
     pairs = [(price, 100000.0) for price in (99999, 60001, 100000, 100001, 60000)]
     pairs += [(0, 0.0), (-5, -1.0), (270000, 300000.0), (30000, 40000.0)]

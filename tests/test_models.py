@@ -1,4 +1,4 @@
-"""Learned models: accuracy on held-out data, no leaks into the fit, and exact round trips."""
+"""Learned models: accuracy on held-out data, no leaks into the fit, and exact reloading."""
 
 import math
 from dataclasses import replace
@@ -30,7 +30,9 @@ from tests.samples import at, awkward_tables, write_table
 
 # For tests of the steps around the forest, where its accuracy is not the point.
 GROVE = Forest(n_trees=5, max_depth=6)
-TRAINING_COLUMNS = "product_id bigint, brand string, is_ti int, vram_gb int, series string, price bigint"
+TRAINING_COLUMNS = (
+    "product_id bigint, brand string, is_ti int, vram_gb int, series string, price bigint"
+)
 PRICED_SQL = f"SELECT obs_id, link, price FROM ({PRICED_LISTINGS_SQL})"
 
 
@@ -76,8 +78,11 @@ def test_the_forest_beats_the_mean_on_held_out_products(trained):
 def test_held_out_prices_reach_only_the_final_fit(training):
     honest, tampered = train(training, GROVE), train(with_test_prices_changed(training), GROVE)
     assert_rows(tampered.trial.drop("price"), tuples(honest.trial.drop("price")))
-    means = [score(training, t.model).agg(F.avg("predicted_price")).first() for t in (honest, tampered)]
-    assert means[1][0] > 1.5 * means[0][0]
+
+    def mean_prediction(trained):
+        return score(training, trained.model).agg(F.avg("predicted_price")).first()[0]
+
+    assert mean_prediction(tampered) > 1.5 * mean_prediction(honest)
 
 
 def test_one_product_is_enough_and_none_is_reported(spark):
@@ -90,7 +95,7 @@ def test_one_product_is_enough_and_none_is_reported(spark):
         train(one.limit(0), GROVE)
 
 
-def test_the_reloaded_model_scores_the_whole_catalog_as_before(spark, medium_folder, model_path, trained):
+def test_the_reloaded_model_scores_the_catalog_as_before(spark, medium_folder, model_path, trained):
     scored = materialize(modelling.score_catalog(spark, medium_folder, model_path))
     assert_matches_sql(scored, medium_folder, "SELECT product_id FROM products")
     before = score(scored.drop("predicted_price"), trained.model)
@@ -107,8 +112,8 @@ def test_deals_are_the_best_fresh_offers_in_batch_and_in_the_chat(
     spark, medium_folder, model_path, trained, tmp_path
 ):
     appraised = materialize(questions.appraise_fresh_offers(spark, medium_folder, model_path))
-    fresh = f"SELECT product_id, product_name, link, price FROM ({LATEST_OFFERS_SQL}) WHERE is_fresh"
-    assert_matches_sql(appraised, medium_folder, fresh)
+    offers = f"SELECT * EXCLUDE (obs_id, parsed_at, is_fresh) FROM ({LATEST_OFFERS_SQL})"
+    assert_matches_sql(appraised, medium_folder, f"{offers} WHERE is_fresh")
     plausible = [
         (row.price - row.predicted_price, row.product_id)
         for row in appraised.collect()
@@ -116,10 +121,12 @@ def test_deals_are_the_best_fresh_offers_in_batch_and_in_the_chat(
     ]
     best = [(rank, product_id) for rank, (_, product_id) in enumerate(sorted(plausible)[:5], 1)]
     assert len(best) == 5
-    assert_rows(questions.top_deals(spark, medium_folder, model_path).select("rank", "product_id"), best)
+    deals = questions.top_deals(spark, medium_folder, model_path)
+    assert_rows(deals.select("rank", "product_id"), best)
 
     # A made-up chat message.
-    events = write_table(tmp_path / "events.parquet", "interactions", [(1, 1, at(), "message", "/ai")])
+    asked = [(1, 1, at(), "message", "/ai")]
+    events = write_table(tmp_path / "events.parquet", "interactions", asked)
     replies = str(tmp_path / "replies")
     chat.start_replies(spark, events, medium_folder, model_path, replies).awaitTermination()
     assert_rows(chat.read_replies(spark, replies).select("rank", "product_id"), best)
@@ -150,7 +157,8 @@ def test_segment_errors_add_up_to_the_total(training):
     assert total.n_products == segments.n_products.sum() == training.count()
     for measure in ("mae", "bias", "baseline_mae"):
         assert (segments[measure].isna() == (segments.n_test == 0)).all()
-        assert total[measure] * total.n_test == pytest.approx((segments[measure] * segments.n_test).sum())
+        weighted = (segments[measure] * segments.n_test).sum() / total.n_test
+        assert total[measure] == pytest.approx(weighted)
     assert total.mae < 0.4 * total.baseline_mae
 
 
@@ -167,14 +175,17 @@ def test_tuning_saves_the_depth_with_the_least_error(spark, medium_folder, tmp_p
 def test_the_backtest_trains_on_the_past_and_tests_on_the_next_week(spark, medium_folder):
     expected = """
         WITH last_prices AS (
-            SELECT cutoff, parsed_at > cutoff AS is_test, last(price ORDER BY parsed_at, obs_id) AS price
+            SELECT cutoff, parsed_at > cutoff AS is_test,
+                   last(price ORDER BY parsed_at, obs_id) AS price
             FROM price_history JOIN products USING (product_id),
                  (SELECT max(parsed_at) - to_days(unnest([7, 14, 21])) AS cutoff FROM price_history)
             WHERE price BETWEEN 1 AND 9999999 AND parsed_at <= cutoff + INTERVAL 7 DAYS
             GROUP BY cutoff, is_test, product_id)
-        SELECT cutoff, count(*) FILTER (NOT is_test) AS n_train, count(*) FILTER (is_test) AS n_test,
+        SELECT cutoff, count(*) FILTER (NOT is_test) AS n_train,
+               count(*) FILTER (is_test) AS n_test,
                avg(abs(price - mean)) FILTER (is_test) AS baseline_mae
-        FROM (SELECT *, avg(price) FILTER (NOT is_test) OVER (PARTITION BY cutoff) AS mean FROM last_prices)
+        FROM (SELECT *, avg(price) FILTER (NOT is_test) OVER (PARTITION BY cutoff) AS mean
+              FROM last_prices)
         GROUP BY cutoff
     """
     report = evaluation.backtest(*Store.open(spark, medium_folder).tables(), forest=GROVE)
@@ -204,7 +215,7 @@ def test_ranges_hold_four_fifths_of_prices_that_they_never_saw(training):
 def test_title_words_beat_the_four_features(spark, medium_folder, trained, tmp_path):
     rows = modelling.train_title_word_model(spark, medium_folder, str(tmp_path)).toPandas()
     assert (rows.price - rows.predicted_price)[rows.is_test].abs().mean() < trained.holdout_mae
-    strangers = [(1, "Other", 0, gb, "Unknown", 0, title) for gb, title in [(2**31 - 1, None), (0, "x y")]]
+    strangers = [(1, "Acme", 0, 2**31 - 1, "1", 0, None), (2, "MSI", 0, 0, "4060", 0, "x y")]
     unseen = small_table(spark, strangers, f"{TRAINING_COLUMNS}, product_name string")
     for row in score(unseen, load_model(spark, str(tmp_path))).collect():
         assert 0 < row.predicted_price < math.inf
@@ -216,7 +227,8 @@ def test_the_forecast_ranks_falls_higher_without_seeing_them(spark, medium_folde
     outcomes = """
         SELECT product_id, last(p ORDER BY parsed_at, obs_id) FILTER (NOT later) AS price,
                last(p ORDER BY parsed_at, obs_id) FILTER (later) < price AS fell
-        FROM (SELECT * RENAME (price AS p), parsed_at > max(parsed_at) OVER () - INTERVAL 7 DAYS AS later
+        FROM (SELECT * RENAME (price AS p),
+                     parsed_at > max(parsed_at) OVER () - INTERVAL 7 DAYS AS later
               FROM price_history)
         WHERE p BETWEEN 1 AND 9999999 GROUP BY product_id HAVING price IS NOT NULL
     """
@@ -228,7 +240,8 @@ def test_the_forecast_ranks_falls_higher_without_seeing_them(spark, medium_folde
     assert np.mean(fell > held.T) > 0.6
 
     is_later = F.col("parsed_at") > shifted(newest_time(history), -WEEK)
-    tampered = history.withColumn("price", F.when(is_later, F.col("obs_id") % 3).otherwise(F.col("price")))
+    nonsense_later = F.when(is_later, F.col("obs_id") % 3).otherwise(F.col("price"))
+    tampered = history.withColumn("price", nonsense_later)
     assert_rows(forecast.fall_forecast(tampered).drop("fell"), tuples(result.drop("fell")))
 
 
@@ -239,10 +252,11 @@ def test_a_forecast_without_lessons_is_even(spark):
 
 
 def test_deal_alerts_appraise_each_price_once(spark, awkward_folder, model_path, trained, tmp_path):
-    listings, output = awkward_tables()["listings"], str(tmp_path / "output")
+    listings = awkward_tables()["listings"]
+    feed, output = str(tmp_path / "feed"), str(tmp_path / "output")
     for number, rows in enumerate([listings[:400], listings[200:]]):
-        write_table(tmp_path / "feed" / f"{number}.parquet", "listings", rows)
-        scoring.start_deal_alerts(spark, str(tmp_path / "feed"), model_path, output).awaitTermination()
+        write_table(f"{feed}/{number}.parquet", "listings", rows)
+        scoring.start_deal_alerts(spark, feed, model_path, output).awaitTermination()
     appraisals = scoring.read_appraisals(spark, output)
     assert_matches_sql(appraisals, awkward_folder, PRICED_SQL)
     for row in appraisals.collect():
@@ -255,9 +269,10 @@ def test_a_running_stream_moves_to_each_retrained_model(spark, small_folder, tmp
     Store.open_or_create(spark, store, start_from=small_folder)
     modelling.refit_price_model(spark, store, model, GROVE)
     replay = Replay(LISTINGS.read_in(spark, small_folder), "parsed_at", n_deliveries=3)
-    replay.through(
-        scoring.start_model_refresh(spark, replay.path, store, model, output, replay.pace, 200, GROVE)
+    stream = scoring.start_model_refresh(
+        spark, replay.path, store, model, output, replay.pace, retrain_after=200, forest=GROVE
     )
+    replay.through(stream)
     appraisals = scoring.read_appraisals(spark, output)
     assert_matches_sql(appraisals, small_folder, PRICED_SQL)
     versions = [row.model_version for row in appraisals.orderBy("parsed_at").collect()]

@@ -24,15 +24,22 @@ LINK = "https://shop.test/p/1"
 @pytest.mark.parametrize(
     "html, expected",
     [
-        (f"{CARD}{NAME}<b>A</b>&nbsp; B</a>{PRICE}4&nbsp;5&#8381;</div></div>", [(1, "A B", LINK, "4 5₽")]),
+        (
+            f"{CARD}{NAME}<b>A</b>&nbsp; B</a>{PRICE}4&nbsp;5&#8381;</div></div>",
+            [(1, "A B", LINK, "4 5₽")],
+        ),
         (f"{CARD}</div>{CARD}{NAME}A</a></div>{PRICE}9</div>", [(2, "A", LINK, None)]),
-        (f"{CARD}{NAME} A <br> <p>B</a>{PRICE}1<div>2</div><i>3</i>4", [(1, "A\nB", LINK, "1\n2\n34")]),
+        (
+            f"{CARD}{NAME} A <br> <p>B</a>{PRICE}1<div>2</div><i>3</i>4",
+            [(1, "A\nB", LINK, "1\n2\n34")],
+        ),
         (f"{CARD}{NAME}A</a>{NAME}B</a>{PRICE}</div>{PRICE}2</div></div>", [(1, "A", LINK, "")]),
         (f"<!-- {CARD}{NAME}A --><script>'{CARD}'</SCRIPT ><style>{CARD}{NAME}B", []),
         (f"{CARD}{NAME}A<!-- x --><script>1<2</script>B < C", [(1, "AB < C", LINK, None)]),
         (f'<div class="catalog-products">{NAME}A</a></div><p class="catalog-product">{NAME}', []),
         (
-            "<DIV title='a>b' CLASS='x\ncatalog-product'><A HREF=../p/1 class=catalog-product__name>A",
+            "<DIV title='a>b' CLASS='x\ncatalog-product'>"
+            "<A HREF=../p/1 class=catalog-product__name>A",
             [(1, "A", LINK, None)],
         ),
         (f'{CARD}<a class="catalog-product__name" data-href="/p/1">A', [(1, "A", None, None)]),
@@ -41,7 +48,10 @@ LINK = "https://shop.test/p/1"
             f'{CARD}<a class="catalog-product__name" href="/p/1?a=1&amp;b=2&copy=3">A',
             [(1, "A", f"{LINK}?a=1&b=2&copy=3", None)],
         ),
-        (f"{CARD}{CARD}{NAME}A</div>B{PRICE}1</div></div>", [(1, "A", LINK, "1"), (2, "A", LINK, None)]),
+        (
+            f"{CARD}{CARD}{NAME}A</div>B{PRICE}1</div></div>",
+            [(1, "A", LINK, "1"), (2, "A", LINK, None)],
+        ),
         (f'</div></div>{CARD}<a class="catalog-product__name" href="/p', []),
     ],
 )
@@ -49,11 +59,12 @@ def test_odd_markup(html, expected):
     assert list(CardReader().read(URL, html)) == expected
 
 
-FRAGMENTS = [CARD, NAME, PRICE, "</div>", "</a>", "<", ">", '"', "<!--", "<script>", "&#xD800;", "&#"]
+FRAGMENTS = [CARD, NAME, PRICE, "</div>", "</a>", "<", ">", '"', "<!--", "<script>"]
+BAD_ENTITIES = ["&#xD800;", "&#", "&#" + "9" * 5000]
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.sampled_from([*FRAGMENTS, "9" * 5000]) | st.text(max_size=5)), st.text())
+@given(st.lists(st.sampled_from(FRAGMENTS + BAD_ENTITIES) | st.text(max_size=5)), st.text())
 def test_no_page_stops_the_reader(fragments, url):
     for card in CardReader().read(url, "".join(fragments)):
         assert repr(card).encode()
@@ -98,12 +109,13 @@ def shown(element):
 def test_sample_pages_agree_with_the_standard_parser(spark, medium_folder):
     expected = []
     for page_id, url, html, target, fetched_at in sql_rows(medium_folder, "FROM listing_pages"):
-        for card_no, card in enumerate(select(Tree(html or "").open[0], "div", "catalog-product"), 1):
+        page = Tree(html or "").open[0]
+        for card_no, card in enumerate(select(page, "div", "catalog-product"), 1):
             prices = select(card, "div", "product-buy__price")
             for name in select(card, "a", "catalog-product__name")[:1]:
                 link = urljoin(url, name.get("href")) if "href" in name.attrib else None
-                price_text = shown(prices[0]) if prices else None
-                expected.append((page_id, card_no, target, shown(name), link, price_text, fetched_at))
+                content = shown(name), link, shown(prices[0]) if prices else None
+                expected.append((page_id, card_no, target, *content, fetched_at))
     assert_rows(collection.extract_listings(spark, medium_folder), expected)
 
 
@@ -115,13 +127,15 @@ def test_coverage_shows_every_planned_search_on_every_day(spark, awkward_folder)
     pages = sql_rows(awkward_folder, "SELECT page_id, target, fetched_at::DATE FROM listing_pages")
     grid = """
         SELECT target, unnest(generate_series(a, b, INTERVAL 1 DAY))::DATE
-        FROM search_targets, (SELECT min(fetched_at)::DATE a, max(fetched_at)::DATE b FROM listing_pages)
+        FROM search_targets,
+             (SELECT min(fetched_at)::DATE a, max(fetched_at)::DATE b FROM listing_pages)
     """
     expected = []
     for cell in sql_rows(awkward_folder, grid):
         ids = [page[0] for page in pages if page[1:] == cell]
         counts = [len(ids), sum(n_listings[i] for i in ids), sum(n_priced[i] for i in ids), 0]
         status = ["no_pages", "no_listings", "no_prices", "ok"][counts.index(0)]
-        expected.append((*cell, len(ids), sum(not n_listings[i] for i in ids), *counts[1:3], status))
+        n_empty = sum(not n_listings[i] for i in ids)
+        expected.append((*cell, len(ids), n_empty, *counts[1:3], status))
     assert {"no_pages", "no_prices", "ok"} <= {row[-1] for row in expected}
     assert_rows(collection.collection_coverage(spark, awkward_folder), expected)

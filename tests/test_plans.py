@@ -4,13 +4,14 @@ import random
 import statistics
 from collections import defaultdict
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pricetrail.operators.facets import Facets, per_facet, with_facet
-from pricetrail.plans import timeline
+from pricetrail.plans import scratch, timeline
 from pricetrail.plans.components import connected_components
 from pricetrail.plans.constants import small_table
 from pricetrail.plans.crossing import next_at_or_below
@@ -32,8 +33,9 @@ def rng():
 
 @pytest.fixture
 def skewed(spark, rng):
+    values = [None, *range(9)]
     rows = [
-        (rng.choice([0, 0, 1, rng.randrange(40)]), rng.randrange(5), n, rng.choice([None, *range(9)]))
+        (rng.choice([0, 0, 1, rng.randrange(40)]), rng.randrange(5), n, rng.choice(values))
         for n in range(500)
     ]
     return small_table(spark, rows, "key bigint, time bigint, id bigint, value bigint")
@@ -75,8 +77,22 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     assert_rows(lookup(skewed, table, ["key"], ["id"], how), tuples(skewed.join(table, "key", how)))
 
 
+def test_intermediate_results_go_to_the_shared_folder(spark):
+    assert scratch.materialize(spark.range(3)).count() == 3
+    folder = scratch.shared_folder(spark).removeprefix("file:")
+    assert folder in spark.sparkContext.getCheckpointDir()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
+        scratch.shared_folder(cluster)
+
+
 def test_medians_are_exact(skewed):
-    rows = skewed.where("value IS NOT NULL").select("key", (F.col("value") * F.col("id")).alias("v"))
+    rows = skewed.where("value IS NOT NULL").selectExpr("key", "value * id AS v")
     groups = defaultdict(list)
     for key, value in tuples(rows):
         groups[key].append(value)
@@ -85,8 +101,8 @@ def test_medians_are_exact(skewed):
 
 
 def test_tie_breaking_ids_are_unique_and_ordered(skewed):
-    numbered = tuples(with_tie_breaking_ids(skewed, "new", 1000, "time", ["id"]).orderBy("time", "id"))
-    ids = [(time, new) for _, time, _, _, new in numbered]
+    numbered = with_tie_breaking_ids(skewed, "new", 1000, "time", ["id"])
+    ids = tuples(numbered.orderBy("time", "id").select("time", "new"))
     assert ids == sorted(ids)
     assert len({new for _, new in ids if new > 1000}) == len(ids)
 
@@ -111,7 +127,8 @@ def test_an_instant_shares_one_cell_with_each_span_that_holds_it(spark, rng, uni
 
 def test_the_next_low_is_found_at_any_distance(spark, rng):
     def rows(n):
-        return [(rng.randrange(2), rng.randrange(2 ** rng.randrange(1, 20)), rng.randrange(60)) for _ in range(n)]
+        ticks = [rng.randrange(2 ** rng.randrange(1, 20)) for _ in range(n)]
+        return [(rng.randrange(2), tick, rng.randrange(60)) for tick in ticks]
 
     series, probes = rows(200), [(n, *row) for n, row in enumerate(rows(200))]
     found = next_at_or_below(

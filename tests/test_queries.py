@@ -1,13 +1,17 @@
 """Every batch query against its definition in plain SQL."""
 
+import re
+
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from pricetrail.queries import chat, collection, history, market, modelling, requests
-from tests.compare import assert_matches_sql, run_sql
+from tests.compare import assert_matches_sql, plan_of, run_sql
 
 DEFINITIONS = {
     collection.screen_listings: collection.LISTING_VERDICTS_SQL,
     collection.ingest_report: collection.INGEST_REPORT_SQL,
+    collection.unreadable_prices: collection.UNREADABLE_PRICES_SQL,
     collection.upsert_products: collection.MERGED_CATALOG_SQL,
     collection.ingest_listings: collection.LOADED_LINKS_SQL,
     collection.ingest_daily_runs: collection.DAILY_RUNS_SQL,
@@ -24,6 +28,7 @@ DEFINITIONS = {
     market.peer_deals: market.PEER_DEALS_SQL,
     market.facet_match_audit: market.FACET_MATCH_AUDIT_SQL,
     market.duplicate_product_groups: market.DUPLICATE_PRODUCT_GROUPS_SQL,
+    market.cheaper_duplicates: market.CHEAPER_DUPLICATES_SQL,
     market.validate_store: market.STORE_FINDINGS_SQL,
     history.price_drops: history.PRICE_DROPS_SQL,
     history.top_discounts: history.TOP_DISCOUNTS_SQL,
@@ -35,6 +40,7 @@ DEFINITIONS = {
     history.time_weighted_prices: history.TIME_WEIGHTED_PRICES_SQL,
     history.chained_price_index: history.CHAINED_PRICE_INDEX_SQL,
     history.assortment_churn: history.ASSORTMENT_CHURN_SQL,
+    history.repricing_pace: history.REPRICING_PACE_SQL,
     history.compact_history: history.COMPACT_HISTORY_SQL,
     history.price_outliers: history.PRICE_OUTLIERS_SQL,
     requests.normalize_requests: requests.VALID_REQUESTS_SQL,
@@ -59,9 +65,13 @@ every_query = pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: qu
 
 
 @every_query
-def test_on_sample_data(spark, small_folder, query):
+def test_on_sample_data_with_a_plan_that_scales(spark, small_folder, query, monkeypatch):
+    steps, checkpoint = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df: steps.append(df) or checkpoint(df))
     result = query(spark, small_folder)
     assert_matches_sql(result, small_folder, DEFINITIONS[query])
+    for step in (*steps, result):
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(step))
 
 
 @every_query

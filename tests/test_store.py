@@ -68,8 +68,17 @@ def test_a_missing_store_and_a_wrong_schema_are_reported(spark, tmp_path):
     write_table(tmp_path / "products.parquet", "products", [])
     wrong = small_table(spark, [], "obs_id bigint, product_id bigint, price string")
     wrong.write.parquet(PRICE_HISTORY.path_in(tmp_path))
-    with pytest.raises(SchemaError, match="price should be bigint but is string; parsed_at .* missing"):
+    complaint = "price should be bigint but is string; parsed_at .* missing"
+    with pytest.raises(SchemaError, match=complaint):
         upkeep.validate_store(spark, str(tmp_path))
+    with pytest.raises(SchemaError, match=complaint):
+        PRICE_HISTORY.stream(spark, PRICE_HISTORY.path_in(tmp_path))
+
+
+def test_narrow_integers_and_times_without_a_zone_are_read_as_declared(spark, path):
+    stored = "1 AS obs_id, 2 AS product_id, 3 AS price, timestamp_ntz '2026-01-01' AS parsed_at"
+    spark.sql(f"SELECT {stored}").write.parquet(path)
+    assert tuples(PRICE_HISTORY.read(spark, path)) == [(1, 2, 3, at())]
 
 
 @pytest.mark.parametrize(
@@ -101,7 +110,8 @@ def test_collected_pages_follow_the_order_of_their_cards(spark, awkward_folder,
     titles = dict(sql_rows(awkward_folder, "SELECT link, product_name FROM products"))
     known, prices = set(titles), defaultdict(list)
     stored = """
-        SELECT link, product_name, price, parsed_at FROM price_history JOIN products USING (product_id)
+        SELECT link, product_name, price, parsed_at
+        FROM price_history JOIN products USING (product_id)
         ORDER BY parsed_at, obs_id
     """
     cards = saved(collection.extract_listings(spark, awkward_folder))

@@ -31,7 +31,7 @@ def deliver(folder, name, rows):
 def deliveries(name):
     """Three deliveries roughly in time order, then one of stragglers from all over the past."""
     rng = random.Random(name)
-    time = next(n for n, column in enumerate(TABLES[name].columns.split(",")) if "timestamp" in column)
+    time = ["timestamp" in column for column in TABLES[name].columns.split(",")].index(True)
     rows = sorted(ROWS[name], key=lambda row: row[time])
     batches = [[], [], [], []]
     for place, row in enumerate(rows):
@@ -40,12 +40,12 @@ def deliveries(name):
     return batches
 
 
-def run_in_deliveries(folder, names, start):
+def run_in_deliveries(spark, folder, names, start, *locations):
     """Start the stream anew for each delivery, as after a stop."""
     for batches in zip(*map(deliveries, names)):
         for name, rows in zip(names, batches):
             deliver(folder, name, rows)
-        start(*(str(folder / name) for name in names)).awaitTermination()
+        start(spark, *(str(folder / name) for name in names), *locations).awaitTermination()
 
 
 # The tables that a job reads, its start and read functions, and its result.
@@ -99,7 +99,7 @@ JOBS = {
 def test_late_deliveries_and_restarts_change_nothing(spark, awkward_folder, tmp_path, job):
     names, start, read, definition = JOBS[job]
     output = str(tmp_path / "output")
-    run_in_deliveries(tmp_path, names, lambda *sources: start(spark, *sources, output))
+    run_in_deliveries(spark, tmp_path, names, start, output)
     assert_matches_sql(read(spark, output), awkward_folder, definition)
 
 
@@ -125,14 +125,19 @@ def test_one_batch_with_hot_keys(spark, awkward_folder, tiny_slices, query, defi
 
 def test_replies_survive_late_events_and_restarts(spark, awkward_folder, tmp_path):
     locations = awkward_folder, str(tmp_path / "no-model"), str(tmp_path / "replies")
-    run_in_deliveries(tmp_path, ["interactions"], lambda e: chat.start_replies(spark, e, *locations))
-    assert_matches_sql(chat.read_replies(spark, locations[-1]), awkward_folder, defined.CHAT_REPLIES_SQL)
+    events, file_by_file = str(tmp_path / "interactions"), Pace(files_per_batch=1)
+    for number, rows in enumerate(deliveries("interactions"), 1):
+        deliver(tmp_path, "interactions", rows)
+        if number % 2 == 0:
+            chat.start_replies(spark, events, *locations, file_by_file).awaitTermination()
+    replies = chat.read_replies(spark, locations[-1])
+    assert_matches_sql(replies, awkward_folder, defined.CHAT_REPLIES_SQL)
 
 
 def test_listing_ingest_keeps_newest_titles_and_stable_ids(spark, awkward_folder, tmp_path):
     path = str(tmp_path / "store")
     before = Store.open_or_create(spark, path, start_from=awkward_folder)
-    run_in_deliveries(tmp_path, ["listings"], lambda f: loading.start_listing_ingest(spark, f, path))
+    run_in_deliveries(spark, tmp_path, ["listings"], loading.start_listing_ingest, path)
 
     store = Store.open(spark, path)
     appended = store.with_products(store.prices_added_since(before))
@@ -165,11 +170,11 @@ def crash_after_commit(monkeypatch):
         commit(*arguments, **options)
         raise OSError("made-up crash")
 
-    def run(start):
+    def run(start, *arguments):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(Ledger, "commit", commit_and_crash)
-            start().awaitTermination()
-        start().awaitTermination()
+            start(*arguments).awaitTermination()
+        start(*arguments).awaitTermination()
 
     return run
 
@@ -178,7 +183,7 @@ def test_a_repeated_batch_is_not_added_twice(spark, awkward_folder, tmp_path, cr
     source, output = str(tmp_path / "price_history"), str(tmp_path / "output")
     for half in (ROWS["price_history"][::2], ROWS["price_history"][1::2]):
         deliver(tmp_path, "price_history", half)
-        crash_after_commit(lambda: summaries.start_market_windows(spark, source, awkward_folder, output))
+        crash_after_commit(summaries.start_market_windows, spark, source, awkward_folder, output)
     windows = summaries.read_market_windows(spark, output)
     assert_matches_sql(windows, awkward_folder, defined.MARKET_WINDOWS_SQL)
 
@@ -188,7 +193,7 @@ def test_a_repeated_batch_is_harmless(spark, awkward_folder, tmp_path, crash_aft
     (name,), start, read, definition = JOBS[job]
     output = str(tmp_path / "output")
     deliver(tmp_path, name, ROWS[name])
-    crash_after_commit(lambda: start(spark, str(tmp_path / name), output))
+    crash_after_commit(start, spark, str(tmp_path / name), output)
     assert_matches_sql(read(spark, output), awkward_folder, definition)
 
 

@@ -69,8 +69,10 @@ def score_catalog(spark: SparkSession, store_path: str, model_path: str) -> Data
     """Every product's features, latest price if it has one, and fair price by the saved model."""
     model = load_model(spark, model_path)
     products, history = Store.open(spark, store_path).tables()
-    described = with_title_features(products).join(latest_prices(history), "product_id", "left")
-    return score(described, model).select("product_id", *FEATURES, "price", "predicted_price")
+    scored = score(with_title_features(products), model)
+    return scored.join(latest_prices(history), "product_id", "left").select(
+        "product_id", *FEATURES, "price", "predicted_price"
+    )
 
 
 def train_title_word_model(spark: SparkSession, store_path: str, model_path: str) -> DataFrame:
@@ -80,7 +82,7 @@ def train_title_word_model(spark: SparkSession, store_path: str, model_path: str
     split = materialize(with_holdout(described))
     model = fit_title_words(split.where("NOT is_test"))
     save_model(spark, model, model_path)
-    return score(split, model).select("product_id", "price", "is_test", "predicted_price")
+    return model.transform(split).select("product_id", "price", "is_test", "predicted_price")
 
 
 @dataclass(frozen=True)
@@ -107,7 +109,7 @@ def refresh(
     """
     ingest_listings(spark, feed_path, store_path, start_from)
     trained = train_price_model(spark, store_path, model_path, forest)
-    appraised = materialize(appraise_fresh_offers(spark, store_path, model_path))
+    appraised = appraise_fresh_offers(spark, store_path, model_path)
     published = Ledger(spark, deals_path)
     published.commit(replace=[published.write(DEALS, best_deals(appraised, tie_break="link"))])
     return Refreshed(trained, appraised, published.read(DEALS))

@@ -10,6 +10,7 @@ from pricetrail.functions.titles import with_title_features
 from pricetrail.models.forest import score
 from pricetrail.models.registry import load_model
 from pricetrail.operators import deals, discounts, offers, search
+from pricetrail.plans.scratch import materialize
 from pricetrail.sources.store import Store
 
 
@@ -49,7 +50,7 @@ def appraise_fresh_offers(
     """
     model = load_model(spark, model_path)
     fresh = offers.fresh_offers(*Store.open(spark, store_path).tables(), as_of)
-    scored = score(with_title_features(fresh), model)
+    scored = score(materialize(with_title_features(fresh)), model)
     return deals.with_benefit(
         scored.select("product_id", "product_name", "link", "price", "predicted_price")
     )

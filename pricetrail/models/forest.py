@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.titles import FEATURES
 from pricetrail.models.training import SEED, NoTrainingDataError, encoding_stages, with_holdout
 from pricetrail.plans.scratch import materialize_measured
+from pricetrail.plans.skew import lookup
 
 # Products with equal features are pooled into this many random groups before fitting.
 GROUPS_PER_KIND = 8
@@ -24,6 +25,8 @@ _GROUPS_PER_TASK = 20_000
 # With fewer groups, a tree's resample could be empty, and that tree would predict zero.
 _MIN_GROUPS_TO_RESAMPLE = 20
 _CONCURRENT_FITS = 8
+# Memory sizes come from free text, so the number of kinds of card has no bound of its own.
+MAX_BROADCAST_KINDS = 500_000
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -78,8 +81,17 @@ class Forest:
 
 
 def score(rows: DataFrame, model: Transformer) -> DataFrame:
-    """Add ``predicted_price`` to rows that have the title features. Works on streams too."""
-    return model.transform(rows).select(*rows.columns, "predicted_price")
+    """Add ``predicted_price`` to rows that have the title features. The rows are read twice.
+
+    Walking a hundred trees costs far more than a lookup, so each kind of card is scored only once.
+    """
+    kinds = model.transform(rows.select(*FEATURES).distinct()).select(*FEATURES, "predicted_price")
+    kinds, measured = materialize_measured(kinds)
+    if measured["n_rows"] <= MAX_BROADCAST_KINDS:
+        scored = rows.join(F.broadcast(kinds), list(FEATURES))
+    else:
+        scored = lookup(rows, kinds, FEATURES, rows.columns)
+    return scored.select(*rows.columns, "predicted_price")
 
 
 def mean_absolute_error(prediction: Column | str = "predicted_price") -> Column:

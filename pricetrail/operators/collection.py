@@ -26,6 +26,16 @@ def ingest_report(listings: DataFrame) -> DataFrame:
     )
 
 
+def hourly_report(screened: DataFrame) -> DataFrame:
+    """Per search and UTC hour: the distinct screened listings found, saved and priced."""
+    hour = F.window("parsed_at", "1 hour")["start"].alias("window_start")
+    return screened.groupBy("target", hour).agg(
+        F.count("*").alias("n_listings"),
+        F.count_if(is_saved()).alias("n_saved"),
+        F.count_if(is_priced()).alias("n_priced"),
+    )
+
+
 def unreadable_prices(listings: DataFrame) -> DataFrame:
     """Per search and cause: the saved listings without a usable price, and an example of the text.
 

@@ -75,7 +75,8 @@ class HotKeys:
     @property
     def is_hot(self) -> Column:
         hashes = ", ".join(f"{key_hash}L" for key_hash in self.sizes)
-        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({hashes})")
+        columns = ", ".join(f"`{key}`" for key in self.keys)
+        return F.expr(f"xxhash64({columns}) IN ({hashes})")
 
     @property
     def n_slices(self) -> Column:

@@ -78,7 +78,6 @@ def score_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def top_deals(spark: SparkSession, folder: str) -> DataFrame:
     """The last day's offers against their fair price, with a rank on the five best deals."""
     appraised = questions.appraise_fresh_offers(spark, folder, _saved_model(spark, folder))
-    appraised = materialize(appraised)
     return with_deal_rank(appraised, best_deals(appraised))
 
 

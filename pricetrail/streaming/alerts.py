@@ -38,7 +38,7 @@ def start_price_drops(
 ) -> StreamingQuery:
     """Raise an alert for every listing priced below the previous price of its link."""
     prices = priced(saved(pace.read(spark, LISTINGS, feed_path)))
-    return PRICE_DROPS.start(prices.drop("product_name"), output_path, pace)
+    return PRICE_DROPS.start(prices, output_path, pace)
 
 
 def read_price_drops(spark: SparkSession, output_path: str) -> DataFrame:

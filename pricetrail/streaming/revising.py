@@ -71,7 +71,8 @@ class Revising:
         def handle(batch: DataFrame, _: int) -> None:
             self.apply(Ledger(batch.sparkSession, output_path), batch)
 
-        return pace.for_each_batch(stream, handle, checkpoint_in(output_path, self.results.name))
+        events = stream.select(self.events.schema.names)
+        return pace.for_each_batch(events, handle, checkpoint_in(output_path, self.results.name))
 
     def read(self, spark: SparkSession, output_path: str) -> DataFrame:
         return standing(Ledger(spark, output_path), self.results)
@@ -95,7 +96,7 @@ class Revising:
 
     def _unseen(self, ledger: Ledger, batch: DataFrame) -> DataFrame:
         """Repeats are equal in time too, so the log before the batch need not be read."""
-        batch = batch.select(self.events.schema.names).distinct()
+        batch = batch.distinct()
         if not ledger.parts(self.events.name):
             return batch
         batch, measured = materialize_measured(batch, first=F.min(F.unix_micros(self.events.time)))

@@ -50,14 +50,3 @@ class Pace:
 
 def checkpoint_in(output_path: str, name: str) -> str:
     return f"{output_path}/_checkpoints/{name}"
-
-
-def without_repeats(stream: DataFrame, lateness: str | None) -> DataFrame:
-    """Keep the first delivery of every listing.
-
-    By default no row is ever too late, and so every id is remembered. A ``lateness`` such as
-    "7 days" bounds the state in exchange for dropping rows that are later than that.
-    """
-    if lateness:
-        stream = stream.withWatermark("parsed_at", lateness)
-    return stream.dropDuplicates(["obs_id", "parsed_at"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +17,11 @@ from pricetrail.models.training import training_set
 from pricetrail.operators.deals import is_deal, with_benefit
 from pricetrail.operators.listings import saved
 from pricetrail.operators.offers import priced
-from pricetrail.plans.scratch import materialize_measured
+from pricetrail.plans.scratch import materialize
 from pricetrail.sources.ledger import Ledger
 from pricetrail.sources.store import Store
 from pricetrail.sources.tables import LISTINGS, Table
-from pricetrail.streaming.running import Pace, checkpoint_in, without_repeats
+from pricetrail.streaming.running import Pace, checkpoint_in
 
 APPRAISALS = Table(
     "appraisals",
@@ -29,76 +31,75 @@ APPRAISALS = Table(
 )
 
 
-def _described_prices(listings: DataFrame) -> DataFrame:
-    return with_title_features(priced(saved(listings))).drop("product_name")
+def _new_prices(listings: DataFrame, output: Ledger) -> DataFrame:
+    """The priced listings that have not been appraised yet, each once, with their title features.
+
+    Repeats are equal in time too, so appraisals older than the batch need not be read.
+    """
+    prices = with_title_features(priced(saved(listings))).drop("product_name").distinct()
+    if output.parts(APPRAISALS.name):
+        earliest = listings.agg(F.min(F.unix_micros("parsed_at"))).first()[0]
+        prices = prices.join(output.read(APPRAISALS, earliest), "obs_id", "anti")
+    return materialize(prices)
 
 
-def _appraise(prices: DataFrame, model: PipelineModel, version: int) -> DataFrame:
+def _appraise(prices: DataFrame, model: PipelineModel, version: int, output: Ledger) -> None:
     verdicts = {"is_deal": is_deal(), "model_version": F.lit(version)}
-    return with_benefit(score(prices, model)).withColumns(verdicts)
+    appraised = with_benefit(score(prices, model)).withColumns(verdicts)
+    output.commit(add=[output.write(APPRAISALS, appraised)])
 
 
 def start_deal_alerts(
-    spark: SparkSession,
-    feed_path: str,
-    model_path: str,
-    output_path: str,
-    pace: Pace = Pace(),
-    lateness: str | None = None,
+    spark: SparkSession, feed_path: str, model_path: str, output_path: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Appraise every priced listing once, by its own title, with the model that is saved now."""
     version = Ledger(spark, model_path).version
     model = load_model(spark, model_path, version)
 
-    def handle(prices: DataFrame, batch_no: int) -> None:
-        ledger = Ledger(prices.sparkSession, output_path)
-        # A repeated batch is still read to its end, as that is what saves the ids seen in it.
-        part = ledger.write(APPRAISALS, _appraise(prices, model, version))
-        if batch_no > ledger.notes.get("batch_no", -1):
-            ledger.commit(add=[part], notes={"batch_no": batch_no})
+    def handle(batch: DataFrame, _: int) -> None:
+        output = Ledger(batch.sparkSession, output_path)
+        _appraise(_new_prices(batch, output), model, version, output)
 
-    prices = without_repeats(_described_prices(pace.read(spark, LISTINGS, feed_path)), lateness)
-    return pace.for_each_batch(prices, handle, checkpoint_in(output_path, APPRAISALS.name))
+    listings = pace.read(spark, LISTINGS, feed_path)
+    return pace.for_each_batch(listings, handle, checkpoint_in(output_path, APPRAISALS.name))
 
 
 def read_appraisals(spark: SparkSession, output_path: str) -> DataFrame:
     return Ledger(spark, output_path).read(APPRAISALS)
 
 
+@dataclass
 class _Refresher:
-    """Loads, scores and retrains. Each step is skipped once done, so a batch can be repeated."""
+    """Loads, retrains and scores. Each step is skipped once done, so a batch can be repeated."""
 
-    def __init__(
-        self, store_path: str, model_path: str, output_path: str, retrain_after: int, forest: Forest
-    ):
-        self._store_path, self._model_path, self._output_path = store_path, model_path, output_path
-        self._retrain_after, self._forest = retrain_after, forest
-        self._version, self._model = 0, None
+    store_path: str
+    model_path: str
+    output_path: str
+    retrain_after: int
+    forest: Forest
+    model: PipelineModel | None = None
+    version: int = 0
 
     def handle(self, batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
-        store, output = Store.open(spark, self._store_path), Ledger(spark, self._output_path)
+        store, output = Store.open(spark, self.store_path), Ledger(spark, self.output_path)
         load_listings(store, batch)
-        prices, measured = materialize_measured(
-            _described_prices(batch).distinct(), earliest=F.min(F.unix_micros("parsed_at"))
-        )
-        if not measured["n_rows"]:
-            return
-        self._update_model(store, sum(part.n_rows for part in output.parts(APPRAISALS.name)))
-        unseen = prices.join(output.read(APPRAISALS, measured["earliest"]), "obs_id", "anti")
-        output.commit(add=[output.write(APPRAISALS, _appraise(unseen, self._model, self._version))])
+        prices = _new_prices(batch, output)
+        if not prices.isEmpty():
+            self._update_model(store, sum(part.n_rows for part in output.parts(APPRAISALS.name)))
+            _appraise(prices, self.model, self.version, output)
 
     def _update_model(self, store: Store, n_appraised: int) -> None:
         """Retrain if it is due. Otherwise take up the saved model, whoever trained it."""
-        saved_models = Ledger(store.spark, self._model_path)
+        saved_models = Ledger(store.spark, self.model_path)
         n_since = n_appraised - saved_models.notes.get("n_appraised", 0)
-        if not saved_models.version or n_since >= self._retrain_after:
-            self._model = self._forest.fit(training_set(*store.tables()))
+        if not saved_models.version or n_since >= self.retrain_after:
+            self.model = self.forest.fit(training_set(*store.tables()))
             notes = {"n_appraised": n_appraised, "holdout_mae": None}
-            self._version = save_model(store.spark, self._model, self._model_path, **notes)
-        elif saved_models.version != self._version:
-            self._version = saved_models.version
-            self._model = load_model(store.spark, self._model_path, self._version)
+            self.version = save_model(store.spark, self.model, self.model_path, **notes)
+        elif saved_models.version != self.version:
+            self.version = saved_models.version
+            self.model = load_model(store.spark, self.model_path, self.version)
 
 
 def start_model_refresh(

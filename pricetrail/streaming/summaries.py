@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetrail.functions.prices import exact_sum
-from pricetrail.operators.listings import is_priced, is_saved, screen
+from pricetrail.operators.collection import hourly_report
+from pricetrail.operators.listings import screen
 from pricetrail.operators.offers import OBSERVATION_ORDER, priced
 from pricetrail.operators.trends import product_series
 from pricetrail.plans.ranking import last_per_key
@@ -15,7 +18,8 @@ from pricetrail.plans.scratch import materialize
 from pricetrail.sources.ledger import Ledger
 from pricetrail.sources.store import Store
 from pricetrail.sources.tables import LISTINGS, PRICE_HISTORY, Table
-from pricetrail.streaming.running import Pace, checkpoint_in, without_repeats
+from pricetrail.streaming.revising import Revising, changelog
+from pricetrail.streaming.running import Pace, checkpoint_in
 
 LATEST_PRICES = Table(
     "latest_prices",
@@ -23,11 +27,19 @@ LATEST_PRICES = Table(
     key=("product_id",),
     newest="n_prices",
 )
-HOURLY_LISTINGS = Table(
-    "hourly_listings",
-    "target string, window_start timestamp, n_listings bigint, n_saved bigint, n_priced bigint",
-    key=("target", "window_start"),
-    newest="n_listings",
+HOURLY_LISTINGS = Revising(
+    events=Table(
+        "verdicts",
+        "obs_id bigint, target string, verdict string, parsed_at timestamp",
+        time="parsed_at",
+    ),
+    results=changelog(
+        "hourly_listings",
+        "target string, window_start timestamp, n_listings bigint, n_saved bigint, n_priced bigint",
+        time="window_start",
+    ),
+    compute=hourly_report,
+    reach=timedelta(hours=1),
 )
 MARKET_WINDOWS = Table(
     "market_windows",
@@ -41,22 +53,19 @@ MARKET_WINDOW = "24 hours"
 MARKET_SLIDE = "6 hours"
 
 
-def _keep_updated(totals: DataFrame, table: Table, output_path: str, pace: Pace) -> StreamingQuery:
-    """Upsert a streaming aggregate. Its rows are totals, so writing one twice does no harm."""
-
-    def handle(changed: DataFrame, _: int) -> None:
-        Ledger(changed.sparkSession, output_path).upsert(table, changed)
-
-    return pace.for_each_batch(totals, handle, checkpoint_in(output_path, table.name), "update")
-
-
 def start_latest_prices(
     spark: SparkSession, history_path: str, output_path: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Keep every product's newest price and its number of prices. Late rows count but never win."""
     prices = priced(pace.read(spark, PRICE_HISTORY, history_path))
     latest = last_per_key(prices, ["product_id"], OBSERVATION_ORDER, F.count("*").alias("n_prices"))
-    return _keep_updated(latest, LATEST_PRICES, output_path, pace)
+
+    def handle(changed: DataFrame, _: int) -> None:
+        # The rows are totals from Spark's state, so writing one twice does no harm.
+        Ledger(changed.sparkSession, output_path).upsert(LATEST_PRICES, changed)
+
+    checkpoint = checkpoint_in(output_path, LATEST_PRICES.name)
+    return pace.for_each_batch(latest, handle, checkpoint, mode="update")
 
 
 def read_latest_prices(spark: SparkSession, output_path: str) -> DataFrame:
@@ -64,29 +73,14 @@ def read_latest_prices(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def start_hourly_listings(
-    spark: SparkSession,
-    feed_path: str,
-    output_path: str,
-    pace: Pace = Pace(),
-    lateness: str | None = None,
+    spark: SparkSession, feed_path: str, output_path: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Count the listings found, saved and priced per search and UTC hour."""
-    screened = screen(pace.read(spark, LISTINGS, feed_path))
-    counts = (
-        without_repeats(screened.select("obs_id", "parsed_at", "target", "verdict"), lateness)
-        .groupBy("target", F.window("parsed_at", "1 hour"))
-        .agg(
-            F.count("*").alias("n_listings"),
-            F.count_if(is_saved()).alias("n_saved"),
-            F.count_if(is_priced()).alias("n_priced"),
-        )
-        .withColumn("window_start", F.col("window.start"))
-    )
-    return _keep_updated(counts, HOURLY_LISTINGS, output_path, pace)
+    return HOURLY_LISTINGS.start(screen(pace.read(spark, LISTINGS, feed_path)), output_path, pace)
 
 
 def read_hourly_listings(spark: SparkSession, output_path: str) -> DataFrame:
-    return Ledger(spark, output_path).read(HOURLY_LISTINGS)
+    return HOURLY_LISTINGS.read(spark, output_path)
 
 
 def start_market_windows(
@@ -97,39 +91,42 @@ def start_market_windows(
     A batch is summed per product and slide before it meets the catalog, so a hot product joins as
     a few rows. Sums are added to the stored ones; the batch number keeps that from happening twice.
     """
-    key = list(MARKET_WINDOWS.key)
-
-    def merged(sums: DataFrame) -> DataFrame:
-        return sums.groupBy(key).agg(
-            F.sum("n_prices").alias("n_prices"),
-            F.min("min_price").alias("min_price"),
-            (F.sum("total").cast("double") / F.sum("n_prices")).alias("mean_price"),
-            F.max("max_price").alias("max_price"),
-            F.sum("total").alias("total"),
-        )
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         ledger = Ledger(batch.sparkSession, output_path)
         if batch_no <= ledger.notes.get("batch_no", -1):
             return
-        slide = F.window("parsed_at", MARKET_SLIDE)["start"].alias("slide")
-        per_product = priced(batch).groupBy("product_id", slide).agg(
-            F.count("*").alias("n_prices"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-            exact_sum().alias("total"),
-        )
-        series = product_series(Store.open(batch.sparkSession, store_path).products())
-        window_start = F.window("slide", MARKET_WINDOW, MARKET_SLIDE)["start"]
-        added = materialize(
-            merged(per_product.join(series, "product_id").withColumn("window_start", window_start))
-        )
-        stored = ledger.read(MARKET_WINDOWS).join(added, key, "semi")
-        ledger.upsert(MARKET_WINDOWS, merged(added.unionByName(stored)), {"batch_no": batch_no})
-
-    prices = pace.read(spark, PRICE_HISTORY, history_path)
+        products = Store.open(batch.sparkSession, store_path).products()
+        added = materialize(_window_sums(batch, products))
+        stored = ledger.read(MARKET_WINDOWS).join(added, list(MARKET_WINDOWS.key), "semi")
+        ledger.upsert(MARKET_WINDOWS, _merged(added.unionByName(stored)), {"batch_no": batch_no})
+
+    prices = priced(pace.read(spark, PRICE_HISTORY, history_path)).drop("obs_id")
     return pace.for_each_batch(prices, handle, checkpoint_in(output_path, MARKET_WINDOWS.name))
 
 
+def _window_sums(prices: DataFrame, products: DataFrame) -> DataFrame:
+    slide = F.window("parsed_at", MARKET_SLIDE)["start"].alias("slide")
+    per_product = prices.groupBy("product_id", slide).agg(
+        F.count("*").alias("n_prices"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        exact_sum().alias("total"),
+    )
+    per_series = per_product.join(product_series(products), "product_id")
+    window_start = F.window("slide", MARKET_WINDOW, MARKET_SLIDE)["start"]
+    return _merged(per_series.withColumn("window_start", window_start))
+
+
+def _merged(sums: DataFrame) -> DataFrame:
+    return sums.groupBy(*MARKET_WINDOWS.key).agg(
+        F.sum("n_prices").alias("n_prices"),
+        F.min("min_price").alias("min_price"),
+        (F.sum("total").cast("double") / F.sum("n_prices")).alias("mean_price"),
+        F.max("max_price").alias("max_price"),
+        F.sum("total").alias("total"),
+    )
+
+
 def read_market_windows(spark: SparkSession, output_path: str) -> DataFrame:
     return Ledger(spark, output_path).read(MARKET_WINDOWS).drop("total")

@@ -98,10 +98,16 @@ def test_one_product_is_enough_and_none_is_reported(spark):
 def test_the_reloaded_model_scores_the_catalog_as_before(spark, medium_folder, model_path, trained):
     scored = materialize(modelling.score_catalog(spark, medium_folder, model_path))
     assert_matches_sql(scored, medium_folder, "SELECT product_id FROM products")
-    before = score(scored.drop("predicted_price"), trained.model)
+    before = trained.model.transform(scored.drop("predicted_price")).select(scored.columns)
     assert sorted(tuples(scored)) == sorted(tuples(before))
 
 
+def test_scoring_with_too_many_kinds_to_broadcast(training, trained, monkeypatch, tiny_slices):
+    expected = tuples(score(training, trained.model))
+    monkeypatch.setattr("pricetrail.models.forest.MAX_BROADCAST_KINDS", 0)
+    assert_rows(score(training, trained.model), expected)
+
+
 def test_a_missing_model_is_reported(spark, small_folder, tmp_path):
     for job in (questions.top_deals, modelling.score_catalog):
         with pytest.raises(ModelNotFoundError, match="train one first"):
@@ -217,7 +223,7 @@ def test_title_words_beat_the_four_features(spark, medium_folder, trained, tmp_p
     assert (rows.price - rows.predicted_price)[rows.is_test].abs().mean() < trained.holdout_mae
     strangers = [(1, "Acme", 0, 2**31 - 1, "1", 0, None), (2, "MSI", 0, 0, "4060", 0, "x y")]
     unseen = small_table(spark, strangers, f"{TRAINING_COLUMNS}, product_name string")
-    for row in score(unseen, load_model(spark, str(tmp_path))).collect():
+    for row in load_model(spark, str(tmp_path)).transform(unseen).collect():
         assert 0 < row.predicted_price < math.inf
 
 

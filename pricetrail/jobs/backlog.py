@@ -66,14 +66,14 @@ def _publish(load: Load, runs: list[dict], titles: DataFrame, prices: DataFrame)
     def write(table: Table, rows: DataFrame) -> Part:
         return load.store.write(table, rows.hint("rebalance", _DAY), split_by=_DAY)
 
-    # Each part with the count that says whether a day has a folder in it.
+    # Each part with the name of its row count for a day; a day without rows has no folder.
     written = [
         (write(CATALOG, titles), "n_titled"),
         (write(PRICE_HISTORY, prices), "n_appended"),
-        (write(DAILY_RUNS, records.withColumn(_DAY, F.col("run_date"))), "n_listings"),
+        (write(DAILY_RUNS, records.withColumn(_DAY, F.col("run_date"))), "n_records"),
     ]
     for run in runs:
-        load.parts += [part.split(_DAY, run["run_date"]) for part, count in written if run[count]]
+        load.parts += [part.split(_DAY, run["run_date"], run[count]) for part, count in written]
         load.commit()
 
 
@@ -107,6 +107,7 @@ def _run_records(
         .join(catalog_changes, "run_date", "left")
         .join(per_day(prices, n_appended=every), "run_date", "left")
         .fillna(0)
+        .withColumn("n_records", F.lit(1))
     )
     catalog_rows, history_rows = (table.count() for table in store.tables())
     runs = []

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricetrail.operators.history import without_repeats
-from pricetrail.operators.quality import judge_prices, store_findings
-from pricetrail.operators.trends import daily_product_sketches
+from pricetrail.operators.quality import misread_prices, store_findings
+from pricetrail.operators.trends import daily_sketches, merge_sketches
 from pricetrail.sources.database import SOURCE_TABLES, Database
-from pricetrail.sources.files import Location
-from pricetrail.sources.ledger import Ledger, Part
-from pricetrail.sources.store import QUARANTINE, STORE_TABLES, Store
+from pricetrail.sources.ledger import Ledger
+from pricetrail.sources.store import ID_MARKS_NOTE, QUARANTINE, STORE_TABLES, Store, in_time_order
 from pricetrail.sources.tables import PRICE_HISTORY, Table
 
 DAILY_SKETCHES = Table("daily_sketches", "price_date date, n_prices bigint, sketch binary")
@@ -39,7 +37,7 @@ def import_database(spark: SparkSession, database: Database, store_path: str) ->
         if part.n_rows != expected:
             raise ImportMismatchError(f"{source.name} has {expected} rows; {part.n_rows} arrived")
         parts.append(part)
-    store.commit(clear=STORE_TABLES, add=parts, notes={"last_ids": None})
+    store.commit(clear=STORE_TABLES, add=parts, notes={ID_MARKS_NOTE: None})
     return store
 
 
@@ -49,31 +47,39 @@ def compact_history(spark: SparkSession, store_path: str, start_from: str | None
     Drops and latest prices stay the same; means that weigh every observation do not.
     """
     store = Store.open_or_create(spark, store_path, start_from)
-    store.commit(replace=[store.write(PRICE_HISTORY, without_repeats(store.history()))])
+    compacted = in_time_order(without_repeats(store.history()))
+    store.commit(replace=[store.write(PRICE_HISTORY, compacted)])
     return store
 
 
 def quarantine_outliers(
     spark: SparkSession, store_path: str, start_from: str | None = None
 ) -> Store:
-    """Move the prices that look misread from the history to the quarantine, in one write."""
-    store = Store.open_or_create(spark, store_path, start_from)
-    judged = judge_prices(store.history()).withColumn("flagged", F.col("reason").isNotNull())
-    judged = judged.withColumn("median_price", F.when(F.col("flagged"), F.col("median_price")))
-    both = store.write(QUARANTINE, judged, split_by="flagged")
-
-    def side(table: Table, flagged: str) -> list[Part]:
-        part = both.split("flagged", flagged, table.name)
-        return [part] if Location(spark, store.locate(part)).exists() else []
+    """Move the prices that look misread from the history to the quarantine.
 
-    parts = side(QUARANTINE, "true") + side(PRICE_HISTORY, "false")
-    store.commit(clear=[PRICE_HISTORY], add=parts)
+    They are few, so taking them out by id usually rewrites the history without a shuffle.
+    """
+    store = Store.open_or_create(spark, store_path, start_from)
+    history = store.history()
+    quarantined = store.write(QUARANTINE, misread_prices(history))
+    if quarantined.n_rows:
+        cleaned = history.join(store.read_parts(QUARANTINE, [quarantined]), "obs_id", "anti")
+        store.commit(add=[quarantined], replace=[store.write(PRICE_HISTORY, cleaned)])
     return store
 
 
 def summarize_days(spark: SparkSession, store_path: str, summaries_path: str) -> DataFrame:
-    """Publish one small sketch per day of the products priced, and return them as written."""
-    sketches = daily_product_sketches(Store.open(spark, store_path).history())
-    summaries = Ledger(spark, summaries_path)
-    summaries.commit(replace=[summaries.write(DAILY_SKETCHES, sketches)])
+    """Publish one small sketch per day of the products priced, and return them as written.
+
+    If the store has only gained prices since the last time, just those are read.
+    """
+    store, summaries = Store.open(spark, store_path), Ledger(spark, summaries_path)
+    sketches = daily_sketches(store.history())
+    if summaries.version:
+        summarized = Store.open(spark, store_path, summaries.notes["store_version"])
+        gained, lost = store.history_changes(summarized)
+        if lost.isEmpty():
+            sketches = merge_sketches(summaries.read(DAILY_SKETCHES), daily_sketches(gained))
+    part = summaries.write(DAILY_SKETCHES, sketches)
+    summaries.commit(replace=[part], notes={"store_version": store.version})
     return summaries.read(DAILY_SKETCHES)

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.operators.facets import Facets, per_facet, profile, with_facet
-from pricetrail.operators.requests import answer
+from pricetrail.operators.search import CHEAPEST_FIRST, OFFERS_SHOWN
 from pricetrail.plans.asof import aggregate_up_to
 from pricetrail.plans.quantiles import distribution, median
+from pricetrail.plans.ranking import top_per_key
 from pricetrail.plans.scratch import materialize
 from pricetrail.plans.skew import HotKeys, lookup
 from pricetrail.plans.timeline import running_sum
@@ -47,7 +48,8 @@ def product_demand(requests: DataFrame, offers: DataFrame) -> DataFrame:
     Offers that match the same facets differ only in price. So budgets are tallied once per such
     profile, and each offer reads the tally at its price.
     """
-    matched = materialize(Facets(requests).match(offers).withColumn("profile", profile()))
+    matched = Facets(requests).match(offers).select("product_id", "price", "facets")
+    matched = materialize(matched.withColumn("profile", profile()))
     profiles = per_facet(matched.select("profile", "facets").distinct())
     asked = with_facet(requests)
 
@@ -67,7 +69,13 @@ def product_demand(requests: DataFrame, offers: DataFrame) -> DataFrame:
         n_requests=running_sum("requests"),
         n_users=running_sum("users"),
     )
-    shown = answer(requests, matched).groupBy("product_id").agg(F.count("*").alias("n_shown"))
+    shortlists = top_per_key(per_facet(matched), ["facet"], CHEAPEST_FIRST, OFFERS_SHOWN)
+    shown = (
+        hot_facets.join(by_budget, shortlists, ["max_price"])
+        .where("price <= max_price")
+        .groupBy("product_id")
+        .agg(F.sum("requests").alias("n_shown"))
+    )
     counts = ["n_requests", "n_users", "n_shown"]
     demand = reach.join(shown, "product_id", "left").fillna(0, counts)
     return demand.select("product_id", "price", *counts)

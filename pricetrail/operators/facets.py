@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.text import folded
 from pricetrail.plans.constants import constant
 from pricetrail.plans.scratch import materialize
-from pricetrail.plans.skew import lookup
+from pricetrail.plans.skew import KeyFilter, lookup
 
 # Up to this many facets are tested directly on every title. More are matched by a join.
 MAX_INLINE_FACETS = 2_000
@@ -86,7 +86,7 @@ class Facets:
         return titled.withColumn("facets", occurring(sizes_of_its_brands)["facet"])
 
     def _match_by_join(self, titled: DataFrame) -> DataFrame:
-        """Equi-join the pieces of every distinct title with the texts of their length."""
+        """Find the texts in every distinct title, then the facets that two of them make up."""
         anchored = materialize(
             self._pairs.select(
                 F.struct("*").alias("pair"),
@@ -94,30 +94,15 @@ class Facets:
                 F.substring("vram", 1, _ANCHOR_LENGTH).alias("vram"),
             )
         )
-        anchors = anchored.unpivot([], ["brand", "vram"], "side", "piece").distinct()
-        lengths = anchors.agg(F.collect_set(F.length("piece"))).first()[0]
-
-        title, length = F.col("_title"), F.col("length")
+        title = F.col("_title")
         titled = materialize(titled.withColumn("_digest", F.unhex(F.sha1(title))))
-        starts = F.sequence(F.lit(1), F.length(title) - length + 1)
-        pieces = F.array_distinct(F.transform(starts, lambda start: title.substr(start, length)))
-        found = (
-            titled.select("_digest", title)
-            .distinct()
-            .withColumn("length", F.explode(constant(lengths, "array<int>")))
-            .where(length <= F.length(title))
-            .select("_digest", F.explode(pieces).alias("piece"))
-        )
-        combined = (
-            lookup(found, anchors, ["piece"], ["_digest"])
-            .groupBy("_digest")
-            .pivot("side", ["brand", "vram"])
-            .agg(F.collect_list("piece"))
+        combinations = materialize(
+            _anchors_in(titled.select("_digest", title).distinct(), anchored)
             .withColumn("brand", F.explode("brand"))
             .withColumn("vram", F.explode("vram"))
         )
         candidates = (
-            lookup(materialize(combined), anchored, ["brand", "vram"], ["_digest"])
+            lookup(combinations, anchored, ["brand", "vram"], ["_digest"])
             .groupBy("_digest")
             .agg(F.sort_array(F.collect_list("pair")).alias("_pairs"))
         )
@@ -125,3 +110,15 @@ class Facets:
         return lookup(titled, candidates, ["_digest"], titled.columns, "left").withColumn(
             "facets", F.coalesce(confirmed["facet"], F.array().cast("array<string>"))
         )
+
+
+def _anchors_in(titles: DataFrame, anchored: DataFrame) -> DataFrame:
+    """Per title, the arrays of the ``brand`` and ``vram`` anchors that equal a piece of it."""
+    sides = ["brand", "vram"]
+    anchors = anchored.unpivot([], sides, "side", "piece").distinct()
+    lengths = anchors.agg(F.collect_set(F.length("piece"))).first()[0]
+    of_each_length = [F.regexp_extract_all("_title", F.lit(f"(?s)(?=(.{{{n}}}))")) for n in lengths]
+    pieces = F.explode(F.array_distinct(F.concat(*of_each_length))).alias("piece")
+    likely = materialize(titles.select("_digest", pieces).transform(KeyFilter(anchors, ["piece"])))
+    found = lookup(likely, anchors, ["piece"], ["_digest"])
+    return found.groupBy("_digest").pivot("side", sides).agg(F.collect_list("piece"))

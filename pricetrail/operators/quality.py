@@ -12,7 +12,8 @@ from pricetrail.functions.titles import MEMORY_UNIT, with_title_features
 from pricetrail.operators.history import product_timeline
 from pricetrail.operators.offers import priced
 from pricetrail.plans.quantiles import distribution, median
-from pricetrail.plans.skew import lookup
+from pricetrail.plans.scratch import materialize
+from pricetrail.plans.skew import KeyFilter, lookup
 from pricetrail.plans.timeline import following, previous, running_min
 
 # A price this many times above or below its product's median is taken for a misreading.
@@ -63,21 +64,26 @@ def store_findings(products: DataFrame, history: DataFrame) -> DataFrame:
     return totals.select(F.inline("findings"))
 
 
-def judge_prices(history: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
-    """Add each product's ``median_price`` and, on prices that look misread, the ``reason``."""
-    medians = (
-        distribution(priced(history), ["product_id"], "price")
-        .groupBy("product_id")
-        .agg(median("price").alias("median_price"))
-    )
+def misread_prices(history: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
+    """The observations that look misread, with their product's ``median_price`` and the ``reason``.
+
+    Each distinct price of a product is assessed once, and only the few suspect ones are looked up.
+    """
+    levels = materialize(distribution(priced(history), ["product_id"], "price"))
+    medians = levels.groupBy("product_id").agg(median("price").alias("median_price"))
     price, usual = F.col("price").cast("double"), F.col("median_price")
     reason = (
         F.when(price <= 0, "not_positive")
         .when((price > MAX_PLAUSIBLE_PRICE) | (price > usual * factor), "too_high")
         .when((price * factor < usual) & (usual <= MAX_PLAUSIBLE_PRICE), "too_low")
     )
-    compared = lookup(history, medians, ["product_id"], ["obs_id"], "left")
-    return compared.select(*history.columns, "median_price", reason.alias("reason"))
+    level = ["product_id", "price"]
+    suspects = materialize(
+        lookup(levels, medians, ["product_id"], ["price"])
+        .select(*level, "median_price", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )
+    return lookup(history.transform(KeyFilter(suspects, level)), suspects, level, ["obs_id"])
 
 
 def facet_match_audit(products: DataFrame) -> DataFrame:

@@ -134,7 +134,7 @@ def weekly_price_quantiles(
     return sketches.withColumns(quantiles).drop("sketch")
 
 
-def daily_product_sketches(history: DataFrame) -> DataFrame:
+def daily_sketches(history: DataFrame) -> DataFrame:
     """Per day: the number of prices, and a small mergeable sketch of the products that had one."""
     days = priced(history).groupBy(utc_day("parsed_at").alias("price_date"))
     return days.agg(
@@ -143,6 +143,12 @@ def daily_product_sketches(history: DataFrame) -> DataFrame:
     )
 
 
+def merge_sketches(some: DataFrame, others: DataFrame) -> DataFrame:
+    """The daily sketches of two sets of observations together."""
+    days = some.unionByName(others).groupBy("price_date")
+    return days.agg(F.sum("n_prices").alias("n_prices"), F.hll_union_agg("sketch").alias("sketch"))
+
+
 def active_products(sketches: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """Per day with prices: about how many products were priced in each span of days ending then."""
     age = F.col("age")

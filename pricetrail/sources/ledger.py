@@ -8,8 +8,9 @@ the last version intact. Nothing is overwritten or deleted. A ledger has one wri
 from __future__ import annotations
 
 import json
+import math
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -22,8 +23,8 @@ from pricetrail.session import using_settings
 from pricetrail.sources.files import Location
 from pricetrail.sources.tables import Table
 
-# A keyed table is rewritten as one part when this many upserts have piled up.
-MAX_UPSERTS = 32
+# Beyond this many parts, some of a table's parts are merged.
+MAX_PARTS = 32
 
 # Spark's default timestamp encoding has no min/max statistics, which time filters rely on.
 _PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -46,10 +47,10 @@ class Part:
     first_time: int | None = None
     last_time: int | None = None
 
-    def split(self, column: str, value: object, table: str | None = None) -> Part:
+    def split(self, column: str, value: object, n_rows: int | None = None) -> Part:
         """The subfolder for one value of the column that the part was split by."""
         path = f"{self.path}/{column}={value}"
-        return Part(table or self.table, path, None, self.first_time, self.last_time)
+        return Part(self.table, path, n_rows, self.first_time, self.last_time)
 
 
 class Ledger:
@@ -102,7 +103,7 @@ class Ledger:
         earliest = F.timestamp_micros(F.lit(since))
         return self.read_parts(table, recent).where(F.col(table.time) >= earliest)
 
-    def read_parts(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+    def read_parts(self, table: Table, parts: Collection[Part]) -> DataFrame:
         """The rows of some parts, committed or not."""
         if not parts:
             return small_table(self.spark, [], table.columns)
@@ -147,12 +148,27 @@ class Ledger:
             raise ConcurrentWriteError(f"{self.root} is past version {self.version}") from error
         self.version, self._parts, self.notes = self.version + 1, parts, notes
 
-    def fold_upserts(self, table: Table) -> None:
-        """Keep reads of a keyed table cheap by merging its upserts once there are many."""
-        if len(self.parts(table.name)) > MAX_UPSERTS:
-            self.commit(replace=[self.write(table, self.read(table))])
-
-    def upsert(self, table: Table, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Commit one new row for each of some keys, writing only those rows."""
+    def add(self, table: Table, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        """Append rows, or upsert them if the table has a key, and commit that."""
         self.commit(add=[self.write(table, rows)], notes=notes)
-        self.fold_upserts(table)
+        self.tidy(table)
+
+    def tidy(self, *tables: Table) -> None:
+        """Keep reads and commits cheap by merging parts of the tables that have many.
+
+        A keyed table is folded into one part. Any other has its smallest run of neighbours merged,
+        so that large parts are rarely rewritten and each part still spans a short time.
+        """
+        for table in tables:
+            parts = self.parts(table.name)
+            if len(parts) <= MAX_PARTS:
+                continue
+            if table.key:
+                self.commit(replace=[self.write(table, self.read(table))])
+                continue
+            sizes = [part.n_rows or math.inf for part in parts]
+            width = max(2, MAX_PARTS // 4)
+            start = min(range(len(parts) - width + 1), key=lambda at: sum(sizes[at : at + width]))
+            run = slice(start, start + width)
+            parts[run] = [self.write(table, self.read_parts(table, parts[run]))]
+            self.commit(replace=parts)

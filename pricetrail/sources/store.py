@@ -6,6 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetrail.functions.clock import utc_day
 from pricetrail.plans.skew import lookup
 from pricetrail.sources.files import Location
 from pricetrail.sources.ledger import Ledger, Part
@@ -27,6 +28,8 @@ DAILY_RUNS = Table(
 QUARANTINE = Table("quarantine", f"{PRICE_HISTORY.columns}, median_price double, reason string")
 
 STORE_TABLES = (CATALOG, PRICE_HISTORY, LOADED_PAGES, DAILY_RUNS, QUARANTINE)
+# The note in which loads record the ids in use. Whoever brings in other ids must reset it.
+ID_MARKS_NOTE = "id_marks"
 
 
 class StoreNotFoundError(FileNotFoundError):
@@ -78,17 +81,27 @@ class Store(Ledger):
         """The catalog and the history, as most operators take them."""
         return self.products(), self.history()
 
+    def history_changes(self, earlier: Store) -> tuple[DataFrame, DataFrame]:
+        """The history rows in the parts written since an earlier version, and in those gone."""
+        old, new = (set(store.parts(PRICE_HISTORY.name)) for store in (earlier, self))
+        return self.read_parts(PRICE_HISTORY, new - old), self.read_parts(PRICE_HISTORY, old - new)
+
     def prices_added_since(self, earlier: Store) -> DataFrame:
-        """The history rows that loads have appended since an earlier version."""
-        had = set(earlier.parts(PRICE_HISTORY.name))
-        added = [part for part in self.parts(PRICE_HISTORY.name) if part not in had]
-        return self.read_parts(PRICE_HISTORY, added)
+        """The history rows that an earlier version lacked, found without reading the others."""
+        written, superseded = self.history_changes(earlier)
+        return written.join(superseded, "obs_id", "anti")
 
     def with_products(self, prices: DataFrame) -> DataFrame:
         """History rows with the title and link of their product; uncatalogued ones drop out."""
         return lookup(prices, self.products(), ["product_id"], ["obs_id"])
 
 
+def in_time_order(prices: DataFrame) -> DataFrame:
+    """Lay prices out in even files by day, so that reads of recent ones can skip the rest."""
+    by_day = prices.withColumn("_day", utc_day("parsed_at")).hint("rebalance", "_day")
+    return by_day.drop("_day").sortWithinPartitions("parsed_at")
+
+
 def _adopted(spark: SparkSession, table: Table, folder: str) -> Part:
     location = Location(spark, table.path_in(folder))
     if not location.exists():

@@ -69,6 +69,7 @@ class _Desk:
     def serve(self, batch: DataFrame, _: int) -> None:
         ledger = Ledger(batch.sparkSession, self._replies_path)
         QUESTIONS.apply(ledger, batch, lambda changes: [self._write_replies(ledger, changes)])
+        ledger.tidy(REPLIES)
 
     def _write_replies(self, ledger: Ledger, changes: Part) -> Part:
         """Answer new questions; withdraw the replies to those that a late event has overturned."""

@@ -16,10 +16,14 @@ from pricetrail.streaming.running import Pace, checkpoint_in
 
 
 def start_listing_ingest(
-    spark: SparkSession, feed_path: str, store_path: str, pace: Pace = Pace()
+    spark: SparkSession,
+    feed_path: str,
+    store_path: str,
+    pace: Pace = Pace(),
+    start_from: str | None = None,
 ) -> StreamingQuery:
     """Fold arriving listing files into the catalog and the history."""
-    Store.open_or_create(spark, store_path)
+    Store.open_or_create(spark, store_path, start_from)
 
     def handle(batch: DataFrame, _: int) -> None:
         load_listings(Store.open(batch.sparkSession, store_path), batch)
@@ -29,10 +33,14 @@ def start_listing_ingest(
 
 
 def start_page_collection(
-    spark: SparkSession, pages_path: str, store_path: str, pace: Pace = Pace()
+    spark: SparkSession,
+    pages_path: str,
+    store_path: str,
+    pace: Pace = Pace(),
+    start_from: str | None = None,
 ) -> StreamingQuery:
     """Fold the cards of arriving page files into the catalog and the history."""
-    Store.open_or_create(spark, store_path)
+    Store.open_or_create(spark, store_path, start_from)
 
     def handle(batch: DataFrame, _: int) -> None:
         load_pages(Store.open(batch.sparkSession, store_path), batch)

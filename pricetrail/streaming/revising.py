@@ -93,6 +93,7 @@ class Revising:
         written = ledger.write(self.results, self._changes(ledger, arrived))
         more = follow_up(written) if follow_up and written.n_rows else []
         ledger.commit(add=[arrived, written, *more])
+        ledger.tidy(self.events, self.results)
 
     def _unseen(self, ledger: Ledger, batch: DataFrame) -> DataFrame:
         """Repeats are equal in time too, so the log before the batch need not be read."""

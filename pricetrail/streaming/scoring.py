@@ -46,7 +46,7 @@ def _new_prices(listings: DataFrame, output: Ledger) -> DataFrame:
 def _appraise(prices: DataFrame, model: PipelineModel, version: int, output: Ledger) -> None:
     verdicts = {"is_deal": is_deal(), "model_version": F.lit(version)}
     appraised = with_benefit(score(prices, model)).withColumns(verdicts)
-    output.commit(add=[output.write(APPRAISALS, appraised)])
+    output.add(APPRAISALS, appraised)
 
 
 def start_deal_alerts(

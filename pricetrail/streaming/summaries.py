@@ -62,7 +62,7 @@ def start_latest_prices(
 
     def handle(changed: DataFrame, _: int) -> None:
         # The rows are totals from Spark's state, so writing one twice does no harm.
-        Ledger(changed.sparkSession, output_path).upsert(LATEST_PRICES, changed)
+        Ledger(changed.sparkSession, output_path).add(LATEST_PRICES, changed)
 
     checkpoint = checkpoint_in(output_path, LATEST_PRICES.name)
     return pace.for_each_batch(latest, handle, checkpoint, mode="update")
@@ -99,7 +99,7 @@ def start_market_windows(
         products = Store.open(batch.sparkSession, store_path).products()
         added = materialize(_window_sums(batch, products))
         stored = ledger.read(MARKET_WINDOWS).join(added, list(MARKET_WINDOWS.key), "semi")
-        ledger.upsert(MARKET_WINDOWS, _merged(added.unionByName(stored)), {"batch_no": batch_no})
+        ledger.add(MARKET_WINDOWS, _merged(added.unionByName(stored)), {"batch_no": batch_no})
 
     prices = priced(pace.read(spark, PRICE_HISTORY, history_path)).drop("obs_id")
     return pace.for_each_batch(prices, handle, checkpoint_in(output_path, MARKET_WINDOWS.name))

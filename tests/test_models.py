@@ -251,6 +251,18 @@ def test_the_forecast_ranks_falls_higher_without_seeing_them(spark, medium_folde
     assert_rows(forecast.fall_forecast(tampered).drop("fell"), tuples(result.drop("fell")))
 
 
+def test_all_models_cope_with_null_titles_and_absurd_prices(spark, awkward_folder, tmp_path):
+    training = materialize(queries.training_set(spark, awkward_folder))
+    prices = training.toPandas().price
+    fair = score(training, GROVE.fit(training)).toPandas()
+    assert fair.predicted_price.between(prices.min(), prices.max()).sum() == len(prices)
+    assert ranges.fair_ranges(training).where("low_price <= high_price").count() == len(prices)
+    by_words = modelling.train_title_word_model(spark, awkward_folder, str(tmp_path))
+    assert by_words.where("predicted_price > 0").count() == prices.between(1, 9_999_999).sum()
+    chances = queries.price_fall_forecast(spark, awkward_folder).toPandas().fall_probability
+    assert len(chances) and chances.between(0, 1).all()
+
+
 def test_a_forecast_without_lessons_is_even(spark):
     history = small_table(spark, [(1, 1, 90, at()), (2, 1, 80, at(days=8))], PRICE_HISTORY.columns)
     assert tuples(forecast.fall_forecast(history)) == [(1, 90, True, 0.5)]

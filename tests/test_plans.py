@@ -183,8 +183,8 @@ def test_best_matches_are_exact_for_short_and_long_sets(spark, rng, threshold):
 @pytest.mark.parametrize("max_inline", [0, 1000])
 def test_facets_match_the_same_inline_and_by_join(spark, max_inline):
     long_name = "a very long and entirely made-up brand name"
-    titles = [None, "", "MSI 8 ГБ", "msi 48 гб", "a:b 16 ГБ", long_name, long_name[:-1], "MSI 8 ГБ"]
-    brands = ["", "msi", "MSI", "%", ":", "a", long_name]
+    titles = [None, "", "MSI 8 ГБ", "msi 48 гб", "a:🔥 16 ГБ", long_name, long_name[:-1], "MSI 8 ГБ"]
+    brands = ["", "msi", "MSI", "%", ":🔥", "a", long_name]
     wishes = [(brand, vram) for brand in brands for vram in ("", "8 ГБ", " ГБ", "msi")]
     requests = small_table(spark, wishes, "brand string, vram string")
     facets = Facets(requests, max_inline)

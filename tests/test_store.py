@@ -11,6 +11,7 @@ from pricetrail.jobs import backlog, loading, upkeep
 from pricetrail.operators.discounts import price_drops
 from pricetrail.operators.listings import saved
 from pricetrail.operators.offers import latest_prices
+from pricetrail.operators.trends import active_products
 from pricetrail.plans.constants import small_table
 from pricetrail.queries import collection
 from pricetrail.sources import ledger
@@ -46,14 +47,41 @@ def crash_on_call(patch, owner, method, when):
 
 
 def test_upserts_replace_by_key_are_folded_and_leave_old_versions(spark, path, monkeypatch):
-    monkeypatch.setattr(ledger, "MAX_UPSERTS", 3)
+    monkeypatch.setattr(ledger, "MAX_PARTS", 3)
     for rows in ([("a", 1), ("b", 1)], [("a", 2)], [("a", 3), ("c", 1)], [("c", 2)], [("b", 5)]):
-        Ledger(spark, path).upsert(COUNTS, small_table(spark, rows, COUNTS.columns))
+        Ledger(spark, path).add(COUNTS, small_table(spark, rows, COUNTS.columns))
     assert len(Ledger(spark, path).parts("counts")) == 2
     assert_rows(Ledger(spark, path).read(COUNTS), [("a", 3), ("b", 5), ("c", 2)])
     assert_rows(Ledger(spark, path, version=3).read(COUNTS), [("a", 3), ("b", 1), ("c", 1)])
 
 
+def test_small_appends_are_merged_and_large_ones_left_alone(spark, path, monkeypatch):
+    monkeypatch.setattr(ledger, "MAX_PARTS", 3)
+    rows = [(n, 1, 10, at(days=n)) for n in range(15)]
+    store = Store.open_or_create(spark, path)
+    for batch in (rows[:10], *([row] for row in rows[10:])):
+        store.add(PRICE_HISTORY, small_table(spark, batch, PRICE_HISTORY.columns))
+    early, parts = Store.open(spark, path, version=3), store.parts(PRICE_HISTORY.name)
+    assert len(parts) == 3 and parts[0] == early.parts(PRICE_HISTORY.name)[0]
+    assert_rows(store.history(), rows)
+    assert_rows(store.prices_added_since(early), rows[11:])
+
+
+def test_daily_summaries_follow_a_store_that_grows_and_shrinks(spark, path, tmp_path):
+    store = Store.open_or_create(spark, path)
+
+    def summarized():
+        sketches = upkeep.summarize_days(spark, path, str(tmp_path / "summaries"))
+        return tuples(active_products(sketches).select("n_prices", "products_1d"))
+
+    for ids, expected in (([1, 2, 3], [(3, 1)]), ([4, 15], [(5, 2)])):
+        rows = [(obs_id, obs_id // 10, 500, at()) for obs_id in ids]
+        store.add(PRICE_HISTORY, small_table(spark, rows, PRICE_HISTORY.columns))
+        assert summarized() == expected
+    upkeep.compact_history(spark, path)
+    assert summarized() == [(3, 2)]
+
+
 def test_the_second_of_two_writers_is_refused(spark, path):
     first, second = Ledger(spark, path), Ledger(spark, path)
     first.commit(notes={"by": "first"})
@@ -147,6 +175,17 @@ def test_pages_and_listings_load_into_a_plain_folder_in_turn(spark, tmp_path):
     assert_rows(history.select("price"), [(30,), (25,), (20,)])
 
 
+def test_new_ids_avoid_orphans_and_a_stray_id_at_the_very_top(spark, tmp_path):
+    folder = write_folder(
+        tmp_path,
+        products=[(1, "old", "/p/1"), (2**63 - 1, "stray", "/p/2")],
+        price_history=[(1, 50_000, 30, at())],
+        listings=[(2, "RTX 4060", "RTX 4060", "/p/3", "25", at())],
+    )
+    store = loading.ingest_listings(spark, LISTINGS.path_in(folder), folder)
+    assert 50_000 < store.products().where("link = '/p/3'").first().product_id < 2**62
+
+
 def test_daily_runs_resume_where_they_stopped(spark, awkward_folder, path, monkeypatch):
     arguments = spark, LISTINGS.path_in(awkward_folder), path, awkward_folder
     crashes = {

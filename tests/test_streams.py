@@ -96,7 +96,8 @@ JOBS = {
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_late_deliveries_and_restarts_change_nothing(spark, awkward_folder, tmp_path, job):
+def test_late_rows_and_restarts_change_nothing(spark, awkward_folder, tmp_path, monkeypatch, job):
+    monkeypatch.setattr("pricetrail.sources.ledger.MAX_PARTS", 2)
     names, start, read, definition = JOBS[job]
     output = str(tmp_path / "output")
     run_in_deliveries(spark, tmp_path, names, start, output)

@@ -73,11 +73,11 @@ def summarize_days(spark: SparkSession, store_path: str, summaries_path: str) ->
 
     If the store has only gained prices since the last time, just those are read.
     """
-    store, summaries = Store.open(spark, store_path), Ledger(spark, summaries_path)
+    store = Store.open(spark, store_path, partial=True)
+    summaries = Ledger(spark, summaries_path)
     sketches = daily_sketches(store.history())
-    if summaries.version:
-        summarized = Store.open(spark, store_path, summaries.notes["store_version"])
-        gained, lost = store.history_changes(summarized)
+    if summarized := summaries.notes.get("store_version"):
+        gained, lost = store.history_changes(Store.open(spark, store_path, summarized))
         if lost.isEmpty():
             sketches = merge_sketches(summaries.read(DAILY_SKETCHES), daily_sketches(gained))
     part = summaries.write(DAILY_SKETCHES, sketches)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.operators.facets import Facets, per_facet, profile, with_facet
 from pricetrail.operators.history import product_timeline
-from pricetrail.operators.offers import priced
+from pricetrail.operators.offers import newest_time, priced
 from pricetrail.operators.search import CHEAPEST_FIRST, OFFERS_SHOWN
 from pricetrail.plans.asof import aggregate_up_to
 from pricetrail.plans.intervals import TimeGrid
@@ -27,7 +27,14 @@ def answer_as_of(
     requests: DataFrame, products: DataFrame, history: DataFrame, limit: int = OFFERS_SHOWN
 ) -> DataFrame:
     """Each request's cheapest fitting offers at its ``requested_at``, and when they were seen."""
-    grid = TimeGrid.fitting(requests, "requested_at")
+    # Requests made after the history ends all see the same prices, so they share one last tick.
+    requests = materialize(
+        requests.withColumn("in_history", F.col("requested_at") < newest_time(history))
+    )
+    grid = TimeGrid.fitting(requests.where("in_history"), "requested_at")
+    tick = F.when(F.col("in_history"), grid.at_or_before("requested_at")).otherwise(grid.n_ticks)
+    requests = requests.withColumn("tick", tick)
+
     hopefuls = _ever_cheap(Facets(requests).match(products), history, limit)
     prices = priced(history).transform(KeyFilter(hopefuls, ["product_id"]))
     timeline = product_timeline(history)
@@ -70,8 +77,8 @@ def _price_spans(prices: DataFrame, timeline: Timeline, grid: TimeGrid) -> DataF
     return timeline.scan(changes, until=following("parsed_at")).select(
         "product_id",
         "price",
-        F.greatest(grid.at_or_after("parsed_at"), F.lit(0)).alias("start"),
-        F.least(grid.at_or_after("until"), F.lit(grid.n_ticks)).alias("stop"),
+        grid.clamped_at_or_after("parsed_at").alias("start"),
+        F.coalesce(grid.clamped_at_or_after("until"), F.lit(grid.n_ticks + 1)).alias("stop"),
     )
 
 
@@ -94,7 +101,7 @@ def _contenders(spans: DataFrame, grid: TimeGrid, limit: int) -> DataFrame:
 
 def _pick(requests: DataFrame, spans: DataFrame, grid: TimeGrid, limit: int) -> DataFrame:
     """Merge the shortlists of the cells around each request."""
-    around = grid.cells_around(grid.at_or_before("requested_at"))
+    around = grid.cells_around(F.col("tick"))
     probes = with_facet(requests).select(
         "request_id", "requested_at", "max_price", "facet", F.explode(around).alias("cell")
     )

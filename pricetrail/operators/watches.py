@@ -32,7 +32,7 @@ def first_hits(requests: DataFrame, products: DataFrame, history: DataFrame) ->
     grid = TimeGrid.fitting(requests, "requested_at")
     matched = materialize(Facets(requests).match(products).select("product_id", "facets"))
     # All observations after the last request are equally "later", so they share one tick.
-    tick = F.least(grid.at_or_after("parsed_at"), F.lit(grid.n_ticks))
+    tick = grid.clamped_at_or_after("parsed_at")
     later = priced(history).withColumn("tick", tick).where(F.col("tick") > 0)
     hot_products = HotKeys.find(history, ["product_id"])
     sightings = per_facet(hot_products.join(fan_out(later), matched, ["obs_id"]))

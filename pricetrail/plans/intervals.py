@@ -63,6 +63,11 @@ class TimeGrid:
     def at_or_after(self, time: Column | str) -> Column:
         return self._floor(F.unix_micros(time) + (self.tick - 1))
 
+    def clamped_at_or_after(self, time: Column | str) -> Column:
+        """Like ``at_or_after``, but 0 for all times before the grid and ``n_ticks`` after it."""
+        tick = self.at_or_after(time)
+        return F.when(tick < 0, 0).when(tick > self.n_ticks, self.n_ticks).otherwise(tick)
+
     @staticmethod
     def _cell(level: Column | int, index: Column) -> Column:
         return F.shiftleft(index, _BITS) + level

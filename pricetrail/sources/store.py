@@ -40,11 +40,25 @@ class Store(Ledger):
     """A ledger of the catalog, the history and the records of what has been loaded into them."""
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str, version: int | None = None) -> Store:
-        """Open a store. A data folder with ``products`` and ``price_history`` is one too."""
+    def open(
+        cls, spark: SparkSession, path: str, version: int | None = None, partial: bool = False
+    ) -> Store:
+        """Open a store. A data folder with ``products`` and ``price_history`` is one too.
+
+        With ``partial``, such a folder may lack one of the two, which then counts as empty.
+        """
         store = cls(spark, path, version)
-        if not store.version:
-            store._parts = [_adopted(spark, table, path) for table in (PRODUCTS, PRICE_HISTORY)]
+        if store.version:
+            return store
+        for table in (PRODUCTS, PRICE_HISTORY):
+            location = Location(spark, table.path_in(path))
+            if location.exists():
+                table.check(spark, str(location))
+                store._parts.append(Part(table.name, location.qualified()))
+            elif not partial:
+                raise StoreNotFoundError(f"{path} is not a store: it has no {table.name}")
+        if not store._parts:
+            raise StoreNotFoundError(f"{path} is not a store: it has no tables")
         return store
 
     @classmethod
@@ -58,10 +72,10 @@ class Store(Ledger):
         if store.version:
             return store
         if Location(spark, PRODUCTS.path_in(path)).exists():
-            return cls.open(spark, path)
+            return cls.open(spark, path, partial=True)
         parts, notes = [], {}
         if start_from is not None:
-            origin = cls.open(spark, start_from)
+            origin = cls.open(spark, start_from, partial=True)
             notes = origin.notes
             parts = [
                 replace(part, path=Location(spark, origin.locate(part)).qualified())
@@ -100,11 +114,3 @@ def in_time_order(prices: DataFrame) -> DataFrame:
     """Lay prices out in even files by day, so that reads of recent ones can skip the rest."""
     by_day = prices.withColumn("_day", utc_day("parsed_at")).hint("rebalance", "_day")
     return by_day.drop("_day").sortWithinPartitions("parsed_at")
-
-
-def _adopted(spark: SparkSession, table: Table, folder: str) -> Part:
-    location = Location(spark, table.path_in(folder))
-    if not location.exists():
-        raise StoreNotFoundError(f"{folder} is not a store: it has no {table.name}")
-    table.check(spark, str(location))
-    return Part(table.name, location.qualified())

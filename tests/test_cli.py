@@ -17,6 +17,7 @@ def run(spark, capsys, monkeypatch):
     return run_command
 
 
+@pytest.mark.exhaustive
 def test_load_train_and_ask(run, small_folder, tmp_path):
     feed, store, model = LISTINGS.path_in(small_folder), tmp_path / "store", tmp_path / "model"
     assert "version 2" in run("ingest", feed, store, "--start-from", small_folder)

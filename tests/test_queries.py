@@ -1,12 +1,14 @@
 """Every batch query against its definition in plain SQL."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from pricetrail.queries import chat, collection, history, market, modelling, requests
 from tests.compare import assert_matches_sql, plan_of, run_sql
+from tests.samples import awkward_tables, write_folder
 
 DEFINITIONS = {
     collection.screen_listings: collection.LISTING_VERDICTS_SQL,
@@ -64,22 +66,37 @@ DEFINITIONS = {
 every_query = pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
 
 
+@pytest.mark.exhaustive
 @every_query
-def test_on_sample_data_with_a_plan_that_scales(spark, small_folder, query, monkeypatch):
-    steps, checkpoint = [], DataFrame.checkpoint
-    monkeypatch.setattr(DataFrame, "checkpoint", lambda df: steps.append(df) or checkpoint(df))
-    result = query(spark, small_folder)
-    assert_matches_sql(result, small_folder, DEFINITIONS[query])
-    for step in (*steps, result):
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(step))
+def test_on_sample_data(spark, small_folder, query):
+    assert_matches_sql(query(spark, small_folder), small_folder, DEFINITIONS[query])
 
 
 @every_query
-def test_on_awkward_data_with_hot_keys(spark, awkward_folder, tiny_slices, query):
+def test_on_awkward_data_with_hot_keys(spark, awkward_folder, tiny_slices, monkeypatch, query):
+    steps, checkpoint = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df: steps.append(df) or checkpoint(df))
+    result = query(spark, awkward_folder)
+
     assert run_sql(awkward_folder, DEFINITIONS[query]).num_rows
-    assert_matches_sql(query(spark, awkward_folder), awkward_folder, DEFINITIONS[query])
+    assert_matches_sql(result, awkward_folder, DEFINITIONS[query])
+    for step in (*steps, result):
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(step))
 
 
+@pytest.mark.exhaustive
 @every_query
 def test_on_empty_tables(spark, empty_folder, query):
     assert_matches_sql(query(spark, empty_folder), empty_folder, DEFINITIONS[query])
+
+
+@pytest.mark.parametrize("query", [requests.answer_requests_as_of, requests.price_watch_first_hit])
+def test_requests_between_seconds_and_centuries_away(spark, tmp_path, query):
+    tables = awkward_tables()
+    offsets = [timedelta(microseconds=n) for n in (0, 1, -1)] + [timedelta(days=100_000)]
+    tables["raw_requests"] = [
+        (request_id, user_id, time + offsets[request_id % 4], *wish)
+        for request_id, user_id, time, *wish in tables["raw_requests"]
+    ]
+    folder = write_folder(tmp_path, **tables)
+    assert_matches_sql(query(spark, folder), folder, DEFINITIONS[query])

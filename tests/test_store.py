@@ -94,6 +94,7 @@ def test_a_missing_store_and_a_wrong_schema_are_reported(spark, tmp_path):
     with pytest.raises(StoreNotFoundError, match="no products"):
         upkeep.validate_store(spark, str(tmp_path))
     write_table(tmp_path / "products.parquet", "products", [])
+    assert Store.open(spark, str(tmp_path), partial=True).history().isEmpty()
     wrong = small_table(spark, [], "obs_id bigint, product_id bigint, price string")
     wrong.write.parquet(PRICE_HISTORY.path_in(tmp_path))
     complaint = "price should be bigint but is string; parsed_at .* missing"

@@ -93,9 +93,12 @@ JOBS = {
         defined.USER_SESSIONS_SQL,
     ),
 }
+SLOW_JOBS = {"request_hits", "sessions", "hourly_listings"}
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize(
+    "job", [pytest.param(job, marks=[pytest.mark.exhaustive] * (job in SLOW_JOBS)) for job in JOBS]
+)
 def test_late_rows_and_restarts_change_nothing(spark, awkward_folder, tmp_path, monkeypatch, job):
     monkeypatch.setattr("pricetrail.sources.ledger.MAX_PARTS", 2)
     names, start, read, definition = JOBS[job]
@@ -124,6 +127,7 @@ def test_one_batch_with_hot_keys(spark, awkward_folder, tiny_slices, query, defi
     assert_matches_sql(query(spark, awkward_folder), awkward_folder, definition)
 
 
+@pytest.mark.exhaustive
 def test_replies_survive_late_events_and_restarts(spark, awkward_folder, tmp_path):
     locations = awkward_folder, str(tmp_path / "no-model"), str(tmp_path / "replies")
     events, file_by_file = str(tmp_path / "interactions"), Pace(files_per_batch=1)

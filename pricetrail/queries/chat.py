@@ -31,7 +31,7 @@ FROM (SELECT DISTINCT * FROM interactions)
 # The answers given since the last "/find" are spelled out as letters and matched as a pattern.
 _ROUTED_SQL = f"""
 WITH lettered AS (
-    SELECT *, count(*) FILTER (command = '/find') OVER earlier AS n_finds,
+    SELECT *, coalesce(sum((command = '/find')::INT) OVER earlier, 0) AS n_finds,
            CASE WHEN kind = 'message' AND {sql.whole_number("payload")} IS NOT NULL THEN 'n'
                 WHEN kind = 'callback' AND starts_with(payload, 'brand_') THEN 'b'
                 WHEN kind = 'callback' AND starts_with(payload, 'vram_') THEN 'v' END AS letter

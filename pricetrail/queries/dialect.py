@@ -43,7 +43,7 @@ def matches(title: str, request: str) -> str:
 def numbered_runs(rows: str, key: str, value: str) -> str:
     """Observations with ``run_no``, which grows whenever a key's value changes."""
     return f"""
-        SELECT *, (1 + count(*) FILTER (changed) OVER w)::INT AS run_no
+        SELECT *, (1 + sum(changed::INT) OVER w)::INT AS run_no
         FROM (
             SELECT *, row_number() OVER v > 1 AND {value} IS DISTINCT FROM lag({value}) OVER v
                       AS changed

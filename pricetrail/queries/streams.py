@@ -162,7 +162,7 @@ SELECT user_id, min(ts) AS started_at, max(ts) AS last_at, count(*) AS n_events,
        count(*) FILTER (command IN ('/stats', '/search', '/find', '/discounts', '/ai'))
            AS n_questions
 FROM (
-    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY user_id ORDER BY ts) AS session_no
+    SELECT *, sum(if(after_gap, 1, 0)) OVER (PARTITION BY user_id ORDER BY ts) AS session_no
     FROM (
         SELECT *, ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTES
                   AS after_gap

@@ -110,6 +110,7 @@ def _instant(text: str) -> datetime:
 _CONVERTERS = {
     "as_of": _instant,
     "limit": int,
+    "max_price": int,
     "retrain_after": int,
     "files_per_batch": int,
     "n_trees": int,

@@ -6,6 +6,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetrail.functions.prices import is_plausible
 from pricetrail.functions.titles import FEATURES, with_title_features
@@ -33,10 +34,20 @@ DEALS = Table(
 
 
 def train_price_model(
-    spark: SparkSession, store_path: str, model_path: str, forest: Forest = Forest()
+    spark: SparkSession,
+    store_path: str,
+    model_path: str,
+    forest: Forest = Forest(),
+    max_price: int | None = None,
 ) -> TrainedModel:
-    """Measure the holdout error, refit on all products and save that model, whatever the error."""
-    trained = train(training_set(*Store.open(spark, store_path).tables()), forest)
+    """Measure the holdout error, refit on all products and save that model, whatever the error.
+
+    Every latest price counts, unless ``max_price`` leaves out those that must be misreadings.
+    """
+    training = training_set(*Store.open(spark, store_path).tables())
+    if max_price is not None:
+        training = training.where(F.col("price") <= max_price)
+    trained = train(training, forest)
     version = save_model(spark, trained.model, model_path, holdout_mae=trained.holdout_mae)
     log.info(
         "saved model %d, fitted on %d products; holdout error %s",
@@ -102,13 +113,14 @@ def refresh(
     deals_path: str,
     start_from: str | None = None,
     forest: Forest = Forest(),
+    max_price: int | None = None,
 ) -> Refreshed:
     """Load a feed, retrain on the updated store and publish the best deals.
 
     Every stage commits on its own and can be repeated, so after a failure just run it again.
     """
     ingest_listings(spark, feed_path, store_path, start_from)
-    trained = train_price_model(spark, store_path, model_path, forest)
+    trained = train_price_model(spark, store_path, model_path, forest, max_price)
     appraised = appraise_fresh_offers(spark, store_path, model_path)
     published = Ledger(spark, deals_path)
     published.commit(replace=[published.write(DEALS, best_deals(appraised, tie_break="link"))])

@@ -108,6 +108,12 @@ def test_scoring_with_too_many_kinds_to_broadcast(training, trained, monkeypatch
     assert_rows(score(training, trained.model), expected)
 
 
+def test_a_price_ceiling_keeps_dearer_products_out_of_training(spark, awkward_folder, tmp_path):
+    trained = modelling.train_price_model(spark, awkward_folder, str(tmp_path), GROVE, 40_000)
+    cheap = f"FROM ({queries.TRAINING_SET_SQL}) WHERE price <= 40000"
+    assert_matches_sql(trained.trial, awkward_folder, cheap)
+
+
 def test_a_missing_model_is_reported(spark, small_folder, tmp_path):
     for job in (questions.top_deals, modelling.score_catalog):
         with pytest.raises(ModelNotFoundError, match="train one first"):

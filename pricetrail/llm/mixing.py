@@ -123,7 +123,8 @@ class Mix:
 
     ``sources`` has each one's ``target``, and ``quotas`` its blocks of ``block_words`` per shard.
     ``spans`` says which words of a ``document`` a ``shard`` takes in an ``epoch``: ``n_words`` from
-    ``first_word``. ``documents`` lists all, taken or not, with their ``size``.
+    ``first_word``, before or after the epoch has ``wrapped`` around the end of the tape.
+    ``documents`` lists all, taken or not, with their ``size``.
     """
 
     documents: DataFrame
@@ -146,7 +147,7 @@ class Mix:
         just the words taken.
         """
         words = F.sort_array(F.collect_list(F.struct("first_word", "n_words")))
-        epochs = self.spans.groupBy("document", "epoch", "size").agg(
+        epochs = _joined_up(self.spans.drop("shard")).groupBy("document", "epoch", "size").agg(
             F.when(F.sum("n_words") < F.col("size"), words).alias("cut_to")
         )
         draws = epochs.groupBy("document").agg(F.collect_list(F.struct("cut_to")).alias("draws"))
@@ -165,6 +166,13 @@ def _block_words(least_target: float, all_targets: float, recipe: Recipe) -> int
     return max(1, min(recipe.max_block_words, int(fine_enough)))
 
 
+def _joined_up(spans: DataFrame) -> DataFrame:
+    """One span for all that differ only in their words, which then follow each other."""
+    return spans.groupBy(spans.drop("first_word", "n_words").columns).agg(
+        F.min("first_word").alias("first_word"), F.sum("n_words").alias("n_words")
+    )
+
+
 def _spans(documents: DataFrame, blocks: DataFrame, block_words: int, seed: int) -> DataFrame:
     """The words that the chosen blocks take from the documents on their tapes."""
     shuffled = documents.where("size > 0").withColumn("lot", F.xxhash64(F.lit(seed), "document"))
@@ -174,9 +182,8 @@ def _spans(documents: DataFrame, blocks: DataFrame, block_words: int, seed: int)
     first_word = F.greatest(block_start, F.lit(0))
     n_words = F.least(block_start + block_words, "size") - first_word
     pieces = tapes.withColumn("block", F.explode(touched)).join(blocks, ["source_key", "block"])
-    return pieces.select(
-        "document", "size", "shard", "epoch", first_word.alias("first_word"), n_words.alias("n_words")
-    )
+    words = [first_word.alias("first_word"), n_words.alias("n_words")]
+    return _joined_up(pieces.select("document", "size", "shard", "epoch", "wrapped", *words))
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> Mix:
@@ -219,7 +226,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
         sources.attach(quotas, "source_key", "shard")
         .withColumn("seat", _each(first_seat, first_seat + F.col("quota")))
         .withColumns({"epoch": F.floor(seat / n_blocks), "block": (first_block + seat) % n_blocks})
-        .select("source_key", "block", "shard", "epoch")
+        .withColumn("wrapped", F.col("block") < first_block)
+        .select("source_key", "block", "shard", "epoch", "wrapped")
     )
     spans = _spans(documents.drop("source"), blocks, block_words, recipe.seed)
     return Mix(documents, sources, quotas, spans, block_words)

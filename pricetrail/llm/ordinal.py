@@ -6,9 +6,10 @@ import numpy as np
 
 from pricetrail.llm.ragged import Ragged
 
-_MAX_SWEEPS = 200
+_MAX_SWEEPS = 500
 _FULL_SWEEP_EVERY = 10
-_TOLERANCE = 1e-3
+_SWEEPS_PER_STRIDE = 4
+_TOLERANCE = 1e-4
 # Newton steps are trusted only as far as they move no row's score by more than this.
 _MAX_MOVE = 4.0
 
@@ -33,39 +34,72 @@ def _threshold_steps(cuts: np.ndarray, scores: np.ndarray, levels: np.ndarray) -
     return np.clip(-slope / (curvature + 1e-9), -room[:-1], room[1:])
 
 
-def fit_ordinal(
-    slots: Ragged, values: np.ndarray, levels: np.ndarray, n_slots: int, penalty: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Weights that are not negative, and ascending thresholds, under an L1 ``penalty``.
+class _Fit:
+    """The parameters are the weights followed by the thresholds."""
 
-    ``slots`` lists each row's features and ``values`` their positive values. ``levels`` number the
-    rows' grades from 0, and each occurs. The method is coordinate descent by damped Newton steps.
-    """
-    by_slot = np.argsort(slots.values, kind="stable")
-    columns = Ragged.of(by_slot, np.bincount(slots.values, minlength=n_slots))
-    row_of = slots.rows
-    at_most = np.cumsum(np.bincount(levels))[:-1] / len(levels)
-    cuts = np.array([-np.inf, *np.log(at_most / (1 - at_most)), np.inf])
-    weights, scores = np.zeros(n_slots), np.zeros(len(levels))
-    # Strong features go first, so that those which merely accompany them find nothing to explain.
-    strength = np.bincount(slots.values, values * (levels - levels.mean())[row_of], n_slots)
-    order = np.argsort(-strength, kind="stable")
+    def __init__(self, slots: Ragged, values: np.ndarray, levels: np.ndarray, penalties: np.ndarray):
+        self._slots, self._rows, self._values = slots.values, slots.rows, values
+        self._levels, self._penalties, n_slots = levels, penalties, len(penalties)
+        by_slot = np.argsort(self._slots, kind="stable")
+        self._columns = Ragged.of(by_slot, np.bincount(self._slots, minlength=n_slots))
+        # Strong features go first, so that those which merely accompany them have nothing to explain.
+        strength = np.bincount(self._slots, values * (levels - levels.mean())[self._rows], n_slots)
+        self._order = np.argsort(-strength, kind="stable")
 
-    for sweep in range(_MAX_SWEEPS):
-        is_full = sweep % _FULL_SWEEP_EVERY == 0
-        before = weights.copy()
-        for slot in order if is_full else order[weights[order] > 0]:
-            rows, x = row_of[columns[slot]], values[columns[slot]]
-            level, score = levels[rows], scores[rows]
+    def _unpack(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        weights, thresholds = np.split(parameters.copy(), [len(self._penalties)])
+        scores = np.zeros(len(self._levels))
+        np.add.at(scores, self._rows, self._values * weights[self._slots])
+        return weights, np.array([-np.inf, *thresholds, np.inf]), scores
+
+    def loss(self, parameters: np.ndarray) -> float:
+        weights, cuts, scores = self._unpack(parameters)
+        if (np.diff(cuts) <= 0).any():
+            return np.inf
+        lower, upper = cuts[self._levels] - scores, cuts[self._levels + 1] - scores
+        surprise = np.logaddexp(0, lower) + np.logaddexp(0, -upper) - np.log(-np.expm1(lower - upper))
+        return surprise.sum() + self._penalties @ weights
+
+    def sweep(self, parameters: np.ndarray, is_full: bool) -> np.ndarray:
+        """A damped Newton step for each weight, or each that is in use, and for the thresholds."""
+        weights, cuts, scores = self._unpack(parameters)
+        for slot in self._order if is_full else self._order[weights[self._order] > 0]:
+            rows, x = self._rows[self._columns[slot]], self._values[self._columns[slot]]
+            level, score = self._levels[rows], scores[rows]
             lower, upper = sigmoid(cuts[level] - score), sigmoid(cuts[level + 1] - score)
-            slope = x @ (1 - lower - upper) + penalty
+            slope = x @ (1 - lower - upper) + self._penalties[slot]
             curvature = (x * x) @ (lower * (1 - lower) + upper * (1 - upper))
             damping = abs(slope) * x.max(initial=0) / _MAX_MOVE
             step = max(-slope / (curvature + damping + 1e-9), -weights[slot])
             weights[slot] += step
             scores[rows] += step * x
-        steps = _threshold_steps(cuts, scores, levels)
-        cuts[1:-1] += steps
-        if is_full and np.abs([*steps, *(weights - before)]).max() < _TOLERANCE:
+        return np.concatenate([weights, cuts[1:-1] + _threshold_steps(cuts, scores, self._levels)])
+
+
+def fit_ordinal(
+    slots: Ragged, values: np.ndarray, levels: np.ndarray, penalties: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Weights that are not negative, and ascending thresholds, under an L1 penalty for each weight.
+
+    ``slots`` lists each row's features and ``values`` their positive values. ``levels`` number the
+    rows' grades from 0, and each occurs. The method is coordinate descent. Weights and thresholds
+    have to grow together, so each sweep is followed up in the direction of the last few.
+    """
+    fit, n_slots = _Fit(slots, values, levels, penalties), len(penalties)
+    at_most = np.cumsum(np.bincount(levels))[:-1] / len(levels)
+    path = [np.concatenate([np.zeros(n_slots), np.log(at_most / (1 - at_most))])]
+    for sweep in range(_MAX_SWEEPS):
+        is_full = sweep % _FULL_SWEEP_EVERY == 0
+        best = fit.sweep(path[-1], is_full)
+        loss, stride = fit.loss(best), best - path[-_SWEEPS_PER_STRIDE:][0]
+        while True:
+            further = best + stride
+            further[:n_slots] = np.maximum(further[:n_slots], 0)
+            if (further_loss := fit.loss(further)) >= loss:
+                break
+            best, loss, stride = further, further_loss, 2 * stride
+        gain = fit.loss(path[-_FULL_SWEEP_EVERY:][0]) - loss
+        path.append(best)
+        if is_full and gain < _TOLERANCE * loss:
             break
-    return weights, cuts[1:-1]
+    return tuple(np.split(path[-1], [n_slots]))

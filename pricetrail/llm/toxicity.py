@@ -22,7 +22,7 @@ from pricetrail.llm.frames import texts_of
 from pricetrail.llm.ordinal import fit_ordinal, sigmoid
 from pricetrail.llm.ragged import Ragged, find
 from pricetrail.llm.words import Words, chunks_of, in_chunks
-from pricetrail.plans.scratch import materialize, materialize_measured
+from pricetrail.plans.scratch import materialize
 from pricetrail.plans.skew import fan_out
 
 # Besides the whole word, its first bytes are features, so that inflected forms share a weight.
@@ -39,12 +39,13 @@ class Training:
 
     At most ``max_rows`` labelled rows are drawn, by a hash of their id. Spark counts all their
     features and picks the ``max_features`` that rise most clearly with the grade. Only the sparse
-    matrix of those rows and features is collected.
+    matrix of those rows and features is collected. A weight costs ``penalty`` over the square of
+    its feature's rise, so that words which are rare in the sample explain only what no other does.
     """
 
     max_rows: int = 20_000
     max_features: int = 1_024
-    penalty: float = 0.3
+    penalty: float = 5.0
     seed: int = 0
 
 
@@ -79,27 +80,36 @@ class SeverityModel:
         return pa.StructArray.from_arrays(columns, ["severity", "grade", "toxic_probability"])
 
 
-def _rising_features(sample: DataFrame, mean: float, n_rows: int, limit: int) -> np.ndarray:
-    """The features whose rows exceed the mean grade by the most standard errors."""
+def _rising_features(sample: DataFrame, n_graded: dict[int, int], limit: int) -> pa.Table:
+    """The features whose rows pass some threshold most clearly more often than the other rows.
+
+    Their ``rise`` says by how many standard errors.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches):
-            present = _features(batch["text"])[0].distinct()
-            features, which = np.unique(present.values, return_inverse=True)
-            grades = np.bincount(which, batch["grade"].to_numpy()[present.rows]).astype(np.int64)
-            yield pa.record_batch([features, np.bincount(which), grades], ["feature", "n", "total"])
+            present, grades = _features(batch["text"])[0].distinct(), batch["grade"].to_numpy()
+            for grade in np.unique(grades):
+                of_grade = present.take(np.flatnonzero(grades == grade))
+                features, n = np.unique(of_grade.values, return_counts=True)
+                yield pa.record_batch({"feature": features, "grade": np.full(len(n), grade), "n": n})
+
+    n, n_rows = F.sum("n"), sum(n_graded.values())
 
-    n = F.sum("n")
-    rise = (F.sum("total") - n * mean) / F.sqrt(n * (n_rows + 1 - n))
+    def rise_above(threshold: int) -> Column:
+        share = sum(count for grade, count in n_graded.items() if grade > threshold) / n_rows
+        variance = n * (n_rows + 1 - n) * (share * (1 - share) / n_rows)
+        return (F.expr(f"sum(if(grade > {threshold}, n, 0))") - n * share) / F.sqrt(variance)
+
+    rise = F.array_max(F.array(*map(rise_above, sorted(n_graded)[:-1])))
     best = (
-        sample.mapInArrow(tally, "feature bigint, n bigint, total bigint")
+        sample.mapInArrow(tally, "feature bigint, grade int, n bigint")
         .groupBy("feature")
-        .agg(n.alias("n"), rise.alias("rise"))
-        .where("n > 1 AND rise > 0")
+        .agg(rise.alias("rise"), n.alias("n_rows"))
+        .where("n_rows > 1 AND rise > 0")
         .orderBy(F.desc("rise"), "feature")
-        .take(limit)
     )
-    return np.array(sorted(row.feature for row in best), np.int64)
+    return best.limit(limit).toArrow().sort_by("feature")
 
 
 def _design(sample: DataFrame, features: np.ndarray) -> pa.Table:
@@ -138,23 +148,20 @@ def fit_severity(
         .limit(training.max_rows)
     )
     labelled = texts_of(docs).join(F.broadcast(materialize(drawn)), "doc_id")
-    sample, measured = materialize_measured(
-        labelled.groupBy("doc_id", "grade").agg(F.max("text").alias("text")),
-        mean=F.avg("grade"),
-        grades=F.collect_set("grade"),
-    )
-    grades = np.array(sorted(measured["grades"]) or [0])
+    sample = materialize(labelled.groupBy("doc_id", "grade").agg(F.max("text").alias("text")))
+    n_graded = dict(sample.groupBy("grade").count().collect())
+    grades = np.array(sorted(n_graded) or [0])
     if len(grades) == 1:
         return SeverityModel(np.zeros(0, np.int64), np.zeros(0), grades, np.zeros(0))
 
-    features = _rising_features(sample, measured["mean"], measured["n_rows"], training.max_features)
+    rising = _rising_features(sample, n_graded, training.max_features)
+    features = rising["feature"].to_numpy()
     design = _design(sample, features)
     weights, thresholds = fit_ordinal(
         Ragged.from_arrow(design["slots"]),
         Ragged.from_arrow(design["values"]).values,
         np.searchsorted(grades, design["grade"].to_numpy()),
-        len(features),
-        training.penalty,
+        training.penalty / rising["rise"].to_numpy() ** 2,
     )
     return SeverityModel(features[weights > 0], weights[weights > 0], grades, thresholds)
 

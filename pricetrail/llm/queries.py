@@ -1,8 +1,12 @@
-"""Each corpus operator with its production settings, as a function of a session and a data folder."""
+"""Each corpus operator with its production settings, ready to run on a data folder.
+
+Beside a query, a ``*_SQL`` constant may state its result in plain DuckDB SQL, for the tests.
+"""
 
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +29,8 @@ RECIPE = Recipe(budget=1.5, max_epochs=2)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
+_LOWER_A_TO_Z = f"'{string.ascii_uppercase}', '{string.ascii_lowercase}'"
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(sf_dir).rstrip('/')}/{name}.parquet")
@@ -59,6 +65,24 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", kept)
 
 
+KEPT_LINES_SQL = rf"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+), judged AS (
+    SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS goes
+    FROM (
+        SELECT *, regexp_replace(translate(line, {_LOWER_A_TO_Z}),
+                                 '^[ \x09-\x0D]+|[ \x09-\x0D]+$', '', 'g') AS key
+        FROM lines)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), ''))
+           AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+
 def licence_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licences that each document declares."""
     return scan_licences(read_table(spark, sf_dir, "documents"))
@@ -104,6 +128,33 @@ def jaccard_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_classes(docs, Likeness(shingle_words=4, percent=85)).drop("n_rows")
 
 
+JACCARD_CLASSES_SQL = rf"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(translate(text, {_LOWER_A_TO_Z}), '[^ \x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[i:i + 3], ' ') for i in range(1, greatest(len(words) - 2, 2))
+    ]) AS shingle
+    FROM split WHERE len(words) > 0
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    WHERE a.doc_id != b.doc_id GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+), reached(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT other, origin FROM reached JOIN links USING (doc_id)
+)
+SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = r.doc_id) AS n_shingles,
+       min(origin) AS component_id,
+       (SELECT count(*) FROM links l WHERE l.doc_id = r.doc_id) AS n_links
+FROM reached r GROUP BY doc_id
+"""
+
+
 def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten nearest of all embeddings to every hundredth one."""
     vectors = read_table(spark, sf_dir, "embeddings")

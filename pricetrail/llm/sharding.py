@@ -25,7 +25,7 @@ from pricetrail.plans.scratch import materialize, materialize_measured
 # What a record costs besides its text: an id and a length.
 RECORD_HEADER_BYTES = 16
 
-_PIECES_PER_STRETCH = 64
+PIECES_PER_STRETCH = 64
 
 
 def record_bytes() -> Column:
@@ -90,7 +90,7 @@ class _Borders:
 
 def _pieces(starts: DataFrame, lows: np.ndarray, highs: np.ndarray) -> list[tuple[int, int, int]]:
     """Divide each stretch evenly; give each piece's first border, its last, and their number."""
-    widths = (highs - lows) // _PIECES_PER_STRETCH + 1
+    widths = (highs - lows) // PIECES_PER_STRETCH + 1
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

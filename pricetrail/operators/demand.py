@@ -89,7 +89,8 @@ def _user_tallies(asked: DataFrame, profiles: DataFrame, hot_facets: HotKeys) ->
     """Signed counts of ``users`` that add up to one per user and profile, at the user's top budget.
 
     Requests without brand and memory match every profile, so they are summed over users before
-    they are spread. A narrower request with a higher budget then moves its user up.
+    they are spread. A narrower request with a higher budget then moves its user up, together with
+    all users who asked for the same.
     """
     is_open = (F.col("brand") == "") & (F.col("vram") == "")
     budgets = asked.groupBy("user_id", "facet", is_open.alias("is_open")).agg(
@@ -103,13 +104,25 @@ def _user_tallies(asked: DataFrame, profiles: DataFrame, hot_facets: HotKeys) ->
     narrow = lookup(budgets.where("NOT is_open"), floors, ["user_id"], ["facet"], "left")
     higher = narrow.where(F.col("floor").isNull() | (F.col("max_price") > F.col("floor")))
     moves = (
-        hot_facets.join(higher, profiles, ["user_id"])
-        .groupBy("profile", "user_id", "floor")
+        hot_facets.join(_one_of_each_habit(materialize(higher)), profiles, ["user_id"])
+        .groupBy("profile", "user_id", "floor", "n_alike")
         .agg(F.max("max_price").alias("top"))
-        .unpivot("profile", ["top", "floor"], "end", "max_price")
+        .unpivot(["profile", "n_alike"], ["top", "floor"], "end", "max_price")
         .where(F.col("max_price").isNotNull())
-        .withColumn("users", F.when(F.col("end") == "top", 1).otherwise(-1))
+        .withColumn("users", F.when(F.col("end") == "top", 1).otherwise(-1) * F.col("n_alike"))
     )
     columns = ["profile", "max_price", "users"]
     spread = hot_facets.join(baseline, profiles, ["max_price"])
     return spread.select(columns).unionByName(moves.select(columns))
+
+
+def _one_of_each_habit(budgets: DataFrame) -> DataFrame:
+    """The rows of one user for every ``n_alike`` users with equal facets, budgets and floor."""
+    wishes = [F.bit_xor(F.xxhash64(F.lit(half), "facet", "max_price")) for half in range(2)]
+    typical = (
+        budgets.groupBy("user_id", "floor")
+        .agg(F.array(*wishes).alias("wishes"))
+        .groupBy("floor", "wishes")
+        .agg(F.min("user_id").alias("user_id"), F.count("*").alias("n_alike"))
+    )
+    return lookup(budgets, typical.select("user_id", "n_alike"), ["user_id"], ["facet"])

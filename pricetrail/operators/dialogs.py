@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.choices import brand_text, memory_text
 from pricetrail.functions.text import first_word, whole_number
 from pricetrail.plans.ranking import last_per_key
+from pricetrail.plans.scratch import materialize
 from pricetrail.plans.timeline import Timeline
 
 EVENT_ORDER = ("ts", "event_id")
@@ -72,9 +73,16 @@ def user_timeline(events: DataFrame) -> Timeline:
     return Timeline(events, ["user_id"], EVENT_ORDER)
 
 
-def route(interactions: DataFrame) -> DataFrame:
-    """``follow`` for a raw log, in which events may be delivered more than once."""
-    return follow(signals(interactions).distinct(), user_timeline(interactions))
+def route(interactions: DataFrame, steps_only: bool = False) -> DataFrame:
+    """``follow`` for a raw log, in which events may be delivered more than once.
+
+    One shuffle serves both to remove the repeats and to order the events. With ``steps_only``, the
+    events that cannot move a dialog are left out before it.
+    """
+    timeline, events = user_timeline(interactions), signals(interactions)
+    if steps_only:
+        events = events.where(F.col("signal").isin("find", *(step for _, step, _ in _TRANSITIONS)))
+    return follow(timeline.sliced(events).repartition(*timeline.one_slice).distinct(), timeline)
 
 
 def follow(events: DataFrame, timeline: Timeline | None = None) -> DataFrame:
@@ -85,9 +93,8 @@ def follow(events: DataFrame, timeline: Timeline | None = None) -> DataFrame:
     timeline = timeline or user_timeline(events)
     if not timeline.hot:
         return _walk(events.withColumn("entry", _blank(IDLE)), ["user_id"])
-    one_slice = ["user_id", timeline.slice_column]
-    events = timeline.sliced(events)
-    entries = _slice_entries(events.where(timeline.hot.is_hot), one_slice)
+    events, one_slice = timeline.sliced(events), timeline.one_slice
+    entries = materialize(_slice_entries(events.where(timeline.hot.is_hot), one_slice))
     entered = events.join(F.broadcast(entries), one_slice, "left")
     return _walk(entered.withColumn("entry", F.coalesce("entry", _blank(IDLE))), one_slice)
 

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.text import folded
 from pricetrail.plans.constants import constant
-from pricetrail.plans.scratch import materialize
+from pricetrail.plans.scratch import materialize, materialize_measured
 from pricetrail.plans.skew import KeyFilter, lookup
 
-# Up to this many facets are tested directly on every title. More are matched by a join.
+# This many of the most requested facets are tested directly on every title; the rest by a join.
 MAX_INLINE_FACETS = 2_000
-MAX_INLINE_LENGTH = 256
+MAX_INLINE_LENGTH = 4_096
 # The join finds candidates by this many leading characters of a text; the rest is then checked.
 _ANCHOR_LENGTH = 24
 
@@ -51,22 +51,29 @@ class Facets:
 
     def __init__(self, requests: DataFrame, max_inline: int = MAX_INLINE_FACETS):
         texts = requests.select(F.lower("brand").alias("brand"), F.lower("vram").alias("vram"))
-        self._pairs = texts.distinct().withColumn("facet", _facet(F.col("brand"), F.col("vram")))
-        if_short = F.when(F.length("facet") <= MAX_INLINE_LENGTH, F.struct("*"))
-        found = [row[0] for row in self._pairs.select(if_short).take(max_inline + 1)]
-        self._inline = found if len(found) <= max_inline and None not in found else None
+        facet = _facet(F.col("brand"), F.col("vram")).alias("facet")
+        pairs = texts.groupBy("brand", "vram", facet).count()
+        is_long = F.length("facet") > MAX_INLINE_LENGTH
+        ranked = pairs.orderBy(is_long, F.desc("count"), "facet").limit(max_inline + 1)
+        found = ranked.select(F.when(~is_long, F.struct("brand", "vram", "facet"))).collect()
+        self._inline = [pair for (pair,) in found[:max_inline] if pair]
+        self._rest = None
+        if len(self._inline) < len(found):
+            inline = constant([pair.facet for pair in self._inline], "array<string>")
+            self._rest = pairs.drop("count").where(~F.array_contains(inline, F.col("facet")))
 
     def match(self, rows: DataFrame) -> DataFrame:
         """Add ``facets``, the array of all facets that a row's ``product_name`` matches."""
-        titled = rows.withColumn("_title", folded("product_name"))
-        method = self._match_by_join if self._inline is None else self._match_inline
-        return method(titled).select(*rows.columns, "facets")
+        matched = self._match_inline(rows.withColumn("_title", folded("product_name")))
+        if self._rest is not None:
+            matched = self._match_by_join(matched)
+        return matched.select(*rows.columns, "facets")
 
     def attach(
         self, requests: DataFrame, table: DataFrame, spread_by: Sequence[str], how: str = "inner"
     ) -> DataFrame:
         """Join requests to a table with a few rows per facet, by broadcast if facets are few."""
-        if self._inline is None:
+        if self._rest is not None:
             return lookup(requests, table, ["facet"], spread_by, how)
         return requests.join(F.broadcast(table), "facet", how)
 
@@ -86,18 +93,20 @@ class Facets:
         return titled.withColumn("facets", occurring(sizes_of_its_brands)["facet"])
 
     def _match_by_join(self, titled: DataFrame) -> DataFrame:
-        """Find the texts in every distinct title, then the facets that two of them make up."""
-        anchored = materialize(
-            self._pairs.select(
+        """Find the other texts in each title that is long enough, and the facets they make up."""
+        anchored, measured = materialize_measured(
+            self._rest.select(
                 F.struct("*").alias("pair"),
                 F.substring("brand", 1, _ANCHOR_LENGTH).alias("brand"),
                 F.substring("vram", 1, _ANCHOR_LENGTH).alias("vram"),
-            )
+            ),
+            needed=F.min(F.greatest(F.length("pair.brand"), F.length("pair.vram"))),
         )
         title = F.col("_title")
         titled = materialize(titled.withColumn("_digest", F.unhex(F.sha1(title))))
+        long_enough = titled.where(F.length(title) >= measured["needed"])
         combinations = materialize(
-            _anchors_in(titled.select("_digest", title).distinct(), anchored)
+            _anchors_in(long_enough.select("_digest", title).distinct(), anchored)
             .withColumn("brand", F.explode("brand"))
             .withColumn("vram", F.explode("vram"))
         )
@@ -108,7 +117,7 @@ class Facets:
         )
         confirmed = F.filter("_pairs", lambda p: title.contains(p.brand) & title.contains(p.vram))
         return lookup(titled, candidates, ["_digest"], titled.columns, "left").withColumn(
-            "facets", F.coalesce(confirmed["facet"], F.array().cast("array<string>"))
+            "facets", F.coalesce(F.concat("facets", confirmed["facet"]), "facets")
         )
 
 

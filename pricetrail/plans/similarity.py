@@ -3,8 +3,12 @@
 Similarity is Jaccard's: shared words over words in either set. Two similar sets become equal when
 each leaves out a word or two, so they are joined on such subsets. Per subset only the smallest
 target matters, which makes this join one-to-one however many sets are alike. It settles all short
-sets and long ones with a close match. The others are compared with the targets that hold one of
-their rarest words: as many of those as a better match could not lack altogether.
+sets and long ones with a close match.
+
+For the others there are two complete ways to candidates. A better match holds one of a probe's
+rarest words. And if words are dealt into enough parts, it differs from the probe by two words at
+most in one of them, which gives signatures of many words that stay rare even if every word is
+common. Each probe counts the candidates of both ways and takes the one with fewer.
 """
 
 from __future__ import annotations
@@ -17,10 +21,11 @@ from pyspark.sql import functions as F
 
 from pricetrail.plans.ranking import last_per_key
 from pricetrail.plans.scratch import materialize, materialize_measured
-from pricetrail.plans.skew import KeyFilter, lookup
+from pricetrail.plans.skew import HotKeys, KeyFilter, lookup
 
 # Sets up to this size leave out two words, which makes about a hundred subsets; longer ones one.
 _SHORT = 14
+_DIFFERENCES_PER_PART = 2
 
 
 def best_matches(probes: DataFrame, targets: DataFrame, threshold: float) -> DataFrame:
@@ -40,7 +45,8 @@ def best_matches(probes: DataFrame, targets: DataFrame, threshold: float) -> Dat
     found = near.select("probe", "similarity", "target")
     if measured["shortest_open"] is not None:
         long_enough = F.size("words") >= math.ceil(measured["shortest_open"] * least)
-        found = found.unionByName(_by_rare_words(near.where(is_open), targets.where(long_enough)))
+        pairs = candidate_pairs(near.where(is_open), targets.where(long_enough), least)
+        found = found.unionByName(_compared(materialize(pairs), probes, targets))
     similar = found.where(F.col("similarity") >= threshold)
     return last_per_key(similar, ["probe"], ["similarity", "target"])
 
@@ -48,9 +54,11 @@ def best_matches(probes: DataFrame, targets: DataFrame, threshold: float) -> Dat
 def _by_subsets(probes: DataFrame, targets: DataFrame, least: Fraction) -> DataFrame:
     """Every probe with the most similar ``target`` that shares one of its subsets, if any."""
     subset = ["subset", "shared"]
-    asked = _subsets(probes, "probe", least)
+    size = F.col("size")
+    allowed = F.least(_omissions(size), _share_of(size, 1 - least))
+    asked = _subsets(probes.select("probe", "words"), allowed)
     smallest = (
-        _subsets(targets, "target", least)
+        _subsets(targets.select("target", "words"), allowed)
         .transform(KeyFilter(asked, subset))
         .groupBy(subset)
         .agg(F.min(F.struct("size", "target")).alias("other"))
@@ -76,15 +84,18 @@ def _omissions(size: Column) -> Column:
     return F.when(size <= _SHORT, 2).otherwise(1)
 
 
-def _subsets(sets: DataFrame, identity: str, least: Fraction) -> DataFrame:
-    """A hash and the size ``shared`` of each subset that leaves out few enough words.
+def _share_of(size: Column, share: Fraction) -> Column:
+    return F.floor(size * share.numerator / share.denominator)
+
+
+def _subsets(sets: DataFrame, allowed: Column) -> DataFrame:
+    """A hash and the size ``shared`` of each subset that leaves out up to ``allowed`` words.
 
     A subset's hash is the XOR of its words' hashes. ``first`` and ``second`` are the places of the
     words left out, 0 standing for none.
     """
     size, first, second = F.col("size"), F.col("first"), F.col("second")
-    spare = F.floor(size * (least.denominator - least.numerator) / least.denominator)
-    allowed = F.least(_omissions(size), spare)
+    identity = sets.drop("words").columns
 
     def omitted(place: Column) -> Column:
         return F.zeroifnull(F.get("hashes", place - 1))
@@ -95,12 +106,12 @@ def _subsets(sets: DataFrame, identity: str, least: Fraction) -> DataFrame:
     hashes = F.transform("words", lambda word: F.xxhash64(word))
     whole = F.aggregate("hashes", F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
     return (
-        sets.select(identity, F.size("words").alias("size"), hashes.alias("hashes"))
+        sets.select(*identity, F.size("words").alias("size"), hashes.alias("hashes"))
         .withColumn("whole", whole)
         .withColumn("first", places(size, 1))
         .withColumn("second", places(F.greatest(first - 1, F.lit(0)), 2))
         .select(
-            identity,
+            *identity,
             size,
             F.col("whole").bitwiseXOR(omitted(first)).bitwiseXOR(omitted(second)).alias("subset"),
             (size - (first > 0).cast("int") - (second > 0).cast("int")).alias("shared"),
@@ -122,23 +133,69 @@ def _rare_words_needed(threshold: float) -> Column:
     return F.zeroifnull(F.array_max(F.filter(F.sequence(F.lit(0), size), could_be_better)) + 1)
 
 
-def _by_rare_words(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Score each probe against the targets that have one of its ``n_rare`` rarest words."""
-    postings = targets.select("target", F.explode("words").alias("word"))
-    frequencies = postings.groupBy("word").count()
-    own = probes.select("probe", "n_rare", F.explode("words").alias("word"))
-    by_rarity = F.sort_array(F.collect_list(F.struct(F.zeroifnull("count"), "word")))
-    asking = materialize(
-        lookup(own, frequencies, ["word"], ["probe"], "left")
-        .groupBy("probe", "n_rare")
-        .agg(F.slice(by_rarity, 1, F.col("n_rare"))["word"].alias("rare"))
-        .join(probes.select("probe", "words"), "probe")
-        .select("probe", "words", F.explode("rare").alias("word"))
+def _n_parts(target_size: Column, least: Fraction) -> Column:
+    """Enough parts for any probe that is similar to a target, rounded up to 1, 2, 3, 4, 6, 8, ..."""
+    differences = _share_of(target_size, (1 - least) / least)
+    needed = F.floor(differences / (_DIFFERENCES_PER_PART + 1)) + 1
+    step = F.pow(2, F.greatest(F.length(F.bin(needed)) - 2, F.lit(0)))
+    return (F.ceil(needed / step) * step).cast("int")
+
+
+def _part_subsets(sets: DataFrame, n_parts: Column) -> DataFrame:
+    """The subsets of every ``part`` of the sets, for each of an array of numbers of parts."""
+    in_part = F.filter("words", lambda word: F.pmod(F.xxhash64(word), "n_parts") == F.col("part"))
+    parts = (
+        sets.withColumn("n_parts", F.explode(n_parts))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+        .withColumn("words", in_part)
     )
-    holding = materialize(
-        lookup(postings, asking.select("word").distinct(), ["word"], ["target"], "semi").join(
-            targets.withColumnRenamed("words", "other_words"), "target"
-        )
+    subsets = _subsets(parts, F.least("size", F.lit(_DIFFERENCES_PER_PART)))
+    return subsets.withColumn("omitted", F.col("size") - F.col("shared"))
+
+
+def candidate_pairs(probes: DataFrame, targets: DataFrame, least: Fraction) -> DataFrame:
+    """Pairs of ids that include each probe's matches that lack fewer than ``n_rare`` words."""
+    word = F.explode(F.transform("words", lambda word: F.xxhash64(word))).alias("token")
+    signature = F.xxhash64("n_parts", "part", "subset", "omitted").alias("token")
+    length, other_length = F.col("length"), F.col("other_length")
+
+    probes = probes.select("probe", F.size("words").alias("length"), "n_rare", "words")
+    lengths = F.sequence(_share_of(length, least), _share_of(length, 1 / least))
+    n_parts = F.array_distinct(F.transform(lengths, lambda size: _n_parts(size, least)))
+    left_to_target = F.sequence(F.lit(0), _DIFFERENCES_PER_PART - F.col("omitted"))
+    by_parts = _part_subsets(probes, n_parts).withColumn("omitted", F.explode(left_to_target))
+    by_words = probes.select("probe", length, "n_rare", word)
+    asked = materialize(by_words.union(by_parts.select("probe", length, F.lit(None), signature)))
+
+    targets = targets.select("target", F.size("words").alias("other_length"), "words")
+    in_parts = _part_subsets(targets, F.array(_n_parts(other_length, least)))
+    held = targets.select("target", other_length, word)
+    held = held.union(in_parts.select("target", other_length, signature))
+    held = materialize(held.transform(KeyFilter(asked, ["token"])))
+
+    met = lookup(held, _cheaper_way(asked, held), ["token"], ["target"])
+    fits = _share_of(F.least(length, other_length), 1 / least) >= F.greatest(length, other_length)
+    return met.where(fits).select("probe", "target").distinct()
+
+
+def _cheaper_way(asked: DataFrame, held: DataFrame) -> DataFrame:
+    """Per probe, its rarest words or all its signatures, whichever fewer targets hold."""
+    counted = lookup(asked, held.groupBy("token").count(), ["token"], ["probe"], "left")
+    by_rarity = F.sort_array(F.collect_list(F.struct(F.zeroifnull("count").alias("n"), "token")))
+    needed = F.slice(by_rarity, 1, F.coalesce("n_rare", F.count("*").cast("int")))
+    cost = F.aggregate("needed.n", F.lit(0).cast("bigint"), lambda total, n: total + n)
+    return (
+        counted.groupBy("probe", "length", "n_rare")
+        .agg(needed.alias("needed"))
+        .groupBy("probe", "length")
+        .agg(F.min(F.struct(cost, "needed"))["needed"]["token"].alias("tokens"))
+        .select("probe", "length", F.explode("tokens").alias("token"))
     )
-    compared = lookup(holding, asking, ["word"], ["target"])
-    return compared.select("probe", _jaccard().alias("similarity"), "target")
+
+
+def _compared(pairs: DataFrame, probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Fetch the words of both sides and measure their similarity."""
+    other_words = targets.withColumnRenamed("words", "other_words")
+    fetched = lookup(pairs, probes, ["probe"], ["target"])
+    fetched = HotKeys.find(pairs, ["target"]).join(fetched, other_words, ["probe"])
+    return fetched.select("probe", _jaccard().alias("similarity"), "target")

@@ -34,6 +34,15 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
+def sampled_share(spark: SparkSession) -> float:
+    return min(1.0, _SAMPLES_PER_SLICE / slice_rows(spark))
+
+
+def thin_sample(rows: DataFrame) -> DataFrame:
+    """A few dozen rows for each slice of the table."""
+    return rows.sample(sampled_share(rows.sparkSession), _SEED)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """Estimated row counts of the largest keys, by key hash, and the slice size that suits them."""
@@ -48,15 +57,18 @@ class HotKeys:
 
         ``n_rows``, an upper bound on the size of the table, spares a small one the sampling.
         """
-        least = slice_rows(rows.sparkSession)
+        return cls.in_sample(thin_sample(rows.select(*keys)), keys, n_rows)
+
+    @classmethod
+    def in_sample(cls, sample: DataFrame, keys: Sequence[str], n_rows: int | None) -> HotKeys:
+        """Like ``find``, given the ``thin_sample`` of the table."""
+        least = slice_rows(sample.sparkSession)
         nothing = cls(tuple(keys), {}, least)
         if n_rows is not None and n_rows <= 2 * least:
             return nothing
-        share = min(1.0, _SAMPLES_PER_SLICE / least)
+        share = sampled_share(sample.sparkSession)
         largest = (
-            rows.select(*keys)
-            .sample(share, _SEED)
-            .groupBy(nothing.key_hash.alias("key_hash"))
+            sample.groupBy(nothing.key_hash.alias("key_hash"))
             .count()
             .where(F.col("count") > 2 * least * share)
             .orderBy(F.desc("count"))
@@ -129,9 +141,14 @@ class KeyFilter:
         self._hashes = hashes if measured["n_rows"] <= MAX_FILTER_KEYS else None
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        if self._hashes is None:
-            return rows
-        return rows.join(F.broadcast(self._hashes), self._key_hash == F.col("_wanted"), "semi")
+        return rows if self._hashes is None else self._join(rows, "semi")
+
+    def dropped(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that the filter does not let through."""
+        return rows.limit(0) if self._hashes is None else self._join(rows, "anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(self._hashes), self._key_hash == F.col("_wanted"), how)
 
 
 def fan_out(scanned: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from pricetrail.plans.constants import constant
-from pricetrail.plans.skew import MAX_SLICES, HotKeys
+from pricetrail.plans.scratch import materialize
+from pricetrail.plans.skew import MAX_SLICES, HotKeys, sampled_share, thin_sample
 
 _SAMPLES_PER_CUT = 8
 _SEED = 29
@@ -48,7 +49,7 @@ class Neighbour:
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate from a key's first row to ``end``, which is the current row or the last."""
+    """An aggregate from a key's first row to ``end``: the previous row, this one or the last."""
 
     value: Column | str
     aggregate: Callable[[Column | str], Column]
@@ -89,6 +90,11 @@ def running_min(value: Column | str) -> Running:
     return Running(value, F.min, F.least)
 
 
+def min_before(value: Column | str) -> Running:
+    """The least value on the key's earlier rows."""
+    return Running(value, F.min, F.least, end=-1)
+
+
 def running_max(value: Column | str) -> Running:
     """The greatest value up to and including the row."""
     return Running(value, F.max, F.greatest)
@@ -116,19 +122,30 @@ class Timeline:
     ):
         self.keys = list(keys)
         self.order = list(order)
-        self.hot = HotKeys.find(sample, keys, n_rows)
         self.slice_column = "_".join(["_slice", *keys, *order])
         times = {field.name for field in sample.schema if field.dataType == TimestampType()}
         numbers = [F.unix_micros(name) if name in times else F.col(name) for name in order]
-        self._position = F.array(self.hot.key_hash, *numbers)
-        self._cuts = self._draw_cuts(sample) if self.hot else []
-
-    def _draw_cuts(self, sample: DataFrame) -> list[list[int]]:
+        # Cached, so that one pass over the table gives both the hot keys and their cuts.
+        thin = thin_sample(sample.select(*keys, *order)).persist()
+        try:
+            self.hot = HotKeys.in_sample(thin, keys, n_rows)
+            self._position = F.array(self.hot.key_hash, *numbers)
+            self._cuts = self._draw_cuts(thin) if self.hot else []
+        finally:
+            thin.unpersist()
+
+    @property
+    def one_slice(self) -> list[str]:
+        """The columns that ``sliced`` rows share with all that must be in the same task."""
+        return [*self.keys, self.slice_column] if self.hot else self.keys
+
+    def _draw_cuts(self, thin: DataFrame) -> list[list[int]]:
         """Ascending positions, a slice apart. Thinning a larger sample evens out the gaps."""
         stride = min(_SAMPLES_PER_CUT, self.hot.rows_per_slice)
+        share = stride / self.hot.rows_per_slice / sampled_share(thin.sparkSession)
         drawn = (
-            sample.where(self.hot.is_hot)
-            .sample(stride / self.hot.rows_per_slice, _SEED)
+            thin.where(self.hot.is_hot)
+            .sample(share, _SEED)
             .select(self._position)
             .distinct()
             .take(2 * stride * MAX_SLICES)
@@ -162,13 +179,12 @@ class Timeline:
             window = Window.partitionBy(*self.keys).orderBy(*order)
             return rows.withColumns({name: m.over(window) for name, m in measures.items()})
 
-        rows = self.sliced(rows)
-        one_slice = [*self.keys, self.slice_column]
+        rows, one_slice = self.sliced(rows), self.one_slice
         window = Window.partitionBy(*one_slice).orderBy(*order)
         slices = Window.partitionBy(*self.keys).orderBy(direction(self.slice_column))
         position = F.struct(*self.order)
         carried = {f"_outside_{name}": m for name, m in measures.items()}
-        borders = (
+        borders = materialize(
             rows.where(self.hot.is_hot)
             .groupBy(*one_slice)
             .agg(*(m.summary(position, descending).alias(name) for name, m in carried.items()))

@@ -1,15 +1,18 @@
 """The skew-proof building blocks against the obvious ways of doing the same."""
 
 import random
+import re
 import statistics
 from collections import defaultdict
 from datetime import timedelta
+from fractions import Fraction
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pricetrail.operators import demand, dialogs, discounts, history
 from pricetrail.operators.facets import Facets, per_facet, with_facet
 from pricetrail.plans import scratch, timeline
 from pricetrail.plans.components import connected_components
@@ -18,9 +21,10 @@ from pricetrail.plans.crossing import next_at_or_below
 from pricetrail.plans.ids import with_tie_breaking_ids
 from pricetrail.plans.intervals import TimeGrid
 from pricetrail.plans.quantiles import distribution, median
-from pricetrail.plans.similarity import best_matches
+from pricetrail.plans.similarity import best_matches, candidate_pairs
 from pricetrail.plans.skew import SLICE_ROWS_SETTING, HotKeys, lookup
-from tests.compare import assert_rows, tuples
+from pricetrail.sources.tables import INTERACTIONS, PRICE_HISTORY
+from tests.compare import assert_rows, plan_of, tuples
 from tests.samples import at
 
 pytestmark = pytest.mark.usefixtures("tiny_slices")
@@ -180,7 +184,7 @@ def test_best_matches_are_exact_for_short_and_long_sets(spark, rng, threshold):
     assert all(row.similarity == jaccard(probes[row.probe], targets[row.target]) for row in found)
 
 
-@pytest.mark.parametrize("max_inline", [0, 1000])
+@pytest.mark.parametrize("max_inline", [0, 9, 1000])
 def test_facets_match_the_same_inline_and_by_join(spark, max_inline):
     long_name = "a very long and entirely made-up brand name"
     titles = [None, "", "MSI 8 ГБ", "msi 48 гб", "a:🔥 16 ГБ", long_name, long_name[:-1], "MSI 8 ГБ"]
@@ -197,3 +201,73 @@ def test_facets_match_the_same_inline_and_by_join(spark, max_inline):
         if all(text.lower() in (title or "").lower() for text in wish)
     ]
     assert_rows(pairs.select("brand", "vram", "n"), expected)
+
+
+def test_a_long_choice_does_not_send_titles_through_a_join(spark):
+    requests = small_table(spark, [("msi", ""), ("x" * 1_000, "")], "brand string, vram string")
+    matched = Facets(requests).match(small_table(spark, [("MSI",)], "product_name string"))
+    assert "Join" not in plan_of(matched)
+
+
+def test_title_candidates_grow_in_step_with_titles_of_common_words(spark, rng):
+    vocabulary = [f"w{n}" for n in range(120)]
+
+    def n_candidates(n):
+        targets = [rng.sample(vocabulary, 16) for _ in range(n)]
+        probes = [words[3:] if k % 2 else rng.sample(vocabulary, 16) for k, words in enumerate(targets)]
+        asking = small_table(spark, enumerate(probes), "probe int, words array<string>")
+        holding = small_table(spark, enumerate(targets), "target int, words array<string>")
+        pairs = tuples(candidate_pairs(asking.withColumn("n_rare", F.lit(4)), holding, Fraction(4, 5)))
+        assert {(k, k) for k in range(1, n, 2)} <= set(pairs)
+        return len(pairs)
+
+    spark.conf.set(SLICE_ROWS_SETTING, "1000")
+    few, many = n_candidates(500), n_candidates(1_000)
+    assert many < 2.4 * few and many < 1_000
+
+
+def test_users_meet_title_profiles_once_per_habit(spark, monkeypatch):
+    join, joined = HotKeys.join, []
+
+    def counting_join(hot, rows, table, *arguments):
+        result = join(hot, rows, table, *arguments)
+        joined.append(result.count() if "profile" in table.columns else 0)
+        return result
+
+    def n_joined(n):
+        joined.clear()
+        requests = spark.range(20 * n).selectExpr(
+            "id AS user_id",
+            "100 * (id % 5) AS max_price",
+            f"if(id < {n}, concat('<', id, '>'), 'msi') AS brand",
+            "'' AS vram",
+        )
+        offers = spark.range(n).selectExpr(
+            "id AS product_id", "concat('msi <', id, '>') AS product_name", "150L AS price"
+        )
+        demand.product_demand(requests, offers)
+        return sum(joined)
+
+    monkeypatch.setattr(HotKeys, "join", counting_join)
+    assert 0 < n_joined(60) <= 2.1 * n_joined(30)
+
+
+def nodes(rows, name):
+    return len(re.findall(rf"^\(\d+\) {name}", plan_of(rows), re.MULTILINE))
+
+
+@pytest.mark.parametrize(
+    "operator, table, n_orders",
+    [
+        (discounts.price_drops, PRICE_HISTORY, 1),
+        (discounts.drops_against_recent_low, PRICE_HISTORY, 2),
+        (history.price_periods, PRICE_HISTORY, 1),
+        (dialogs.route, INTERACTIONS, 1),
+    ],
+)
+def test_with_hot_keys_a_plan_has_one_scan_and_a_shuffle_per_order_of_rows(
+    spark, awkward_folder, operator, table, n_orders
+):
+    result = operator(table.read_in(spark, awkward_folder))
+    assert "_slice" in plan_of(result)
+    assert (nodes(result, "Scan parquet"), nodes(result, "Exchange")) == (1, n_orders)

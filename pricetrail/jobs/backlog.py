@@ -3,6 +3,8 @@
 Loading day after day would read the catalog and the history once per day. Instead, one pass works
 out what every day changes, given the days before it. The days are then committed oldest first,
 each with its catalog rows, its prices and its record. A restart resumes at the first one missing.
+
+A run also records which listings it took. Those that arrive after it get a further run of that day.
 """
 
 from __future__ import annotations
@@ -17,23 +19,38 @@ from pricetrail.operators.listings import is_priced, is_saved, screen
 from pricetrail.plans.constants import small_table
 from pricetrail.plans.ranking import last_per_key
 from pricetrail.plans.scratch import materialize, materialize_measured
-from pricetrail.plans.skew import lookup
+from pricetrail.plans.skew import KeyFilter, lookup
 from pricetrail.sources.ledger import Part
-from pricetrail.sources.store import CATALOG, DAILY_RUNS, Store
+from pricetrail.sources.store import CATALOG, DAILY_RUNS, RUN_LISTINGS, Store
 from pricetrail.sources.tables import LISTINGS, PRICE_HISTORY, Table
 
 _DAY = "day"
+_SIZES = ("catalog_rows", "history_rows")
 
 
 def ingest_daily_runs(
     spark: SparkSession, feed_path: str, store_path: str, start_from: str | None = None
 ) -> DataFrame:
-    """Load every UTC day of the feed that has no finished run; return the record of all runs."""
-    listings = LISTINGS.read(spark, feed_path).withColumn(_DAY, utc_day("parsed_at"))
+    """Load, by UTC day, the listings that no finished run has taken; return a record per day.
+
+    The record of a day that needed several runs adds them up, with the sizes after the last.
+    """
     store = Store.open_or_create(spark, store_path, start_from)
-    finished = store.read(DAILY_RUNS).select(F.col("run_date").alias(_DAY))
-    _load_days(store, listings.join(F.broadcast(finished), _DAY, "anti"))
-    return store.read(DAILY_RUNS)
+    waiting = _not_yet_run(store, LISTINGS.read(spark, feed_path))
+    _load_days(store, store.under_product_links(waiting).withColumn(_DAY, utc_day("parsed_at")))
+    day, *figures = DAILY_RUNS.schema.names
+    totals = ((F.max if name in _SIZES else F.sum)(name).alias(name) for name in figures)
+    return store.read(DAILY_RUNS).groupBy(day).agg(*totals)
+
+
+def _not_yet_run(store: Store, listings: DataFrame) -> DataFrame:
+    """Ids are joined first, so that the titles of the listings already taken are not shuffled."""
+    if not store.parts(RUN_LISTINGS.name):
+        return listings
+    earliest = listings.agg(F.min(F.unix_micros("parsed_at"))).first()[0]
+    taken = store.read(RUN_LISTINGS, since=earliest)
+    new_ids = materialize(listings.select("obs_id").join(taken, "obs_id", "anti"))
+    return listings.transform(KeyFilter(new_ids, ["obs_id"])).join(new_ids, "obs_id", "semi")
 
 
 def _load_days(store: Store, listings: DataFrame) -> None:
@@ -46,17 +63,19 @@ def _load_days(store: Store, listings: DataFrame) -> None:
         return
     load = Load(store)
     sightings = screened.where(is_saved()).withColumn("stamp", stamp("parsed_at", "obs_id"))
-    links = load.match(sightings)
+    links, _ = load.match(sightings)
     titles = materialize(_daily_titles(sightings, links))
     prices = load.not_yet_stored(screened.where(is_priced()), measured["first"], measured["last"])
     ids = links.select("link", "product_id")
     prices = lookup(prices, ids, ["link"], ["obs_id"], n_rows=measured["n_rows"])
     prices = materialize(prices.select(_DAY, *PRICE_HISTORY.schema.names))
 
-    _publish(load, _run_records(store, screened, titles, prices), titles, prices)
+    _publish(load, _run_records(store, screened, titles, prices), screened, titles, prices)
 
 
-def _publish(load: Load, runs: list[dict], titles: DataFrame, prices: DataFrame) -> None:
+def _publish(
+    load: Load, runs: list[dict], listings: DataFrame, titles: DataFrame, prices: DataFrame
+) -> None:
     """Write each table once with a folder per day, then commit those folders day by day."""
     fields = DAILY_RUNS.schema.names
     records = small_table(
@@ -70,6 +89,7 @@ def _publish(load: Load, runs: list[dict], titles: DataFrame, prices: DataFrame)
     written = [
         (write(CATALOG, titles), "n_titled"),
         (write(PRICE_HISTORY, prices), "n_appended"),
+        (write(RUN_LISTINGS, listings), "n_listings"),
         (write(DAILY_RUNS, records.withColumn(_DAY, F.col("run_date"))), "n_records"),
     ]
     for run in runs:

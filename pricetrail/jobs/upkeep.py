@@ -1,54 +1,69 @@
-"""Looking after a store: importing, checking, cleaning, shrinking and summarising it."""
+"""Looking after a store: checking, cleaning, shrinking and summarising it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.operators.history import without_repeats
+from pricetrail.operators.identity import duplicate_groups
 from pricetrail.operators.quality import misread_prices, store_findings
 from pricetrail.operators.trends import daily_sketches, merge_sketches
-from pricetrail.sources.database import SOURCE_TABLES, Database
+from pricetrail.plans.scratch import materialize
+from pricetrail.plans.skew import lookup
 from pricetrail.sources.ledger import Ledger
-from pricetrail.sources.store import ID_MARKS_NOTE, QUARANTINE, STORE_TABLES, Store, in_time_order
+from pricetrail.sources.store import (
+    ALIASES,
+    CATALOG,
+    COMPACTED_IDS,
+    QUARANTINE,
+    Store,
+    in_time_order,
+    renamed,
+)
 from pricetrail.sources.tables import PRICE_HISTORY, Table
 
 DAILY_SKETCHES = Table("daily_sketches", "price_date date, n_prices bigint, sketch binary")
 
 
-class ImportMismatchError(RuntimeError):
-    """An import wrote another number of rows than the database holds."""
-
-
 def validate_store(spark: SparkSession, store_path: str) -> DataFrame:
     """Count the rows that break each rule. Raises ``SchemaError`` on a misshapen table."""
     return store_findings(*Store.open(spark, store_path).tables())
 
 
-def import_database(spark: SparkSession, database: Database, store_path: str) -> Store:
-    """Make a database's catalog and history the content of the store, both at once.
+def compact_history(spark: SparkSession, store_path: str, start_from: str | None = None) -> Store:
+    """Publish a version of the history without the repeated sightings of unchanged prices.
 
-    Nothing is published unless both row counts agree with the source.
+    Drops and latest prices stay the same; means that weigh every observation do not. The ids of
+    the dropped rows are kept, so that no load takes those rows for new.
     """
-    store = Store(spark, store_path)
-    parts = []
-    for source in SOURCE_TABLES:
-        rows, expected = database.read(spark, source)
-        part = store.write(source.target, rows)
-        if part.n_rows != expected:
-            raise ImportMismatchError(f"{source.name} has {expected} rows; {part.n_rows} arrived")
-        parts.append(part)
-    store.commit(clear=STORE_TABLES, add=parts, notes={ID_MARKS_NOTE: None})
+    store = Store.open_or_create(spark, store_path, start_from)
+    kept = store.write(PRICE_HISTORY, in_time_order(without_repeats(store.history())))
+    dropped = store.history().join(store.read_parts(PRICE_HISTORY, [kept]), "obs_id", "anti")
+    store.commit(replace=[kept], add=[store.write(COMPACTED_IDS, dropped)])
     return store
 
 
-def compact_history(spark: SparkSession, store_path: str, start_from: str | None = None) -> Store:
-    """Publish a version of the history without the repeated sightings of unchanged prices.
+def merge_duplicates(spark: SparkSession, store_path: str, start_from: str | None = None) -> Store:
+    """Fold each group of relisted goods into its product with the least id, prices included.
 
-    Drops and latest prices stay the same; means that weigh every observation do not.
+    The links of the others become its aliases, and later listings of them go to that product.
     """
     store = Store.open_or_create(spark, store_path, start_from)
-    compacted = in_time_order(without_repeats(store.history()))
-    store.commit(replace=[store.write(PRICE_HISTORY, compacted)])
+    catalog = store.read(CATALOG)
+    merged = materialize(duplicate_groups(catalog).where("product_id != group_id").drop("group_size"))
+    if merged.isEmpty():
+        return store
+    leaving = catalog.join(merged, "product_id", "semi")
+    aliases = store.read(ALIASES).drop("product_link")
+    aliases = aliases.union(leaving.select("link", "product_id", "product_id"))
+    aliases = materialize(renamed(aliases, "product_id", merged))
+    own_links = catalog.selectExpr("product_id", "link AS product_link")
+    parts = [
+        store.write(CATALOG, catalog.join(merged, "product_id", "anti")),
+        store.write(PRICE_HISTORY, in_time_order(renamed(store.history(), "product_id", merged))),
+        store.write(ALIASES, lookup(aliases, own_links, ["product_id"], ["link"])),
+    ]
+    store.commit(replace=parts)
     return store
 
 

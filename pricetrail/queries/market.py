@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.functions.titles import FEATURES, with_title_features
 from pricetrail.jobs import questions, upkeep
-from pricetrail.operators import identity, offers, quality, segments
+from pricetrail.operators import catalog, identity, offers, quality, segments
+from pricetrail.plans.scratch import new_folder
 from pricetrail.queries import dialect as sql
-from pricetrail.sources.store import Store
+from pricetrail.sources.store import ALIASES, Store
 from pricetrail.sources.tables import PRODUCTS
 
 
@@ -169,6 +170,26 @@ FROM (SELECT product_id, min(other) AS group_id FROM reached GROUP BY product_id
 """
 
 
+def merge_duplicate_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold relisted goods into one product each, and show what every link now stands for."""
+    store = upkeep.merge_duplicates(spark, new_folder(spark, "store"), start_from=folder)
+    return catalog.alias_summary(*store.tables(), store.read(ALIASES))
+
+
+MERGED_LINKS_SQL = f"""
+WITH grouped AS ({DUPLICATE_PRODUCT_GROUPS_SQL}), observed AS (
+    SELECT group_id, count(*) AS n_obs,
+           last(price ORDER BY parsed_at, obs_id) FILTER (price IS NOT NULL) AS latest_price,
+           max(parsed_at) FILTER (price IS NOT NULL) AS latest_at
+    FROM price_history JOIN grouped USING (product_id) GROUP BY group_id
+)
+SELECT own.link, own.product_id != group_id AS is_alias, survivor.product_id,
+       survivor.product_name, coalesce(n_obs, 0) AS n_obs, latest_price, latest_at
+FROM products own JOIN grouped USING (product_id) LEFT JOIN observed USING (group_id)
+JOIN products survivor ON survivor.product_id = group_id
+"""
+
+
 def cheaper_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Offers whose goods were last seen for less under another link, and by how much."""
     products, history = Store.open(spark, folder).tables()

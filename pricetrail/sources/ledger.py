@@ -83,6 +83,10 @@ class Ledger:
                 step //= 2
         return known
 
+    def stream_of_commits(self) -> DataFrame:
+        """A stream that has a new row whenever a version is published."""
+        return self.spark.readStream.text(f"{self.root}/_commits/*.json")
+
     def parts(self, table: str) -> list[Part]:
         return [part for part in self._parts if part.table == table]
 
@@ -113,16 +117,25 @@ class Ledger:
         """An unused place to write to."""
         return Part(table, f"{table}/{self.version + 1:010d}-{uuid.uuid4().hex}")
 
-    def write(self, table: Table, rows: DataFrame, split_by: str | None = None) -> Part:
-        """Write rows where no reader sees them yet; ``split_by`` makes a subfolder per value."""
+    def write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        split_by: str | None = None,
+        extent: Sequence[int | None] | None = None,
+    ) -> Part:
+        """Write rows where no reader sees them yet; ``split_by`` makes a subfolder per value.
+
+        They are read back for their number and span of time, unless that ``extent`` is given.
+        """
         part = self.new_part(table.name)
         split = [split_by] if split_by else []
         with using_settings(rows.sparkSession, _PARQUET_SETTINGS):
             writer = rows.select(*table.schema.names, *split).write.partitionBy(*split)
             writer.parquet(self.locate(part))
         span = [F.unix_micros(end(table.time)) for end in (F.min, F.max) if table.time]
-        written = self.read_parts(table, [part]).agg(F.count("*"), *span).first()
-        return Part(part.table, part.path, *written)
+        extent = extent or self.read_parts(table, [part]).agg(F.count("*"), *span).first()
+        return Part(part.table, part.path, *extent)
 
     def commit(
         self,

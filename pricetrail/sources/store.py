@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricetrail.functions.clock import utc_day
+from pricetrail.functions.clock import micros, utc_day
 from pricetrail.plans.skew import lookup
 from pricetrail.sources.files import Location
 from pricetrail.sources.ledger import Ledger, Part
@@ -20,14 +23,30 @@ CATALOG = Table(
     newest="stamp",
 )
 LOADED_PAGES = Table("loaded_pages", "page_id bigint, fetched_at timestamp", time="fetched_at")
+RUN_LISTINGS = Table("run_listings", "obs_id bigint, parsed_at timestamp", time="parsed_at")
 DAILY_RUNS = Table(
     "daily_runs",
     "run_date date, n_listings bigint, n_saved bigint, n_inserted bigint, n_renamed bigint, "
     "n_appended bigint, catalog_rows bigint, history_rows bigint",
 )
 QUARANTINE = Table("quarantine", f"{PRICE_HISTORY.columns}, median_price double, reason string")
-
-STORE_TABLES = (CATALOG, PRICE_HISTORY, LOADED_PAGES, DAILY_RUNS, QUARANTINE)
+COMPACTED_IDS = Table("compacted_ids", "obs_id bigint")
+# The products that were merged away, each with the product that stands for it now.
+ALIASES = Table("aliases", "link string, merged_id bigint, product_id bigint, product_link string")
+# The observations taken over from a collector, as they were then.
+SYNCED = Table("synced", f"{PRICE_HISTORY.columns}, sync_no int", time="parsed_at")
+
+STORE_TABLES = (
+    CATALOG,
+    PRICE_HISTORY,
+    LOADED_PAGES,
+    RUN_LISTINGS,
+    DAILY_RUNS,
+    QUARANTINE,
+    COMPACTED_IDS,
+    ALIASES,
+    SYNCED,
+)
 # The note in which loads record the ids in use. Whoever brings in other ids must reset it.
 ID_MARKS_NOTE = "id_marks"
 
@@ -91,6 +110,22 @@ class Store(Ledger):
     def history(self) -> DataFrame:
         return self.read(PRICE_HISTORY)
 
+    def history_of_last(self, span: timedelta) -> DataFrame:
+        """At least the newest ``span`` of the history, without the parts known to be older."""
+        ends = [part.last_time for part in self.parts(PRICE_HISTORY.name) if part.last_time]
+        return self.read(PRICE_HISTORY, max(ends) - micros(span) if ends else None)
+
+    def ids_ever_stored(self) -> DataFrame:
+        """The ``obs_id`` of every price in the history, or moved out of it since."""
+        tables = (PRICE_HISTORY, QUARANTINE, COMPACTED_IDS)
+        return reduce(DataFrame.union, (self.read(table).select("obs_id") for table in tables))
+
+    def under_product_links(self, sightings: DataFrame) -> DataFrame:
+        """Sightings with each link that is an alias replaced by the link of its product."""
+        if not self.parts(ALIASES.name):
+            return sightings
+        return renamed(sightings, "link", self.read(ALIASES).select("link", "product_link"))
+
     def tables(self) -> tuple[DataFrame, DataFrame]:
         """The catalog and the history, as most operators take them."""
         return self.products(), self.history()
@@ -110,6 +145,12 @@ class Store(Ledger):
         return lookup(prices, self.products(), ["product_id"], ["obs_id"])
 
 
+def renamed(rows: DataFrame, column: str, changes: DataFrame) -> DataFrame:
+    """Replace values of a column by ``changes``, whose two columns are the old and the new value."""
+    told = lookup(rows, changes.toDF(column, "_new"), [column], rows.columns, "left")
+    return told.withColumn(column, F.coalesce("_new", column)).select(rows.columns)
+
+
 def in_time_order(prices: DataFrame) -> DataFrame:
     """Lay prices out in even files by day, so that reads of recent ones can skip the rest."""
     by_day = prices.withColumn("_day", utc_day("parsed_at")).hint("rebalance", "_day")

@@ -1,7 +1,6 @@
 """Loading and maintaining a store: repeatable, atomic, and safe to interrupt."""
 
 import hashlib
-import uuid
 from collections import defaultdict
 from pathlib import Path
 
@@ -15,9 +14,8 @@ from pricetrail.operators.trends import active_products
 from pricetrail.plans.constants import small_table
 from pricetrail.queries import collection
 from pricetrail.sources import ledger
-from pricetrail.sources.database import SOURCE_TABLES, Database
 from pricetrail.sources.ledger import ConcurrentWriteError, Ledger
-from pricetrail.sources.store import QUARANTINE, Store, StoreNotFoundError
+from pricetrail.sources.store import ALIASES, QUARANTINE, Store, StoreNotFoundError
 from pricetrail.sources.tables import LISTING_PAGES, LISTINGS, PRICE_HISTORY, SchemaError, Table
 from tests.compare import assert_matches_sql, assert_rows, sql_rows, tuples
 from tests.samples import at, card, write_folder, write_table
@@ -226,28 +224,55 @@ def test_every_row_ends_in_the_quarantine_or_the_cleaned_history(spark, awkward_
     assert_matches_sql(both, awkward_folder, "FROM price_history")
 
 
-@pytest.fixture(scope="module")
-def database(spark, awkward_folder):
-    """The awkward tables in Derby, embedded in the session's own process."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    for source in SOURCE_TABLES:
-        rows = source.target.read_in(spark, awkward_folder)
-        rows.toDF(*map(str.upper, source.columns)).write.jdbc(url, source.name)
-    return Database(url, connections=3)
+def listing(obs_id, price_text, time, link="/p/1"):
+    return obs_id, "RTX 4060", "RTX 4060", link, price_text, time
 
 
-def test_an_import_loses_and_doubles_nothing(spark, database, awkward_folder, path):
-    for _ in range(2):
-        upkeep.import_database(spark, database, path)
-    products, history = Store.open(spark, path).tables()
-    assert_matches_sql(products, awkward_folder, "FROM products")
-    assert_matches_sql(history, awkward_folder, "FROM price_history")
+def test_listings_that_miss_their_daily_run_get_a_further_one(spark, tmp_path, path):
+    feed = str(tmp_path / "feed")
+    deliveries = [
+        [listing(1, "100", at(hours=1))],
+        [listing(1, "100", at(hours=1)), listing(2, "90", at(hours=2)), listing(3, "80", at(days=1))],
+        [],
+    ]
+    for number, rows in enumerate(deliveries):
+        write_table(f"{feed}/{number}.parquet", "listings", rows)
+        runs = backlog.ingest_daily_runs(spark, feed, path)
+    store = Store.open(spark, path)
+    assert_rows(store.history().select("obs_id"), [(1,), (2,), (3,)])
+    assert_rows(runs, [(at().date(), 2, 2, 1, 0, 2, 1, 2), (at(days=1).date(), 1, 1, 0, 0, 1, 1, 3)])
+    assert store.version == 4
 
 
-def test_an_import_that_comes_up_short_publishes_nothing(spark, database, path, monkeypatch):
-    read = Database.read
-    monkeypatch.setattr(Database, "read", lambda *arguments: (read(*arguments)[0], 10**9))
-    with pytest.raises(upkeep.ImportMismatchError):
-        upkeep.import_database(spark, database, path)
-    assert Ledger(spark, path).version == 0
+def test_a_reloaded_feed_does_not_bring_back_what_upkeep_took_out(spark, tmp_path, path):
+    texts = ["45 999 ₽", "45 999 ₽", "45 999 ₽49 999", "45 999 ₽", "45 999 ₽"]
+    rows = [listing(day, text, at(days=day)) for day, text in enumerate(texts)]
+    feed = write_table(tmp_path / "feed.parquet", "listings", rows)
+    loading.ingest_listings(spark, feed, path)
+    upkeep.quarantine_outliers(spark, path)
+    version = upkeep.compact_history(spark, path).version
+    store = loading.ingest_listings(spark, feed, path)
+    assert_rows(store.history().select("obs_id", "price"), [(0, 45999), (4, 45999)])
+    assert store.version == version
+
+
+def test_listings_of_merged_products_go_to_the_survivor(spark, tmp_path, monkeypatch):
+    folder = write_folder(
+        tmp_path,
+        products=[(1, "RTX 4060", "/p/1"), (2, "Card", "/p/2"), (3, "Other card", "/p/2?from=ad")],
+        price_history=[(1, 3, 30, at()), (2, 3, 30, at()), (3, 99, None, at())],
+        listings=[listing(4, "25", at(days=1), link="/p/2?from=ad")],
+    )
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        crash_on_call(patch, Ledger, "write", lambda _, table, rows: table is ALIASES)
+        upkeep.merge_duplicates(spark, folder)
+    assert Store.open(spark, folder).products().count() == 3
+
+    upkeep.merge_duplicates(spark, folder)
+    store = loading.ingest_listings(spark, LISTINGS.path_in(folder), folder)
+    assert_rows(store.history().select("obs_id", "product_id"), [(1, 2), (2, 2), (3, 99), (4, 2)])
+    # That listing gave product 2 the title of product 1, so there is more to merge.
+    store = upkeep.merge_duplicates(spark, folder)
+    assert tuples(store.products()) == [(1, "RTX 4060", "/p/1")]
+    assert_rows(store.read(ALIASES), [("/p/2", 2, 1, "/p/1"), ("/p/2?from=ad", 3, 1, "/p/1")])
+    assert upkeep.merge_duplicates(spark, folder).version == store.version

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +25,24 @@ USUAL_MEMORY_GB = 8
 FEATURES = ("brand", "is_ti", "vram_gb", "series")
 
 
-def brand(folded_title: Column) -> Column:
+@dataclass(frozen=True)
+class TitleRules:
+    """The brands, in order of precedence, and the chip series that a monitor tracks."""
+
+    brands: tuple[str, ...] = BRANDS
+    series: tuple[str, ...] = SERIES
+
+
+def brand(folded_title: Column, brands: Sequence[str] = BRANDS) -> Column:
     """The first listed brand that occurs anywhere in a lower-case title."""
-    found = [F.when(folded_title.contains(name.lower()), name) for name in BRANDS]
+    found = [F.when(folded_title.contains(name.lower()), name) for name in brands]
     return F.coalesce(*found, F.lit(OTHER_BRAND))
 
 
-def series(title: Column) -> Column:
-    """The tracked series that stands leftmost in the title."""
-    return F.coalesce(F.regexp_substr(title, F.lit("|".join(SERIES))), F.lit(UNKNOWN_SERIES))
+def series(title: Column, tracked: Sequence[str] = SERIES) -> Column:
+    """The tracked series that stands leftmost in the title; of several there, the longest."""
+    pattern = "|".join(map(re.escape, sorted(tracked, key=len, reverse=True)))
+    return F.coalesce(F.regexp_substr(title, F.lit(pattern)), F.lit(UNKNOWN_SERIES))
 
 
 def memory_gb(title: Column) -> Column:
@@ -43,13 +56,15 @@ def ti_flag(title: Column) -> Column:
     return F.when(title.rlike(r"(?U)(?<!\S)[Tt][Ii](?!\S)"), 1).otherwise(0)
 
 
-def with_title_features(rows: DataFrame, title: str = "product_name") -> DataFrame:
+def with_title_features(
+    rows: DataFrame, title: str = "product_name", rules: TitleRules = TitleRules()
+) -> DataFrame:
     """Add ``brand``, ``is_ti``, ``vram_gb`` and ``series``, none of which is ever null."""
     raw = F.col(title)
     features = {
-        "brand": brand(F.col("_folded")),
+        "brand": brand(F.col("_folded"), rules.brands),
         "is_ti": ti_flag(raw),
         "vram_gb": memory_gb(raw),
-        "series": series(raw),
+        "series": series(raw, rules.series),
     }
     return rows.withColumn("_folded", folded(raw)).withColumns(features).drop("_folded")

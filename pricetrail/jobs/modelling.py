@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.functions.prices import is_plausible
-from pricetrail.functions.titles import FEATURES, with_title_features
+from pricetrail.functions.titles import FEATURES, TitleRules, with_title_features
 from pricetrail.jobs.loading import ingest_listings
 from pricetrail.jobs.questions import appraise_fresh_offers
 from pricetrail.models.evaluation import cross_validate_depth
@@ -39,16 +39,18 @@ def train_price_model(
     model_path: str,
     forest: Forest = Forest(),
     max_price: int | None = None,
+    rules: TitleRules = TitleRules(),
 ) -> TrainedModel:
     """Measure the holdout error, refit on all products and save that model, whatever the error.
 
-    Every latest price counts, unless ``max_price`` leaves out those that must be misreadings.
+    Every latest price counts, unless ``max_price`` leaves out those that must be misreadings. The
+    title rules are saved with the model, and whatever scores with it reads titles by them.
     """
-    training = training_set(*Store.open(spark, store_path).tables())
+    training = training_set(*Store.open(spark, store_path).tables(), rules)
     if max_price is not None:
         training = training.where(F.col("price") <= max_price)
     trained = train(training, forest)
-    version = save_model(spark, trained.model, model_path, holdout_mae=trained.holdout_mae)
+    version = save_model(spark, trained.model, model_path, rules, holdout_mae=trained.holdout_mae)
     log.info(
         "saved model %d, fitted on %d products; holdout error %s",
         version,
@@ -59,31 +61,57 @@ def train_price_model(
 
 
 def refit_price_model(
-    spark: SparkSession, store_path: str, model_path: str, forest: Forest = Forest()
+    spark: SparkSession,
+    store_path: str,
+    model_path: str,
+    forest: Forest = Forest(),
+    rules: TitleRules = TitleRules(),
 ) -> int:
     """Save the same model as ``train_price_model`` without the trial fit; returns its version."""
-    model = forest.fit(training_set(*Store.open(spark, store_path).tables()))
-    return save_model(spark, model, model_path, holdout_mae=None)
+    model = forest.fit(training_set(*Store.open(spark, store_path).tables(), rules))
+    return save_model(spark, model, model_path, rules, holdout_mae=None)
 
 
 def tune_price_model(
-    spark: SparkSession, store_path: str, model_path: str, forest: Forest = Forest()
+    spark: SparkSession,
+    store_path: str,
+    model_path: str,
+    forest: Forest = Forest(),
+    rules: TitleRules = TitleRules(),
 ) -> DataFrame:
     """Choose the tree depth by cross-validation, save the best model and return all the errors."""
-    training = training_set(*Store.open(spark, store_path).tables())
+    training = training_set(*Store.open(spark, store_path).tables(), rules)
     errors, model = cross_validate_depth(training, forest=forest)
-    save_model(spark, model, model_path, holdout_mae=None)
+    save_model(spark, model, model_path, rules, holdout_mae=None)
     return errors
 
 
 def score_catalog(spark: SparkSession, store_path: str, model_path: str) -> DataFrame:
-    """Every product's features, latest price if it has one, and fair price by the saved model."""
+    """Every product's features, latest price if it has one, and fair price by the saved model.
+
+    A product is ``reclassified`` if the model's title rules read it otherwise than the usual ones.
+    """
     model = load_model(spark, model_path)
     products, history = Store.open(spark, store_path).tables()
-    scored = score(with_title_features(products), model)
-    return scored.join(latest_prices(history), "product_id", "left").select(
-        "product_id", *FEATURES, "price", "predicted_price"
+    kind = F.struct("brand", "series")
+    usual = with_title_features(products).withColumn("usual", kind)
+    described = with_title_features(usual, rules=model.rules).select(
+        "product_id", *FEATURES, (kind != F.col("usual")).alias("reclassified")
     )
+    scored = score(described, model.pipeline).join(latest_prices(history), "product_id", "left")
+    return scored.select(*described.columns, "price", "predicted_price")
+
+
+def retarget(
+    spark: SparkSession,
+    store_path: str,
+    model_path: str,
+    rules: TitleRules,
+    forest: Forest = Forest(),
+) -> DataFrame:
+    """Track other brands and chips: retrain under the rules, and score the catalog with that model."""
+    train_price_model(spark, store_path, model_path, forest, rules=rules)
+    return score_catalog(spark, store_path, model_path)
 
 
 def train_title_word_model(spark: SparkSession, store_path: str, model_path: str) -> DataFrame:
@@ -114,13 +142,14 @@ def refresh(
     start_from: str | None = None,
     forest: Forest = Forest(),
     max_price: int | None = None,
+    rules: TitleRules = TitleRules(),
 ) -> Refreshed:
     """Load a feed, retrain on the updated store and publish the best deals.
 
     Every stage commits on its own and can be repeated, so after a failure just run it again.
     """
     ingest_listings(spark, feed_path, store_path, start_from)
-    trained = train_price_model(spark, store_path, model_path, forest, max_price)
+    trained = train_price_model(spark, store_path, model_path, forest, max_price, rules)
     appraised = appraise_fresh_offers(spark, store_path, model_path)
     published = Ledger(spark, deals_path)
     published.commit(replace=[published.write(DEALS, best_deals(appraised, tie_break="link"))])

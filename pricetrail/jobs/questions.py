@@ -5,13 +5,16 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetrail.functions.titles import with_title_features
 from pricetrail.models.forest import score
-from pricetrail.models.registry import load_model
+from pricetrail.models.registry import SavedModel, load_model
 from pricetrail.operators import deals, discounts, offers, search
+from pricetrail.operators.listings import saved
 from pricetrail.plans.scratch import materialize
 from pricetrail.sources.store import Store
+from pricetrail.sources.tables import LISTINGS
 
 
 def market_stats(spark: SparkSession, store_path: str) -> DataFrame:
@@ -49,8 +52,14 @@ def appraise_fresh_offers(
     Without ``as_of``, that is the history's last day. May raise ``ModelNotFoundError``.
     """
     model = load_model(spark, model_path)
-    fresh = offers.fresh_offers(*Store.open(spark, store_path).tables(), as_of)
-    scored = score(materialize(with_title_features(fresh)), model)
+    return appraise(Store.open(spark, store_path), model, as_of)
+
+
+def appraise(store: Store, model: SavedModel, as_of: datetime | None = None) -> DataFrame:
+    """``appraise_fresh_offers`` for given versions of the store and the model."""
+    history = store.history() if as_of else store.history_of_last(offers.FRESH_FOR)
+    fresh = offers.fresh_offers(store.products(), history, as_of)
+    scored = score(materialize(with_title_features(fresh, rules=model.rules)), model.pipeline)
     return deals.with_benefit(
         scored.select("product_id", "product_name", "link", "price", "predicted_price")
     )
@@ -65,3 +74,16 @@ def top_deals(
 ) -> DataFrame:
     """The fresh offers that lie furthest below their fair price, ranked."""
     return deals.best_deals(appraise_fresh_offers(spark, store_path, model_path, as_of), limit)
+
+
+def deal_outcomes(
+    spark: SparkSession,
+    store_path: str,
+    model_path: str,
+    feed_path: str,
+    cap: float = deals.MAX_BENEFIT_SHARE,
+) -> DataFrame:
+    """What a later feed shows of the fresh offers: of deals, and of savings that the cap rejects."""
+    is_later = F.col("parsed_at") > offers.newest_time(Store.open(spark, store_path).history())
+    later = saved(LISTINGS.read(spark, feed_path)).where(is_later)
+    return deals.deal_outcomes(appraise_fresh_offers(spark, store_path, model_path), later, cap)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.clock import WEEK, micros
 from pricetrail.functions.prices import is_plausible
 from pricetrail.functions.titles import FEATURES, with_title_features
-from pricetrail.models.forest import Forest, mean_absolute_error, score, side_by_side
+from pricetrail.models.forest import Forest, mean_absolute_error, score, side_by_side, trees_of
 from pricetrail.models.training import (
     CATEGORIES,
     NUMBERS,
@@ -122,7 +122,7 @@ def backtest(
 
 def feature_importance(training: DataFrame, model: PipelineModel) -> DataFrame:
     """Each feature's share of the squared error that the forest's splits remove."""
-    indexer, *_, trees = model.stages
+    indexer, trees = model.stages[0], trees_of(model)
     slots = [name for name, known in zip(CATEGORIES, indexer.labelsArray) for _ in known]
     shares = Counter()
     for name, share in zip([*slots, *NUMBERS], trees.featureImportances.toArray(), strict=True):

@@ -10,7 +10,8 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +20,9 @@ from pricetrail.models.training import SEED, NoTrainingDataError, encoding_stage
 from pricetrail.plans.scratch import materialize_measured
 from pricetrail.plans.skew import lookup
 
-# Products with equal features are pooled into this many random groups before fitting.
-GROUPS_PER_KIND = 8
-_GROUPS_PER_TASK = 20_000
-# With fewer groups, a tree's resample could be empty, and that tree would predict zero.
-_MIN_GROUPS_TO_RESAMPLE = 20
+_ROWS_PER_TASK = 50_000
+# Enough thresholds to tell apart every memory size in use.
+_BINS = 128
 _CONCURRENT_FITS = 8
 # Memory sizes come from free text, so the number of kinds of card has no bound of its own.
 MAX_BROADCAST_KINDS = 500_000
@@ -34,50 +33,48 @@ Result = TypeVar("Result")
 
 @dataclass(frozen=True)
 class Forest:
-    """How the forest is grown.
-
-    With four features, the holdout error stops falling at a depth of about ten, while the time to
-    fit keeps growing. MLlib allows up to thirty.
-    """
+    """How the forest is grown. Thirty levels are the most that MLlib allows."""
 
     n_trees: int = 100
-    max_depth: int = 10
+    max_depth: int = 30
     seed: int = SEED
 
     def fit(self, training: DataFrame) -> PipelineModel:
-        """Fit encoding and forest, passing over ``training`` once.
+        """Fit the encoding, and each tree on its own resample of the products.
 
-        A tree cannot part products with equal features, and the gain of a split depends only on
-        their number and mean price. So they are pooled first, and the forest resamples weighted
-        groups instead of products. Its cost then depends on the kinds of card, not on their number.
+        A tree whose resample is empty, as happens with very few products, predicts zero. So the
+        last stage of every model keeps its predictions within the range of the training prices.
         """
-        group = F.pmod(F.xxhash64("product_id"), F.lit(GROUPS_PER_KIND)).alias("group")
-        groups, measured = materialize_measured(
-            training.groupBy(*FEATURES, group).agg(
-                F.avg("price").alias("price"), F.count("*").alias("n_products")
-            )
+        rows, measured = materialize_measured(
+            training.select("product_id", *FEATURES, "price"),
+            low=F.min("price"),
+            high=F.max("price"),
         )
-        n_groups = measured["n_rows"]
-        if not n_groups:
+        if not measured["n_rows"]:
             raise NoTrainingDataError("no priced products to fit the price model on")
-        if n_groups == 1:
-            # MLlib needs at least as many rows as a one-hot slot has values.
-            groups = groups.union(groups)
+        encoding = Pipeline(stages=encoding_stages()).fit(rows)
         # Resampling follows the layout of the rows, so a fixed layout makes the fit repeatable.
-        identity = [*FEATURES, "group"]
-        n_tasks = math.ceil(n_groups / _GROUPS_PER_TASK)
-        groups = groups.repartition(n_tasks, *identity).sortWithinPartitions(*identity)
+        n_tasks = math.ceil(measured["n_rows"] / _ROWS_PER_TASK)
+        rows = rows.repartition(n_tasks, "product_id").sortWithinPartitions("product_id")
+        # One-hot slots split the same as plain numbers, which need no least number of rows.
+        encoded = encoding.transform(rows).withMetadata("features", {})
         trees = RandomForestRegressor(
             labelCol="price",
-            weightCol="n_products",
-            predictionCol="predicted_price",
+            predictionCol="mean_of_trees",
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
+            maxBins=_BINS,
             seed=self.seed,
             featureSubsetStrategy="all",
-            bootstrap=n_groups >= _MIN_GROUPS_TO_RESAMPLE,
         )
-        return Pipeline(stages=[*encoding_stages(), trees]).fit(groups)
+        in_range = f"least(greatest(mean_of_trees, {measured['low']}), {measured['high']})"
+        clamp = SQLTransformer(statement=f"SELECT *, {in_range} AS predicted_price FROM __THIS__")
+        return PipelineModel([*encoding.stages, trees.fit(encoded), clamp])
+
+
+def trees_of(model: PipelineModel) -> RandomForestRegressionModel:
+    """The forest inside a fitted price model."""
+    return model.stages[-2]
 
 
 def score(rows: DataFrame, model: Transformer) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
+from pricetrail.functions.titles import TitleRules
 from pricetrail.sources.ledger import Ledger
 
 _MODEL = "model"
@@ -16,7 +18,22 @@ class ModelNotFoundError(FileNotFoundError):
     """No model has been saved at a location."""
 
 
-def save_model(spark: SparkSession, model: PipelineModel, path: str, **notes: Any) -> int:
+@dataclass(frozen=True)
+class SavedModel:
+    """A version of a model, with the title rules that it was trained by and must be scored by."""
+
+    pipeline: PipelineModel
+    rules: TitleRules
+    version: int
+
+
+def save_model(
+    spark: SparkSession,
+    model: PipelineModel,
+    path: str,
+    rules: TitleRules = TitleRules(),
+    **notes: Any,
+) -> int:
     """Make the model the current one at ``path`` and return its version number.
 
     Jobs that are loading the previous version meanwhile are not disturbed.
@@ -24,14 +41,35 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str, **notes: An
     ledger = Ledger(spark, path)
     part = ledger.new_part(_MODEL)
     model.save(ledger.locate(part))
-    ledger.commit(replace=[part], notes=notes)
+    ledger.commit(replace=[part], notes={"rules": asdict(rules), **notes})
     return ledger.version
 
 
-def load_model(spark: SparkSession, path: str, version: int | None = None) -> PipelineModel:
+def saved_rules(ledger: Ledger) -> TitleRules:
+    """The title rules of the model in a ledger; the usual ones if it holds none."""
+    return TitleRules(**{name: tuple(v) for name, v in ledger.notes.get("rules", {}).items()})
+
+
+def load_model(spark: SparkSession, path: str, version: int | None = None) -> SavedModel:
     """The current model at ``path``, or an earlier version of it."""
     ledger = Ledger(spark, path, version)
     saved = ledger.parts(_MODEL)
     if not saved:
         raise ModelNotFoundError(f"no model has been saved at {path}; train one first")
-    return PipelineModel.load(ledger.locate(saved[0]))
+    pipeline = PipelineModel.load(ledger.locate(saved[0]))
+    return SavedModel(pipeline, saved_rules(ledger), ledger.version)
+
+
+@dataclass
+class NewestModel:
+    """Follows a location for a job that keeps running, and loads each new version once."""
+
+    path: str
+    _loaded: SavedModel | None = None
+
+    def get(self, spark: SparkSession) -> SavedModel | None:
+        """The current model, or None while none has been saved."""
+        version = Ledger(spark, self.path).version
+        if version and (self._loaded is None or self._loaded.version != version):
+            self._loaded = load_model(spark, self.path, version)
+        return self._loaded

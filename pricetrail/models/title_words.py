@@ -12,6 +12,8 @@ from pricetrail.models.training import NoTrainingDataError, encoding_stages
 
 # A word in fewer titles, such as an article number, could only memorise their prices.
 MIN_TITLES_PER_WORD = 3
+# Words are hashed to this many codes. That bounds the model without leaving any word out of it.
+WORD_CODES = 1 << 22
 
 # The chip and its memory together count as one more word, as their effects do not simply add up.
 _PREPARE = """
@@ -20,17 +22,22 @@ SELECT *,
        log2(1.0 + vram_gb) AS log_vram
 FROM __THIS__
 """
+_TO_CODES = """
+SELECT *, transform(words, word -> string(pmod(xxhash64(word), {}))) AS codes FROM __THIS__
+"""
 _TO_PRICE = f"""
 SELECT *, least(greatest(exp(log_prediction), 1), {MAX_PLAUSIBLE_PRICE}) AS predicted_price
 FROM __THIS__
 """
 
 
-def fit_title_words(offers: DataFrame, shrinkage: float = 0.01) -> PipelineModel:
+def fit_title_words(
+    offers: DataFrame, shrinkage: float = 0.01, n_codes: int = WORD_CODES
+) -> PipelineModel:
     """Ridge regression of the logarithm of the price on title features and title words.
 
     ``offers`` have ``product_name``, the features and a positive price. The pipeline holds the
-    vocabulary, ignores words outside it and gives ``predicted_price`` in roubles.
+    word codes, ignores those it has not met and gives ``predicted_price`` in roubles.
     """
     n_titles = offers.limit(MIN_TITLES_PER_WORD).count()
     if not n_titles:
@@ -38,7 +45,10 @@ def fit_title_words(offers: DataFrame, shrinkage: float = 0.01) -> PipelineModel
     stages = [
         SQLTransformer(statement=_PREPARE),
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"(?U)\s+"),
-        CountVectorizer(inputCol="words", outputCol="word_slots", minDF=n_titles, binary=True),
+        SQLTransformer(statement=_TO_CODES.format(n_codes)),
+        CountVectorizer(
+            inputCol="codes", outputCol="word_slots", minDF=n_titles, vocabSize=n_codes, binary=True
+        ),
         *encoding_stages(("is_ti", "log_vram", "word_slots")),
         LinearRegression(labelCol="log_price", predictionCol="log_prediction", regParam=shrinkage),
         SQLTransformer(statement=_TO_PRICE),

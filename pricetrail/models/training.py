@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.titles import FEATURES, with_title_features
+from pricetrail.functions.titles import FEATURES, TitleRules, with_title_features
 from pricetrail.operators.offers import latest_offers
 from pricetrail.plans.scratch import materialize
 
@@ -23,9 +23,11 @@ class NoTrainingDataError(ValueError):
     """There is no priced product to learn from."""
 
 
-def training_set(products: DataFrame, history: DataFrame) -> DataFrame:
+def training_set(
+    products: DataFrame, history: DataFrame, rules: TitleRules = TitleRules()
+) -> DataFrame:
     """The title features and the latest price of every catalog product that was ever priced."""
-    described = with_title_features(latest_offers(products, history))
+    described = with_title_features(latest_offers(products, history), rules=rules)
     return described.select("product_id", *FEATURES, "price")
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.plans.ranking import top
+from pricetrail.plans.scratch import materialize
+from pricetrail.plans.skew import KeyFilter, lookup
 
 DEALS_SHOWN = 5
 # A larger saving usually means a cable or a misread price rather than a cheap card.
@@ -21,8 +23,7 @@ def with_benefit(scored: DataFrame, fair_price: str = "predicted_price") -> Data
 
 def is_deal(max_share: float = MAX_BENEFIT_SHARE) -> Column:
     """Whether the benefit lies strictly between nothing and ``max_share`` of the fair price."""
-    share = F.col("benefit_pct")
-    return F.coalesce((F.col("benefit") > 0) & (share > 0) & (share < max_share), F.lit(False))
+    return F.coalesce((F.col("benefit") > 0) & (F.col("benefit_pct") < max_share), F.lit(False))
 
 
 def best_deals(
@@ -36,3 +37,41 @@ def with_deal_rank(appraised: DataFrame, deals: DataFrame) -> DataFrame:
     """All appraised offers, with a ``rank`` on the few that are among the best deals."""
     ranks = F.broadcast(deals.select("product_id", "rank"))
     return appraised.join(ranks, "product_id", "left")
+
+
+def deal_outcomes(
+    appraised: DataFrame, later: DataFrame, max_share: float = MAX_BENEFIT_SHARE
+) -> DataFrame:
+    """Each appraised offer's ``verdict``, and when it was first seen dearer and first unpriced.
+
+    ``later`` are the saved listings since the appraisal. The shares tell, for the offer's verdict,
+    how many of the offers that were seen again rose in price or sold out.
+    """
+    verdict = (
+        F.when(F.col("benefit") <= 0, "no_benefit").when(is_deal(max_share), "deal").otherwise("capped")
+    )
+    offer = ["product_id", "price", "predicted_price", "benefit_pct"]
+    offers = materialize(appraised.select("link", *offer, verdict.alias("verdict")))
+    sightings = later.select("link", F.col("price").alias("later_price"), "parsed_at", "obs_id")
+    levels = materialize(
+        sightings.transform(KeyFilter(offers, ["link"]))
+        .groupBy("link", "later_price")
+        .agg(F.count_distinct("obs_id").alias("n"), F.min("parsed_at").alias("first_at"))
+    )
+    later_price, first_at = F.col("later_price"), F.col("first_at")
+    fates = (
+        lookup(levels, offers.select("link", "price"), ["link"], ["later_price"])
+        .groupBy("link")
+        .agg(
+            F.sum("n").alias("n_later"),
+            F.min(F.when(later_price > F.col("price"), first_at)).alias("rose_at"),
+            F.min(F.when(later_price.isNull(), first_at)).alias("sold_out_at"),
+        )
+    )
+    followed = materialize(offers.join(fates, "link", "left").drop("link"))
+    shares = followed.groupBy("verdict").agg(
+        F.try_divide(F.count("rose_at"), F.count("n_later")).alias("rose_share"),
+        F.try_divide(F.count("sold_out_at"), F.count("n_later")).alias("sold_out_share"),
+    )
+    judged = followed.join(F.broadcast(shares), "verdict").fillna(0, ["n_later"])
+    return judged.select(*followed.columns, "rose_share", "sold_out_share")

@@ -15,10 +15,19 @@ from pricetrail.plans.timeline import Timeline
 IRRELEVANT, NO_LINK, UNPRICED, PRICED = "irrelevant", "no_link", "unpriced", "priced"
 
 
+def _searched_series() -> Column:
+    return F.get(words("target"), 1)
+
+
+def searched_series(targets: DataFrame) -> tuple[str, ...]:
+    """The chip series that the collector's short list of searches names."""
+    named = targets.select(_searched_series()).dropna().distinct()
+    return tuple(sorted(row[0] for row in named.collect()))
+
+
 def _is_relevant() -> Column:
     """Searches also show unrelated goods, so the title must hold the search's second word."""
-    model_number = F.get(words("target"), 1)
-    return F.coalesce(F.col("product_name").contains(model_number), F.lit(False))
+    return F.coalesce(F.col("product_name").contains(_searched_series()), F.lit(False))
 
 
 def screen(listings: DataFrame) -> DataFrame:

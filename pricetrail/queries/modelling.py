@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.functions.titles import BRANDS, TitleRules
 from pricetrail.jobs import modelling, questions
 from pricetrail.models import evaluation, forecast, levels, ranges, regression, training
 from pricetrail.models.forest import Forest, score
 from pricetrail.operators.deals import best_deals, with_deal_rank
+from pricetrail.operators.listings import searched_series
 from pricetrail.operators.offers import latest_offers
 from pricetrail.plans.scratch import materialize, new_folder
 from pricetrail.queries import dialect as sql
 from pricetrail.queries.collection import PRICED_LISTINGS_SQL
 from pricetrail.queries.market import DESCRIBED_OFFERS_SQL, TITLE_FEATURES_SQL
 from pricetrail.sources.store import Store
-from pricetrail.sources.tables import LISTINGS, PRICE_HISTORY
+from pricetrail.sources.tables import LISTINGS, PRICE_HISTORY, SEARCH_TARGETS
+
+# Card makers that the retargeted monitor tracks besides the usual ones.
+FURTHER_BRANDS = ("Norvexa", "Quillon", "Зарнитек")
 
 
 def training_set(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +77,14 @@ def _saved_model(spark: SparkSession, folder: str) -> str:
 
 def score_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """A fair price for every product, priced or not, from the saved and reloaded model."""
-    return modelling.score_catalog(spark, folder, _saved_model(spark, folder))
+    return modelling.score_catalog(spark, folder, _saved_model(spark, folder)).drop("reclassified")
+
+
+def retarget_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog classified and priced anew for all searched chips and some further brands."""
+    series = searched_series(SEARCH_TARGETS.read_in(spark, folder))
+    rules = TitleRules((*BRANDS, *FURTHER_BRANDS), series)
+    return modelling.retarget(spark, folder, new_folder(spark, "model"), rules)
 
 
 def top_deals(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,6 +93,12 @@ def top_deals(spark: SparkSession, folder: str) -> DataFrame:
     return with_deal_rank(appraised, best_deals(appraised))
 
 
+def deal_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether deals later rose in price or sold out, beside the offers that the cap rejects."""
+    model_path = _saved_model(spark, folder)
+    return questions.deal_outcomes(spark, folder, model_path, LISTINGS.path_in(folder))
+
+
 def refresh_store_model_deals(spark: SparkSession, folder: str) -> DataFrame:
     """Load the listing feed, retrain, publish the deals, and show all fresh offers with them."""
     locations = [new_folder(spark, purpose) for purpose in ("store", "model", "deals")]

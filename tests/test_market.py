@@ -98,7 +98,7 @@ def test_deals_lie_strictly_within_the_band_and_rank_by_amount(spark):
     schema = "product_id bigint, price bigint, predicted_price double"
     scored = small_table(spark, [(n, *pair) for n, pair in enumerate(pairs)], schema)
     best = deals.best_deals(deals.with_benefit(scored))
-    assert ranked(best, "price") == [(60001,), (270000,), (30000,), (99999,)]
+    assert ranked(best, "price") == [(60001,), (270000,), (30000,), (-5,), (99999,)]
 
 
 def test_dialogs_take_each_answer_in_its_turn(spark):

@@ -11,11 +11,14 @@ from pricetrail.functions.clock import micros, shifted
 from pricetrail.operators.history import product_timeline
 from pricetrail.operators.offers import OBSERVATION_ORDER, priced
 from pricetrail.plans.ranking import top
-from pricetrail.plans.timeline import Timeline, previous, running_min
+from pricetrail.plans.scratch import materialize, materialize_measured
+from pricetrail.plans.timeline import Timeline, min_before, previous, running_min
 
 DISCOUNTS_SHOWN = 5
 RECENT = timedelta(days=30)
 
+_SHOWN = ("product_id", "obs_id", "product_name", "old_price", "current_price", "discount", "link")
+
 
 def price_drops(observations: DataFrame, timeline: Timeline | None = None) -> DataFrame:
     """Every observation priced below the one just before it, by default per product.
@@ -34,15 +37,46 @@ def price_drops(observations: DataFrame, timeline: Timeline | None = None) -> Da
     )
 
 
+def _catalogued_drops(products: DataFrame, history: DataFrame) -> DataFrame:
+    timeline = product_timeline(history)
+    return timeline.hot.join(price_drops(history, timeline), products, ["obs_id"])
+
+
+def _largest_first() -> list[Column | str]:
+    return [-F.col("discount"), "product_id", "obs_id"]
+
+
 def top_discounts(
     products: DataFrame, history: DataFrame, limit: int = DISCOUNTS_SHOWN
 ) -> DataFrame:
     """The largest drops that catalog products ever had; a product may appear several times."""
-    timeline = product_timeline(history)
-    drops = timeline.hot.join(price_drops(history, timeline), products, ["obs_id"]).select(
-        "product_id", "obs_id", "product_name", "old_price", "current_price", "discount", "link"
-    )
-    return top(drops, [-F.col("discount"), "product_id", "obs_id"], limit)
+    return top(_catalogued_drops(products, history).select(*_SHOWN), _largest_first(), limit)
+
+
+def top_discounts_over_time(
+    products: DataFrame, history: DataFrame, limit: int = DISCOUNTS_SHOWN
+) -> DataFrame:
+    """The array of the ``largest`` drops so far, after each observation that may have changed it.
+
+    A drop never gets there if each of ``limit`` lots had a larger one before. The few others run
+    through the places in turn: each place keeps the best it has met and hands on the loser.
+    """
+    entry = F.struct(F.struct(*_largest_first()).alias("order"), F.struct(*_SHOWN).alias("drop"))
+    drops = _catalogued_drops(products, history)
+    drops = materialize(drops.select(F.lit(0).alias("all"), *OBSERVATION_ORDER, entry.alias("entry")))
+    entry, order, lot = F.col("entry"), F.col("entry.order"), F.pmod(F.xxhash64("obs_id"), limit)
+    rivals = {f"rival_{n}": running_min(F.when(lot == n, order)) for n in range(limit)}
+    has_a_chance = F.exists(F.array(*rivals), lambda rival: rival.isNull() | (rival >= order))
+    scanned = Timeline(drops, ["all"], OBSERVATION_ORDER).scan(drops, **rivals)
+    drops, measured = materialize_measured(scanned.where(has_a_chance).select(drops.columns))
+
+    timeline = Timeline(drops, ["all"], OBSERVATION_ORDER, measured["n_rows"])
+    holder, places = F.col("holder"), [f"place_{n}" for n in range(limit)]
+    loser = F.when(holder < entry, entry).when(entry < holder, holder)
+    for place in places:
+        drops = timeline.scan(drops, holder=min_before(entry))
+        drops = drops.withColumns({place: F.least(holder, entry), "entry": loser}).drop("holder")
+    return drops.select(*OBSERVATION_ORDER, F.array_compact(F.array(*places))["drop"].alias("largest"))
 
 
 def current_discounts(products: DataFrame, history: DataFrame) -> DataFrame:

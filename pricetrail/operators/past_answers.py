@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.functions.clock import shifted, utc_day
 from pricetrail.operators.facets import Facets, per_facet, profile, with_facet
 from pricetrail.operators.history import product_timeline
-from pricetrail.operators.offers import newest_time, priced
+from pricetrail.operators.offers import FRESH_FOR, newest_time, priced
 from pricetrail.operators.search import CHEAPEST_FIRST, OFFERS_SHOWN
 from pricetrail.plans.asof import aggregate_up_to
 from pricetrail.plans.intervals import TimeGrid
@@ -27,6 +28,29 @@ def answer_as_of(
     requests: DataFrame, products: DataFrame, history: DataFrame, limit: int = OFFERS_SHOWN
 ) -> DataFrame:
     """Each request's cheapest fitting offers at its ``requested_at``, and when they were seen."""
+    return _with_last_sighting(offers_as_of(requests, products, history, limit), history).drop("at")
+
+
+def stale_answers(requests: DataFrame, products: DataFrame, history: DataFrame) -> DataFrame:
+    """Per day: the requests, the offers shown to them, and those whose price was no longer fresh."""
+    shown = _with_last_sighting(offers_as_of(requests, products, history), history)
+    is_stale = F.col("parsed_at") < shifted("at", -FRESH_FOR)
+    answers = shown.groupBy(utc_day("at").alias("request_date")).agg(
+        F.count("*").alias("n_shown"), F.count_if(is_stale).alias("n_stale")
+    )
+    return (
+        requests.groupBy(utc_day("requested_at").alias("request_date"))
+        .agg(F.count("*").alias("n_requests"))
+        .join(answers, "request_date", "left")
+        .fillna(0, ["n_shown", "n_stale"])
+        .withColumn("stale_share", F.try_divide("n_stale", "n_shown"))
+    )
+
+
+def offers_as_of(
+    requests: DataFrame, products: DataFrame, history: DataFrame, limit: int = OFFERS_SHOWN
+) -> DataFrame:
+    """The ``rank``, ``product_id`` and ``price`` that each request was shown ``at`` its time."""
     # Requests made after the history ends all see the same prices, so they share one last tick.
     requests = materialize(
         requests.withColumn("in_history", F.col("requested_at") < newest_time(history))
@@ -43,7 +67,7 @@ def answer_as_of(
     spans = timeline.hot.join(spans, hopefuls.select("product_id", "profile"), ["start"])
     spans = _contenders(materialize(spans), grid, limit)
     spans = timeline.hot.join(spans, hopefuls.select("product_id", "facets"), ["start"])
-    return _with_last_sighting(materialize(_pick(requests, spans, grid, limit)), history)
+    return materialize(_pick(requests, spans, grid, limit))
 
 
 def _ever_cheap(matched: DataFrame, history: DataFrame, limit: int) -> DataFrame:
@@ -115,11 +139,11 @@ def _pick(requests: DataFrame, spans: DataFrame, grid: TimeGrid, limit: int) ->
 
 
 def _with_last_sighting(answers: DataFrame, history: DataFrame) -> DataFrame:
-    """Replace ``at`` by the ``parsed_at`` of the product's last price until then."""
+    """Add the ``parsed_at`` of the product's last price until ``at``."""
     sightings = (
         priced(history)
         .transform(KeyFilter(answers, ["product_id"]))
         .select("product_id", "parsed_at", F.col("parsed_at").alias("at"))
     )
     latest = running_max("parsed_at")
-    return aggregate_up_to(answers, sightings, ["product_id"], "at", parsed_at=latest).drop("at")
+    return aggregate_up_to(answers, sightings, ["product_id"], "at", parsed_at=latest)

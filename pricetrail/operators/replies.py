@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +22,21 @@ QUESTION_COLUMNS = (
     "event_id bigint, user_id bigint, ts timestamp, handler string, "
     "max_price bigint, brand string, vram string"
 )
-_LINE_COLUMNS = "status string, rank int, product_id bigint, amount bigint"
-REPLY_COLUMNS = f"event_id bigint, user_id bigint, ts timestamp, handler string, {_LINE_COLUMNS}"
+# Everything that a reply can show; each kind of reply fills the columns that it needs.
+_LINE_COLUMNS = (
+    "status string, rank int, product_id bigint, product_name string, link string, price bigint, "
+    "old_price bigint, discount bigint, total_products bigint, avg_price bigint"
+)
+_DEAL_COLUMNS = "predicted_price double, benefit double"
+PAST_REPLY_COLUMNS = f"event_id bigint, user_id bigint, handler string, {_LINE_COLUMNS}"
+REPLY_COLUMNS = f"{PAST_REPLY_COLUMNS}, {_DEAL_COLUMNS}, ts timestamp"
+
+SEARCHES = ("search", "vram")
 
-_SEARCHES = ("search", "vram")
+Line = Mapping[str, Any]
 
 
-def _search_status() -> Column:
+def search_status() -> Column:
     return F.when(F.col("max_price").isNull(), BAD_BUDGET).otherwise(
         F.when(F.col("rank") > 0, OK).otherwise(EMPTY)
     )
@@ -47,7 +55,7 @@ def answer_search_commands(interactions: DataFrame, offers: DataFrame) -> DataFr
     fitting = F.filter("shortlist", lambda offer: offer.price <= F.col("max_price"))
     answered = commands.withColumn("shortlist", shortlist).select("*", F.inline_outer(fitting))
     return answered.fillna(0, ["rank"]).select(
-        *commands.columns, _search_status().alias("status"), *cheapest.columns
+        *commands.columns, search_status().alias("status"), *cheapest.columns
     )
 
 
@@ -55,7 +63,7 @@ def questions(routed: DataFrame) -> DataFrame:
     """The events that ask the store something; searches come with their budget and facet."""
     handler = F.col("handler")
     is_guided = handler == "vram"
-    return routed.where(handler.isin(*_SEARCHES, "discounts", "stats", "ai")).select(
+    return routed.where(handler.isin(*SEARCHES, "discounts", "stats", "ai")).select(
         "event_id",
         "user_id",
         "ts",
@@ -66,19 +74,21 @@ def questions(routed: DataFrame) -> DataFrame:
     )
 
 
-class Line(NamedTuple):
-    """One row of a reply."""
-
-    status: str
-    rank: int = 0
-    product_id: int | None = None
-    amount: int | None = None
+def notice(status: str, **shown: Any) -> list[Line]:
+    """A reply of one row that lists nothing."""
+    return [{"status": status, "rank": 0, **shown}]
 
 
-def ranking_lines(ranked: DataFrame, amount: Column | str) -> list[Line]:
+def ranking_lines(ranked: DataFrame) -> list[Line]:
     """The reply that lists a top-k report."""
-    lines = [Line(OK, *row) for row in ranked.select("rank", "product_id", amount).collect()]
-    return lines or [Line(EMPTY)]
+    return [{"status": OK, **row.asDict()} for row in ranked.collect()] or notice(EMPTY)
+
+
+def in_brief(replies: DataFrame) -> DataFrame:
+    """Replies reduced to the product and the one ``amount`` that each row is about."""
+    amount = F.coalesce(F.round("benefit").cast("bigint"), "discount", "price", "avg_price")
+    brief = ["event_id", "user_id", "handler", "status", "rank", "product_id"]
+    return replies.select(*brief, amount.alias("amount"))
 
 
 class Answers:
@@ -91,26 +101,22 @@ class Answers:
 
     def __init__(self, offers: DataFrame, fixed: Mapping[str, Sequence[Line]]):
         self._offers = offers
-        self._fixed = {name: [line._asdict() for line in lines] for name, lines in fixed.items()}
+        self._fixed = dict(fixed)
         self._facets = small_table(offers.sparkSession, [], "brand string, vram string")
         self._shortlisted = offers.select(*OFFER_COLUMNS).limit(0)
 
     def reply_to(self, asked: DataFrame) -> DataFrame:
         """The rows of the reply to every question."""
         header = ["event_id", "user_id", "ts", "handler"]
-        is_search = F.col("handler").isin(*_SEARCHES)
+        is_search = F.col("handler").isin(*SEARCHES)
         searches = asked.where(is_search).withColumn("request_id", F.col("event_id"))
         self._extend_shortlists(searches)
-        found = answer(searches, self._shortlisted, keep_unanswered=True).select(
-            *header,
-            _search_status().alias("status"),
-            "rank",
-            "product_id",
-            F.col("price").alias("amount"),
-        )
-        by_handler = constant(self._fixed, f"map<string, array<struct<{_LINE_COLUMNS}>>>")
+        found = answer(searches, self._shortlisted, keep_unanswered=True)
+        found = found.select(*header, search_status().alias("status"), "rank", *OFFER_COLUMNS)
+        line = f"struct<{_LINE_COLUMNS}, {_DEAL_COLUMNS}>"
+        by_handler = constant(self._fixed, f"map<string, array<{line}>>")
         others = asked.where(~is_search).select(*header, F.inline(by_handler[F.col("handler")]))
-        return found.unionByName(others)
+        return others.unionByName(found, allowMissingColumns=True)
 
     def _extend_shortlists(self, searches: DataFrame) -> None:
         new = materialize(searches.select(self._facets.columns).distinct().subtract(self._facets))

@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.jobs.chat import replay_replies
 from pricetrail.operators import dialogs, engagement, replies, requests
 from pricetrail.operators.offers import latest_offers
-from pricetrail.plans.scratch import materialize
+from pricetrail.plans.scratch import materialize, new_folder
 from pricetrail.queries import dialect as sql
+from pricetrail.queries.history import PRICE_DROPS_SQL
 from pricetrail.queries.market import LATEST_OFFERS_SQL
 from pricetrail.sources.store import Store
 from pricetrail.sources.tables import INTERACTIONS
 
 
-def _routed(spark: SparkSession, folder: str) -> DataFrame:
-    return dialogs.route(INTERACTIONS.read_in(spark, folder))
+def _routed(spark: SparkSession, folder: str, steps_only: bool = False) -> DataFrame:
+    return dialogs.route(INTERACTIONS.read_in(spark, folder), steps_only)
 
 
 def route_interactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +65,7 @@ EVENT_HANDLERS_SQL = f"SELECT event_id, user_id, state_before, handler FROM ({_R
 
 def completed_requests(spark: SparkSession, folder: str) -> DataFrame:
     """One search request for every dialog that went from its start to the choice of memory."""
-    return dialogs.completed_requests(_routed(spark, folder))
+    return dialogs.completed_requests(_routed(spark, folder, steps_only=True))
 
 
 COMPLETED_REQUESTS_SQL = f"""
@@ -114,6 +116,48 @@ QUALIFY rank <= 3
 """
 
 
+def replay_chat_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every search, discount and statistics reply in full, from the prices known at its time."""
+    return replay_replies(spark, INTERACTIONS.path_in(folder), folder, new_folder(spark, "replies"))
+
+
+PAST_REPLIES_SQL = f"""
+WITH asked AS (
+    SELECT event_id, e.user_id, handler, ts, coalesce(brand, '') AS brand,
+           coalesce(vram, '') AS vram,
+           coalesce(max_price, CASE WHEN handler = 'search' AND len(words) = 2
+                                    THEN {sql.whole_number("words[2]")} END) AS budget
+    FROM ({_ROUTED_SQL}) e LEFT JOIN ({COMPLETED_REQUESTS_SQL}) ON request_id = event_id
+    WHERE handler IN ('search', 'vram', 'discounts', 'stats')
+), lines AS (
+    SELECT event_id,
+           row_number() OVER (PARTITION BY event_id ORDER BY price, m.product_id) AS rank,
+           m.product_id, product_name, link, price, NULL AS old_price, NULL AS discount
+    FROM (FROM asked r JOIN products ON {sql.matches("product_name", "r")}) m
+    ASOF JOIN (
+        SELECT product_id, parsed_at, arg_max(price, obs_id) AS price FROM {sql.PRICES} GROUP BY ALL
+    ) h ON m.product_id = h.product_id AND ts >= parsed_at
+    WHERE price <= budget QUALIFY rank <= 3
+    UNION ALL
+    SELECT event_id,
+           row_number() OVER (PARTITION BY event_id ORDER BY -discount, product_id, obs_id) AS rank,
+           product_id, product_name, link, current_price, old_price, discount
+    FROM ({PRICE_DROPS_SQL}) JOIN products USING (product_id) JOIN asked ON ts >= parsed_at
+    WHERE handler = 'discounts' QUALIFY rank <= 5
+), means AS (
+    SELECT event_id, (SELECT count(*) FROM products) AS total_products,
+           ((2 * sum(price) + count(price)) // (2 * count(price)))::BIGINT AS avg_price
+    FROM asked LEFT JOIN price_history ON ts >= parsed_at WHERE handler = 'stats' GROUP BY event_id
+)
+SELECT event_id, user_id, handler,
+       CASE WHEN rank > 0 OR handler = 'stats' THEN 'ok'
+            WHEN handler = 'search' AND budget IS NULL THEN 'bad_budget' ELSE 'empty' END AS status,
+       coalesce(rank, 0)::INT AS rank, product_id, product_name, link, price, old_price, discount,
+       total_products, avg_price
+FROM asked LEFT JOIN lines USING (event_id) LEFT JOIN means USING (event_id)
+"""
+
+
 def dialog_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Per day: how far users got in the guided search, and where they gave up."""
     return engagement.dialog_funnel(_routed(spark, folder))

@@ -113,6 +113,22 @@ WHERE price <= max_price QUALIFY rank <= 3
 """
 
 
+def stale_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the share of the offers shown to users whose price was over a day old."""
+    tables = Store.open(spark, folder).tables()
+    return past_answers.stale_answers(normalize_requests(spark, folder), *tables)
+
+
+STALE_ANSWERS_SQL = f"""
+SELECT {sql.day("requested_at")} AS request_date, count(DISTINCT request_id) AS n_requests,
+       count(rank) AS n_shown,
+       count(*) FILTER (parsed_at < requested_at - INTERVAL 24 HOURS) AS n_stale,
+       n_stale / nullif(n_shown, 0) AS stale_share
+FROM ({VALID_REQUESTS_SQL}) LEFT JOIN ({REQUEST_ANSWERS_AS_OF_SQL}) USING (request_id)
+GROUP BY request_date
+"""
+
+
 def price_watch_first_hit(spark: SparkSession, folder: str) -> DataFrame:
     """Every request as a standing price alert, with the first observation that triggers it."""
     tables = Store.open(spark, folder).tables()

@@ -30,6 +30,7 @@ DEFINITIONS = {
     market.peer_deals: market.PEER_DEALS_SQL,
     market.facet_match_audit: market.FACET_MATCH_AUDIT_SQL,
     market.duplicate_product_groups: market.DUPLICATE_PRODUCT_GROUPS_SQL,
+    market.merge_duplicate_products: market.MERGED_LINKS_SQL,
     market.cheaper_duplicates: market.CHEAPER_DUPLICATES_SQL,
     market.validate_store: market.STORE_FINDINGS_SQL,
     history.price_drops: history.PRICE_DROPS_SQL,
@@ -51,11 +52,13 @@ DEFINITIONS = {
     requests.unmet_demand: requests.UNMET_DEMAND_SQL,
     requests.product_demand: requests.PRODUCT_DEMAND_SQL,
     requests.answer_requests_as_of: requests.REQUEST_ANSWERS_AS_OF_SQL,
+    requests.stale_answers: requests.STALE_ANSWERS_SQL,
     requests.price_watch_first_hit: requests.PRICE_WATCH_FIRST_HIT_SQL,
     chat.route_interactions: chat.EVENT_HANDLERS_SQL,
     chat.completed_requests: chat.COMPLETED_REQUESTS_SQL,
     chat.answer_dialogs: chat.DIALOG_ANSWERS_SQL,
     chat.answer_search_commands: chat.SEARCH_COMMAND_ANSWERS_SQL,
+    chat.replay_chat_replies: chat.PAST_REPLIES_SQL,
     chat.dialog_funnel: chat.DIALOG_FUNNEL_SQL,
     chat.user_retention: chat.USER_RETENTION_SQL,
     modelling.training_set: modelling.TRAINING_SET_SQL,

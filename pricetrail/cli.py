@@ -16,19 +16,22 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pricetrail.jobs import backlog, loading, modelling, questions, upkeep
+from pricetrail.functions.titles import TitleRules
+from pricetrail.jobs import backlog, importing, loading, modelling, questions, upkeep
+from pricetrail.jobs.chat import replay_replies
 from pricetrail.models.forest import Forest, TrainedModel
 from pricetrail.models.registry import ModelNotFoundError
 from pricetrail.models.training import NoTrainingDataError
 from pricetrail.operators.search import BudgetError
 from pricetrail.session import build_session
-from pricetrail.sources.database import Database
+from pricetrail.sources.database import Database, ExportedFiles, Layout, Source
 from pricetrail.sources.ledger import ConcurrentWriteError
 from pricetrail.sources.store import Store, StoreNotFoundError
 from pricetrail.sources.tables import SchemaError
 from pricetrail.streaming import alerts, chat, scoring, summaries
 from pricetrail.streaming.loading import start_listing_ingest, start_page_collection
-from pricetrail.streaming.running import Pace
+from pricetrail.streaming.results import settle
+from pricetrail.streaming.running import Pace, await_all
 
 _USER_ERRORS = (
     BudgetError,
@@ -37,7 +40,7 @@ _USER_ERRORS = (
     NoTrainingDataError,
     SchemaError,
     StoreNotFoundError,
-    upkeep.ImportMismatchError,
+    importing.ImportMismatchError,
 )
 _QUERY_MODULES = ("collection", "market", "history", "requests", "chat", "modelling", "streams")
 
@@ -58,32 +61,27 @@ def run_query(spark: SparkSession, name: str, folder: str) -> DataFrame:
     return named_queries()[name](spark, folder)
 
 
-def import_database(spark: SparkSession, connection_file: str, store_path: str) -> Store:
-    """Import a relational catalog and price history into the store.
-
-    The JSON file holds "url" and, optionally, "properties" and "connections". That keeps passwords
-    off the command line.
-    """
-    database = Database(**json.loads(Path(connection_file).read_text()))
-    return upkeep.import_database(spark, database, store_path)
-
-
 # A command's arguments are those of its function: required ones by position, the others as options.
 COMMANDS: dict[str, Callable[..., Any]] = {
-    "import": import_database,
+    "import": importing.import_store,
+    "sync": importing.sync_store,
     "collect": loading.collect_pages,
     "ingest": loading.ingest_listings,
     "catch-up": backlog.ingest_daily_runs,
     "validate": upkeep.validate_store,
     "compact": upkeep.compact_history,
     "quarantine": upkeep.quarantine_outliers,
+    "merge-duplicates": upkeep.merge_duplicates,
     "stats": questions.market_stats,
     "search": questions.find_offers,
     "discounts": questions.top_discounts,
     "deals": questions.top_deals,
+    "deal-outcomes": questions.deal_outcomes,
+    "replay-replies": replay_replies,
     "train": modelling.train_price_model,
     "tune": modelling.tune_price_model,
     "score": modelling.score_catalog,
+    "retarget": modelling.retarget,
     "refresh": modelling.refresh,
     "stream-pages": start_page_collection,
     "stream-listings": start_listing_ingest,
@@ -98,6 +96,8 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "stream-sessions": chat.start_sessions,
     "stream-deals": scoring.start_deal_alerts,
     "stream-refresh": scoring.start_model_refresh,
+    "serve": chat.start_live_market,
+    "settle": settle,
     "query": run_query,
 }
 
@@ -107,8 +107,28 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _names(text: str) -> tuple[str, ...]:
+    return tuple(name for name in map(str.strip, text.split(",")) if name)
+
+
+def _source(path: str) -> Source:
+    """A folder of exported tables, or a JSON file with a database's "url" and "properties".
+
+    The file keeps passwords off the command line.
+    """
+    if path.endswith(".json"):
+        return Database(**json.loads(Path(path).read_text()))
+    return ExportedFiles(path)
+
+
 _CONVERTERS = {
+    "source": _source,
     "as_of": _instant,
+    "complete_before": _instant,
+    "brands": _names,
+    "series": _names,
+    "cap": float,
+    "lateness_hours": float,
     "limit": int,
     "max_price": int,
     "retrain_after": int,
@@ -118,7 +138,7 @@ _CONVERTERS = {
     "seed": int,
 }
 # Parameters that are settings objects; each of their fields becomes an option.
-_SETTINGS = {"pace": Pace, "forest": Forest}
+_SETTINGS = {"pace": Pace, "forest": Forest, "rules": TitleRules, "layout": Layout}
 
 
 def _add_arguments(parser: argparse.ArgumentParser, function: Callable[..., Any]) -> None:
@@ -133,7 +153,8 @@ def _add_arguments(parser: argparse.ArgumentParser, function: Callable[..., Any]
                 help="default: %(default)r",
             )
         elif name != "spark":
-            parser.add_argument(name, choices=sorted(named_queries()) if name == "name" else None)
+            choices = sorted(named_queries()) if name == "name" else None
+            parser.add_argument(name, type=_CONVERTERS.get(name, str), choices=choices)
 
 
 def _call(function: Callable[..., Any], given: dict[str, Any]) -> Any:
@@ -172,6 +193,8 @@ def _deliver(result: Any, options: argparse.Namespace) -> None:
             _deliver(result.deals, options)
         case StreamingQuery():
             result.awaitTermination()
+        case [StreamingQuery(), *_]:
+            await_all(result)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

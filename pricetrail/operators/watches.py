@@ -97,5 +97,5 @@ def following_hits(
         .agg(F.sum("n_hits").alias("n_hits"), F.min("best")["obs_id"].alias("obs_id"))
     )
     return lookup(hits, sightings, ["obs_id"], ["request_id"]).select(
-        "request_id", "requested_at", "n_hits", "obs_id", "link", "price"
+        "request_id", "requested_at", "n_hits", "obs_id", "link", "price", "parsed_at"
     )

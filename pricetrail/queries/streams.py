@@ -1,10 +1,14 @@
-"""The streaming jobs, each run over the files of a data folder until it has caught up."""
+"""The streaming jobs, each run over the files of a data folder until it has caught up.
+
+That is the end of their input, so the results that were still provisional are then made final.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.jobs.modelling import refit_price_model
+from pricetrail.operators.replies import in_brief
 from pricetrail.plans.scratch import new_folder
 from pricetrail.queries import dialect as sql
 from pricetrail.queries.chat import (
@@ -26,7 +30,7 @@ from pricetrail.sources.tables import (
     RAW_REQUESTS,
 )
 from pricetrail.streaming import alerts, chat, loading, scoring, summaries
-from pricetrail.streaming.replay import Replay
+from pricetrail.streaming.results import settle
 
 
 def collect_pages_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,6 +73,7 @@ def stream_ingest_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Live hourly counts of the listings found, saved and priced per search."""
     output = new_folder(spark, "hourly-listings")
     summaries.start_hourly_listings(spark, LISTINGS.path_in(folder), output).awaitTermination()
+    settle(spark, output)
     return summaries.read_hourly_listings(spark, output)
 
 
@@ -101,6 +106,7 @@ def stream_price_drops(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for every price drop in the listing feed as it arrives."""
     output = new_folder(spark, "price-drops")
     alerts.start_price_drops(spark, LISTINGS.path_in(folder), output).awaitTermination()
+    settle(spark, output)
     return alerts.read_price_drops(spark, output)
 
 
@@ -116,6 +122,7 @@ def stream_stale_offers(spark: SparkSession, folder: str) -> DataFrame:
     """A signal whenever a product goes a day without a price and so drops out of the deals."""
     output = new_folder(spark, "stale-offers")
     alerts.start_stale_offers(spark, PRICE_HISTORY.path_in(folder), output).awaitTermination()
+    settle(spark, output)
     return alerts.read_stale_offers(spark, output)
 
 
@@ -130,6 +137,7 @@ def stream_request_hits(spark: SparkSession, folder: str) -> DataFrame:
     sources = RAW_REQUESTS.path_in(folder), LISTINGS.path_in(folder)
     output = new_folder(spark, "request-hits")
     alerts.start_request_hits(spark, *sources, output).awaitTermination()
+    settle(spark, output)
     return alerts.read_request_hits(spark, output)
 
 
@@ -146,6 +154,7 @@ def stream_completed_requests(spark: SparkSession, folder: str) -> DataFrame:
     """A search request whenever a user completes the guided search."""
     output = new_folder(spark, "completed-requests")
     chat.start_completed_requests(spark, INTERACTIONS.path_in(folder), output).awaitTermination()
+    settle(spark, output)
     return chat.read_completed_requests(spark, output)
 
 
@@ -153,6 +162,7 @@ def stream_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Live chat events grouped into visits, with what was asked in each."""
     output = new_folder(spark, "sessions")
     chat.start_sessions(spark, INTERACTIONS.path_in(folder), output).awaitTermination()
+    settle(spark, output)
     return chat.read_sessions(spark, output)
 
 
@@ -176,7 +186,8 @@ def answer_chat_stream(spark: SparkSession, folder: str) -> DataFrame:
     no_model, output = new_folder(spark, "model"), new_folder(spark, "replies")
     events = INTERACTIONS.path_in(folder)
     chat.start_replies(spark, events, folder, no_model, output).awaitTermination()
-    return chat.read_replies(spark, output)
+    settle(spark, output)
+    return in_brief(chat.read_replies(spark, output))
 
 
 CHAT_REPLIES_SQL = f"""
@@ -203,15 +214,3 @@ def stream_deal_alerts(spark: SparkSession, folder: str) -> DataFrame:
     refit_price_model(spark, folder, model)
     scoring.start_deal_alerts(spark, LISTINGS.path_in(folder), model, output).awaitTermination()
     return scoring.read_appraisals(spark, output).drop("parsed_at", "model_version")
-
-
-def stream_model_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the feed in two halves through one stream that retrains between them as it scores."""
-    store, model, output = (new_folder(spark, name) for name in ("store", "model", "appraisals"))
-    Store.open_or_create(spark, store, start_from=folder)
-    replay = Replay(LISTINGS.read_in(spark, folder), "parsed_at", n_deliveries=2)
-    stream = scoring.start_model_refresh(
-        spark, replay.path, store, model, output, replay.pace, retrain_after=1
-    )
-    replay.through(stream)
-    return scoring.read_appraisals(spark, output)

@@ -6,22 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pricetrail.functions.clock import HOUR, micros
 from pricetrail.operators.discounts import price_drops
 from pricetrail.operators.history import stale_offers
 from pricetrail.operators.listings import link_timeline, saved
-from pricetrail.operators.offers import FRESH_FOR, OBSERVATION_ORDER, priced
+from pricetrail.operators.offers import FRESH_FOR, OBSERVATION_ORDER, latest_prices, priced
 from pricetrail.operators.requests import normalize
 from pricetrail.operators.watches import WATCH_FOR, following_hits
 from pricetrail.plans.ranking import last_per_key
+from pricetrail.plans.scratch import materialize
+from pricetrail.plans.skew import KeyFilter
 from pricetrail.sources.tables import LISTINGS, PRICE_HISTORY, RAW_REQUESTS, Table
-from pricetrail.streaming.revising import Revising, changelog
+from pricetrail.streaming.results import Results
+from pricetrail.streaming.revising import Accumulating, Replaying
 from pricetrail.streaming.running import Pace
 
-PRICE_DROPS = Revising(
+PRICE_DROPS = Replaying(
     events=Table(
         "prices", "obs_id bigint, link string, price bigint, parsed_at timestamp", time="parsed_at"
     ),
-    results=changelog(
+    results=Results(
         "price_drops",
         "obs_id bigint, link string, parsed_at timestamp, old_price bigint, current_price bigint, "
         "discount bigint",
@@ -42,16 +46,21 @@ def start_price_drops(
 
 
 def read_price_drops(spark: SparkSession, output_path: str) -> DataFrame:
-    return PRICE_DROPS.read(spark, output_path)
+    return PRICE_DROPS.results.read(spark, output_path)
 
 
-STALE_OFFERS = Revising(
+STALE_OFFERS = Replaying(
     events=PRICE_HISTORY,
-    results=changelog(
-        "stale_offers", f"{PRICE_HISTORY.columns}, stale_at timestamp", time="parsed_at"
+    results=Results(
+        "stale_offers",
+        f"{PRICE_HISTORY.columns}, stale_at timestamp",
+        time="parsed_at",
+        reach=micros(FRESH_FOR),
     ),
     compute=stale_offers,
-    reach=FRESH_FOR,
+    key="product_id",
+    digest=latest_prices,
+    fall_due=True,
 )
 
 
@@ -63,17 +72,40 @@ def start_stale_offers(
 
 
 def read_stale_offers(spark: SparkSession, output_path: str) -> DataFrame:
-    return STALE_OFFERS.read(spark, output_path).drop("parsed_at")
+    return STALE_OFFERS.results.read(spark, output_path).drop("parsed_at")
+
+
+def _requests(events: DataFrame) -> DataFrame:
+    return events.where("request IS NOT NULL").select("request.*", F.col("at").alias("requested_at"))
+
+
+def _listings(events: DataFrame) -> DataFrame:
+    return events.where("listing IS NOT NULL").select("listing.*", F.col("at").alias("parsed_at"))
+
+
+def _within_a_watch(logged: DataFrame, of: DataFrame, direction: int) -> DataFrame:
+    """The logged events in the hours that are at most a watch before (-1) or after (1) others."""
+    hour = F.floor(F.unix_micros("at") / micros(HOUR))
+    nearby = F.explode(F.sequence("hour", F.col("hour") + direction * (WATCH_FOR // HOUR)))
+    hours = of.select(hour.alias("hour")).distinct().select(nearby.alias("hour"))
+    return logged.withColumn("hour", hour).transform(KeyFilter(hours, ["hour"])).drop("hour")
+
 
+def _new_hits(new: DataFrame, logged: DataFrame) -> DataFrame:
+    """The hits of new listings for any request, and those of logged listings for new requests."""
+    waiting = new.union(_within_a_watch(logged, new.where("listing IS NOT NULL"), -1))
+    hits = following_hits(materialize(_requests(waiting)), _listings(new))
+    missed = materialize(_listings(_within_a_watch(logged, new.where("request IS NOT NULL"), 1)))
+    return hits if missed.isEmpty() else hits.union(following_hits(_requests(new), missed))
 
-def _hits(events: DataFrame) -> DataFrame:
-    def side(name: str, time: str) -> DataFrame:
-        return events.where(F.col(name).isNotNull()).select(f"{name}.*", F.col("at").alias(time))
 
-    return following_hits(side("request", "requested_at"), side("listing", "parsed_at"))
+def _merged_hits() -> list[Column]:
+    fields = ["price", *OBSERVATION_ORDER, "link"]
+    cheapest = F.min(F.struct(*fields))
+    return [F.sum("n_hits").alias("n_hits"), *(cheapest[name].alias(name) for name in fields)]
 
 
-REQUEST_HITS = Revising(
+REQUEST_HITS = Accumulating(
     events=Table(
         "requests_and_listings",
         "at timestamp, "
@@ -81,14 +113,17 @@ REQUEST_HITS = Revising(
         "listing struct<obs_id: bigint, product_name: string, link: string, price: bigint>",
         time="at",
     ),
-    results=changelog(
+    results=Results(
         "request_hits",
         "request_id bigint, requested_at timestamp, n_hits bigint, obs_id bigint, link string, "
-        "price bigint",
+        "price bigint, parsed_at timestamp",
         time="requested_at",
+        reach=micros(WATCH_FOR),
     ),
-    compute=_hits,
-    reach=WATCH_FOR,
+    compute=lambda events: following_hits(_requests(events), _listings(events)),
+    gain=_new_hits,
+    key=("request_id", "requested_at"),
+    merge=_merged_hits,
 )
 
 
@@ -109,4 +144,4 @@ def start_request_hits(
 
 
 def read_request_hits(spark: SparkSession, output_path: str) -> DataFrame:
-    return REQUEST_HITS.read(spark, output_path).drop("requested_at")
+    return REQUEST_HITS.results.read(spark, output_path).drop("requested_at", "parsed_at")

@@ -9,22 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricetrail.jobs.questions import top_deals
+from pricetrail.functions.clock import micros
+from pricetrail.jobs.questions import appraise
+from pricetrail.models.registry import NewestModel
 from pricetrail.operators import dialogs, engagement, replies
+from pricetrail.operators.deals import best_deals
 from pricetrail.operators.discounts import top_discounts
 from pricetrail.operators.offers import latest_offers, market_stats
 from pricetrail.plans.ranking import last_per_key
 from pricetrail.sources.ledger import Ledger, Part
 from pricetrail.sources.store import Store
 from pricetrail.sources.tables import INTERACTIONS, Table
-from pricetrail.streaming.revising import Revising, changelog, standing
+from pricetrail.streaming.loading import start_listing_ingest
+from pricetrail.streaming.results import Results, signed
+from pricetrail.streaming.revising import Replaying
 from pricetrail.streaming.running import Pace, checkpoint_in
 
 log = logging.getLogger(__name__)
 
-COMPLETED_REQUESTS = Revising(
+COMPLETED_REQUESTS = Replaying(
     events=Table("signals", dialogs.SIGNAL_COLUMNS, time="ts"),
-    results=changelog(
+    results=Results(
         "completed_requests",
         "request_id bigint, user_id bigint, completed_at timestamp, max_price bigint, "
         "brand string, vram string",
@@ -45,60 +50,65 @@ def start_completed_requests(
 
 
 def read_completed_requests(spark: SparkSession, output_path: str) -> DataFrame:
-    return COMPLETED_REQUESTS.read(spark, output_path)
+    return COMPLETED_REQUESTS.results.read(spark, output_path)
 
 
 QUESTIONS = replace(
     COMPLETED_REQUESTS,
-    results=changelog("questions", replies.QUESTION_COLUMNS, time="ts"),
+    results=Results("questions", replies.QUESTION_COLUMNS, time="ts"),
     compute=lambda signals: replies.questions(dialogs.follow(signals)),
 )
-REPLIES = changelog("replies", replies.REPLY_COLUMNS, time="ts")
+REPLIES = Results("replies", f"{replies.REPLY_COLUMNS}, store_version int", time="ts")
 
 
 class _Desk:
     """Replies to questions from the store and the model, read anew only when either has changed."""
 
-    def __init__(self, store_path: str, model_path: str, replies_path: str):
-        self._store_path = store_path
-        self._model_path = model_path
-        self._replies_path = replies_path
-        self._versions: tuple[int, int] | None = None
+    def __init__(self, store_path: str, model_path: str, replies_path: str, pace: Pace):
+        self._store_path, self._replies_path, self._pace = store_path, replies_path, pace
+        self._model = NewestModel(model_path)
+        self._versions: tuple[int, int | None] | None = None
         self._answers: replies.Answers | None = None
 
     def serve(self, batch: DataFrame, _: int) -> None:
         ledger = Ledger(batch.sparkSession, self._replies_path)
-        QUESTIONS.apply(ledger, batch, lambda changes: [self._write_replies(ledger, changes)])
-        ledger.tidy(REPLIES)
+        QUESTIONS.apply(ledger, batch, self._write_replies)
+        if ledger.parts(QUESTIONS.events.name):
+            REPLIES.settle(ledger, self._pace.mark(QUESTIONS.clock(ledger)))
 
-    def _write_replies(self, ledger: Ledger, changes: Part) -> Part:
+    def _write_replies(self, ledger: Ledger, changes: DataFrame) -> list[Part]:
         """Answer new questions; withdraw the replies to those that a late event has overturned."""
-        questions = ledger.read_parts(QUESTIONS.results, [changes])
-        given = self._current_answers(ledger.spark).reply_to(questions.where("change > 0"))
-        withdrawn = standing(ledger, REPLIES, changes.first_time).join(
-            questions.where("change < 0").select("event_id", "change"), "event_id"
-        )
-        return ledger.write(REPLIES, given.withColumn("change", F.lit(1)).unionByName(withdrawn))
-
-    def _current_answers(self, spark: SparkSession) -> replies.Answers:
-        store = Store.open(spark, self._store_path)
-        model_version = Ledger(spark, self._model_path).version
-        if self._versions == (store.version, model_version):
+        asked = ledger.write(QUESTIONS.results.provisional, changes)
+        if not asked.n_rows:
+            return []
+        questions = ledger.read_parts(QUESTIONS.results.provisional, [asked])
+        store = Store.open(ledger.spark, self._store_path)
+        given = self._answers_from(store).reply_to(questions.where("change > 0"))
+        given = signed(given.withColumn("store_version", F.lit(store.version)), 1)
+        overturned = questions.where("change < 0").select("event_id", "change")
+        if not overturned.isEmpty():
+            standing = REPLIES.standing(ledger, asked.first_time)
+            given = given.unionByName(standing.join(overturned, "event_id"))
+        return [asked, *REPLIES.write(ledger, given)]
+
+    def _answers_from(self, store: Store) -> replies.Answers:
+        model = self._model.get(store.spark)
+        versions = (store.version, model and model.version)
+        if versions == self._versions:
             return self._answers
-        if model_version:
-            deals = top_deals(spark, self._store_path, self._model_path)
-            deal_lines = replies.ranking_lines(deals, F.round("benefit").cast("bigint"))
+        if model:
+            deal_lines = replies.ranking_lines(best_deals(appraise(store, model)))
         else:
-            log.warning("no model at %s: the deals question stays unanswered", self._model_path)
-            deal_lines = [replies.Line(replies.NO_MODEL)]
+            log.warning("no model at %s: the deals question stays unanswered", self._model.path)
+            deal_lines = replies.notice(replies.NO_MODEL)
         tables = store.tables()
+        drops = top_discounts(*tables).withColumnRenamed("current_price", "price")
         fixed = {
-            "stats": [replies.Line(replies.OK, amount=market_stats(*tables).first().avg_price)],
-            "discounts": replies.ranking_lines(top_discounts(*tables), "discount"),
+            "stats": replies.notice(replies.OK, **market_stats(*tables).first().asDict()),
+            "discounts": replies.ranking_lines(drops),
             "ai": deal_lines,
         }
-        self._answers = replies.Answers(latest_offers(*tables), fixed)
-        self._versions = (store.version, model_version)
+        self._answers, self._versions = replies.Answers(latest_offers(*tables), fixed), versions
         return self._answers
 
 
@@ -115,21 +125,43 @@ def start_replies(
     A missing model disables only the deals, and only until one is saved.
     """
     signals = dialogs.signals(pace.read(spark, INTERACTIONS, events_path))
-    desk = _Desk(store_path, model_path, replies_path)
+    desk = _Desk(store_path, model_path, replies_path, pace)
     return pace.for_each_batch(signals, desk.serve, checkpoint_in(replies_path, REPLIES.name))
 
 
+def start_live_market(
+    spark: SparkSession,
+    feed_path: str,
+    events_path: str,
+    store_path: str,
+    model_path: str,
+    replies_path: str,
+    pace: Pace = Pace(),
+    start_from: str | None = None,
+) -> list[StreamingQuery]:
+    """Load arriving listings while answering the chat from the store as it then stands.
+
+    A load never holds up a reply. Each batch of replies sees one whole version, which it names.
+    """
+    return pace.start_all(
+        lambda: start_listing_ingest(spark, feed_path, store_path, pace, start_from),
+        lambda: start_replies(spark, events_path, store_path, model_path, replies_path, pace),
+    )
+
+
 def read_replies(spark: SparkSession, replies_path: str) -> DataFrame:
-    return standing(Ledger(spark, replies_path), REPLIES).drop("ts")
+    """The replies with all that users are shown: titles, links, prices and counts."""
+    return REPLIES.read(spark, replies_path)
 
 
-SESSIONS = Revising(
+SESSIONS = Replaying(
     events=Table("activity", engagement.ACTIVITY_COLUMNS, time="ts"),
-    results=changelog("sessions", engagement.ACTIVITY_COLUMNS, time="last_at"),
+    results=Results(
+        "sessions", engagement.ACTIVITY_COLUMNS, "last_at", reach=micros(engagement.SESSION_GAP)
+    ),
     compute=engagement.sessions,
     key="user_id",
     digest=lambda stretches: last_per_key(engagement.sessions(stretches), ["user_id"], ["ts"]),
-    reach=engagement.SESSION_GAP,
 )
 
 
@@ -142,4 +174,4 @@ def start_sessions(
 
 
 def read_sessions(spark: SparkSession, output_path: str) -> DataFrame:
-    return SESSIONS.read(spark, output_path).drop("event_id").withColumnRenamed("ts", "started_at")
+    return SESSIONS.results.read(spark, output_path).drop("event_id").withColumnRenamed("ts", "started_at")

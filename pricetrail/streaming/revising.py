@@ -1,147 +1,176 @@
-"""Streaming results that depend on the order of events, kept exact however late events come.
+"""Streaming results that are kept exact however late events come, at a cost that follows the batch.
 
 A watermark would drop late rows, and per-key state would send a hot key to one task. Here each
-batch is appended to a log, and an ordinary batch computation is repeated from the time of the
-batch's earliest row onwards. Only the difference from what was published before is written: a
-result once with ``change`` 1, and again with -1 should a late row overturn it.
-
-The computation does not go back to the start of the log. The distant past is kept as a digest of a
-few rows per key. Only a row that is older than the digest has it rebuilt from the log.
+batch is appended to a log, and ordinary batch operators work out which results it changes. Sums
+and minima take in just the new rows. Results that depend on the order of events are recomputed,
+but only for the keys that the batch touches.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetrail.functions.clock import micros
-from pricetrail.plans.scratch import materialize_measured
+from pricetrail.plans.scratch import materialize, materialize_measured
 from pricetrail.plans.skew import KeyFilter
 from pricetrail.sources.ledger import Ledger, Part
 from pricetrail.sources.tables import Table
+from pricetrail.streaming.results import Results, net, signed
 from pricetrail.streaming.running import Pace, checkpoint_in
 
-# The digest ends between one and two of these before the rows that are arriving.
-USUAL_LATENESS = timedelta(days=4)
-
-Transform = Callable[[DataFrame], DataFrame]
-
+# The digest ends between one and two of these before most of the rows that are arriving.
+DIGEST_AFTER = timedelta(days=4)
 
-def changelog(name: str, columns: str, time: str) -> Table:
-    """A table of results that are published (``change`` 1) and perhaps withdrawn (-1)."""
-    return Table(name, f"{columns}, change bigint", time=time)
+_DIGEST_NOTE = "digest_until"
+_NO_DIGEST = -(2**62)
 
-
-def net(changes: DataFrame) -> DataFrame:
-    """Cancel publications against withdrawals."""
-    summed = changes.groupBy(changes.drop("change").columns).agg(F.sum("change").alias("change"))
-    return summed.where(F.col("change") != 0)
-
-
-def standing(ledger: Ledger, table: Table, since: int | None = None) -> DataFrame:
-    """The results of a changelog that have not been withdrawn."""
-    changes = ledger.read(table, since)
-    return (net(changes) if len(ledger.parts(table.name)) > 1 else changes).drop("change")
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
-class Revising:
-    """A batch computation, ``compute``, from distinct ``events`` to ``results``, kept up to date.
-
-    An event can affect the results whose time is at most ``reach`` before its own, or later.
-
-    With a ``key``, it affects only those of its key, and ``digest`` reduces past events to the few
-    that have the same bearing on all later ones. Without, results must not depend on events that
-    are older than they are, and may depend on how far time has advanced.
-    """
+class Revising(ABC):
+    """A batch computation, ``compute``, from distinct ``events`` to ``results``, kept up to date."""
 
     events: Table
-    results: Table
+    results: Results
     compute: Transform
-    key: str | None = None
-    digest: Transform | None = None
-    reach: timedelta = timedelta(0)
 
     def start(self, stream: DataFrame, output_path: str, pace: Pace) -> StreamingQuery:
         def handle(batch: DataFrame, _: int) -> None:
-            self.apply(Ledger(batch.sparkSession, output_path), batch)
+            ledger = Ledger(batch.sparkSession, output_path)
+            self.apply(ledger, batch, self.results.write)
+            if ledger.parts(self.events.name):
+                self.results.settle(ledger, pace.mark(self.clock(ledger)))
 
         events = stream.select(self.events.schema.names)
         return pace.for_each_batch(events, handle, checkpoint_in(output_path, self.results.name))
 
-    def read(self, spark: SparkSession, output_path: str) -> DataFrame:
-        return standing(Ledger(spark, output_path), self.results)
+    def clock(self, ledger: Ledger) -> int:
+        """The time of the newest event in the log."""
+        return max(part.last_time for part in ledger.parts(self.events.name))
 
     def apply(
-        self,
-        ledger: Ledger,
-        batch: DataFrame,
-        follow_up: Callable[[Part], Sequence[Part]] | None = None,
+        self, ledger: Ledger, batch: DataFrame, publish: Callable[[Ledger, DataFrame], Sequence[Part]]
     ) -> None:
-        """Commit a batch and its consequences together. A batch seen before changes nothing.
-
-        ``follow_up`` may write more parts, given the changes, for the same commit.
-        """
+        """Commit a batch together with the parts that ``publish`` its changes; a repeat has none."""
         arrived = ledger.write(self.events, self._unseen(ledger, batch))
         if not arrived.n_rows:
             return
-        written = ledger.write(self.results, self._changes(ledger, arrived))
-        more = follow_up(written) if follow_up and written.n_rows else []
-        ledger.commit(add=[arrived, written, *more])
-        ledger.tidy(self.events, self.results)
+        rows = ledger.read_parts(self.events, [arrived])
+        is_first = not ledger.parts(self.events.name)
+        changes = signed(self.compute(rows), 1) if is_first else self._changes(ledger, rows, arrived)
+        ledger.commit(add=[arrived, *publish(ledger, changes)])
+        ledger.tidy(self.events, self.results.provisional)
+        if not is_first:
+            self._prepare_for_more(ledger, rows)
+
+    @property
+    def _time(self) -> Column:
+        return F.unix_micros(self.events.time)
 
     def _unseen(self, ledger: Ledger, batch: DataFrame) -> DataFrame:
         """Repeats are equal in time too, so the log before the batch need not be read."""
         batch = batch.distinct()
         if not ledger.parts(self.events.name):
             return batch
-        batch, measured = materialize_measured(batch, first=F.min(F.unix_micros(self.events.time)))
-        if not measured["n_rows"]:
+        batch, measured = materialize_measured(batch, first=F.min(self._time))
+        if not measured["n_rows"] or measured["first"] > self.clock(ledger):
             return batch
-        return batch.subtract(ledger.read(self.events, measured["first"]))
+        logged = ledger.read(self.events, measured["first"])
+        return batch.subtract(logged.transform(KeyFilter(batch, batch.columns)))
 
-    def _changes(self, ledger: Ledger, arrived: Part) -> DataFrame:
-        """The results to publish and to withdraw because of the rows that have just arrived."""
-        rows = ledger.read_parts(self.events, [arrived])
-        logged = ledger.parts(self.events.name)
-        if not logged:
-            return self.compute(rows).withColumn("change", F.lit(1).cast("bigint"))
-        if self.key:
-            since = arrived.first_time - micros(self.reach)
-            of_touched_keys = KeyFilter(rows, [self.key])
-            past = of_touched_keys(self._past(ledger, arrived.first_time))
-            published = of_touched_keys(ledger.read(self.results, since))
-        else:
-            clock = max(part.last_time for part in logged)
-            since = min(arrived.first_time, clock) - micros(self.reach)
-            past, published = ledger.read(self.events, since), ledger.read(self.results, since)
-        return self._difference(rows.unionByName(past), published, since)
-
-    def _difference(self, events: DataFrame, published: DataFrame, since: int) -> DataFrame:
-        due = self.compute(events).where(F.unix_micros(self.results.time) >= since)
-        undone = published.withColumn("change", -F.col("change"))
-        return net(due.withColumn("change", F.lit(1)).unionByName(undone))
-
-    def _past(self, ledger: Ledger, earliest: int) -> DataFrame:
-        """Rows that stand for the whole log, and are the log itself from ``earliest`` onwards."""
-        digest = Table("digest", self.events.columns)
-
-        def digest_and_rest() -> DataFrame:
-            rest = ledger.read(self.events, ledger.notes.get("digest_until"))
-            return rest.unionByName(ledger.read(digest))
-
-        until = ledger.notes.get("digest_until")
-        if until is None or until > earliest:
-            ledger.commit(clear=[digest], notes={"digest_until": None})
-            until = min(part.first_time for part in ledger.parts(self.events.name))
-        due_until = earliest - micros(USUAL_LATENESS)
-        if due_until - until >= micros(USUAL_LATENESS):
-            settled = digest_and_rest().where(F.unix_micros(self.events.time) < due_until)
-            part = ledger.write(digest, self.digest(settled))
-            ledger.commit(replace=[part], notes={"digest_until": due_until})
-        return digest_and_rest()
+    @abstractmethod
+    def _changes(self, ledger: Ledger, rows: DataFrame, arrived: Part) -> DataFrame:
+        """The results to publish and to withdraw because of rows that are not yet in the log."""
+
+    def _prepare_for_more(self, ledger: Ledger, rows: DataFrame) -> None:
+        """Upkeep after the rows have been committed."""
+
+
+@dataclass(frozen=True)
+class Accumulating(Revising):
+    """Results that add up. ``gain`` tells what new events contribute, given the logged ones.
+
+    ``merge`` aggregates the contributions that have the same ``key``.
+    """
+
+    gain: Callable[[DataFrame, DataFrame], DataFrame]
+    key: tuple[str, ...]
+    merge: Callable[[], list[Column]]
+
+    def _changes(self, ledger: Ledger, rows: DataFrame, arrived: Part) -> DataFrame:
+        since = arrived.first_time - self.results.reach
+        gained = materialize(self.gain(rows, ledger.read(self.events, since)))
+        published = ledger.read(self.results.provisional, since)
+        old = net(published.transform(KeyFilter(gained, self.key))).drop("change")
+        new = old.unionByName(gained).groupBy(*self.key).agg(*self.merge())
+        return net(signed(new, 1).unionByName(signed(old, -1)))
+
+
+@dataclass(frozen=True)
+class Replaying(Revising):
+    """Results that depend on the order of the events of their ``key``.
+
+    ``digest`` reduces past events to the few that have the same bearing on all later ones. A key is
+    replayed from its digest, or from the start of the log if it gets a row that is older than that.
+    If results also ``fall_due`` as time passes, ``compute`` gets a row that holds only the time.
+    """
+
+    key: str
+    digest: Transform
+    fall_due: bool = False
+
+    @property
+    def _digested(self) -> Table:
+        return Table("digest", self.events.columns)
+
+    def _changes(self, ledger: Ledger, rows: DataFrame, arrived: Part) -> DataFrame:
+        reach, until = self.results.reach, ledger.notes.get(_DIGEST_NOTE, _NO_DIGEST)
+        causes, events = rows.select(self.key, self._time.alias("at")), rows
+        if self.fall_due:
+            before, now = self.clock(ledger), max(self.clock(ledger), arrived.last_time)
+            lapsed = ledger.read(self.events, before - reach).where(self._time < now - reach)
+            causes = causes.union(lapsed.select(self.key, self._time + reach))
+            tick = ledger.spark.range(now, now + 1).select(F.timestamp_micros("id"))
+            events = rows.unionByName(tick.toDF(self.events.time), allowMissingColumns=True)
+        first_recent = causes.where(F.col("at") >= until).agg(F.min("at")).first()[0]
+        since = (until if first_recent is None else first_recent) - reach
+
+        touched, digest = KeyFilter(causes, [self.key]), ledger.read(self._digested)
+        overdue = None
+        if arrived.first_time < until:
+            overdue = KeyFilter(rows.where(self._time < until), [self.key])
+            distant = materialize(overdue(ledger.read(self.events).where(self._time < until)))
+            # Should the batch fail from here on, it comes again and rebuilds the same keys.
+            rebuilt = self.digest(distant.unionByName(rows.where(self._time < until)))
+            digest = overdue.dropped(digest)
+            ledger.commit(replace=[ledger.write(self._digested, digest.unionByName(rebuilt))])
+            digest = digest.unionByName(distant)
+        past = touched(ledger.read(self.events, until).unionByName(digest))
+        due = signed(self.compute(materialize(events.unionByName(past))), 1)
+
+        earliest = min(since, arrived.first_time - reach)
+        published = touched(ledger.read(self.results.provisional, earliest))
+        difference = due.unionByName(published.withColumn("change", -F.col("change")))
+        time = F.unix_micros(self.results.time)
+        affected = difference.where(time >= since)
+        if overdue:
+            affected = affected.union(overdue(difference.where(time.between(earliest, since - 1))))
+        return net(affected)
+
+    def _prepare_for_more(self, ledger: Ledger, rows: DataFrame) -> None:
+        """Move the digest on. It follows the batch's median time, which stray rows do not shift."""
+        until = ledger.notes.get(_DIGEST_NOTE, _NO_DIGEST)
+        due = rows.agg(F.percentile_approx(self._time, 0.5)).first()[0] - micros(DIGEST_AFTER)
+        start = min(part.first_time for part in ledger.parts(self.events.name))
+        if due - max(start, until) >= micros(DIGEST_AFTER):
+            passed = ledger.read(self.events, until).where(self._time < due)
+            digest = self.digest(passed.unionByName(ledger.read(self._digested)))
+            ledger.commit(replace=[ledger.write(self._digested, digest)], notes={_DIGEST_NOTE: due})

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pricetrail.functions.clock import micros
 from pricetrail.session import using_settings
 from pricetrail.sources.tables import Table
 
@@ -26,10 +28,18 @@ class Pace:
 
     With an ``interval`` such as "1 minute" it keeps polling. Without one it works off the files
     that are there and stops; starting it again continues from where it was.
+
+    Input counts as complete up to ``lateness_hours`` before its newest row. Results that lie
+    further back are final, and a row that is later still leads to a correction.
     """
 
     interval: str | None = None
     files_per_batch: int = 10_000
+    lateness_hours: float = 96
+
+    def mark(self, newest: int) -> int:
+        """The completeness mark in microseconds, given the time of the newest row."""
+        return newest - micros(timedelta(hours=self.lateness_hours))
 
     def read(self, spark: SparkSession, table: Table, path: str) -> DataFrame:
         return table.stream(spark, path, self.files_per_batch)
@@ -47,6 +57,22 @@ class Pace:
         with using_settings(stream.sparkSession, _STATE_SETTINGS):
             return writer.option("checkpointLocation", checkpoint).start()
 
+    def start_all(self, *starts: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
+        """Start streams that work together: side by side if they keep polling, else in turn."""
+        queries = []
+        for start in starts:
+            if queries and not self.interval:
+                queries[-1].awaitTermination()
+            queries.append(start())
+        return queries
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all the streams have stopped, or raise as soon as one of them fails."""
+    running = list(queries)
+    while running:
+        running = [query for query in running if not query.awaitTermination(1)]
+
 
 def checkpoint_in(output_path: str, name: str) -> str:
     return f"{output_path}/_checkpoints/{name}"

@@ -1,10 +1,9 @@
-"""Scoring listings with the fair-price model as they arrive."""
+"""Scoring listings with the fair-price model as they arrive, and retraining it meanwhile."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,17 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 from pricetrail.functions.titles import with_title_features
 from pricetrail.jobs.loading import load_listings
 from pricetrail.models.forest import Forest, score
-from pricetrail.models.registry import load_model, save_model
-from pricetrail.models.training import training_set
+from pricetrail.models.registry import NewestModel, SavedModel, load_model, save_model, saved_rules
+from pricetrail.models.training import NoTrainingDataError, training_set
 from pricetrail.operators.deals import is_deal, with_benefit
 from pricetrail.operators.listings import saved
 from pricetrail.operators.offers import priced
 from pricetrail.plans.scratch import materialize
 from pricetrail.sources.ledger import Ledger
 from pricetrail.sources.store import Store
-from pricetrail.sources.tables import LISTINGS, Table
+from pricetrail.sources.tables import LISTINGS, PRICE_HISTORY, Table
 from pricetrail.streaming.running import Pace, checkpoint_in
 
+log = logging.getLogger(__name__)
+
 APPRAISALS = Table(
     "appraisals",
     "obs_id bigint, link string, parsed_at timestamp, price bigint, predicted_price double, "
@@ -31,34 +32,34 @@ APPRAISALS = Table(
 )
 
 
-def _new_prices(listings: DataFrame, output: Ledger) -> DataFrame:
-    """The priced listings that have not been appraised yet, each once, with their title features.
+def _appraise(listings: DataFrame, model: SavedModel | None, output: Ledger) -> None:
+    """Record each priced listing once. Without a model, it gets version 0 and no fair price.
 
     Repeats are equal in time too, so appraisals older than the batch need not be read.
     """
-    prices = with_title_features(priced(saved(listings))).drop("product_name").distinct()
+    prices = priced(saved(listings))
+    if model:
+        prices = with_title_features(prices, rules=model.rules)
+    prices = prices.drop("product_name").distinct()
     if output.parts(APPRAISALS.name):
         earliest = listings.agg(F.min(F.unix_micros("parsed_at"))).first()[0]
         prices = prices.join(output.read(APPRAISALS, earliest), "obs_id", "anti")
-    return materialize(prices)
-
-
-def _appraise(prices: DataFrame, model: PipelineModel, version: int, output: Ledger) -> None:
-    verdicts = {"is_deal": is_deal(), "model_version": F.lit(version)}
-    appraised = with_benefit(score(prices, model)).withColumns(verdicts)
-    output.add(APPRAISALS, appraised)
+    if model:
+        scored = score(materialize(prices), model.pipeline)
+    else:
+        scored = prices.withColumn("predicted_price", F.lit(None).cast("double"))
+    verdicts = {"is_deal": is_deal(), "model_version": F.lit(model.version if model else 0)}
+    output.add(APPRAISALS, with_benefit(scored).withColumns(verdicts))
 
 
 def start_deal_alerts(
     spark: SparkSession, feed_path: str, model_path: str, output_path: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Appraise every priced listing once, by its own title, with the model that is saved now."""
-    version = Ledger(spark, model_path).version
-    model = load_model(spark, model_path, version)
+    model = load_model(spark, model_path)
 
     def handle(batch: DataFrame, _: int) -> None:
-        output = Ledger(batch.sparkSession, output_path)
-        _appraise(_new_prices(batch, output), model, version, output)
+        _appraise(batch, model, Ledger(batch.sparkSession, output_path))
 
     listings = pace.read(spark, LISTINGS, feed_path)
     return pace.for_each_batch(listings, handle, checkpoint_in(output_path, APPRAISALS.name))
@@ -68,38 +69,57 @@ def read_appraisals(spark: SparkSession, output_path: str) -> DataFrame:
     return Ledger(spark, output_path).read(APPRAISALS)
 
 
-@dataclass
-class _Refresher:
-    """Loads, retrains and scores. Each step is skipped once done, so a batch can be repeated."""
-
-    store_path: str
-    model_path: str
-    output_path: str
-    retrain_after: int
-    forest: Forest
-    model: PipelineModel | None = None
-    version: int = 0
-
-    def handle(self, batch: DataFrame, _: int) -> None:
-        spark = batch.sparkSession
-        store, output = Store.open(spark, self.store_path), Ledger(spark, self.output_path)
-        load_listings(store, batch)
-        prices = _new_prices(batch, output)
-        if not prices.isEmpty():
-            self._update_model(store, sum(part.n_rows for part in output.parts(APPRAISALS.name)))
-            _appraise(prices, self.model, self.version, output)
-
-    def _update_model(self, store: Store, n_appraised: int) -> None:
-        """Retrain if it is due. Otherwise take up the saved model, whoever trained it."""
-        saved_models = Ledger(store.spark, self.model_path)
-        n_since = n_appraised - saved_models.notes.get("n_appraised", 0)
-        if not saved_models.version or n_since >= self.retrain_after:
-            self.model = self.forest.fit(training_set(*store.tables()))
-            notes = {"n_appraised": n_appraised, "holdout_mae": None}
-            self.version = save_model(store.spark, self.model, self.model_path, **notes)
-        elif saved_models.version != self.version:
-            self.version = saved_models.version
-            self.model = load_model(store.spark, self.model_path, self.version)
+def start_scoring(
+    spark: SparkSession,
+    feed_path: str,
+    store_path: str,
+    model_path: str,
+    output_path: str,
+    pace: Pace = Pace(),
+) -> StreamingQuery:
+    """Appraise each batch with the newest model, and only then load it into the store.
+
+    Models learn from the store, so no price is ever judged by a model that has seen it.
+    """
+    Store.open_or_create(spark, store_path)
+    model = NewestModel(model_path)
+
+    def handle(batch: DataFrame, _: int) -> None:
+        session = batch.sparkSession
+        _appraise(batch, model.get(session), Ledger(session, output_path))
+        load_listings(Store.open(session, store_path), batch)
+
+    listings = pace.read(spark, LISTINGS, feed_path)
+    return pace.for_each_batch(listings, handle, checkpoint_in(output_path, "scoring"))
+
+
+def start_retraining(
+    spark: SparkSession,
+    store_path: str,
+    model_path: str,
+    pace: Pace = Pace(),
+    retrain_after: int = 100_000,
+    forest: Forest = Forest(),
+) -> StreamingQuery:
+    """Follow the store's commits, and save a new model whenever it has gained enough prices."""
+
+    def handle(commits: DataFrame, _: int) -> None:
+        session = commits.sparkSession
+        store, models = Store.open(session, store_path), Ledger(session, model_path)
+        n_prices = sum(part.n_rows or 0 for part in store.parts(PRICE_HISTORY.name))
+        if models.version and abs(n_prices - models.notes.get("n_prices", 0)) < retrain_after:
+            return
+        rules = saved_rules(models)
+        try:
+            model = forest.fit(training_set(*store.tables(), rules))
+        except NoTrainingDataError:
+            log.info("%s has no priced product yet; training waits for one", store_path)
+            return
+        notes = {"n_prices": n_prices, "store_version": store.version, "holdout_mae": None}
+        save_model(session, model, model_path, rules, **notes)
+
+    commits = Store.open_or_create(spark, store_path).stream_of_commits()
+    return pace.for_each_batch(commits, handle, checkpoint_in(model_path, "retraining"))
 
 
 def start_model_refresh(
@@ -111,12 +131,13 @@ def start_model_refresh(
     pace: Pace = Pace(),
     retrain_after: int = 100_000,
     forest: Forest = Forest(),
-) -> StreamingQuery:
-    """Load and appraise arriving listings, retraining after every ``retrain_after`` prices.
+) -> list[StreamingQuery]:
+    """Appraise and load arriving listings in one stream while a second one retrains the model.
 
-    Scoring moves to each new version between two batches; every row names the version it met.
+    Scoring never waits for a fit. It moves to each new version between two batches, and every row
+    names the version that it met.
     """
-    Store.open_or_create(spark, store_path)
-    refresher = _Refresher(store_path, model_path, output_path, retrain_after, forest)
-    listings = pace.read(spark, LISTINGS, feed_path)
-    return pace.for_each_batch(listings, refresher.handle, checkpoint_in(output_path, "refresh"))
+    return pace.start_all(
+        lambda: start_scoring(spark, feed_path, store_path, model_path, output_path, pace),
+        lambda: start_retraining(spark, store_path, model_path, pace, retrain_after, forest),
+    )

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pricetrail.functions.clock import HOUR, micros
 from pricetrail.functions.prices import exact_sum
 from pricetrail.operators.collection import hourly_report
 from pricetrail.operators.listings import screen
@@ -18,7 +17,8 @@ from pricetrail.plans.scratch import materialize
 from pricetrail.sources.ledger import Ledger
 from pricetrail.sources.store import Store
 from pricetrail.sources.tables import LISTINGS, PRICE_HISTORY, Table
-from pricetrail.streaming.revising import Revising, changelog
+from pricetrail.streaming.results import Results
+from pricetrail.streaming.revising import Accumulating
 from pricetrail.streaming.running import Pace, checkpoint_in
 
 LATEST_PRICES = Table(
@@ -27,19 +27,22 @@ LATEST_PRICES = Table(
     key=("product_id",),
     newest="n_prices",
 )
-HOURLY_LISTINGS = Revising(
+HOURLY_LISTINGS = Accumulating(
     events=Table(
         "verdicts",
         "obs_id bigint, target string, verdict string, parsed_at timestamp",
         time="parsed_at",
     ),
-    results=changelog(
+    results=Results(
         "hourly_listings",
         "target string, window_start timestamp, n_listings bigint, n_saved bigint, n_priced bigint",
         time="window_start",
+        reach=micros(HOUR),
     ),
     compute=hourly_report,
-    reach=timedelta(hours=1),
+    gain=lambda new, _: hourly_report(new),
+    key=("target", "window_start"),
+    merge=lambda: [F.sum(name).alias(name) for name in ("n_listings", "n_saved", "n_priced")],
 )
 MARKET_WINDOWS = Table(
     "market_windows",
@@ -80,7 +83,7 @@ def start_hourly_listings(
 
 
 def read_hourly_listings(spark: SparkSession, output_path: str) -> DataFrame:
-    return HOURLY_LISTINGS.read(spark, output_path)
+    return HOURLY_LISTINGS.results.read(spark, output_path)
 
 
 def start_market_windows(

@@ -1,6 +1,7 @@
 """Learned models: accuracy on held-out data, no leaks into the fit, and exact reloading."""
 
 import math
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -8,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricetrail.functions.clock import WEEK, shifted
-from pricetrail.functions.titles import FEATURES
+from pricetrail.functions.titles import FEATURES, TitleRules, with_title_features
 from pricetrail.jobs import modelling, questions
 from pricetrail.models import evaluation, forecast, ranges
-from pricetrail.models.forest import Forest, score, train
+from pricetrail.models.forest import Forest, score, train, trees_of
 from pricetrail.models.registry import ModelNotFoundError, load_model
-from pricetrail.models.training import NoTrainingDataError, with_holdout
+from pricetrail.models.title_words import fit_title_words
+from pricetrail.models.training import NoTrainingDataError, with_fold, with_holdout
 from pricetrail.operators.offers import newest_time
 from pricetrail.plans.constants import small_table
 from pricetrail.plans.scratch import materialize
@@ -24,9 +26,9 @@ from pricetrail.sources.ledger import Ledger
 from pricetrail.sources.store import Store
 from pricetrail.sources.tables import LISTINGS, PRICE_HISTORY
 from pricetrail.streaming import chat, scoring
-from pricetrail.streaming.replay import Replay
+from pricetrail.streaming.running import Pace, await_all
 from tests.compare import assert_matches_sql, assert_rows, sql_rows, tuples
-from tests.samples import at, awkward_tables, write_table
+from tests.samples import at, awkward_tables, write_folder, write_table
 
 # For tests of the steps around the forest, where its accuracy is not the point.
 GROVE = Forest(n_trees=5, max_depth=6)
@@ -67,7 +69,8 @@ def test_the_holdout_is_a_fifth_everywhere_and_ignores_layout(training):
 def test_the_forest_beats_the_mean_on_held_out_products(trained):
     rows = score(trained.trial, trained.model).toPandas()
     test, mean = rows[rows.is_test], rows.price[~rows.is_test].mean()
-    assert trained.model.stages[-1].getNumTrees == 100
+    assert trees_of(trained.model).getNumTrees == 100
+    assert all(10 < tree.depth < 30 for tree in trees_of(trained.model).trees[:10])
     assert (rows.holdout_prediction.notna() == rows.is_test).all()
     assert trained.holdout_mae == pytest.approx((test.price - test.holdout_prediction).abs().mean())
     assert trained.holdout_mae < 0.4 * (test.price - mean).abs().mean()
@@ -95,6 +98,39 @@ def test_one_product_is_enough_and_none_is_reported(spark):
         train(one.limit(0), GROVE)
 
 
+def test_trees_resample_even_ten_products(spark):
+    rows = [(n, "MSI", n % 2, 8 + n, "4060", 30_000 + 1_000 * n) for n in range(10)]
+    products = small_table(spark, rows, TRAINING_COLUMNS)
+    model = Forest(n_trees=20).fit(products)
+    shapes = {tree.toDebugString.split("\n", 1)[1] for tree in trees_of(model).trees}
+    assert len(shapes) > 15
+    assert score(products, model).toPandas().predicted_price.between(30_000, 39_000).all()
+
+
+def test_a_model_reads_titles_by_the_rules_it_was_trained_with(spark, tmp_path):
+    titles = ["ЗАРНИТЕК RX 9070XT", "MSI 9070 4060", "MSI RTX 4060", "A.B", "AxB", None]
+    folder = write_folder(
+        tmp_path,
+        products=[(n, title, f"/p/{n}") for n, title in enumerate(titles)],
+        price_history=[(n, n, 1_000 * (n + 1), at()) for n in range(4)],
+    )
+    rules = TitleRules(("MSI", "Зарнитек"), ("9070", "9070XT", "4060", "A.B"))
+    scored = modelling.retarget(spark, folder, f"{folder}/model", rules, GROVE).orderBy("product_id")
+    assert tuples(scored.select("brand", "series", "reclassified", "price")) == [
+        ("Зарнитек", "9070XT", True, 1_000),
+        ("MSI", "9070", True, 2_000),
+        ("MSI", "4060", False, 3_000),
+        ("Other", "A.B", True, 4_000),
+        ("Other", "Unknown", False, None),
+        ("Other", "Unknown", False, None),
+    ]
+    fair = ["product_id", "predicted_price"]
+    appraised = questions.appraise_fresh_offers(spark, folder, f"{folder}/model")
+    assert_rows(appraised.select(fair), tuples(scored.select(fair))[:4])
+    untracked = with_title_features(Store.open(spark, folder).products(), rules=TitleRules((), ()))
+    assert tuples(untracked.select("brand", "series").distinct()) == [("Other", "Unknown")]
+
+
 def test_the_reloaded_model_scores_the_catalog_as_before(spark, medium_folder, model_path, trained):
     scored = materialize(modelling.score_catalog(spark, medium_folder, model_path))
     assert_matches_sql(scored, medium_folder, "SELECT product_id FROM products")
@@ -151,7 +187,7 @@ def test_the_cycle_can_be_repeated_and_replaces_its_model(spark, small_folder, t
     cycle = modelling.refresh(*arguments, forest=replace(GROVE, n_trees=6))
 
     assert Store.open(spark, store).version == 2
-    assert load_model(spark, model).stages[-1].getNumTrees == 6
+    assert trees_of(load_model(spark, model).pipeline).getNumTrees == 6
     assert Ledger(spark, model).notes["holdout_mae"] == cycle.trained.holdout_mae
     assert [row.rank for row in cycle.deals.orderBy("rank").collect()] == [1, 2, 3, 4, 5]
     priced = f"FROM ({LOADED_LINKS_SQL}) WHERE n_prices > 0"
@@ -181,7 +217,30 @@ def test_tuning_saves_the_depth_with_the_least_error(spark, medium_folder, tmp_p
     assert list(depths.mean_mae.first()) == pytest.approx(list(depths.mae.mean()))
     best = depths.mae.mean().idxmin()
     assert list(errors.is_best) == list(errors.max_depth == best)
-    assert load_model(spark, str(tmp_path)).stages[-1].getMaxDepth() == best
+    assert trees_of(load_model(spark, str(tmp_path)).pipeline).getMaxDepth() == best
+
+
+def test_no_fold_takes_part_in_the_fit_that_predicts_it(training, monkeypatch):
+    fit, fitted_on, predicted = Forest.fit, {}, []
+
+    def ids(rows):
+        return {row.product_id for row in rows.collect()}
+
+    def recording_fit(forest, rows):
+        model = fit(forest, rows)
+        fitted_on[model] = ids(rows)
+        return model
+
+    def checking_score(rows, model):
+        assert ids(rows) == ids(training) - fitted_on[model]
+        predicted.append(len(ids(rows)))
+        return score(rows, model)
+
+    monkeypatch.setattr(Forest, "fit", recording_fit)
+    monkeypatch.setattr(evaluation, "score", checking_score)
+    _, final = evaluation.cross_validate_depth(training, depths=[2], forest=GROVE)
+    assert sorted(predicted) == sorted(with_fold(training, 3).toPandas().fold.value_counts())
+    assert fitted_on[final] == ids(training)
 
 
 def test_the_backtest_trains_on_the_past_and_tests_on_the_next_week(spark, medium_folder):
@@ -229,10 +288,32 @@ def test_title_words_beat_the_four_features(spark, medium_folder, trained, tmp_p
     assert (rows.price - rows.predicted_price)[rows.is_test].abs().mean() < trained.holdout_mae
     strangers = [(1, "Acme", 0, 2**31 - 1, "1", 0, None), (2, "MSI", 0, 0, "4060", 0, "x y")]
     unseen = small_table(spark, strangers, f"{TRAINING_COLUMNS}, product_name string")
-    for row in load_model(spark, str(tmp_path)).transform(unseen).collect():
+    for row in load_model(spark, str(tmp_path)).pipeline.transform(unseen).collect():
         assert 0 < row.predicted_price < math.inf
 
 
+def test_held_out_prices_change_no_title_word_prediction(spark, tmp_path):
+    products = [(n, f"MSI RTX 4060 word{n % 7}", f"/p/{n}") for n in range(80)]
+
+    def predictions(name, dearer):
+        prices = [(n, n, (100 + n % 7) * (9 if n in dearer else 1), at()) for n in range(80)]
+        folder = write_folder(tmp_path / name, products=products, price_history=prices)
+        return modelling.train_title_word_model(spark, folder, f"{folder}/model").drop("price")
+
+    honest = tuples(predictions("honest", ()))
+    held_out = {product_id for product_id, is_test, _ in honest if is_test}
+    assert held_out
+    assert_rows(predictions("tampered", held_out), honest)
+
+
+def test_no_word_is_lost_when_there_are_more_words_than_codes(spark):
+    rows = [(n, "MSI", 0, 8, "4060", 100 + n, f"a{n // 3} b{n // 3}") for n in range(150)]
+    offers = small_table(spark, rows, f"{TRAINING_COLUMNS}, product_name string")
+    for row in fit_title_words(offers, n_codes=16).transform(offers).collect():
+        assert len(row.codes) == len(row.words)
+        assert row.word_slots.numNonzeros() == len(set(row.codes))
+
+
 def test_the_forecast_ranks_falls_higher_without_seeing_them(spark, medium_folder):
     history = PRICE_HISTORY.read_in(spark, medium_folder)
     result = forecast.fall_forecast(history)
@@ -288,16 +369,79 @@ def test_deal_alerts_appraise_each_price_once(spark, awkward_folder, model_path,
         assert row.is_deal == (0 < row.benefit < 0.4 * row.predicted_price)
 
 
-def test_a_running_stream_moves_to_each_retrained_model(spark, small_folder, tmp_path):
-    store, model, output = (str(tmp_path / name) for name in ("store", "model", "output"))
-    Store.open_or_create(spark, store, start_from=small_folder)
-    modelling.refit_price_model(spark, store, model, GROVE)
-    replay = Replay(LISTINGS.read_in(spark, small_folder), "parsed_at", n_deliveries=3)
-    stream = scoring.start_model_refresh(
-        spark, replay.path, store, model, output, replay.pace, retrain_after=200, forest=GROVE
+def sighting(obs_id, price):
+    return obs_id, "RTX 4060", "MSI RTX 4060", "/p/1", str(price), at(days=obs_id)
+
+
+def test_scoring_goes_on_during_a_fit_and_never_uses_a_model_that_saw_the_row(
+    spark, tmp_path, monkeypatch
+):
+    feed, store, model, output = (tmp_path / name for name in ("feed", "store", "model", "output"))
+    fit, is_fitting, may_finish = Forest.fit, threading.Event(), threading.Event()
+
+    def slow_fit(forest, rows):
+        fitted = fit(forest, rows)
+        is_fitting.set()
+        assert may_finish.wait(120)
+        return fitted
+
+    def deliver(obs_id, price):
+        write_table(tmp_path / "next.parquet", "listings", [sighting(obs_id, price)])
+        (tmp_path / "next.parquet").rename(feed / f"{obs_id}.parquet")
+        while Ledger(spark, str(store)).version <= obs_id:
+            scorer.processAllAvailable()
+
+    monkeypatch.setattr(Forest, "fit", slow_fit)
+    feed.mkdir()
+    scorer, trainer = scoring.start_model_refresh(
+        spark, *map(str, (feed, store, model, output)), Pace("100 milliseconds"), 5, GROVE
     )
-    replay.through(stream)
-    appraisals = scoring.read_appraisals(spark, output)
-    assert_matches_sql(appraisals, small_folder, PRICED_SQL)
-    versions = [row.model_version for row in appraisals.orderBy("parsed_at").collect()]
-    assert versions == sorted(versions) and set(versions) == {1, 2}
+    try:
+        deliver(1, 100)
+        assert is_fitting.wait(120)
+        deliver(2, 200)
+        may_finish.set()
+        trainer.processAllAvailable()
+        deliver(3, 90)
+    finally:
+        may_finish.set()
+        scorer.stop()
+        trainer.stop()
+    appraisals = scoring.read_appraisals(spark, str(output))
+    assert_rows(
+        appraisals.select("obs_id", "model_version", "predicted_price", "is_deal"),
+        [(1, 0, None, False), (2, 0, None, False), (3, 1, 100.0, True)],
+    )
+
+
+def test_the_live_market_answers_in_full_from_the_store_as_it_stands(spark, tmp_path):
+    start = write_folder(
+        tmp_path / "start",
+        products=[(1, "MSI RTX 4060", "/p/1")],
+        price_history=[(0, 1, 100, at())],
+    )
+    names = ("feed", "events", "store", "model", "replies")
+    feed, events, store, model, replies = (str(tmp_path / name) for name in names)
+    modelling.refit_price_model(spark, start, model, GROVE)
+    # Made-up chat messages.
+    asked = {1: (120, ["/search 110"]), 2: (90, ["/search 110", "/discounts", "/stats", "/ai"])}
+    for day, (price, texts) in asked.items():
+        write_table(f"{feed}/{day}.parquet", "listings", [sighting(day, price)])
+        rows = [(10 * day + n, 1, at(days=day), "message", text) for n, text in enumerate(texts)]
+        write_table(f"{events}/{day}.parquet", "interactions", rows)
+        await_all(chat.start_live_market(spark, feed, events, store, model, replies, Pace(), start))
+
+    shown = {
+        row.event_id: {name: value for name, value in row.asDict().items() if value is not None}
+        for row in chat.read_replies(spark, replies).collect()
+    }
+    offer = {"product_name": "MSI RTX 4060", "link": "/p/1", "price": 90, "store_version": 3}
+    expected = {
+        10: {"status": "empty", "store_version": 2},
+        20: offer,
+        21: {**offer, "old_price": 120, "discount": 30},
+        22: {"total_products": 1, "avg_price": 103},
+        23: {**offer, "predicted_price": 100, "benefit": 10},
+    }
+    assert shown.keys() == expected.keys()
+    assert all(fields.items() <= shown[event_id].items() for event_id, fields in expected.items())

@@ -1,17 +1,21 @@
 """Streams give the batch result, however their input is cut, ordered, repeated or interrupted."""
 
 import random
+from dataclasses import replace
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pricetrail.operators.replies import in_brief
+from pricetrail.plans.constants import small_table
 from pricetrail.queries import streams as defined
 from pricetrail.queries.chat import COMPLETED_REQUESTS_SQL
 from pricetrail.queries.collection import MERGED_CATALOG_SQL, NEW_PRICES_SQL
 from pricetrail.sources.ledger import Ledger
 from pricetrail.sources.store import Store
 from pricetrail.streaming import alerts, chat, loading, summaries
+from pricetrail.streaming.results import settle
 from pricetrail.streaming.running import Pace
 from tests.compare import assert_matches_sql, assert_rows, tuples
 from tests.samples import TABLES, at, awkward_tables, write_table
@@ -93,18 +97,36 @@ JOBS = {
         defined.USER_SESSIONS_SQL,
     ),
 }
-SLOW_JOBS = {"request_hits", "sessions", "hourly_listings"}
 
 
-@pytest.mark.parametrize(
-    "job", [pytest.param(job, marks=[pytest.mark.exhaustive] * (job in SLOW_JOBS)) for job in JOBS]
-)
+def assert_written_once(spark, output, *key):
+    """The raw final table, without any netting, has no two rows with the same key."""
+    ledger = Ledger(spark, output)
+    final = spark.read.parquet(*map(ledger.locate, ledger.parts(ledger.notes["results"]["name"])))
+    assert final.count() == final.select(*key).distinct().count() > 0
+
+
+FINAL_KEYS = {
+    "hourly_listings": ["target", "window_start"],
+    "price_drops": ["obs_id"],
+    "stale_offers": ["obs_id"],
+    "request_hits": ["request_id"],
+    "completed_requests": ["request_id"],
+    "sessions": ["user_id", "last_at"],
+}
+
+
+@pytest.mark.parametrize("job", JOBS)
 def test_late_rows_and_restarts_change_nothing(spark, awkward_folder, tmp_path, monkeypatch, job):
     monkeypatch.setattr("pricetrail.sources.ledger.MAX_PARTS", 2)
     names, start, read, definition = JOBS[job]
     output = str(tmp_path / "output")
     run_in_deliveries(spark, tmp_path, names, start, output)
     assert_matches_sql(read(spark, output), awkward_folder, definition)
+    if job in FINAL_KEYS:
+        settle(spark, output)
+        assert_written_once(spark, output, *FINAL_KEYS[job])
+        assert_matches_sql(read(spark, output), awkward_folder, definition)
 
 
 @pytest.mark.parametrize(
@@ -127,7 +149,6 @@ def test_one_batch_with_hot_keys(spark, awkward_folder, tiny_slices, query, defi
     assert_matches_sql(query(spark, awkward_folder), awkward_folder, definition)
 
 
-@pytest.mark.exhaustive
 def test_replies_survive_late_events_and_restarts(spark, awkward_folder, tmp_path):
     locations = awkward_folder, str(tmp_path / "no-model"), str(tmp_path / "replies")
     events, file_by_file = str(tmp_path / "interactions"), Pace(files_per_batch=1)
@@ -135,7 +156,9 @@ def test_replies_survive_late_events_and_restarts(spark, awkward_folder, tmp_pat
         deliver(tmp_path, "interactions", rows)
         if number % 2 == 0:
             chat.start_replies(spark, events, *locations, file_by_file).awaitTermination()
-    replies = chat.read_replies(spark, locations[-1])
+    settle(spark, locations[-1])
+    assert_written_once(spark, locations[-1], "event_id", "rank")
+    replies = in_brief(chat.read_replies(spark, locations[-1]))
     assert_matches_sql(replies, awkward_folder, defined.CHAT_REPLIES_SQL)
 
 
@@ -202,21 +225,52 @@ def test_a_repeated_batch_is_harmless(spark, awkward_folder, tmp_path, crash_aft
     assert_matches_sql(read(spark, output), awkward_folder, definition)
 
 
-def test_an_alert_is_written_once_and_withdrawn_only_if_overturned(spark, tmp_path):
+def test_an_alert_is_final_behind_the_mark_and_corrected_by_a_later_row(spark, tmp_path):
     source, output = str(tmp_path / "listings"), str(tmp_path / "output")
+    results = alerts.PRICE_DROPS.results
 
-    def changes_after(*prices):
+    def arrive(*prices):
         rows = [(day, "RTX 4060", "RTX 4060", "/p/1", text, at(days=day)) for day, text in prices]
         deliver(tmp_path, "listings", rows)
-        alerts.start_price_drops(spark, source, output).awaitTermination()
-        written = Ledger(spark, output).read(alerts.PRICE_DROPS.results)
-        return sorted(tuples(written.select("obs_id", "change")))
-
-    assert changes_after((0, "100"), (2, "90")) == [(2, 1)]
-    assert changes_after((40, "80")) == [(2, 1), (40, 1)]
-    assert Ledger(spark, output).notes["digest_until"]
-    assert changes_after((1, "85"), (2, "90")) == [(1, 1), (2, -1), (2, 1), (40, 1)]
-    assert changes_after((41, "70"))[-2:] == [(40, 1), (41, 1)]
+        alerts.start_price_drops(spark, source, output, Pace(lateness_hours=72)).awaitTermination()
+
+    def written(table, *more):
+        return sorted(tuples(Ledger(spark, output).read(table).select("obs_id", "discount", *more)))
+
+    arrive((0, "100"), (4, "90"))
+    assert written(results.provisional) == [(4, 10)] and written(results.final) == []
+    # Late but ahead of the mark: the alert changes before it is final.
+    arrive((2, "95"), (4, "90"), (40, "80"))
+    assert written(results.final) == [(2, 5), (4, 5)] and written(results.corrections) == []
+    arrive((3, "85"), (41, "70"))
+    assert written(results.corrections, "change") == [(3, 10, 1), (4, 5, -1)]
+    settle(spark, output, complete_before=at(days=41))
+    assert written(results.final) == [(2, 5), (4, 5), (40, 10)]
+    standing = alerts.read_price_drops(spark, output).select("obs_id", "discount")
+    assert_rows(standing, [(2, 5), (3, 10), (40, 10), (41, 10)])
+
+
+def test_one_very_late_row_recomputes_only_what_it_affects(spark, tmp_path):
+    seen = []
+
+    def compute(events):
+        seen[:] = tuples(events.where("obs_id IS NOT NULL").select("product_id", "parsed_at"))
+        return alerts.STALE_OFFERS.compute(events)
+
+    job, ledger = replace(alerts.STALE_OFFERS, compute=compute), Ledger(spark, str(tmp_path))
+
+    def arrive(*sightings):
+        rows = [(1000 * day + product, product, 500, at(days=day)) for product, day in sightings]
+        job.apply(ledger, small_table(spark, rows, job.events.columns), job.results.write)
+
+    for days in (range(0, 30, 2), [30]):
+        arrive(*((product, day) for product in range(20) for day in days))
+    arrive((7, 3), (8, 31))
+    # All of product 7; of product 8 its digest and what came since; nothing of the other eighteen.
+    expected = [(7, day) for day in (3, *range(0, 31, 2))] + [(8, day) for day in (24, 26, 28, 30, 31)]
+    assert_rows(seen, [(product, at(days=day)) for product, day in expected])
+    changes = ledger.read_parts(job.results.provisional, ledger.parts(job.results.provisional.name)[2:])
+    assert tuples(changes.select("obs_id", "change")) == [(2007, -1)]
 
 
 def test_a_silent_product_is_signalled_by_other_products_rows(spark, tmp_path):

@@ -20,9 +20,8 @@ import math
 import os
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack
 from dataclasses import asdict, dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 from urllib.parse import quote
 
@@ -36,8 +35,8 @@ from pyspark.sql import functions as F
 from pricetrail.llm.frames import texts_of
 from pricetrail.llm.perfect_hash import ENTRIES_PER_PART, Part, PerfectTable
 from pricetrail.llm.ragged import Ragged
-from pricetrail.llm.tokens import Encoder
-from pricetrail.llm.words import as_bytes, cut_by_size, in_chunks, mix
+from pricetrail.llm.tokens import BYTES_PER_CALL, Encoder
+from pricetrail.llm.words import cut_by_size, in_chunks, mix
 from pricetrail.plans.constants import small_table
 from pricetrail.plans.scratch import materialize_measured
 from pricetrail.sources.files import Location
@@ -180,32 +179,35 @@ class TokenReader:
         return self._payload.read(self._files, self._folder, *where)
 
 
+def _first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    last_id = None
+    for batch in batches:
+        doc_ids = batch["doc_id"].to_pylist()
+        yield batch.filter([before != own for before, own in pairwise([last_id, *doc_ids])])
+        last_id = doc_ids[-1]
+
+
 def _write_payloads(ordered: DataFrame, uri: str, settings: tuple, by_word: bool) -> DataFrame:
     """Encode each sorted partition into a file, and tell where in it each document went."""
     shipped = ordered.sparkSession.sparkContext.broadcast(settings)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = _first_of_each_id(in_chunks(batches, BYTES_PER_CALL))
+        if (first := next(chunks, None)) is None:
+            return
         # Spark gives a task one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        name, n_written, last_id = None, 0, None
-        with ExitStack() as opened:
-            for batch in in_chunks(batches):
-                if name is None:
-                    encoder, (files, folder) = Encoder(*shipped.value), _open_folder(uri)
-                    name = f"{batch['range'][0].as_py():07d}-{uuid.uuid4().hex}.bin"
-                    files.create_dir(f"{folder}/payload")
-                    file = opened.enter_context(files.open_output_stream(f"{folder}/payload/{name}"))
-                doc_ids = batch["doc_id"].to_pylist()
-                batch = batch.filter([a != b for a, b in zip([last_id, *doc_ids], doc_ids)])
-                encode = encoder.encode_by_word if by_word else encoder.encode
-                encoded = encode(as_bytes(batch["text"]))
-                file.write(b"".join(encoded))
-                n_bytes = np.fromiter(map(len, encoded), np.int64)
-                n_tokens = n_bytes // np.dtype(encoder.id_type).itemsize
-                offsets = n_written + np.cumsum(n_tokens) - n_tokens
-                n_written, last_id = n_written + n_tokens.sum(), doc_ids[-1]
-                columns = [batch["doc_id"], pa.repeat(name, len(batch)), offsets, n_tokens]
-                yield pa.record_batch(columns, ["doc_id", "file", "offset", "n_tokens"])
+        encoder, (files, folder) = Encoder(*shipped.value), _open_folder(uri)
+        encode = encoder.encode_by_word if by_word else encoder.encode
+        name, n_written = f"{first['range'][0].as_py():07d}-{uuid.uuid4().hex}.bin", 0
+        files.create_dir(f"{folder}/payload")
+        with files.open_output_stream(f"{folder}/payload/{name}") as file:
+            for batch in chain([first], chunks):
+                ids = encode(batch["text"])
+                file.write(ids.values)
+                place = [pa.repeat(name, len(ids)), n_written + ids.offsets[:-1], ids.lengths]
+                yield pa.record_batch([batch["doc_id"], *place], ["doc_id", "file", "offset", "n_tokens"])
+                n_written += len(ids.values)
 
     ranged = ordered.withColumn("range", F.spark_partition_id())
     return ranged.mapInArrow(write, "doc_id bigint, file string, offset bigint, n_tokens bigint")

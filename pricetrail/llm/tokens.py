@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 import json
-from itertools import chain, filterfalse, pairwise
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_MAX_REMEMBERED_WORDS = 600_000
-_WORDS_AT_ONCE = 8_192
+from pricetrail.llm.ragged import Ragged
+from pricetrail.llm.words import as_bytes, chunks_of
+
+# Each call hashes the remembered words anew, so it should bring about this much text.
+BYTES_PER_CALL = 8 << 20
+
+_MAX_REMEMBERED_WORDS = 800_000
+_BYTES_PER_TOKENIZER_BATCH = 1 << 16
 
 _PROBE = "It's  twelve\t1 2 , . e \u0301 ΟΔΟΣ Σ\n\x0b\x0c\r'll 漢 字 "
 
@@ -23,8 +31,9 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_as_text
         self.id_type = "<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 2**16 else "<u4"
-        self._end = np.array([end_id], self.id_type).tobytes()
-        self._words: dict[bytes, bytes] = {}
+        self._end_id = end_id
+        self._words = pa.array([], pa.string())
+        self._word_ids = self._ids(self._words).to_arrow()
 
     def works_by_word(self) -> bool:
         """Whether white space only parts words and leaves no trace in the ids."""
@@ -33,32 +42,35 @@ class Encoder:
         if not tokenizer.pre_tokenizer or any(t["content"].split() != [t["content"]] for t in added):
             return False
         spans = [span for _, span in tokenizer.pre_tokenizer.pre_tokenize_str("a b 1 2 , .")]
-        probe = _PROBE.encode()
-        is_same = self._ids([probe]) == [b"".join(self._ids(probe.split()))]
-        return is_same and spans == [(at, at + 1) for at in range(0, 11, 2)]
+        whole, apart = (self._ids(pa.array(texts)).values for texts in ([_PROBE], _PROBE.split()))
+        return np.array_equal(whole, apart) and spans == [(at, at + 1) for at in range(0, 11, 2)]
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Each text's ids, closed by the end id."""
-        return [ids + self._end for ids in self._ids(texts)]
+    def encode(self, texts: pa.Array) -> Ragged:
+        """Each text's ids, closed by the end id. A null text is empty."""
+        return self._closed(self._ids(texts))
 
-    def encode_by_word(self, texts: list[bytes]) -> list[bytes]:
+    def encode_by_word(self, texts: pa.Array) -> Ragged:
         """The same as ``encode`` where ``works_by_word``, but each distinct word is encoded once."""
-        known, split = self._words, [text.split() for text in texts]
-        new = list(set(filterfalse(known.__contains__, chain.from_iterable(split))))
-        for first in range(0, len(new), _WORDS_AT_ONCE):
-            some = new[first : first + _WORDS_AT_ONCE]
-            known.update(zip(some, self._ids(some)))
-        encoded = [b"".join(map(known.__getitem__, words)) + self._end for words in split]
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
+        n_known = len(self._words)
+        numbered = pa.concat_arrays([self._words, split.values]).dictionary_encode()
+        new_ids = self._ids(numbered.dictionary[n_known:]).to_arrow()
+        word_ids = pa.concat_arrays([self._word_ids, new_ids])
         # Frequent words turn up early, so the latest arrivals are the ones to forget.
-        while len(known) > _MAX_REMEMBERED_WORDS:
-            known.popitem()
-        return encoded
+        self._words = numbered.dictionary[:_MAX_REMEMBERED_WORDS]
+        self._word_ids = word_ids[:_MAX_REMEMBERED_WORDS]
+        ids = word_ids.take(numbered.indices[n_known:])
+        return self._closed(Ragged(ids.values.to_numpy(), ids.offsets.take(split.offsets).to_numpy()))
+
+    def _closed(self, ids: Ragged) -> Ragged:
+        return Ragged.of(np.insert(ids.values, ids.offsets[1:], self._end_id), ids.lengths + 1)
 
-    def _ids(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        packed = np.fromiter(chain.from_iterable(ids), self.id_type)
-        borders = np.cumsum([0, *map(len, ids)]) * packed.itemsize
-        data = packed.tobytes()
-        return [data[start:end] for start, end in pairwise(borders.tolist())]
+    def _ids(self, texts: pa.Array) -> Ragged:
+        values, lengths = [np.zeros(0, self.id_type)], []
+        for rows in chunks_of(texts, _BYTES_PER_TOKENIZER_BATCH):
+            decoded = [text.decode(errors="replace") for text in as_bytes(texts[rows])]
+            encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+            ids = [encoding.ids for encoding in encodings]
+            values.append(np.fromiter(chain.from_iterable(ids), self.id_type))
+            lengths += map(len, ids)
+        return Ragged.of(np.concatenate(values), np.array(lengths, np.int64))

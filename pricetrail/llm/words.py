@@ -58,14 +58,16 @@ def cut_by_size(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> list[slice]:
     return [slice(*run) for run in pairwise([*firsts, len(sizes)])]
 
 
-def chunks_of(texts: pa.Array) -> list[slice]:
-    return cut_by_size(pc.binary_length(texts).fill_null(0).to_numpy())
+def chunks_of(texts: pa.Array, limit: int = CHUNK_BYTES) -> list[slice]:
+    return cut_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about a chunk of ``text``."""
+def in_chunks(
+    batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``limit`` bytes of ``text``."""
     for batch in batches:
-        yield from (batch[rows] for rows in chunks_of(batch["text"]))
+        yield from (batch[rows] for rows in chunks_of(batch["text"], limit))
 
 
 def _folded(text: bytes) -> bytes:

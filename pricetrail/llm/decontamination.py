@@ -97,8 +97,8 @@ class _Items:
         leaks = []
         for (row, item), places in self._candidates(words).items():
             n_words = len(self._words[item])
-            start = max(0, min(places) - n_words)
-            place, similarity = self._best_window(item, words[row][start : max(places) + 2 * n_words])
+            start, end = max(0, min(places) - n_words), max(places) + 2 * n_words
+            place, similarity = self._best_window(item, words[row][start:end])
             if similarity >= self._search.min_similarity:
                 leaks.append((row, item, start + place, min(n_words, len(words[row])), similarity))
         if leaks:

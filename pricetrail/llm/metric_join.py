@@ -244,9 +244,11 @@ class MetricJoin:
         core_links = crowds.where(in_core & F.col("asks")).select("id", "anchor", others)
 
         draw, rim_lots = F.xxhash64("region", "id"), F.col("rim_lots")
-        lot = F.when(in_core, rim_lots + F.pmod(draw, "core_lots")).otherwise(F.pmod(draw, rim_lots))
+        core_lot = rim_lots + F.pmod(draw, "core_lots")
+        lot = F.when(in_core, core_lot).otherwise(F.pmod(draw, rim_lots))
         n_partners = rim_lots + F.when(in_core, 0).otherwise(F.col("core_lots"))
         paired = crowds.withColumn("lot", lot).withColumn("partner", _each_of(n_partners))
-        across, down = F.xxhash64("region", "lot", "partner"), F.xxhash64("region", "partner", "lot")
+        across = F.xxhash64("region", "lot", "partner")
+        down = F.xxhash64("region", "partner", "lot")
         asking = _members(paired.where("asks"), across, F.lit(True), F.lit(False))
         return asking.union(_members(paired, down, F.lit(False), F.lit(True))), core_links

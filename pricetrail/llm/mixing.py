@@ -29,7 +29,7 @@ _MANY_BLOCKS = 1_000_000
 
 @dataclass(frozen=True)
 class Recipe:
-    """The mix holds ``budget`` times the corpus's words, and no word more than ``max_epochs`` times."""
+    """The mix holds ``budget`` times the corpus's words, each ``max_epochs`` times at most."""
 
     budget: float = 1.0
     max_epochs: int = 1
@@ -45,7 +45,8 @@ def _source_key() -> Column:
 
 def _document() -> Column:
     text_hash = F.xxhash64(F.col("text").cast("string")).alias("text_hash")
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), _source_key().alias("of"), text_hash)
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    return F.struct(doc_id, _source_key().alias("of"), text_hash)
 
 
 def _each(first: Column, end: Column) -> Column:
@@ -92,7 +93,8 @@ def shard_quotas(parties: DataFrame, seats_per_shard: int) -> DataFrame:
     n_seats = round(all_votes)
 
     def rounded(seats: Column) -> Column:
-        return F.least(F.floor(votes * F.greatest(seats, F.lit(0)) / all_votes + 0.5), F.ceil(votes))
+        claim = votes * F.greatest(seats, F.lit(0)) / all_votes
+        return F.least(F.floor(claim + 0.5), F.ceil(votes))
 
     at_most = F.when(house + margin < all_votes, rounded(house + margin)).otherwise(F.ceil(votes))
     claims = materialize(
@@ -156,7 +158,7 @@ class Mix:
         is_cut, text = F.col("cut_to").isNotNull(), F.col("row.text").cast("string")
         split = F.when(is_cut, F.regexp_extract_all(text, F.lit(_WORD_AND_SPACE), 0))
         drawn = drawn.select("row", F.inline("draws")).withColumn("words", split)
-        kept = F.transform("cut_to", lambda span: F.slice("words", span.first_word + 1, span.n_words))
+        kept = F.transform("cut_to", lambda cut: F.slice("words", cut.first_word + 1, cut.n_words))
         text = F.when(is_cut, F.array_join(F.flatten(kept), "")).otherwise(text)
         return drawn.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
@@ -211,10 +213,10 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     )
     sources = SideTable(
         capped_targets(weighed, recipe.budget, recipe.max_epochs),
-        least=F.min(F.nullifzero("target")),
-        total=F.sum("target"),
+        least=F.zeroifnull(F.min(F.nullifzero("target"))),
+        total=F.zeroifnull(F.sum("target")),
     )
-    block_words = _block_words(sources.measured["least"] or 0, sources.measured["total"] or 0, recipe)
+    block_words = _block_words(sources.measured["least"], sources.measured["total"], recipe)
 
     n_blocks = F.expr(f"source_size div {block_words}")
     votes = F.least(F.col("target") / block_words, n_blocks * recipe.max_epochs).alias("votes")

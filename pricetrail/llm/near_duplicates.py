@@ -101,7 +101,9 @@ def _neighbourhoods(sets: DataFrame, percent: int, n_elements: int | None) -> Si
     return SideTable(regions.selectExpr("node AS id", "least AS region"))
 
 
-def _link_kinds(kinds: SideTable, texts: DataFrame, likeness: Likeness, join: MetricJoin) -> DataFrame:
+def _link_kinds(
+    kinds: SideTable, texts: DataFrame, likeness: Likeness, join: MetricJoin
+) -> DataFrame:
     """Add each distinct set's ``component_id``, and the ``n_links`` of a document that has it."""
     chosen = texts.join(kinds.for_join, F.col("doc_id") == F.col("id"), "semi")
     sets, measured = materialize_measured(

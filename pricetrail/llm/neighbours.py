@@ -202,7 +202,7 @@ class HashIndex:
         queries, measured = materialize_measured(_encoded(queries, self.coder))
         n_shards = max(1, math.ceil(self.n_rows / self.rows_per_shard))
         n_blocks = max(1, math.ceil(measured["n_rows"] / self.rows_per_shard))
-        shards = self.rows.select("*", _lot(n_shards).alias("shard"), _every(n_blocks).alias("block"))
+        shards = self.rows.withColumn("shard", _lot(n_shards)).withColumn("block", _every(n_blocks))
         blocks = queries.select(
             F.col("vec_id").alias("query_id"),
             F.col("embedding").alias("query"),
@@ -211,5 +211,6 @@ class HashIndex:
             _lot(n_blocks).alias("block"),
         )
         met = shards.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
-        ranked = top_per_key(met.applyInArrow(answer, _ANSWERS), ["query_id"], ["score", "vec_id"], k)
+        answers = met.applyInArrow(answer, _ANSWERS)
+        ranked = top_per_key(answers, ["query_id"], ["score", "vec_id"], k)
         return ranked.select("query_id", "rank", "vec_id", "score")

@@ -37,12 +37,14 @@ def _threshold_steps(cuts: np.ndarray, scores: np.ndarray, levels: np.ndarray) -
 class _Fit:
     """The parameters are the weights followed by the thresholds."""
 
-    def __init__(self, slots: Ragged, values: np.ndarray, levels: np.ndarray, penalties: np.ndarray):
+    def __init__(
+        self, slots: Ragged, values: np.ndarray, levels: np.ndarray, penalties: np.ndarray
+    ):
         self._slots, self._rows, self._values = slots.values, slots.rows, values
         self._levels, self._penalties, n_slots = levels, penalties, len(penalties)
         by_slot = np.argsort(self._slots, kind="stable")
         self._columns = Ragged.of(by_slot, np.bincount(self._slots, minlength=n_slots))
-        # Strong features go first, so that those which merely accompany them have nothing to explain.
+        # Strong features go first, so those that merely accompany them have nothing to explain.
         strength = np.bincount(self._slots, values * (levels - levels.mean())[self._rows], n_slots)
         self._order = np.argsort(-strength, kind="stable")
 
@@ -57,8 +59,8 @@ class _Fit:
         if (np.diff(cuts) <= 0).any():
             return np.inf
         lower, upper = cuts[self._levels] - scores, cuts[self._levels + 1] - scores
-        surprise = np.logaddexp(0, lower) + np.logaddexp(0, -upper) - np.log(-np.expm1(lower - upper))
-        return surprise.sum() + self._penalties @ weights
+        tails = np.logaddexp(0, lower) + np.logaddexp(0, -upper)
+        return (tails - np.log(-np.expm1(lower - upper))).sum() + self._penalties @ weights
 
     def sweep(self, parameters: np.ndarray, is_full: bool) -> np.ndarray:
         """A damped Newton step for each weight, or each that is in use, and for the thresholds."""

@@ -43,7 +43,7 @@ def severity_model(spark: SparkSession, sf_dir: str) -> SeverityModel:
 
 
 def training_mix(docs: DataFrame) -> Mix:
-    """One and a half times the corpus, with sources weighing 3, 1, 2 in turn and two epochs at most."""
+    """150% of the corpus, with sources weighing 3, 1 and 2 in turn, in two epochs at most."""
     return plan_mix(docs, weights_in_turn(docs, SOURCE_WEIGHTS), RECIPE)
 
 
@@ -89,7 +89,7 @@ def licence_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def token_files(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write the documents as a token store, and give the place and checksum of each as read back."""
+    """Write the documents as a token store, and give their places and checksums as read back."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     tokenization = Tokenization(os.path.join(folder, TOKENIZER_FILE), END_ID)
     docs = read_table(spark, sf_dir, "documents")

@@ -57,11 +57,11 @@ class _Borders:
         return reaches
 
     def reveal_around(self, offsets: list[int]) -> bool:
-        """Learn more borders in and beside the unseen stretches at these offsets, if there are any."""
+        """Learn more borders in and beside the unseen stretches at these offsets, if any."""
         places = {bisect_right(self.known, offset) - 1 for offset in offsets}
         if self._unseen_after.isdisjoint(self.known[place] for place in places):
             return False
-        nearby = {border for place in places for border in self.known[max(0, place - 1) : place + 2]}
+        nearby = {border for at in places for border in self.known[max(0, at - 1) : at + 2]}
         lows = sorted(nearby & self._unseen_after)
         highs = [self.known[bisect_right(self.known, low)] for low in lows]
         pieces = _pieces(self._starts, np.array(lows), np.array(highs))
@@ -71,7 +71,7 @@ class _Borders:
         return True
 
     def even_cuts(self, capacity: int, n_shards: int) -> list[int]:
-        """Cuts within a feasible capacity, with the slack spread instead of left in the last shard."""
+        """Cuts within a feasible capacity, with the slack spread and not left to the last shard."""
         known, last = self.known, len(self.known) - 1
         earliest = [last]
         for _ in range(n_shards - 1):
@@ -105,7 +105,7 @@ def _pieces(starts: DataFrame, lows: np.ndarray, highs: np.ndarray) -> list[tupl
 
 
 def minimax_cuts(starts: DataFrame, total: int, n_shards: int) -> list[int]:
-    """Where the second and later shards begin, given the offset at which each group would ``start``."""
+    """Where the second and later shards begin, given the offsets at which groups ``start``."""
     borders, capacity = _Borders(starts, total), 0
 
     def is_feasible(tried: int) -> bool:

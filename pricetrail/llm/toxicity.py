@@ -61,7 +61,7 @@ def _features(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Ascending ``features`` with their ``weights``, and a threshold between each two ``grades``."""
+    """Ascending ``features``, their ``weights``, and a threshold between each two ``grades``."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -87,12 +87,13 @@ def _rising_features(sample: DataFrame, n_graded: dict[int, int], limit: int) ->
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["feature", "n", "grade"]
         for batch in in_chunks(batches):
             present, grades = _features(batch["text"])[0].distinct(), batch["grade"].to_numpy()
             for grade in np.unique(grades):
                 of_grade = present.take(np.flatnonzero(grades == grade))
                 features, n = np.unique(of_grade.values, return_counts=True)
-                yield pa.record_batch({"feature": features, "grade": np.full(len(n), grade), "n": n})
+                yield pa.record_batch([features, n, np.full_like(n, grade)], names)
 
     n, n_rows = F.sum("n"), sum(n_graded.values())
 
@@ -103,7 +104,7 @@ def _rising_features(sample: DataFrame, n_graded: dict[int, int], limit: int) ->
 
     rise = F.array_max(F.array(*map(rise_above, sorted(n_graded)[:-1])))
     best = (
-        sample.mapInArrow(tally, "feature bigint, grade int, n bigint")
+        sample.mapInArrow(tally, "feature bigint, n bigint, grade bigint")
         .groupBy("feature")
         .agg(rise.alias("rise"), n.alias("n_rows"))
         .where("n_rows > 1 AND rise > 0")

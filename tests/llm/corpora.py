@@ -30,7 +30,7 @@ def edited(text, n_edits, seed):
 
 
 def documents(spark, rows, schema=DOCUMENTS):
-    """A table of the rows, or of texts numbered from 0, with further columns that invite clashes."""
+    """A table of the rows, or of texts numbered from 0, with more columns to invite clashes."""
     rows = [row if isinstance(row, tuple) else (place, row) for place, row in enumerate(rows)]
     extra = (f"'extra' AS `{name}`" for name in CLASHING)
     return small_table(spark, rows, schema).selectExpr("*", *extra)

@@ -17,7 +17,8 @@ from pricetrail.llm.words import Words, cut_by_size, shingle_sets
 from pricetrail.plans.constants import small_table
 
 PIECES = ["a", "B", "b", "É", "é", "\0", "abcdefgh", "x" * 31, " ", " ", "\n", "\x0b", "\xa0"]
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1)
+TEXT = st.lists(st.sampled_from(PIECES), max_size=30).map("".join)
+TEXTS = st.lists(st.none() | TEXT, min_size=1)
 
 
 def plain_words(text):

@@ -61,7 +61,7 @@ def test_windows_are_about_as_long_as_their_items():
 
 def test_every_verbatim_copy_is_found_however_the_benchmark_is_sliced(spark):
     items = [prose(n, seed=n) for n in [*range(5, 70), 400]]
-    texts = [f"{prose(n % 4 * 30, -n)} {item} {prose(n % 3, n + 0.5)}" for n, item in enumerate(items)]
+    texts = [f"{prose(n % 4 * 30, -n)} {item} {prose(n % 3, -n)}" for n, item in enumerate(items)]
     search = LeakSearch(radius=0, words_per_scan=1_500)
     leaks = find_leaks(documents(spark, texts), documents(spark, items, ITEMS), search)
     expected = [(n, n, n % 4 * 30, len(item.split()), 1.0) for n, item in enumerate(items)]

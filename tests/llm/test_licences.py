@@ -27,7 +27,7 @@ BSD = """/* Copyright 1999 Example. All rights reserved.
  * THIS SOFTWARE IS PROVIDED BY THE AUTHOR ``AS IS'' AND ANY WARRANTIES ARE DISCLAIMED. */"""
 SOURCE = "1. Redistributions of source code must retain the above copyright\n * notice. "
 BINARY = "2. Redistributions in binary form must reproduce the above copyright notice. "
-ADVERTISING = "3. All advertising materials mentioning features or use of this software must say so. "
+ADVERTISING = "3. All advertising materials mentioning features or use of this software say so. "
 ENDORSEMENT = "4. No name may be used to endorse or promote products derived from this software. "
 
 GNU = """# This program is free software; you can redistribute it and/or modify
@@ -55,11 +55,11 @@ CASES = [
     (APACHE, ["Apache-2.0"], "permissive"),
     ("SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"], "permissive"),
     ("SPDX-License-Identifier: GPL-3.0-or-later", ["GPL-3.0-or-later"], "copyleft"),
-    ("Released under the GPLv3. Its icons are available under CC0.", ["CC0-1.0", "GPL-3.0-only"], "copyleft"),
+    ("Released under GPLv3. Art available under CC0", ["CC0-1.0", "GPL-3.0-only"], "copyleft"),
     ("Distributed under the GNU GPL.", ["LicenseRef-GPL"], "copyleft"),
     ("It is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"], "copyleft"),
     ("a | b |\nLicensed under CC BY-NC 4.0.\nmore", ["CC-BY-NC-4.0"], "restricted"),
-    ("Licenced under a Creative Commons Attribution-ShareAlike 3.0 Licence", ["CC-BY-SA-3.0"], "copyleft"),
+    ("Licence: Creative Commons Attribution-ShareAlike 3.0", ["CC-BY-SA-3.0"], "copyleft"),
     ("Licensed under CC BY-NC-ND", ["LicenseRef-CC-BY-NC-ND"], "restricted"),
     ("This file is in the public domain.", ["LicenseRef-Public-Domain"], "public_domain"),
     ("This is not licensed under the MIT License.", [], "unknown"),
@@ -89,8 +89,9 @@ def test_rules_name_only_known_sentences_and_kinds():
 def test_a_catalogue_of_ones_own(spark):
     sentences = {"OURS": "house rules apply", "ONLY": "in house only"}
     catalogue = Catalogue(("house",), sentences, (Rule("House", "restricted", "OURS ONLY"),))
-    docs = documents(spark, ["House rules apply. In-house only!", "In-house only. House rules apply."])
-    assert [row.licences for row in sorted(scan_licences(docs, catalogue).collect())] == [["House"], []]
+    texts = ["House rules apply. In-house only!", "In-house only. House rules apply."]
+    scanned = sorted(scan_licences(documents(spark, texts), catalogue).collect())
+    assert [row.licences for row in scanned] == [["House"], []]
 
 
 def test_the_query_finds_the_licence_lines_in_one_scan(spark, medium_folder):

@@ -13,7 +13,7 @@ MANY = "\n".join(f"line number {n}" for n in range(40_000))
 # A row, and the text, number of lines and number dropped that it should come back with.
 CASES = [
     ((1, "Shared line here\nshared line here\nnine char"), None, 3, 0),
-    ((2, "own first line\n \tSHARED LINE HERE\r\nnine char\n"), "own first line\nnine char\n", 4, 1),
+    ((2, "own line\n \tSHARED LINE HERE\r\nnine char\n"), "own line\nnine char\n", 4, 1),
     ((3, "shared line here\nshared line here"), "", 2, 2),
     ((3, "shared line here\nshared line here"), "", 2, 2),
     ((4, "only in one document\nonly in one document"), None, 2, 0),
@@ -45,9 +45,11 @@ def test_hand_worked_rows(spark, request, is_small):
 
 
 def test_the_counts_serve_a_higher_threshold(spark):
-    docs = documents(spark, ["in all three of them\nin just two of them"] * 2 + ["in all three of them"])
-    assert sorted(row.n_dropped for row in drop_repeated_lines(docs, min_docs=3).collect()) == [0, 1, 1]
+    docs = documents(spark, ["in all three\nin just two"] * 2 + ["in all three"])
+    cleaned = drop_repeated_lines(docs, min_docs=3)
+    assert sorted(row.n_dropped for row in cleaned.collect()) == [0, 1, 1]
 
 
 def test_the_query_agrees_with_sql(spark, medium_folder):
-    assert_matches_sql(queries.line_dedup(spark, medium_folder), medium_folder, queries.KEPT_LINES_SQL)
+    found = queries.line_dedup(spark, medium_folder)
+    assert_matches_sql(found, medium_folder, queries.KEPT_LINES_SQL)

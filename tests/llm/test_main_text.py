@@ -30,15 +30,16 @@ LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><main><article>
         <header>{TITLE}<p>By somebody</p></header>{body()}<footer>Filed under x</footer></article>
         <section id="comments">{COMMENTS}</section></main><aside>{ASIDE}</aside>""",
-    "named": f"""<div id="cookieNotice">{ASIDE}</div><div class="page has-sidebar"><div class="story">
-        {TITLE}{body(blocks=BLOCKS[1:3])}<div class="ad-slot">{ASIDE}</div>{body(blocks=BLOCKS[3:])}
+    "named": f"""<div id="cookieNotice">{ASIDE}</div><div class="page has-sidebar">
+        <div class="story">{TITLE}
+        {body(blocks=BLOCKS[1:3])}<div class="ad-slot">{ASIDE}</div>{body(blocks=BLOCKS[3:])}
         </div><div class="comment-list">{COMMENTS}</div></div><form>{ASIDE}<input></form>""",
     "nameless": f"""<div class=a><ul>{LINKS}</ul></div><div class=b>{prose(20, 6)}</div>
         <div class=c>{TITLE}{body()}</div><div class=d>{ASIDE}</div><div class=e>Imprint</div>""",
-    "title outside": f"<div class=a>{TITLE}<div class=b>{body()}</div></div><div class=c>{ASIDE}</div>",
+    "title outside": f"<div class=a>{TITLE}<div class=b>{body()}</div></div><div class=c>{ASIDE}",
     "table": f"""<table><tr><td colspan=3>Welcome<tr><td><ul>{LINKS}</ul><td>{TITLE}
         {body("{}<br> <br>")}<td>{ASIDE}</table>""",
-    "div per paragraph": f"<div id=x>{TITLE}{body('<div><p>{}</div>')}</div><div id=y>{ASIDE}</div>",
+    "wrapped": f"<div id=x>{TITLE}{body('<div><p>{}</div>')}</div><div id=y>{ASIDE}</div>",
     "sections": f"<div id=x>{TITLE}{body('<section class=s>{}</section>')}</div><div id=y>{ASIDE}",
     "flat": f"<ul>{LINKS}</ul>{TITLE}{body('<p>{}')}<ul>{LINKS}</ul><p>&copy; 2020 Example",
     "page-wide form": f"<form><p>Search<article>{TITLE}{body('<p><b>{}<br>')}",
@@ -58,8 +59,8 @@ def test_the_article_and_nothing_else(layout):
         ("", ""),
         ("just words", "just words"),
         (f"<nav>{LINKS}</nav><div class=x>Loading</div><footer>{ASIDE}</footer>", ""),
-        ("<article> a &amp;lt; b &#233;\n\t<i>c</i>d&nbsp;e 1 < 2</article>", "a &lt; b é cd e 1 < 2"),
-        ('<article><p title="a>b">one<br>line<p hidden>no<p>a <a href=x>link</a>', "one line\n\na link"),
+        ("<article> a &amp;lt; b &#233;\n\t<i>c</i>d&nbsp;e 1 < 2", "a &lt; b é cd e 1 < 2"),
+        ('<article><p title="a>b">a<br>b<p hidden>no<p>a <a href=x>link</a>', "a b\n\na link"),
         ("<article><p>cut off<a href='x", "cut off"),
         (f"<article>&#{'9' * 5_000};</article>", "\N{REPLACEMENT CHARACTER}"),
     ],
@@ -96,5 +97,6 @@ def test_the_query_gives_the_blocks_of_each_article(spark, medium_folder):
     found = by_id(queries.page_text(spark, medium_folder), "page_id")
     for page in pq.read_table(f"{medium_folder}/pages.parquet").to_pylist():
         pieces = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
-        text = "\n\n".join(" ".join(html.unescape(piece).split()) for piece in pieces if piece.strip())
+        blocks = (" ".join(html.unescape(piece).split()) for piece in pieces)
+        text = "\n\n".join(filter(None, blocks))
         assert found[page["page_id"]] == (page["page_id"], page["url"], text, len(text))

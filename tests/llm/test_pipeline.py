@@ -18,7 +18,8 @@ TABLES = ("documents", "labels", "benchmark", "pages", "embeddings")
 def blank_folder(tmp_path_factory, small_folder):
     folder = tmp_path_factory.mktemp("blank")
     for name in TABLES:
-        pq.write_table(pq.read_table(f"{small_folder}/{name}.parquet")[:0], folder / f"{name}.parquet")
+        schema = pq.read_schema(f"{small_folder}/{name}.parquet")
+        pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -58,7 +59,8 @@ def test_each_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path, monkeypatc
     assert set(written["sharding"]["shard"].to_pylist()) == set(range(40))
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name in STAGE_NAMES])
-    assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work")).count() == final.count()
+    resumed = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work"))
+    assert resumed.count() == final.count()
 
 
 @pytest.mark.parametrize(

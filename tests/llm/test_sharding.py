@@ -85,7 +85,8 @@ def assert_well_placed(rows, text_of):
 
 def test_odd_rows(spark, no_broadcasts, tmp_path):
     rows = [(n, "the same" if n % 3 == 0 else prose(n % 20, n)) for n in range(150)]
-    rows += [(200, None), (201, ""), (None, "no id"), (None, "no id"), rows[1], (7, prose(50_000, 0))]
+    rows += [(200, None), (201, ""), (None, "no id"), (None, "no id")]
+    rows += [rows[1], (7, prose(50_000, 0))]
     docs = documents(spark, rows).selectExpr("*", "'old' AS shard")
     placed = assign_shards(docs, 6)
     assert placed.columns == [*docs.columns, "slot"]

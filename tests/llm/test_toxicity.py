@@ -33,7 +33,8 @@ def test_four_grades_are_told_apart_on_held_out_texts(spark):
         f"{prose(20, n)} {INSULTS[grade]}{draw.randrange(99)}, {prose(20, -n)}"
         for n, grade in enumerate(grades)
     ]
-    labels = small_table(spark, [*enumerate(grades[:600]), (None, 3), (0, None), (5_000, 3)], LABELS)
+    useless = [(None, 3), (0, None), (5_000, 3)]
+    labels = small_table(spark, [*enumerate(grades[:600]), *useless], LABELS)
     odd = [(1_000, None), (1_001, ""), (1_002, f"{prose(60_000, 0)} {'VEXORTH! ' * 600}")]
     docs = documents(spark, [*texts, *odd, (None, "vexorthy")])
     model = fit_severity(docs, labels, training=Training(max_rows=500))

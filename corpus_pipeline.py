@@ -26,12 +26,12 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of near duplicates. Blank texts and rows without an id all stay."""
+    """Keep one row of each class of near duplicates. Blank texts and rows without id stay."""
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop all rows of each id that holds an item of the folder's benchmark. Blank texts hold none."""
+    """Drop all rows of each id that holds an item of the folder's benchmark; blank texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

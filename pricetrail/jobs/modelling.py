@@ -109,7 +109,7 @@ def retarget(
     rules: TitleRules,
     forest: Forest = Forest(),
 ) -> DataFrame:
-    """Track other brands and chips: retrain under the rules, and score the catalog with that model."""
+    """Track other brands and chips: retrain under the rules and score the catalog anew."""
     train_price_model(spark, store_path, model_path, forest, rules=rules)
     return score_catalog(spark, store_path, model_path)
 

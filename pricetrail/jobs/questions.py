@@ -83,7 +83,7 @@ def deal_outcomes(
     feed_path: str,
     cap: float = deals.MAX_BENEFIT_SHARE,
 ) -> DataFrame:
-    """What a later feed shows of the fresh offers: of deals, and of savings that the cap rejects."""
+    """What a later feed shows of the fresh offers: of deals, and of savings beyond the cap."""
     is_later = F.col("parsed_at") > offers.newest_time(Store.open(spark, store_path).history())
     later = saved(LISTINGS.read(spark, feed_path)).where(is_later)
     return deals.deal_outcomes(appraise_fresh_offers(spark, store_path, model_path), later, cap)

@@ -50,7 +50,8 @@ def merge_duplicates(spark: SparkSession, store_path: str, start_from: str | Non
     """
     store = Store.open_or_create(spark, store_path, start_from)
     catalog = store.read(CATALOG)
-    merged = materialize(duplicate_groups(catalog).where("product_id != group_id").drop("group_size"))
+    groups = duplicate_groups(catalog).select("product_id", "group_id")
+    merged = materialize(groups.where("product_id != group_id"))
     if merged.isEmpty():
         return store
     leaving = catalog.join(merged, "product_id", "semi")

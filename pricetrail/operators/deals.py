@@ -47,9 +47,8 @@ def deal_outcomes(
     ``later`` are the saved listings since the appraisal. The shares tell, for the offer's verdict,
     how many of the offers that were seen again rose in price or sold out.
     """
-    verdict = (
-        F.when(F.col("benefit") <= 0, "no_benefit").when(is_deal(max_share), "deal").otherwise("capped")
-    )
+    if_cheaper = F.when(is_deal(max_share), "deal").otherwise("capped")
+    verdict = F.when(F.col("benefit") > 0, if_cheaper).otherwise("no_benefit")
     offer = ["product_id", "price", "predicted_price", "benefit_pct"]
     offers = materialize(appraised.select("link", *offer, verdict.alias("verdict")))
     sightings = later.select("link", F.col("price").alias("later_price"), "parsed_at", "obs_id")

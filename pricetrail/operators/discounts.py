@@ -62,8 +62,8 @@ def top_discounts_over_time(
     through the places in turn: each place keeps the best it has met and hands on the loser.
     """
     entry = F.struct(F.struct(*_largest_first()).alias("order"), F.struct(*_SHOWN).alias("drop"))
-    drops = _catalogued_drops(products, history)
-    drops = materialize(drops.select(F.lit(0).alias("all"), *OBSERVATION_ORDER, entry.alias("entry")))
+    drops = _catalogued_drops(products, history).withColumns({"all": F.lit(0), "entry": entry})
+    drops = materialize(drops.select("all", *OBSERVATION_ORDER, "entry"))
     entry, order, lot = F.col("entry"), F.col("entry.order"), F.pmod(F.xxhash64("obs_id"), limit)
     rivals = {f"rival_{n}": running_min(F.when(lot == n, order)) for n in range(limit)}
     has_a_chance = F.exists(F.array(*rivals), lambda rival: rival.isNull() | (rival >= order))
@@ -76,7 +76,8 @@ def top_discounts_over_time(
     for place in places:
         drops = timeline.scan(drops, holder=min_before(entry))
         drops = drops.withColumns({place: F.least(holder, entry), "entry": loser}).drop("holder")
-    return drops.select(*OBSERVATION_ORDER, F.array_compact(F.array(*places))["drop"].alias("largest"))
+    largest = F.array_compact(F.array(*places))["drop"]
+    return drops.select(*OBSERVATION_ORDER, largest.alias("largest"))
 
 
 def current_discounts(products: DataFrame, history: DataFrame) -> DataFrame:

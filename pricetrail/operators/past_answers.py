@@ -32,7 +32,7 @@ def answer_as_of(
 
 
 def stale_answers(requests: DataFrame, products: DataFrame, history: DataFrame) -> DataFrame:
-    """Per day: the requests, the offers shown to them, and those whose price was no longer fresh."""
+    """Per day: the requests, the offers shown, and those whose price was no longer fresh."""
     shown = _with_last_sighting(offers_as_of(requests, products, history), history)
     is_stale = F.col("parsed_at") < shifted("at", -FRESH_FOR)
     answers = shown.groupBy(utc_day("at").alias("request_date")).agg(

@@ -134,7 +134,7 @@ def _rare_words_needed(threshold: float) -> Column:
 
 
 def _n_parts(target_size: Column, least: Fraction) -> Column:
-    """Enough parts for any probe that is similar to a target, rounded up to 1, 2, 3, 4, 6, 8, ..."""
+    """Enough parts for any probe similar to a target, rounded up to 1, 2, 3, 4, 6, 8, ..."""
     differences = _share_of(target_size, (1 - least) / least)
     needed = F.floor(differences / (_DIFFERENCES_PER_PART + 1)) + 1
     step = F.pow(2, F.greatest(F.length(F.bin(needed)) - 2, F.lit(0)))

@@ -146,7 +146,7 @@ class Store(Ledger):
 
 
 def renamed(rows: DataFrame, column: str, changes: DataFrame) -> DataFrame:
-    """Replace values of a column by ``changes``, whose two columns are the old and the new value."""
+    """Replace values of a column by ``changes``, a table of the old and the new value."""
     told = lookup(rows, changes.toDF(column, "_new"), [column], rows.columns, "left")
     return told.withColumn(column, F.coalesce("_new", column)).select(rows.columns)
 

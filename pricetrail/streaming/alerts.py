@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -76,11 +76,11 @@ def read_stale_offers(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def _requests(events: DataFrame) -> DataFrame:
-    return events.where("request IS NOT NULL").select("request.*", F.col("at").alias("requested_at"))
+    return events.where("request IS NOT NULL").selectExpr("request.*", "at AS requested_at")
 
 
 def _listings(events: DataFrame) -> DataFrame:
-    return events.where("listing IS NOT NULL").select("listing.*", F.col("at").alias("parsed_at"))
+    return events.where("listing IS NOT NULL").selectExpr("listing.*", "at AS parsed_at")
 
 
 def _within_a_watch(logged: DataFrame, of: DataFrame, direction: int) -> DataFrame:

@@ -174,4 +174,5 @@ def start_sessions(
 
 
 def read_sessions(spark: SparkSession, output_path: str) -> DataFrame:
-    return SESSIONS.results.read(spark, output_path).drop("event_id").withColumnRenamed("ts", "started_at")
+    sessions = SESSIONS.results.read(spark, output_path)
+    return sessions.drop("event_id").withColumnRenamed("ts", "started_at")

@@ -36,7 +36,7 @@ def net(changes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Results:
-    """A kind of result. One depends on no event later than its ``time`` plus ``reach`` microseconds."""
+    """A kind of result. One depends on no event after its ``time`` plus ``reach`` microseconds."""
 
     name: str
     columns: str
@@ -80,7 +80,7 @@ class Results:
         ledger.tidy(self.provisional, self.corrections)
 
     def read(self, spark: SparkSession, output_path: str) -> DataFrame:
-        """All that is known: the final results as corrected, and the provisional ones after them."""
+        """The final results as corrected, and the provisional ones after them."""
         ledger = Ledger(spark, output_path)
         final = ledger.read(self.final)
         if ledger.parts(self.corrections.name):

@@ -32,11 +32,12 @@ _DIGEST_NOTE = "digest_until"
 _NO_DIGEST = -(2**62)
 
 Transform = Callable[[DataFrame], DataFrame]
+Publish = Callable[[Ledger, DataFrame], Sequence[Part]]
 
 
 @dataclass(frozen=True)
 class Revising(ABC):
-    """A batch computation, ``compute``, from distinct ``events`` to ``results``, kept up to date."""
+    """The ``results`` that ``compute`` gives for all distinct ``events``, kept up to date."""
 
     events: Table
     results: Results
@@ -56,17 +57,15 @@ class Revising(ABC):
         """The time of the newest event in the log."""
         return max(part.last_time for part in ledger.parts(self.events.name))
 
-    def apply(
-        self, ledger: Ledger, batch: DataFrame, publish: Callable[[Ledger, DataFrame], Sequence[Part]]
-    ) -> None:
-        """Commit a batch together with the parts that ``publish`` its changes; a repeat has none."""
+    def apply(self, ledger: Ledger, batch: DataFrame, publish: Publish) -> None:
+        """Commit a batch with the parts that ``publish`` its changes; a repeat has none."""
         arrived = ledger.write(self.events, self._unseen(ledger, batch))
         if not arrived.n_rows:
             return
         rows = ledger.read_parts(self.events, [arrived])
         is_first = not ledger.parts(self.events.name)
-        changes = signed(self.compute(rows), 1) if is_first else self._changes(ledger, rows, arrived)
-        ledger.commit(add=[arrived, *publish(ledger, changes)])
+        news = signed(self.compute(rows), 1) if is_first else self._changes(ledger, rows, arrived)
+        ledger.commit(add=[arrived, *publish(ledger, news)])
         ledger.tidy(self.events, self.results.provisional)
         if not is_first:
             self._prepare_for_more(ledger, rows)

@@ -115,7 +115,8 @@ def test_a_model_reads_titles_by_the_rules_it_was_trained_with(spark, tmp_path):
         price_history=[(n, n, 1_000 * (n + 1), at()) for n in range(4)],
     )
     rules = TitleRules(("MSI", "Зарнитек"), ("9070", "9070XT", "4060", "A.B"))
-    scored = modelling.retarget(spark, folder, f"{folder}/model", rules, GROVE).orderBy("product_id")
+    scored = modelling.retarget(spark, folder, f"{folder}/model", rules, GROVE)
+    scored = scored.orderBy("product_id")
     assert tuples(scored.select("brand", "series", "reclassified", "price")) == [
         ("Зарнитек", "9070XT", True, 1_000),
         ("MSI", "9070", True, 2_000),

@@ -214,10 +214,11 @@ def test_title_candidates_grow_in_step_with_titles_of_common_words(spark, rng):
 
     def n_candidates(n):
         targets = [rng.sample(vocabulary, 16) for _ in range(n)]
-        probes = [words[3:] if k % 2 else rng.sample(vocabulary, 16) for k, words in enumerate(targets)]
+        probes = [targets[k][3:] if k % 2 else rng.sample(vocabulary, 16) for k in range(n)]
         asking = small_table(spark, enumerate(probes), "probe int, words array<string>")
         holding = small_table(spark, enumerate(targets), "target int, words array<string>")
-        pairs = tuples(candidate_pairs(asking.withColumn("n_rare", F.lit(4)), holding, Fraction(4, 5)))
+        asking = asking.withColumn("n_rare", F.lit(4))
+        pairs = tuples(candidate_pairs(asking, holding, Fraction(4, 5)))
         assert {(k, k) for k in range(1, n, 2)} <= set(pairs)
         return len(pairs)
 

@@ -230,17 +230,14 @@ def listing(obs_id, price_text, time, link="/p/1"):
 
 def test_listings_that_miss_their_daily_run_get_a_further_one(spark, tmp_path, path):
     feed = str(tmp_path / "feed")
-    deliveries = [
-        [listing(1, "100", at(hours=1))],
-        [listing(1, "100", at(hours=1)), listing(2, "90", at(hours=2)), listing(3, "80", at(days=1))],
-        [],
-    ]
-    for number, rows in enumerate(deliveries):
+    listings = [listing(n, "100", at(hours=hour)) for n, hour in enumerate([1, 2, 24], 1)]
+    for number, rows in enumerate([listings[:1], listings, []]):
         write_table(f"{feed}/{number}.parquet", "listings", rows)
         runs = backlog.ingest_daily_runs(spark, feed, path)
     store = Store.open(spark, path)
     assert_rows(store.history().select("obs_id"), [(1,), (2,), (3,)])
-    assert_rows(runs, [(at().date(), 2, 2, 1, 0, 2, 1, 2), (at(days=1).date(), 1, 1, 0, 0, 1, 1, 3)])
+    first, second = at().date(), at(days=1).date()
+    assert_rows(runs, [(first, 2, 2, 1, 0, 2, 1, 2), (second, 1, 1, 0, 0, 1, 1, 3)])
     assert store.version == 4
 
 

@@ -267,9 +267,11 @@ def test_one_very_late_row_recomputes_only_what_it_affects(spark, tmp_path):
         arrive(*((product, day) for product in range(20) for day in days))
     arrive((7, 3), (8, 31))
     # All of product 7; of product 8 its digest and what came since; nothing of the other eighteen.
-    expected = [(7, day) for day in (3, *range(0, 31, 2))] + [(8, day) for day in (24, 26, 28, 30, 31)]
+    expected = [(7, day) for day in (3, *range(0, 31, 2))]
+    expected += [(8, day) for day in (24, 26, 28, 30, 31)]
     assert_rows(seen, [(product, at(days=day)) for product, day in expected])
-    changes = ledger.read_parts(job.results.provisional, ledger.parts(job.results.provisional.name)[2:])
+    changelog = job.results.provisional
+    changes = ledger.read_parts(changelog, ledger.parts(changelog.name)[2:])
     assert tuples(changes.select("obs_id", "change")) == [(2007, -1)]
 
 

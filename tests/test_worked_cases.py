@@ -15,7 +15,8 @@ PRODUCTS = [
     (4, "ASUS RTX 5070 12 ГБ", "/p/4"),
 ]
 # Product, hour and price.
-PRICES = [(1, 0, 100), (2, 0, 100), (3, 10, 90), (4, 10, 300), (1, 20, 120), (2, 30, None), (3, 40, 50)]
+PRICES = [(1, 0, 100), (2, 0, 100), (3, 10, 90), (4, 10, 300)]
+PRICES += [(1, 20, 120), (2, 30, None), (3, 40, 50)]
 # User, hour, budget and brand choice.
 REQUESTS = [
     (1, -1, "500", None),
@@ -28,7 +29,8 @@ REQUESTS = [
 
 
 def observations(prices, unit="hours"):
-    return [(n, product, price, at(**{unit: time})) for n, (product, time, price) in enumerate(prices)]
+    dated = ((product, price, at(**{unit: time})) for product, time, price in prices)
+    return [(obs_id, *rest) for obs_id, rest in enumerate(dated)]
 
 
 def chat_log(*events):
@@ -41,7 +43,7 @@ def chat_log(*events):
 
 @pytest.fixture
 def run(spark, tmp_path):
-    asked = [(n, user, at(hours=hour), *wish, None) for n, (user, hour, *wish) in enumerate(REQUESTS)]
+    asked = [(n, user, at(hours=h), *wish, None) for n, (user, h, *wish) in enumerate(REQUESTS)]
     usual = {"products": PRODUCTS, "price_history": observations(PRICES), "raw_requests": asked}
     return lambda query, **tables: query(spark, write_folder(tmp_path, **{**usual, **tables}))
 
@@ -78,7 +80,8 @@ def test_demand_counts_requests_users_and_showings(run):
 
 
 def test_a_discount_is_real_only_below_the_low_of_thirty_days(run):
-    prices = [(1, 0, 80), (1, 29, 120), (1, 30, 90), (1, 31, 85), (1, 70, 84), (1, 71, None), (1, 72, 9)]
+    prices = [(1, 0, 80), (1, 29, 120), (1, 30, 90), (1, 31, 85)]
+    prices += [(1, 70, 84), (1, 71, None), (1, 72, 9)]
     drops = run(history.discounts_against_recent_low, price_history=observations(prices, "days"))
     expected = [(2, 1, 120, 90, 80, False), (3, 1, 90, 85, 90, True), (4, 1, 85, 84, None, True)]
     assert_rows(drops, expected)
@@ -105,10 +108,11 @@ def test_replies_are_rebuilt_as_they_were_shown(run):
 
 def test_deal_outcomes(spark):
     offers = [(n, f"/p/{n}", price, 100.0) for n, price in enumerate([80, 61, 70, 60, 100])]
-    appraised = small_table(spark, offers, "product_id int, link string, price long, predicted_price double")
+    offer = "link string, price long"
+    appraised = small_table(spark, offers, f"product_id int, {offer}, predicted_price double")
     seen = [(0, 80), (0, 81), (0, None), (0, 95), (1, 50), (3, None), (9, 10)]
     rows = [(hour, f"/p/{n}", price, at(hours=hour)) for hour, (n, price) in enumerate(seen)]
-    later = small_table(spark, rows * 2, "obs_id long, link string, price long, parsed_at timestamp")
+    later = small_table(spark, rows * 2, f"obs_id long, {offer}, parsed_at timestamp")
     outcomes = deals.deal_outcomes(deals.with_benefit(appraised), later)
     assert_rows(
         outcomes.drop("price", "predicted_price"),

@@ -218,8 +218,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     )
     block_words = _block_words(sources.measured["least"], sources.measured["total"], recipe)
 
-    n_blocks = F.expr(f"source_size div {block_words}")
-    votes = F.least(F.col("target") / block_words, n_blocks * recipe.max_epochs).alias("votes")
+    # A tape's last block is seldom full, so a source claims its number of epochs times its blocks.
+    n_blocks = F.expr(f"(source_size + {block_words - 1}) div {block_words}")
+    votes = (F.try_divide("target", "source_size") * n_blocks).alias("votes")
     quotas = shard_quotas(sources.rows.select("source_key", votes), recipe.blocks_per_shard)
     quotas = materialize(quotas.where("quota > 0").repartition("source_key", "shard"))
     first_seat, seat = F.col("first_seat"), F.col("seat")

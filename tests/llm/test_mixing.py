@@ -97,3 +97,11 @@ def test_the_seed_decides_and_the_layout_does_not(spark):
 
 def test_the_query_meets_its_targets(spark, small_folder):
     assert_on_target(queries.source_mix(spark, small_folder).collect(), 0.01)
+
+
+def test_a_source_smaller_than_a_block_gets_its_share(spark, monkeypatch):
+    monkeypatch.setattr("pricetrail.llm.mixing._MANY_BLOCKS", 200)
+    rows = [(0, "just three words", "a"), *((n, prose(200, n), "bc"[n % 2]) for n in range(1, 60))]
+    mix = queries.training_mix(documents(spark, rows, SOURCED))
+    assert mix.block_words > 50
+    assert_on_target(mix.summary().collect(), 0.02)

@@ -49,22 +49,28 @@ class LineBlocks:
         """The blocks from the first surge to the last dive of the frame that holds most text."""
         stripped = Stripper(page)
         stretches = list(self._stretches(stripped.lines))
+        # A few words surge too, if they are most of the page.
         n_chars = stripped.n_hidden_chars + sum(len(line.text) for line in stripped.lines)
-        scores = Counter()
-        for place, stretch in enumerate(stretches):
-            # A few words surge too, if they are most of the page.
-            if stretch.peak >= min(self.surge, n_chars / 2):
-                lines = [*_title_before(stretches, place), *stretch.lines]
-                n_hints = any(line.is_title for line in lines[:-1]) + lines[-1].is_declared
-                scores[stretch.frame] += stretch.weight * _HINT_FACTOR**n_hints
-        if not scores:
+        surge = min(self.surge, n_chars / 2)
+        frame = _heaviest_frame(stretches, surge)
+        if frame is None:
             return ""
-        frame = max(scores, key=scores.get)
-        places = [place for place, stretch in enumerate(stretches) if stretch.frame == frame]
-        between = stretches[places[0] : places[-1] + 1]
-        lines = [line for stretch in between for line in stretch.lines]
-        if not any(line.is_title for line in lines):
-            lines = _title_before(stretches, places[0]) + lines
+        peak = max(stretch.peak for stretch in stretches if stretch.frame == frame)
+
+        def is_part(stretch: _Stretch) -> bool:
+            """Next door, a surge of like height goes on with the article unless a name opens it."""
+            opening = stretch.lines[0]
+            is_prose = 2 * stretch.peak >= peak and (opening.heading or len(opening.text) >= surge)
+            return stretch.frame == frame or is_prose and stripped.are_kin(frame, stretch.frame)
+
+        places = [place for place, stretch in enumerate(stretches) if is_part(stretch)]
+        lines = [
+            line
+            for stretch in stretches[places[0] : places[-1] + 1]
+            for line in stretch.lines
+            if stretch.frame == frame or stretch.peak >= surge or line.heading
+        ]
+        lines = _from_title(lines) or _title_before(stretches, places[0]) + lines
         return "\n\n".join(line.text for line in lines)
 
     def _length(self, line: Line) -> int:
@@ -89,6 +95,25 @@ class LineBlocks:
             yield _Stretch(lines[first:end], lengths[rise:dive].sum(), sums[rise:dive].max())
 
 
+def _heaviest_frame(stretches: list[_Stretch], surge: float) -> int | None:
+    scores = Counter()
+    for place, stretch in enumerate(stretches):
+        if stretch.peak >= surge:
+            lines = [*_title_before(stretches, place), *stretch.lines]
+            n_hints = any(line.is_title for line in lines[:-1]) + lines[-1].is_declared
+            scores[stretch.frame] += stretch.weight * _HINT_FACTOR**n_hints
+    return max(scores, key=scores.get, default=None)
+
+
+def _from_title(lines: list[Line]) -> list[Line]:
+    """The lines without a short, undeclared lead-in to their title; none if they have no title."""
+    title = next((place for place, line in enumerate(lines) if line.is_title), None)
+    if title is None:
+        return []
+    before, after = (sum(len(line.text) for line in run) for run in (lines[:title], lines[title:]))
+    return lines if lines[0].is_declared or 2 * before > after else lines[title:]
+
+
 def _title_before(stretches: list[_Stretch], place: int) -> list[Line]:
     """A title often stands just outside the container of its article."""
     return [line for line in stretches[place - 1].lines if line.is_title][-1:] if place else []

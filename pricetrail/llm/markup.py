@@ -60,7 +60,11 @@ class Line:
     link_chars: int
     frame: int
     is_declared: bool
-    is_title: bool
+    heading: str
+
+    @property
+    def is_title(self) -> bool:
+        return self.heading == "h1"
 
 
 @dataclass
@@ -75,7 +79,7 @@ class _Element:
     in_article: bool = False
     in_main: bool = False
     in_link: bool = False
-    in_title: bool = False
+    heading: str = ""
 
 
 def _reason_to_hide(tag: str, attributes: dict[str, str]) -> str:
@@ -98,6 +102,7 @@ class Stripper:
         self.n_hidden_chars = 0
         self._open, self._n_open = [_Element()], Counter()
         self._frames: dict[tuple, int] = {}
+        self._outer_frames: dict[int, int] = {}
         self._pieces: list[str] = []
         self._link_chars, self._after_break = 0, False
         at = 0
@@ -114,6 +119,14 @@ class Stripper:
         self._close_to(1)
         self._end_line()
 
+    def are_kin(self, frame: int, other: int) -> bool:
+        """Whether two frames are parent and child, or siblings, below the level of the page.
+
+        An ``article`` is complete in itself and has no kin.
+        """
+        families = ({one, self._outer_frames.get(one, 0)} for one in (frame, other))
+        return any(set.intersection(*families))
+
     def _text(self, raw: str) -> None:
         element = self._open[-1]
         if element.hidden_by:
@@ -128,7 +141,7 @@ class Stripper:
         if text := " ".join("".join(self._pieces).split()):
             at = self._open[-1]
             is_declared = at.in_article or at.in_main
-            self.lines.append(Line(text, self._link_chars, at.frame, is_declared, at.in_title))
+            self.lines.append(Line(text, self._link_chars, at.frame, is_declared, at.heading))
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
     def _start(self, tag: str, rest: str) -> None:
@@ -162,11 +175,12 @@ class Stripper:
             # Sibling sections, and siblings of one class, continue each other.
             style = attributes.get("class") or (tag if tag == "section" else len(self._frames))
             child.frame = self._frames.setdefault((parent.frame, tag, style), len(self._frames) + 1)
+            self._outer_frames[child.frame] = 0 if tag == "article" else parent.frame
             child.first_line = None if attributes or tag == "article" else len(self.lines)
         child.in_article |= tag == "article"
         child.in_main |= is_main
         child.in_link |= tag == "a" and "href" in attributes
-        child.in_title |= tag == "h1"
+        child.heading = tag if tag in _HEADINGS else parent.heading
         return child
 
     def _end(self, tag: str) -> None:

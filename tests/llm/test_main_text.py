@@ -41,7 +41,10 @@ LAYOUTS = {
         {body("{}<br> <br>")}<td>{ASIDE}</table>""",
     "wrapped": f"<div id=x>{TITLE}{body('<div><p>{}</div>')}</div><div id=y>{ASIDE}</div>",
     "sections": f"<div id=x>{TITLE}{body('<section class=s>{}</section>')}</div><div id=y>{ASIDE}",
-    "flat": f"<ul>{LINKS}</ul>{TITLE}{body('<p>{}')}<ul>{LINKS}</ul><p>&copy; 2020 Example",
+    "parts": f"""<div class=a><div class=b>{TITLE}{body(blocks=BLOCKS[1:5])}</div>
+        <div class=c>Buy now</div><div class=d>{body(blocks=BLOCKS[5:])}</div>
+        <div class=e><p>someone<p>{prose(70, 5)}</div></div>""",
+    "flat": f"<p>We use cookies.<ul>{LINKS}</ul>{TITLE}{body('<p>{}')}<ul>{LINKS}</ul><p>&copy; Us",
     "page-wide form": f"<form><p>Search<article>{TITLE}{body('<p><b>{}<br>')}",
 }
 

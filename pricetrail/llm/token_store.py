@@ -22,7 +22,6 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from itertools import accumulate, chain, pairwise
-from pathlib import Path
 from urllib.parse import quote
 
 import numpy as np
@@ -31,11 +30,12 @@ import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pricetrail.llm.frames import texts_of
 from pricetrail.llm.perfect_hash import ENTRIES_PER_PART, Part, PerfectTable
 from pricetrail.llm.ragged import Ragged
-from pricetrail.llm.tokens import BYTES_PER_CALL, Encoder
+from pricetrail.llm.tokens import BYTES_PER_CALL, Encoder, least_id_type
 from pricetrail.llm.words import cut_by_size, in_chunks, mix
 from pricetrail.plans.constants import small_table
 from pricetrail.plans.scratch import materialize_measured
@@ -43,6 +43,7 @@ from pricetrail.sources.files import Location
 
 _MANIFEST = "manifest.json"
 _PLACE = "shard int, offset bigint, n_tokens bigint"
+_PLACE_NAMES = ("shard", "offset", "n_tokens")
 # Readers share out a shard in stretches of this many ids.
 _IDS_PER_STRETCH = 1 << 20
 
@@ -110,48 +111,44 @@ class TokenStore:
         # The rows are tiny beside the reads that they stand for, so Spark is told how many tasks.
         stretch = F.expr(f"offset div {_IDS_PER_STRETCH}")
         places = places.repartition(2 * len(self.files) + 1, "shard", stretch)
-        payload = _Payload(self.uri, self.id_type, self.files, self.starts)
+        layout = (self.uri, self.id_type, self.files, self.starts)
         ids = "binary" if packed else "array<int>"
         return places.sortWithinPartitions("shard", "offset").mapInArrow(
-            lambda batches: payload.read_all(batches, packed),
+            lambda batches: _Payload(*layout).read_all(batches, packed),
             f"doc_id bigint, start bigint, n_tokens bigint, ids {ids}",
         )
 
 
-@dataclass(frozen=True)
 class _Payload:
     """The shard files, as a task or a training process reads them."""
 
-    uri: str
-    id_type: str
-    files: list[str]
-    starts: list[int]
+    def __init__(self, uri: str, id_type: str, names: list[str], starts: list[int]):
+        self._files, self._folder = _open_folder(f"{uri}/payload")
+        self._id_type, self._names, self._starts = np.dtype(id_type), names, np.array(starts)
 
-    def read(self, files: FileSystem, folder: str, shard: int, offset: int, n_ids: int) -> np.ndarray:
-        width = np.dtype(self.id_type).itemsize
-        with files.open_input_file(f"{folder}/payload/{self.files[shard]}") as file:
+    def read(self, shard: int, offset: int, n_ids: int) -> np.ndarray:
+        width = self._id_type.itemsize
+        with self._files.open_input_file(f"{self._folder}/{self._names[shard]}") as file:
             data = file.read_at(n_ids * width, offset * width)
         if len(data) != n_ids * width:
-            raise OSError(f"{self.files[shard]} is shorter than its index says")
-        return np.frombuffer(data, self.id_type)
+            raise OSError(f"{self._names[shard]} is shorter than its index says")
+        return np.frombuffer(data, self._id_type)
 
     def read_all(self, places: Iterator[pa.RecordBatch], packed: bool) -> Iterator[pa.RecordBatch]:
-        """Documents that follow each other in a shard are read together."""
-        files, folder = _open_folder(self.uri)
         for batch in places:
             for rows in cut_by_size(batch["n_tokens"].to_numpy()):
-                shard, offset, n_tokens = (
-                    batch[name][rows].to_numpy() for name in ("shard", "offset", "n_tokens")
-                )
-                has_gap = (np.diff(shard) != 0) | (np.diff(offset) != n_tokens[:-1])
-                runs = [
-                    self.read(files, folder, shard[first], offset[first], n_tokens[first:end].sum())
-                    for first, end in pairwise([0, *np.flatnonzero(has_gap) + 1, len(shard)])
-                ]
-                ids = Ragged.of(np.concatenate(runs).astype("<i4"), n_tokens)
-                column = [ids[row].tobytes() for row in range(len(ids))] if packed else ids.to_arrow()
-                columns = [batch["doc_id"][rows], np.take(self.starts, shard) + offset, n_tokens]
-                yield pa.record_batch([*columns, column], ["doc_id", "start", "n_tokens", "ids"])
+                yield self._documents(batch[rows], packed)
+
+    def _documents(self, places: pa.RecordBatch, packed: bool) -> pa.RecordBatch:
+        """Documents that follow each other in a shard are read together."""
+        shard, offset, length = (places[name].to_numpy() for name in _PLACE_NAMES)
+        has_gap = (np.diff(shard) != 0) | (np.diff(offset) != length[:-1])
+        runs = pairwise([0, *np.flatnonzero(has_gap) + 1, len(places)])
+        read = [self.read(shard[at], offset[at], length[at:end].sum()) for at, end in runs]
+        ids = Ragged.of(np.concatenate(read).astype("<i4"), length)
+        column = [ids[row].tobytes() for row in range(len(ids))] if packed else ids.to_arrow()
+        columns = [places["doc_id"], self._starts[shard] + offset, length, column]
+        return pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
 
 
 class TokenReader:
@@ -175,8 +172,8 @@ class TokenReader:
         found, place = self._parts[number].probe(key, fingerprint)
         if not len(found):
             raise KeyError(doc_id)
-        where = (int(place[name][0]) for name in ("shard", "offset", "n_tokens"))
-        return self._payload.read(self._files, self._folder, *where)
+        where = (int(place[name][0]) for name in _PLACE_NAMES)
+        return self._payload.read(*where)
 
 
 def _first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,8 +184,12 @@ def _first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         last_id = doc_ids[-1]
 
 
-def _write_payloads(ordered: DataFrame, uri: str, settings: tuple, by_word: bool) -> DataFrame:
-    """Encode each sorted partition into a file, and tell where in it each document went."""
+def _write_payloads(ordered: DataFrame, uri: str, settings: tuple) -> DataFrame:
+    """Encode each sorted partition into a file, and tell where in it each document went.
+
+    ``settings`` are those of an ``Encoder``. A worker loads them once for all its tasks.
+    """
+    by_word = Encoder(*settings).works_by_word()
     shipped = ordered.sparkSession.sparkContext.broadcast(settings)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,8 +206,8 @@ def _write_payloads(ordered: DataFrame, uri: str, settings: tuple, by_word: bool
             for batch in chain([first], chunks):
                 ids = encode(batch["text"])
                 file.write(ids.values)
-                place = [pa.repeat(name, len(ids)), n_written + ids.offsets[:-1], ids.lengths]
-                yield pa.record_batch([batch["doc_id"], *place], ["doc_id", "file", "offset", "n_tokens"])
+                place = {"file": pa.repeat(name, len(ids)), "offset": n_written + ids.offsets[:-1]}
+                yield pa.record_batch({"doc_id": batch["doc_id"], **place, "n_tokens": ids.lengths})
                 n_written += len(ids.values)
 
     ranged = ordered.withColumn("range", F.spark_partition_id())
@@ -230,25 +231,24 @@ def write_token_store(
     manifest = Location(spark, uri) / _MANIFEST
     if manifest.exists():
         raise FileExistsError(f"there is a token store at {path} already")
-    definition = Path(tokenization.tokenizer_file).read_text(encoding="utf-8")
-    settings = (definition, tokenization.end_id, tokenization.special_as_text)
-    encoder = Encoder(*settings)
+    tokenizer = Tokenizer.from_file(tokenization.tokenizer_file)
+    id_type = least_id_type(tokenizer, tokenization.end_id)
+    settings = (tokenizer, id_type, tokenization.end_id, tokenization.special_as_text)
 
     texts = texts_of(docs).dropna(subset="doc_id")
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = max(math.ceil(n_bytes / text_bytes_per_shard), spark.sparkContext.defaultParallelism)
     ordered = texts.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id", "text")
-    written = _write_payloads(ordered, uri, settings, encoder.works_by_word())
-    written, measured = materialize_measured(written)
+    written, measured = materialize_measured(_write_payloads(ordered, uri, settings))
 
     sizes = dict(sorted(written.groupBy("file").sum("n_tokens").collect()))
     numbers = small_table(spark, enumerate(sizes), "shard int, file string")
     places = _identified(written.join(F.broadcast(numbers), "file"))
-    places = places.select("key", "fingerprint", "shard", "offset", "n_tokens")
+    places = places.select("key", "fingerprint", *_PLACE_NAMES)
     index = PerfectTable.build(places, measured["n_rows"], keys_per_part)
     index.parts.write.partitionBy("part").parquet(f"{uri}/index")
     written.select("doc_id").write.parquet(f"{uri}/keys")
     starts = list(accumulate(sizes.values(), initial=0))[:-1]
-    store = TokenStore(uri, encoder.id_type, index.n_parts, list(sizes), starts)
+    store = TokenStore(uri, id_type, index.n_parts, list(sizes), starts)
     manifest.create(json.dumps({name: v for name, v in asdict(store).items() if name != "uri"}))
     return store

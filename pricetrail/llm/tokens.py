@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from itertools import chain
 
 import numpy as np
@@ -14,43 +13,46 @@ from pricetrail.llm.ragged import Ragged
 from pricetrail.llm.words import as_bytes, chunks_of
 
 # Each call hashes the remembered words anew, so it should bring about this much text.
-BYTES_PER_CALL = 8 << 20
+BYTES_PER_CALL = 4 << 20
 
 _MAX_REMEMBERED_WORDS = 800_000
-_BYTES_PER_TOKENIZER_BATCH = 1 << 16
+_BYTES_PER_TOKENIZER_BATCH = 1 << 12
 
-_PROBE = "It's  twelve\t1 2 , . e \u0301 ΟΔΟΣ Σ\n\x0b\x0c\r'll 漢 字 "
+_PROBE = "It's  twelve\t1 2 , . e \N{COMBINING ACUTE ACCENT} ΟΔΟΣ Σ\n\x0b\x0c\r'll 漢 字 "
+
+
+def least_id_type(tokenizer: Tokenizer, end_id: int) -> str:
+    """The narrowest little-endian type that holds all ids."""
+    return "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
 
 
 class Encoder:
-    """Gives the ids of whole texts as little-endian integers of the least width that fits."""
-
-    def __init__(self, definition: str, end_id: int, special_as_text: bool):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = special_as_text
-        self.id_type = "<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 2**16 else "<u4"
-        self._end_id = end_id
+    """Gives the ids of whole texts, however long, each closed by ``end_id``."""
+
+    def __init__(self, tokenizer: Tokenizer, id_type: str, end_id: int, special_as_text: bool):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = special_as_text
+        self._tokenizer, self._id_type, self._end_id = tokenizer, id_type, end_id
         self._words = pa.array([], pa.string())
         self._word_ids = self._ids(self._words).to_arrow()
 
     def works_by_word(self) -> bool:
         """Whether white space only parts words and leaves no trace in the ids."""
-        tokenizer = self._tokenizer
-        added = json.loads(tokenizer.to_str())["added_tokens"]
-        if not tokenizer.pre_tokenizer or any(t["content"].split() != [t["content"]] for t in added):
+        splitter = self._tokenizer.pre_tokenizer
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if not splitter or any(token.split() != [token] for token in added):
             return False
-        spans = [span for _, span in tokenizer.pre_tokenizer.pre_tokenize_str("a b 1 2 , .")]
+        spans = [span for _, span in splitter.pre_tokenize_str("a b 1 2 , .")]
         whole, apart = (self._ids(pa.array(texts)).values for texts in ([_PROBE], _PROBE.split()))
         return np.array_equal(whole, apart) and spans == [(at, at + 1) for at in range(0, 11, 2)]
 
     def encode(self, texts: pa.Array) -> Ragged:
-        """Each text's ids, closed by the end id. A null text is empty."""
+        """Each text's ids. A null text is empty."""
         return self._closed(self._ids(texts))
 
     def encode_by_word(self, texts: pa.Array) -> Ragged:
-        """The same as ``encode`` where ``works_by_word``, but each distinct word is encoded once."""
+        """Equal to ``encode`` where ``works_by_word``, but each distinct word is encoded once."""
         split = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
         n_known = len(self._words)
         numbered = pa.concat_arrays([self._words, split.values]).dictionary_encode()
@@ -60,17 +62,20 @@ class Encoder:
         self._words = numbered.dictionary[:_MAX_REMEMBERED_WORDS]
         self._word_ids = word_ids[:_MAX_REMEMBERED_WORDS]
         ids = word_ids.take(numbered.indices[n_known:])
-        return self._closed(Ragged(ids.values.to_numpy(), ids.offsets.take(split.offsets).to_numpy()))
+        # Arrow would keep the hash table's memory, and workers outlive their tasks.
+        pa.default_memory_pool().release_unused()
+        offsets = ids.offsets.take(split.offsets)
+        return self._closed(Ragged(ids.values.to_numpy(), offsets.to_numpy()))
 
     def _closed(self, ids: Ragged) -> Ragged:
         return Ragged.of(np.insert(ids.values, ids.offsets[1:], self._end_id), ids.lengths + 1)
 
     def _ids(self, texts: pa.Array) -> Ragged:
-        values, lengths = [np.zeros(0, self.id_type)], []
+        values, lengths = [np.zeros(0, self._id_type)], []
         for rows in chunks_of(texts, _BYTES_PER_TOKENIZER_BATCH):
             decoded = [text.decode(errors="replace") for text in as_bytes(texts[rows])]
             encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
             ids = [encoding.ids for encoding in encodings]
-            values.append(np.fromiter(chain.from_iterable(ids), self.id_type))
+            values.append(np.fromiter(chain.from_iterable(ids), self._id_type))
             lengths += map(len, ids)
         return Ragged.of(np.concatenate(values), np.array(lengths, np.int64))

@@ -48,7 +48,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The texts in UTF-8; a null is empty."""
-    return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
 def cut_by_size(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> list[slice]:

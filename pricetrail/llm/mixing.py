@@ -1,15 +1,14 @@
 """Mixing sources to target weights, with DataFrame functions alone.
 
 Each source's documents lie on a tape in seeded random order, cut into blocks of equally many
-words. Blocks are apportioned among the sources like seats, by the highest Sainte-Laguë quotients.
-That method never takes a seat back when the house grows, so the apportionments for one shard, two
-shards and so on differ by a whole quota for each shard, and every shard is near the target mix.
+words. Blocks are apportioned among the sources like seats, by the highest Sainte-Laguë quotients,
+and fill the shards in the order in which they are won. Any number of seats is shared out nearly in
+proportion, so each source has a whole quota in each shard and every shard is near the target mix.
 A source fills its quotas with the blocks that follow a seeded first one, an epoch at a time.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,7 +23,8 @@ _WORD_AND_SPACE = _WORD + r"[\x20\x09-\x0D]*"
 
 # Blocks shrink until the least target has this many, but not beyond that many in all.
 _BLOCKS_PER_TARGET = 256
-_MANY_BLOCKS = 1_000_000
+_MANY_BLOCKS = 250_000
+_BIDS_PER_RUN = 4_096
 
 
 @dataclass(frozen=True)
@@ -54,6 +54,11 @@ def _each(first: Column, end: Column) -> Column:
     return F.explode(F.when(first < end, F.sequence(first, end - 1)))
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that each stand for many; going by their size, Spark would use one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def weights_in_turn(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give the sources, by code point and with null last, the weights of a repeating cycle."""
     sources = docs.select(F.col("source").cast("string")).distinct()
@@ -83,40 +88,27 @@ def capped_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFr
 def shard_quotas(parties: DataFrame, seats_per_shard: int) -> DataFrame:
     """Sainte-Laguë: each ``shard``'s ``quota`` of a ``source_key``, from its ``first_seat`` on.
 
-    A party's ``votes`` are its exact claim in seats, and it gets at most that claim rounded up.
-    In each size of house, a party is sure of what it would get by rounding if half a seat per
-    party were held back. Only the few seats beyond are contested, by votes over 1, 3, 5, ...
+    A party's ``votes`` are its exact claim in seats. It bids its votes over 1, 3, 5 and so on, for
+    as many seats as that claim rounded up, and the highest quotients win.
     """
-    votes, house = F.col("votes"), F.col("house")
-    parties, totals = materialize_measured(parties.where(votes > 0), votes=F.sum(votes))
-    all_votes, margin = totals["votes"] or 1, totals["n_rows"] / 2 + 1
-    n_seats = round(all_votes)
-
-    def rounded(seats: Column) -> Column:
-        claim = votes * F.greatest(seats, F.lit(0)) / all_votes
-        return F.least(F.floor(claim + 0.5), F.ceil(votes))
-
-    at_most = F.when(house + margin < all_votes, rounded(house + margin)).otherwise(F.ceil(votes))
-    claims = materialize(
-        parties.withColumn("shard", _each(F.lit(0), F.lit(math.ceil(n_seats / seats_per_shard))))
-        .repartition("source_key", "shard")
-        .withColumn("house", F.expr(f"least((shard + 1L) * {seats_per_shard}, {n_seats})"))
-        .withColumns({"sure": rounded(house - margin), "at_most": at_most})
+    votes, run = F.col("votes"), F.col("run")
+    # A sum of decimals does not depend on their order, so neither does the number of seats.
+    n_seats = F.zeroifnull(F.round(F.sum(votes.cast("decimal(28,9)")))).cast("bigint")
+    parties, house = materialize_measured(parties.where(votes > 0), n_seats=n_seats)
+    # Bids are spelled out run by run, so that no task makes all those of a large party.
+    runs = parties.withColumn("run", _each(F.lit(0), F.ceil(votes / _BIDS_PER_RUN)))
+    bids = (
+        _spread(runs, "source_key", "run")
+        .withColumn("end", F.least((run + 1) * _BIDS_PER_RUN, F.ceil(votes)))
+        .withColumn("seat", _each(run * _BIDS_PER_RUN, F.col("end")))
+        .select("source_key", "seat", (votes / (2 * F.col("seat") + 1)).alias("quotient"))
     )
-    vacant = claims.groupBy("shard").agg((F.max(house) - F.sum("sure")).alias("n_vacant"))
-    bids = claims.withColumn("held", _each(F.col("sure"), F.col("at_most")))
-    bids = bids.select("shard", "source_key", (votes / (2 * F.col("held") + 1)).alias("quotient"))
-    ranked = with_totals_before(bids, [F.desc("quotient"), "source_key"], ["shard"], rank=F.lit(1))
-    won = SideTable(vacant).attach(ranked, "shard", "source_key").where("rank < n_vacant")
-    seats = (
-        claims.select("source_key", "shard", "sure")
-        .union(won.select("source_key", "shard", F.lit(1)))
-        .groupBy("source_key", "shard")
-        .agg(F.sum("sure").alias("seats"))
+    ranked = with_totals_before(bids, [F.desc("quotient"), "source_key"], rank=F.lit(1))
+    return (
+        ranked.where(F.col("rank") < house["n_seats"])
+        .groupBy("source_key", F.expr(f"rank div {seats_per_shard}").alias("shard"))
+        .agg(F.min("seat").alias("first_seat"), F.count("*").alias("quota"))
     )
-    before = F.lag("seats", 1, 0).over(Window.partitionBy("source_key").orderBy("shard"))
-    quota = F.col("seats") - before
-    return seats.select("source_key", "shard", before.alias("first_seat"), quota.alias("quota"))
 
 
 @dataclass(frozen=True)
@@ -222,7 +214,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     n_blocks = F.expr(f"(source_size + {block_words - 1}) div {block_words}")
     votes = (F.try_divide("target", "source_size") * n_blocks).alias("votes")
     quotas = shard_quotas(sources.rows.select("source_key", votes), recipe.blocks_per_shard)
-    quotas = materialize(quotas.where("quota > 0").repartition("source_key", "shard"))
+    quotas = materialize(_spread(quotas, "source_key", "shard"))
     first_seat, seat = F.col("first_seat"), F.col("seat")
     first_block = F.pmod(F.xxhash64(F.lit(recipe.seed), "source_key"), n_blocks)
     blocks = (

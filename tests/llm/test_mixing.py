@@ -55,7 +55,7 @@ def test_quotas_are_those_of_handing_out_seat_after_seat(spark):
         if held + 1 < math.ceil(votes[party]):
             heapq.heappush(bids, (-votes[party] / (2 * held + 3), party, held + 1))
     parties = small_table(spark, enumerate(votes), "source_key int, votes double")
-    quotas = shard_quotas(parties, 50).where("quota != 0").collect()
+    quotas = shard_quotas(parties, 50).collect()
     assert {(row.source_key, row.shard): row.quota for row in quotas} == expected
 
 

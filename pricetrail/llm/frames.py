@@ -24,6 +24,12 @@ def digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def each_below(end: Column | int, first: Column | int = 0) -> Column:
+    """A row for each integer from ``first`` up to but without ``end``; there may be none."""
+    first, end = F.lit(first), F.lit(end)
+    return F.explode(F.when(first < end, F.sequence(first, end - 1)))
+
+
 def broadcast_rows(rows: DataFrame) -> int:
     """The most rows of fixed width that may be sent to every executor."""
     return int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))

@@ -6,9 +6,9 @@ that pivot than from its own nearest, so copying such boundary sets into the cel
 no link. Cells are cut again, by Spark while they exceed a task and inside the task after that.
 This follows Quickjoin (Jacox and Samet, 2008) and its distributed form (Silva and Reed, 2012).
 
-Pivots cannot part a crowd of close variants. Those within half the radius of one pivot are linked
-without being compared; the rest of the crowd meets in tiles of bounded size. Pairs never leave a
-task: it reports only how many links each set has, and one set to which it is connected.
+Pivots cannot part a crowd of close variants. Those within half the radius of its centre, the set
+of what most pivots hold, are linked without being compared; the rest meet in tiles of bounded size.
+Pairs never leave a task: it reports only each set's number of links and one set it is connected to.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricetrail.llm.frames import SideTable
+from pricetrail.llm.frames import SideTable, each_below
 from pricetrail.llm.ragged import Ragged, find
 from pricetrail.llm.words import mix
 from pricetrail.plans.ranking import top_per_key
@@ -36,7 +36,7 @@ _COLUMNS_AT_ONCE = 1_024
 # Windows are widened and cores narrowed by this much against the rounding of distances.
 _SLACK = 1e-9
 
-_PLACE = "home bigint, cells array<bigint>, cores array<bigint>"
+_PLACE = "home bigint, cells array<bigint>, in_core boolean"
 _LINKS = "id bigint, anchor bigint, n_links bigint"
 
 
@@ -121,14 +121,19 @@ class _Space:
         return pa.table({"id": ids[told], "anchor": anchors[told], "n_links": n_links[told]})
 
     def place(self, members: pa.Table, pivots: pa.Table) -> pa.Table:
-        """Add each member's ``home``, the ``cells`` that need it and the ``cores`` it lies in."""
+        """Add each member's ``home``, the ``cells`` that need it, and whether it is ``in_core``."""
         sets = Ragged.from_arrow(members["elements"])
-        distances, windows = self.cells(sets, Ragged.from_arrow(pivots.sort_by("rank")["pivot"]))
-        members = members.append_column("home", pa.array(distances.argmin(axis=1)))
-        for name, chosen in (("cells", windows), ("cores", distances <= self.radius / 2 - _SLACK)):
-            numbers = Ragged.of(np.nonzero(chosen)[1], chosen.sum(axis=1))
-            members = members.append_column(name, numbers.to_arrow())
-        return members
+        pivots = Ragged.from_arrow(pivots.sort_by("rank")["pivot"])
+        distances, windows = self.cells(sets, pivots)
+        elements, n_holders = np.unique(pivots.values, return_counts=True)
+        centre = elements[2 * n_holders > len(pivots)]
+        off_centre = self.cells(sets, Ragged.of(centre, [len(centre)]))[0][:, 0]
+        cells = Ragged.of(np.nonzero(windows)[1], windows.sum(axis=1))
+        return (
+            members.append_column("home", pa.array(distances.argmin(axis=1)))
+            .append_column("cells", cells.to_arrow())
+            .append_column("in_core", pa.array(off_centre <= self.radius / 2 - _SLACK))
+        )
 
 
 def _members(rows: DataFrame, region: Column, asks: Column, offers: Column) -> DataFrame:
@@ -137,10 +142,6 @@ def _members(rows: DataFrame, region: Column, asks: Column, offers: Column) -> D
     return rows.select("id", "weight", "elements", *roles)
 
 
-def _each_of(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), count - 1))
-
-
 def _cells(placed: DataFrame) -> DataFrame:
     """The cells as regions of their own. Only a set's copy in its home cell goes on asking."""
     copies = placed.withColumn("cell", F.explode("cells"))
@@ -149,7 +150,7 @@ def _cells(placed: DataFrame) -> DataFrame:
 
 
 def _crowds(placed: DataFrame) -> SideTable:
-    """The regions whose cells would not halve the comparisons, each with its fullest ``core``."""
+    """The regions whose cells would not halve the comparisons, each marked ``is_crowd``."""
     cells = (
         placed.withColumn("cell", F.explode("cells"))
         .groupBy("region", "cell")
@@ -157,14 +158,10 @@ def _crowds(placed: DataFrame) -> SideTable:
             F.count("*").alias("n_members"),
             F.expr("count_if(cell = home)").alias("n_home"),
             F.expr("count_if(cell = home AND asks)").cast("double").alias("n_asking"),
-            F.expr("count_if(array_contains(cores, cell))").alias("n_core"),
         )
     )
-    regions = cells.groupBy("region").agg(
-        F.expr("2 * sum(n_asking * n_members) < sum(n_asking) * sum(n_home)").alias("is_halved"),
-        F.max(F.struct("n_core", "cell"))["cell"].alias("core"),
-    )
-    return SideTable(regions.where("NOT is_halved").select("region", "core"))
+    is_crowd = F.expr("2 * sum(n_asking * n_members) >= sum(n_asking) * sum(n_home) AS is_crowd")
+    return SideTable(cells.groupBy("region").agg(is_crowd).where("is_crowd"))
 
 
 @dataclass(frozen=True)
@@ -199,10 +196,10 @@ class MetricJoin:
             crowds = _crowds(placed)
             placed = crowds.attach(placed, "region", "id", "left")
             if crowds.n_rows:
-                tiles, core_links = self._tile(placed.where("core IS NOT NULL"))
+                tiles, core_links = self._tile(placed.where("is_crowd"))
                 tasks.append(tiles)
                 cores.append(core_links)
-            members = _cells(placed.where("core IS NULL"))
+            members = _cells(placed.where("is_crowd IS NULL"))
         regions = reduce(DataFrame.unionByName, tasks).groupBy("region")
         joined = regions.applyInArrow(lambda members: space.join(members), _LINKS)
         return materialize(reduce(DataFrame.unionByName, cores, joined))
@@ -217,7 +214,7 @@ class MetricJoin:
         order = [F.desc("asks"), F.xxhash64("id", "region"), "id"]
         pivots = top_per_key(members, ["region"], order, self.n_pivots).select(
             F.col("region").alias("of_region"),
-            _each_of(F.col("n_tasks")).alias("for_task"),
+            each_below(F.col("n_tasks")).alias("for_task"),
             F.col("elements").alias("pivot"),
             "rank",
         )
@@ -232,7 +229,7 @@ class MetricJoin:
         Members are dealt into lots, the rim's before the core's. A tile pairs the askers of one lot
         with the members of another; those between lots of the core are not needed.
         """
-        in_core = F.array_contains("cores", F.col("core"))
+        in_core = F.col("in_core")
         layout = crowds.groupBy("region").agg(
             self._n_tasks(~in_core).alias("rim_lots"),
             self._n_tasks(in_core).alias("core_lots"),
@@ -247,7 +244,7 @@ class MetricJoin:
         core_lot = rim_lots + F.pmod(draw, "core_lots")
         lot = F.when(in_core, core_lot).otherwise(F.pmod(draw, rim_lots))
         n_partners = rim_lots + F.when(in_core, 0).otherwise(F.col("core_lots"))
-        paired = crowds.withColumn("lot", lot).withColumn("partner", _each_of(n_partners))
+        paired = crowds.withColumn("lot", lot).withColumn("partner", each_below(n_partners))
         across = F.xxhash64("region", "lot", "partner")
         down = F.xxhash64("region", "partner", "lot")
         asking = _members(paired.where("asks"), across, F.lit(True), F.lit(False))

@@ -12,10 +12,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.llm.frames import SideTable, digest, with_totals_before
+from pricetrail.llm.frames import SideTable, digest, each_below, with_totals_before
 from pricetrail.plans.scratch import materialize, materialize_measured
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -49,11 +49,6 @@ def _document() -> Column:
     return F.struct(doc_id, _source_key().alias("of"), text_hash)
 
 
-def _each(first: Column, end: Column) -> Column:
-    """A row for each integer from ``first`` up to but without ``end``."""
-    return F.explode(F.when(first < end, F.sequence(first, end - 1)))
-
-
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows that each stand for many; going by their size, Spark would use one task."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
@@ -96,11 +91,11 @@ def shard_quotas(parties: DataFrame, seats_per_shard: int) -> DataFrame:
     n_seats = F.zeroifnull(F.round(F.sum(votes.cast("decimal(28,9)")))).cast("bigint")
     parties, house = materialize_measured(parties.where(votes > 0), n_seats=n_seats)
     # Bids are spelled out run by run, so that no task makes all those of a large party.
-    runs = parties.withColumn("run", _each(F.lit(0), F.ceil(votes / _BIDS_PER_RUN)))
+    runs = parties.withColumn("run", each_below(F.ceil(votes / _BIDS_PER_RUN)))
     bids = (
         _spread(runs, "source_key", "run")
         .withColumn("end", F.least((run + 1) * _BIDS_PER_RUN, F.ceil(votes)))
-        .withColumn("seat", _each(run * _BIDS_PER_RUN, F.col("end")))
+        .withColumn("seat", each_below(F.col("end"), run * _BIDS_PER_RUN))
         .select("source_key", "seat", (votes / (2 * F.col("seat") + 1)).alias("quotient"))
     )
     ranked = with_totals_before(bids, [F.desc("quotient"), "source_key"], rank=F.lit(1))
@@ -219,7 +214,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     first_block = F.pmod(F.xxhash64(F.lit(recipe.seed), "source_key"), n_blocks)
     blocks = (
         sources.attach(quotas, "source_key", "shard")
-        .withColumn("seat", _each(first_seat, first_seat + F.col("quota")))
+        .withColumn("seat", each_below(first_seat + F.col("quota"), first_seat))
         .withColumns({"epoch": F.floor(seat / n_blocks), "block": (first_block + seat) % n_blocks})
         .withColumn("wrapped", F.col("block") < first_block)
         .select("source_key", "block", "shard", "epoch", "wrapped")

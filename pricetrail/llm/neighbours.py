@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.llm.frames import each_below
 from pricetrail.llm.hamming import CODE_BITS, N_BLOCKS, ProbedIndex, hamming, pack
 from pricetrail.llm.ragged import Ragged
 from pricetrail.plans.ranking import top_per_key
@@ -118,10 +119,6 @@ def _lot(n_lots: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(n_lots)).cast("int")
 
 
-def _every(n_lots: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_lots - 1)))
-
-
 @dataclass(frozen=True)
 class HashIndex:
     """Every usable row with its ``code``, ready to be searched any number of times.
@@ -202,12 +199,12 @@ class HashIndex:
         queries, measured = materialize_measured(_encoded(queries, self.coder))
         n_shards = max(1, math.ceil(self.n_rows / self.rows_per_shard))
         n_blocks = max(1, math.ceil(measured["n_rows"] / self.rows_per_shard))
-        shards = self.rows.withColumn("shard", _lot(n_shards)).withColumn("block", _every(n_blocks))
+        shards = self.rows.withColumns({"shard": _lot(n_shards), "block": each_below(n_blocks)})
         blocks = queries.select(
             F.col("vec_id").alias("query_id"),
             F.col("embedding").alias("query"),
             F.col("code").alias("query_code"),
-            _every(n_shards).alias("shard"),
+            each_below(n_shards).alias("shard"),
             _lot(n_blocks).alias("block"),
         )
         met = shards.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))

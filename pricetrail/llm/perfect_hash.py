@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricetrail.llm.frames import SideTable
+from pricetrail.llm.frames import SideTable, each_below
 from pricetrail.llm.words import mix
 from pricetrail.plans.scratch import materialize
 
@@ -151,7 +151,7 @@ class PerfectTable:
         asked = demand.attach(routed, "part", "lot").withColumn("copy", F.pmod("lot", "copies"))
         copies = self.parts.join(demand.for_join, "part").select(
             F.col("part").alias("held"),
-            F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"),
+            each_below(F.col("copies")).alias("copy"),
             "stored",
         )
         answers = StructType([*schema, *StructType.fromDDL(self.values)])

@@ -60,17 +60,42 @@ def test_they_are_exact_when_regions_exceed_a_task(spark, no_broadcasts):
     assert_exact(spark, Likeness(5, 80), MetricJoin(task_load=9_000, n_pivots=8))
 
 
-def test_pivots_cut_a_wide_region_and_a_core_is_counted_whole(spark):
-    line = [set(range(at, at + 40)) for at in range(0, 450, 3)]
-    crowd = [{*range(10_000, 10_100), -n - 1} for n in range(60)]
-    rim = [{*range(10_000 + n, 10_100 + n)} for n in range(4, 16)]
-    sets = [*line, *crowd, *rim]
-    rows = [(0, n, 1, sorted(elements)) for n, elements in enumerate(sets)]
-    table = small_table(spark, rows, "region long, id long, weight long, elements array<long>")
-    links = MetricJoin(task_load=9_000, leaf_sets=4)(table, 85)
-    counts = dict(links.groupBy("id").sum("n_links").collect())
-    assert [counts.get(n, 0) for n in range(len(sets))] == [n for *_, n in brute_force(sets, 85)]
-    assert links.count() < 5 * len(sets)
+@pytest.fixture
+def join_as_one_region(spark, monkeypatch):
+    """Check the link counts of a region that exceeds a task; return how many rows were tiled."""
+    tile, n_tiled = MetricJoin._tile, []
+
+    def counting_tile(join, crowds):
+        tiles, core_links = tile(join, crowds)
+        n_tiled.append(tiles.count())
+        return tiles, core_links
+
+    def run(sets):
+        rows = [(0, n, 1, sorted(elements)) for n, elements in enumerate(sets)]
+        table = small_table(spark, rows, "region long, id long, weight long, elements array<long>")
+        links = MetricJoin(task_load=9_000, leaf_sets=4)(table, 85)
+        counts = dict(links.groupBy("id").sum("n_links").collect())
+        expected = [n_links for *_, n_links in brute_force(sets, 85)]
+        assert [counts.get(n, 0) for n in range(len(sets))] == expected
+        return sum(n_tiled)
+
+    monkeypatch.setattr(MetricJoin, "_tile", counting_tile)
+    return run
+
+
+def test_pivots_cut_a_long_chain_into_cells(join_as_one_region):
+    chain = [set(range(at, at + 40)) for at in range(0, 450, 3)]
+    # Uncut, its five lots would be tiled with ten rows for each set.
+    assert join_as_one_region(chain) < 3 * len(chain)
+
+
+def test_variants_of_one_template_are_linked_without_comparing_them(join_as_one_region):
+    assert join_as_one_region([{*range(40), -n - 1} - {n % 40} for n in range(200)]) == 0
+
+
+def test_the_rim_of_a_crowd_meets_it_in_tiles(join_as_one_region):
+    crowd = [{*range(100), -n - 1} for n in range(100)]
+    assert join_as_one_region([*crowd, *({*range(n, 100 + n)} for n in range(4, 16))]) > 0
 
 
 def test_odd_rows(spark):

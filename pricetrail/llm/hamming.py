@@ -67,9 +67,11 @@ class ProbedIndex:
         if radius not in self._changes:
             self._changes[radius] = block_changes(radius)
         query = np.array([code], np.int64)
-        probes = zip(self._tables, _blocks(query), self._changes[radius])
-        met = np.concatenate([table.probe(own ^ changes)[1] for table, own, changes in probes])
-        return np.unique(met[hamming(self._codes[met], query) <= radius])
+        is_met = np.zeros(len(self._codes), bool)
+        for table, own, changes in zip(self._tables, _blocks(query), self._changes[radius]):
+            is_met[table.probe(own ^ changes)[1]] = True
+        met = np.flatnonzero(is_met)
+        return met[hamming(self._codes[met], query) <= radius]
 
 
 class ExpandedIndex:

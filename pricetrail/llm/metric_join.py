@@ -61,6 +61,10 @@ def overlaps(left: Ragged, right: Ragged) -> tuple[np.ndarray, np.ndarray]:
     return common, left.lengths[:, None] + right.lengths - common
 
 
+def _in_runs(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[first : first + _ROWS_AT_ONCE] for first in range(0, len(rows), _ROWS_AT_ONCE)]
+
+
 def _first_reachable(linked: np.ndarray) -> np.ndarray:
     """For a symmetric adjacency matrix, the first node of each node's component."""
     first = np.full(len(linked), -1)
@@ -102,8 +106,7 @@ class _Space:
                     self.link(sets, *cell, out)
                 return
         others = sets.take(offered)
-        for first in range(0, len(asking), _ROWS_AT_ONCE):
-            some = asking[first : first + _ROWS_AT_ONCE]
+        for some in _in_runs(asking):
             common, union = overlaps(sets.take(some), others)
             out[np.ix_(some, offered)] = 100 * common >= self.percent * union
 
@@ -115,6 +118,9 @@ class _Space:
         sets = Ragged.from_arrow(members["elements"])
         self.link(sets, np.flatnonzero(asks), np.flatnonzero(offers), linked)
         linked &= ids[:, None] != ids
+        met_in = Ragged.from_arrow(members["met_in"])
+        for some in _in_runs(np.flatnonzero(asks & (met_in.lengths > 0))):
+            linked[some] &= overlaps(met_in.take(some), met_in)[0] == 0
         n_links = np.array([weights[row].sum() for row in linked])
         anchors = ids[_first_reachable(linked | linked.T)]
         told = (n_links > 0) | (anchors != ids)
@@ -128,18 +134,20 @@ class _Space:
         elements, n_holders = np.unique(pivots.values, return_counts=True)
         centre = elements[2 * n_holders > len(pivots)]
         off_centre = self.cells(sets, Ragged.of(centre, [len(centre)]))[0][:, 0]
+        is_new_to_all = Ragged.from_arrow(members["met_in"]).lengths == 0
+        in_core = is_new_to_all & (off_centre <= self.radius / 2 - _SLACK)
         cells = Ragged.of(np.nonzero(windows)[1], windows.sum(axis=1))
         return (
             members.append_column("home", pa.array(distances.argmin(axis=1)))
             .append_column("cells", cells.to_arrow())
-            .append_column("in_core", pa.array(off_centre <= self.radius / 2 - _SLACK))
+            .append_column("in_core", pa.array(in_core))
         )
 
 
 def _members(rows: DataFrame, region: Column, asks: Column, offers: Column) -> DataFrame:
     """In a region, each set that ``asks`` is to be compared with each set that ``offers``."""
     roles = [region.alias("region"), asks.alias("asks"), offers.alias("offers")]
-    return rows.select("id", "weight", "elements", *roles)
+    return rows.select("id", "weight", "elements", "met_in", *roles)
 
 
 def _cells(placed: DataFrame) -> DataFrame:
@@ -175,12 +183,19 @@ class MetricJoin:
     n_pivots: int = 16
     leaf_sets: int = 32
 
+    @property
+    def copy_cost(self) -> float:
+        """What a further copy of a set costs: about as many comparisons as it has in a tile."""
+        return self.task_load / _LOAD_PER_SET / 4
+
     def __call__(self, sets: DataFrame, percent: int) -> DataFrame:
         """Link the sets of each ``region`` whose similarity is at least ``percent`` in a hundred.
 
-        Sets have a unique ``id``, a ``weight`` and distinct ``elements``, at least one. The result
-        may have several rows for an ``id``: their ``n_links`` add up to the weight of the sets
-        linked to it, and the edges from ``id`` to ``anchor`` connect exactly what the links do.
+        Sets have an ``id``, a ``weight`` and distinct ``elements``, at least one. Regions may
+        overlap: two sets that list the same other region in ``met_in`` are left to that one.
+
+        The result may have several rows for an ``id``. Their ``n_links`` add up to the weight of
+        the sets linked to it, and the edges from ``id`` to ``anchor`` connect what the links do.
         """
         space = _Space(percent, self.n_pivots, self.leaf_sets)
         members = _members(sets, F.col("region"), F.lit(True), F.lit(True))

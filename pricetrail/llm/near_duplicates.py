@@ -74,12 +74,12 @@ def _unsettled(profiles: DataFrame, texts: DataFrame, likeness: Likeness) -> Dat
     return named.join(alone, "doc_id", "left").where(~is_apart)
 
 
-def _neighbourhoods(sets: DataFrame, percent: int, n_elements: int | None) -> SideTable:
-    """A ``region`` for each ``id`` that may have a partner; linked sets get the same one.
+def _circles(sets: DataFrame, percent: int, n_elements: int | None) -> DataFrame:
+    """Each ``circle`` that an ``id`` is in. Any two linked sets have one in common.
 
     Put all shingles in one order, the rarest first. In either of two linked sets, their first
-    common shingle has ``percent`` of the set at or after it. Shingles that the same sets hold are
-    handled together, and those that only one holds come first and need no rows.
+    common shingle has ``percent`` of the set at or after it. Shingles that the same sets hold make
+    one circle, and those that only one holds come first and need no rows.
     """
     postings = sets.select("id", "size", F.explode("elements").alias("shingle"))
     holders = postings.groupBy("shingle").agg(
@@ -87,18 +87,39 @@ def _neighbourhoods(sets: DataFrame, percent: int, n_elements: int | None) -> Si
     )
     shared = materialize(holders.where("n_holders > 1"))
     commonest_first = Window.partitionBy("id").orderBy(F.desc("n_holders"), F.desc("holders"))
-    rarest = materialize(
+    return materialize(
         lookup(postings, shared, ["shingle"], ["id"], n_rows=n_elements)
         .groupBy("id", "size", "n_holders", "holders")
         .count()
         .withColumn("n_from_here", F.sum("count").over(commonest_first))
         .where(f"100 * n_from_here >= {percent} * size")
-        .select("id", "holders")
+        .selectExpr("id", "holders AS circle")
     )
-    leaders = SideTable(rarest.groupBy("holders").agg(F.min("id").alias("leader")))
-    edges = leaders.attach(rarest, "holders", "id").where("id != leader")
-    regions = connected_components(edges.selectExpr("id AS a", "leader AS b").distinct())
-    return SideTable(regions.selectExpr("node AS id", "least AS region"))
+
+
+def _in_regions(sets: DataFrame, circles: DataFrame, copy_cost: float) -> DataFrame:
+    """The sets that may have a partner, each with a ``region`` and the others it was ``met_in``.
+
+    Circles that share members are merged into one region, so that no set needs to be copied. Only
+    where they form a long, loose chain is it cheaper to leave each a region of its own.
+    """
+    sizes = circles.groupBy("circle").agg(F.min("id").alias("leader"), F.count("*").alias("n"))
+    peers = SideTable(sizes.where("n > 1")).attach(circles, "circle", "id")
+    edges = peers.where("id != leader").selectExpr("id AS a", "leader AS b").distinct()
+    names = {"node": "id", "least": "region", "size": "n_sets"}
+    chains = SideTable(connected_components(edges).withColumnsRenamed(names))
+    is_loose = F.expr(f"sum(n + {copy_cost}) < n_sets * (n_sets + {copy_cost}) AS is_loose")
+    costs = peers.join(chains.for_join, "id").groupBy("region", "n_sets").agg(is_loose)
+    loose = SideTable(costs.where("is_loose").drop("n_sets"))
+
+    chained = loose.attach(sets.join(chains.for_join, "id"), "region", "id", "left")
+    merged = chained.where("is_loose IS NULL").withColumn("met_in", F.array().cast("array<bigint>"))
+    if not loose.n_rows:
+        return merged
+    own = peers.groupBy("id").agg(F.collect_list("circle").alias("met_in"))
+    apart = chained.where("is_loose").join(own, "id").withColumn("region", F.explode("met_in"))
+    earlier = F.filter("met_in", lambda circle: circle < F.col("region"))
+    return merged.unionByName(apart.withColumn("met_in", earlier))
 
 
 def _link_kinds(
@@ -113,8 +134,8 @@ def _link_kinds(
         .select("id", "weight", "size", "elements"),
         n_elements=F.sum("size"),
     )
-    regions = _neighbourhoods(sets, likeness.percent, measured["n_elements"])
-    links = join(sets.join(regions.for_join, "id"), likeness.percent)
+    circles = _circles(sets, likeness.percent, measured["n_elements"])
+    links = join(_in_regions(sets, circles, join.copy_cost), likeness.percent)
     edges = links.where("id != anchor").selectExpr("id AS a", "anchor AS b")
     components = connected_components(edges).selectExpr("node AS id", "least")
     counts = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))

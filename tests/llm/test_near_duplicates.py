@@ -45,19 +45,33 @@ def tangled_corpus():
     return texts
 
 
-def assert_exact(spark, likeness, join):
-    texts = tangled_corpus()
+def assert_exact(spark, texts, likeness, join):
     found = by_id(near_duplicate_classes(documents(spark, texts), likeness, join))
     sets = [shingles(text, likeness.shingle_words) for text in texts]
     assert [found[n][1:4] for n in range(len(texts))] == brute_force(sets, likeness.percent)
 
 
 def test_classes_and_link_counts_are_exact(spark):
-    assert_exact(spark, Likeness(4, 85), MetricJoin(leaf_sets=4, n_pivots=5))
+    assert_exact(spark, tangled_corpus(), Likeness(4, 85), MetricJoin(leaf_sets=4, n_pivots=5))
 
 
 def test_they_are_exact_when_regions_exceed_a_task(spark, no_broadcasts):
-    assert_exact(spark, Likeness(5, 80), MetricJoin(task_load=9_000, n_pivots=8))
+    assert_exact(spark, tangled_corpus(), Likeness(5, 80), MetricJoin(task_load=9_000, n_pivots=8))
+
+
+def test_texts_that_only_share_stock_passages_do_not_form_one_region(spark, monkeypatch):
+    draw, join, largest = random.Random(0), MetricJoin.__call__, []
+
+    def measuring_join(self, sets, percent):
+        largest.append(max(n for _, n in sets.groupBy("region").count().collect()))
+        return join(self, sets, percent)
+
+    stock = [prose(40, n) for n in range(900)]
+    texts = [" ".join(draw.sample(stock, 12)) for _ in range(400)]
+    texts += [edited(texts[n % 30], n % 9, n) for n in range(90)]
+    monkeypatch.setattr(MetricJoin, "__call__", measuring_join)
+    assert_exact(spark, texts, Likeness(2, 80), MetricJoin(task_load=20_000))
+    assert largest[0] < 20
 
 
 @pytest.fixture
@@ -71,8 +85,9 @@ def join_as_one_region(spark, monkeypatch):
         return tiles, core_links
 
     def run(sets):
-        rows = [(0, n, 1, sorted(elements)) for n, elements in enumerate(sets)]
-        table = small_table(spark, rows, "region long, id long, weight long, elements array<long>")
+        rows = [(0, n, 1, sorted(elements), []) for n, elements in enumerate(sets)]
+        schema = "region long, id long, weight long, elements array<long>, met_in array<long>"
+        table = small_table(spark, rows, schema)
         links = MetricJoin(task_load=9_000, leaf_sets=4)(table, 85)
         counts = dict(links.groupBy("id").sum("n_links").collect())
         expected = [n_links for *_, n_links in brute_force(sets, 85)]

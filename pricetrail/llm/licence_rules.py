@@ -36,12 +36,14 @@ _KEYWORDS = (
 )
 
 # Words by which a text puts itself under a licence, up to the licence's name.
-_GRANT = (
-    r"(?<!\b(?:not|never|no longer|n t)(?: be| been)? )"
-    r"\b(?:(?:licensed|released|distributed|available|published|provided|modify it) under"
+_GRANTING = (
+    r"(?:(?:licensed|released|distributed|available|published|provided|modify it) under"
     r"|(?:governed|covered) by|subject to the terms of|spdx license identifier|^license)"
-    r"(?: (?!not\b|than\b|unlike\b|with\b)\w+){0,10}? "
 )
+_NOT_DENIED = r"(?<!\b(?:not|never|no longer|n t)(?: be| been)? )"
+_A_FEW_WORDS = r"(?: (?!not\b|than\b|unlike\b|with\b)\w+){0,10}? "
+# Looking ahead first spares the costly look behind at nearly every position.
+_GRANT = rf"\b(?={_GRANTING}){_NOT_DENIED}{_GRANTING}{_A_FEW_WORDS}"
 _VERSION = r"(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?v?"
 _UNVERSIONED = rf"\b(?!{_VERSION}\d)"
 

@@ -20,7 +20,8 @@ from pricetrail.models.training import SEED, NoTrainingDataError, encoding_stage
 from pricetrail.plans.scratch import materialize_measured
 from pricetrail.plans.skew import lookup
 
-_ROWS_PER_TASK = 50_000
+_MIN_ROWS_PER_TASK = 500
+_MAX_ROWS_PER_TASK = 200_000
 # Enough thresholds to tell apart every memory size in use.
 _BINS = 128
 _CONCURRENT_FITS = 8
@@ -54,7 +55,7 @@ class Forest:
             raise NoTrainingDataError("no priced products to fit the price model on")
         encoding = Pipeline(stages=encoding_stages()).fit(rows)
         # Resampling follows the layout of the rows, so a fixed layout makes the fit repeatable.
-        n_tasks = math.ceil(measured["n_rows"] / _ROWS_PER_TASK)
+        n_tasks = _n_tasks(measured["n_rows"])
         rows = rows.repartition(n_tasks, "product_id").sortWithinPartitions("product_id")
         # One-hot slots split the same as plain numbers, which need no least number of rows.
         encoded = encoding.transform(rows).withMetadata("features", {})
@@ -72,6 +73,11 @@ class Forest:
         return PipelineModel([*encoding.stages, trees.fit(encoded), clamp])
 
 
+def _n_tasks(n_rows: int) -> int:
+    """Every task gets the trees at every level, so tasks grow in size as well as in number."""
+    return math.ceil(max(math.sqrt(n_rows / _MIN_ROWS_PER_TASK), n_rows / _MAX_ROWS_PER_TASK))
+
+
 def trees_of(model: PipelineModel) -> RandomForestRegressionModel:
     """The forest inside a fitted price model."""
     return model.stages[-2]

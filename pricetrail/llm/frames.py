@@ -13,10 +13,23 @@ from pricetrail.plans.skew import lookup
 BROADCAST_ROWS_SETTING = "spark.pricetrail.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have Spark hand rows to Python 4 MB at a time, unless the session names a size of its own.
+
+    Workers keep the memory of their largest batch. The setting stays, as results are lazy.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, "4m")
+    return rows
+
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with an operator's own."""
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    return in_small_batches(texts)
 
 
 def digest(text: Column) -> Column:

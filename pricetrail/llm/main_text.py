@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.llm.frames import in_small_batches
 from pricetrail.llm.markup import Line, Stripper
 from pricetrail.llm.words import as_bytes, chunks_of
 from pricetrail.plans.skew import fan_out
@@ -134,4 +135,5 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
                 htmls = (page.decode(errors="replace") for page in as_bytes(column[rows]))
                 yield pa.array(map(blocks.main_text, htmls), pa.string())
 
-    return fan_out(pages).withColumn("text", main_text(F.col("html").cast("string"))).drop("html")
+    pages = fan_out(in_small_batches(pages))
+    return pages.withColumn("text", main_text(F.col("html").cast("string"))).drop("html")

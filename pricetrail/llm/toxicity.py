@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.llm.frames import texts_of
+from pricetrail.llm.frames import in_small_batches, texts_of
 from pricetrail.llm.ordinal import fit_ordinal, sigmoid
 from pricetrail.llm.ragged import Ragged, find
 from pricetrail.llm.words import Words, chunks_of, in_chunks
@@ -188,4 +188,4 @@ def grade_severity(docs: DataFrame, model: SeverityModel, reject_from: float = 0
 
 def drop_toxic(docs: DataFrame, model: SeverityModel, reject_from: float = 0.5) -> DataFrame:
     """The rows, unchanged, that ``grade_severity`` does not call toxic."""
-    return docs.where(_graded(model)["severity"] < reject_from)
+    return in_small_batches(docs).where(_graded(model)["severity"] < reject_from)

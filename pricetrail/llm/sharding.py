@@ -12,20 +12,19 @@ until every cut is a real border. What is collected thus follows the number of s
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.llm.frames import SideTable, digest, with_totals_before
+from pricetrail.plans.constants import constant
 from pricetrail.plans.scratch import materialize, materialize_measured
 
 # What a record costs besides its text: an id and a length.
 RECORD_HEADER_BYTES = 16
 
 PIECES_PER_STRETCH = 64
+_BORDERS_PER_TASK = 100_000
 
 
 def record_bytes() -> Column:
@@ -64,7 +63,7 @@ class _Borders:
         nearby = {border for at in places for border in self.known[max(0, at - 1) : at + 2]}
         lows = sorted(nearby & self._unseen_after)
         highs = [self.known[bisect_right(self.known, low)] for low in lows]
-        pieces = _pieces(self._starts, np.array(lows), np.array(highs))
+        pieces = _pieces(self._starts, lows, highs)
         self._unseen_after.difference_update(lows)
         self._unseen_after.update(first for first, _, n_borders in pieces if n_borders > 2)
         self.known = sorted({*self.known, *(border for piece in pieces for border in piece[:2])})
@@ -88,20 +87,24 @@ class _Borders:
         return cuts
 
 
-def _pieces(starts: DataFrame, lows: np.ndarray, highs: np.ndarray) -> list[tuple[int, int, int]]:
-    """Divide each stretch evenly; give each piece's first border, its last, and their number."""
-    widths = (highs - lows) // PIECES_PER_STRETCH + 1
+def _count_up_to(ascending: list[int], value: Column) -> Column:
+    """How many of the numbers are at most the value, found by halving."""
+    numbers = constant(ascending, "array<bigint>")
+    steps = [1 << bit for bit in reversed(range(len(ascending).bit_length()))]
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(numbers, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.aggregate(constant(steps, "array<int>"), F.lit(0), advance)
 
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            start = batch["start"].to_numpy()
-            stretch = np.searchsorted(lows, start, side="right") - 1
-            piece = start - (start - lows[stretch]) % widths[stretch]
-            inside = (stretch >= 0) & (start < highs[stretch])
-            yield pa.record_batch([start[inside], piece[inside]], ["start", "piece"])
 
-    pieces = starts.mapInArrow(locate, "start bigint, piece bigint").groupBy("piece")
-    return pieces.agg(F.min("start"), F.max("start"), F.count("*")).drop("piece").collect()
+def _pieces(starts: DataFrame, lows: list[int], highs: list[int]) -> list[tuple[int, int, int]]:
+    """Divide each stretch evenly; give each piece's first border, its last, and their number."""
+    stretches = constant(list(zip(lows, highs)), "array<array<bigint>>")
+    located = starts.withColumn("ends", F.get(stretches, _count_up_to(lows, F.col("start")) - 1))
+    piece = F.expr(f"(start - ends[0]) div ((ends[1] - ends[0]) div {PIECES_PER_STRETCH} + 1)")
+    pieces = located.where("start < ends[1]").groupBy("ends", piece)
+    return [row[2:] for row in pieces.agg(F.min("start"), F.max("start"), F.count("*")).collect()]
 
 
 def minimax_cuts(starts: DataFrame, total: int, n_shards: int) -> list[int]:
@@ -160,13 +163,9 @@ def _place(entries: DataFrame, n_shards: int) -> DataFrame:
         total=F.sum(n_bytes),
     )
     starts = materialize(laid_out.groupBy("group").agg(F.min("start").alias("start")).drop("group"))
-    cuts = np.array(minimax_cuts(starts, measured["total"] or 0, n_shards), np.int64)
-
-    @F.arrow_udf("int")
-    def shard_at(start: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(cuts, start.to_numpy(), side="right"), pa.int32())
-
-    sharded = laid_out.select("entry", "row_no", shard_at("start").alias("shard"))
+    starts = starts.coalesce(measured["n_rows"] // _BORDERS_PER_TASK + 1)
+    cuts = minimax_cuts(starts, measured["total"] or 0, n_shards)
+    sharded = laid_out.select("entry", "row_no", _count_up_to(cuts, F.col("start")).alias("shard"))
     shards = sharded.groupBy("shard").agg(F.min("row_no").alias("first_row"))
     first_slot = (F.col("row_no") - F.col("first_row")).alias("first_slot")
     return sharded.join(F.broadcast(shards), "shard").select("entry", "shard", first_slot)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import chain
+from itertools import chain, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +12,13 @@ from tokenizers import Tokenizer
 from pricetrail.llm.ragged import Ragged
 from pricetrail.llm.words import as_bytes, chunks_of
 
-# Each call hashes the remembered words anew, so it should bring about this much text.
+# A call looks up each of its distinct words once, so it should bring about this much text.
 BYTES_PER_CALL = 4 << 20
 
-_MAX_REMEMBERED_WORDS = 800_000
-_BYTES_PER_TOKENIZER_BATCH = 1 << 12
+_MAX_REMEMBERED_WORDS = 500_000
+_BYTES_PER_BATCH = 1 << 16
+_WORDS_PER_BATCH = 256
+_DIVIDER = b"\x01"
 
 _PROBE = "It's  twelve\t1 2 , . e \N{COMBINING ACUTE ACCENT} ΟΔΟΣ Σ\n\x0b\x0c\r'll 漢 字 "
 
@@ -34,8 +36,8 @@ class Encoder:
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = special_as_text
         self._tokenizer, self._id_type, self._end_id = tokenizer, id_type, end_id
-        self._words = pa.array([], pa.string())
-        self._word_ids = self._ids(self._words).to_arrow()
+        self._divider_ids = self._ids(pa.array([_DIVIDER])).values
+        self._known: dict[bytes, bytes] = {}
 
     def works_by_word(self) -> bool:
         """Whether white space only parts words and leaves no trace in the ids."""
@@ -54,28 +56,41 @@ class Encoder:
     def encode_by_word(self, texts: pa.Array) -> Ragged:
         """Equal to ``encode`` where ``works_by_word``, but each distinct word is encoded once."""
         split = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
-        n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, split.values]).dictionary_encode()
-        new_ids = self._ids(numbered.dictionary[n_known:]).to_arrow()
-        word_ids = pa.concat_arrays([self._word_ids, new_ids])
+        numbered = split.values.dictionary_encode()
+        known, words = self._known, as_bytes(numbered.dictionary)
+        new = list(filterfalse(known.__contains__, words))
+        for first in range(0, len(new), _WORDS_PER_BATCH):
+            some = new[first : first + _WORDS_PER_BATCH]
+            known.update(zip(some, self._packed_ids(some)))
+        packed = pa.array([known[word] for word in words], pa.binary()).take(numbered.indices)
         # Frequent words turn up early, so the latest arrivals are the ones to forget.
-        self._words = numbered.dictionary[:_MAX_REMEMBERED_WORDS]
-        self._word_ids = word_ids[:_MAX_REMEMBERED_WORDS]
-        ids = word_ids.take(numbered.indices[n_known:])
-        # Arrow would keep the hash table's memory, and workers outlive their tasks.
-        pa.default_memory_pool().release_unused()
-        offsets = ids.offsets.take(split.offsets)
-        return self._closed(Ragged(ids.values.to_numpy(), offsets.to_numpy()))
+        while len(known) > _MAX_REMEMBERED_WORDS:
+            known.popitem()
+        per_text = as_bytes(pc.binary_join(pa.ListArray.from_arrays(split.offsets, packed), b""))
+        ids = np.frombuffer(b"".join(per_text), self._id_type)
+        return self._closed(Ragged.of(ids, [len(text) // ids.itemsize for text in per_text]))
+
+    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
+        """Words go to the tokenizer as one text, which is faster, if a divider can part its ids."""
+        text = b" ".join(chain.from_iterable((word, _DIVIDER) for word in words))
+        ids = np.array(self._tokenize([text])[0], self._id_type)
+        ends = np.flatnonzero(np.isin(ids, self._divider_ids)).tolist()
+        if len(self._divider_ids) == 1 and len(ends) == len(words):
+            return [ids[last + 1 : end].tobytes() for last, end in pairwise([-1, *ends])]
+        return [np.array(own, self._id_type).tobytes() for own in self._tokenize(words)]
 
     def _closed(self, ids: Ragged) -> Ragged:
         return Ragged.of(np.insert(ids.values, ids.offsets[1:], self._end_id), ids.lengths + 1)
 
     def _ids(self, texts: pa.Array) -> Ragged:
         values, lengths = [np.zeros(0, self._id_type)], []
-        for rows in chunks_of(texts, _BYTES_PER_TOKENIZER_BATCH):
-            decoded = [text.decode(errors="replace") for text in as_bytes(texts[rows])]
-            encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
+        for rows in chunks_of(texts, _BYTES_PER_BATCH):
+            ids = self._tokenize(as_bytes(texts[rows]))
             values.append(np.fromiter(chain.from_iterable(ids), self._id_type))
             lengths += map(len, ids)
         return Ragged.of(np.concatenate(values), np.array(lengths, np.int64))
+
+    def _tokenize(self, texts: list[bytes]) -> list[list[int]]:
+        decoded = [text.decode(errors="replace") for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]

@@ -17,7 +17,7 @@ from pricetrail.llm.tokens import Encoder, least_id_type
 from tests.llm.corpora import by_id, documents, prose
 
 BY_WORD, BY_BYTE = "word_bpe_49k.json", "byte_bpe_50k.json"
-PIECES = [*"aÉ'sΣİ1.漢 \t\n\x0b\x1c\x85\xa0", "\N{COMBINING ACUTE ACCENT}", "<|endoftext|>"]
+PIECES = [*"aÉ'sΣİ1.漢 \t\n\x01\x0b\x1c\x85\xa0", "\N{COMBINING ACUTE ACCENT}", "<|endoftext|>"]
 
 
 def vocabulary(name):

@@ -60,17 +60,17 @@ class _Fit:
             return np.inf
         lower, upper = cuts[self._levels] - scores, cuts[self._levels + 1] - scores
         tails = np.logaddexp(0, lower) + np.logaddexp(0, -upper)
-        return (tails - np.log(-np.expm1(lower - upper))).sum() + self._penalties @ weights
+        return (tails - np.log(-np.expm1(lower - upper))).sum() + self._penalties @ weights**2 / 2
 
     def sweep(self, parameters: np.ndarray, is_full: bool) -> np.ndarray:
         """A damped Newton step for each weight, or each that is in use, and for the thresholds."""
         weights, cuts, scores = self._unpack(parameters)
         for slot in self._order if is_full else self._order[weights[self._order] > 0]:
             rows, x = self._rows[self._columns[slot]], self._values[self._columns[slot]]
-            level, score = self._levels[rows], scores[rows]
+            level, score, penalty = self._levels[rows], scores[rows], self._penalties[slot]
             lower, upper = sigmoid(cuts[level] - score), sigmoid(cuts[level + 1] - score)
-            slope = x @ (1 - lower - upper) + self._penalties[slot]
-            curvature = (x * x) @ (lower * (1 - lower) + upper * (1 - upper))
+            slope = x @ (1 - lower - upper) + penalty * weights[slot]
+            curvature = (x * x) @ (lower * (1 - lower) + upper * (1 - upper)) + penalty
             damping = abs(slope) * x.max(initial=0) / _MAX_MOVE
             step = max(-slope / (curvature + damping + 1e-9), -weights[slot])
             weights[slot] += step
@@ -81,7 +81,7 @@ class _Fit:
 def fit_ordinal(
     slots: Ragged, values: np.ndarray, levels: np.ndarray, penalties: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights that are not negative, and ascending thresholds, under an L1 penalty for each weight.
+    """Weights that are not negative, and ascending thresholds, under an L2 penalty for each weight.
 
     ``slots`` lists each row's features and ``values`` their positive values. ``levels`` number the
     rows' grades from 0, and each occurs. The method is coordinate descent. Weights and thresholds

@@ -3,7 +3,8 @@
 One weight vector over sparse word features gives each text a score. Ordered thresholds cut the
 score into grades: the chance of lying above threshold ``t`` is ``sigmoid(score - t)``. With two
 grades this is logistic regression. Weights are never negative, so harmless words cannot cancel an
-insult, and an L1 penalty leaves a weight only on the words that are needed.
+insult. An L2 penalty shares the weight among insults that were seen together, so that each of them
+also counts when it comes alone.
 
 The model is fitted on a bounded sample of labelled rows and applied in one scan with no shuffle.
 """
@@ -26,6 +27,7 @@ from pricetrail.plans.scratch import materialize
 from pricetrail.plans.skew import fan_out
 
 # Besides the whole word, its first bytes are features, so that inflected forms share a weight.
+# A word that ends with them has no such stem: a harmless word may be the start of an insult.
 STEM_BYTES = (4, 5, 6, 7)
 # A word counts fully in a short text, and less by the root of the length in a longer one.
 _SHORT_TEXT_WORDS = 100
@@ -39,13 +41,13 @@ class Training:
 
     At most ``max_rows`` labelled rows are drawn, by a hash of their id. Spark counts all their
     features and picks the ``max_features`` that rise most clearly with the grade. Only the sparse
-    matrix of those rows and features is collected. A weight costs ``penalty`` over the square of
-    its feature's rise, so that words which are rare in the sample explain only what no other does.
+    matrix of those rows and features is collected. A weight is held down by ``penalty`` over the
+    fourth power of its feature's rise, so that words which rise by chance explain very little.
     """
 
     max_rows: int = 20_000
     max_features: int = 1_024
-    penalty: float = 5.0
+    penalty: float = 25.0
     seed: int = 0
 
 
@@ -55,8 +57,9 @@ def _features(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     whole = words.hashes()
     stems = [words.hashes(stem).values + stem for stem in STEM_BYTES]
     hashes = np.column_stack([whole.values, *stems])
+    goes_on = words.n_bytes[:, None] > (0, *STEM_BYTES)
     scale = np.sqrt(_SHORT_TEXT_WORDS / (_SHORT_TEXT_WORDS + whole.lengths))
-    return Ragged(hashes.ravel(), whole.offsets * hashes.shape[1]), scale
+    return Ragged(hashes.ravel(), whole.offsets * hashes.shape[1]).where(goes_on.ravel()), scale
 
 
 @dataclass(frozen=True)
@@ -162,7 +165,7 @@ def fit_severity(
         Ragged.from_arrow(design["slots"]),
         Ragged.from_arrow(design["values"]).values,
         np.searchsorted(grades, design["grade"].to_numpy()),
-        training.penalty / rising["rise"].to_numpy() ** 2,
+        training.penalty / rising["rise"].to_numpy() ** 4,
     )
     return SeverityModel(features[weights > 0], weights[weights > 0], grades, thresholds)
 

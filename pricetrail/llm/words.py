@@ -98,6 +98,11 @@ class Words:
         """Case-folded words without punctuation; each ideograph or kana counts as a word."""
         return cls([_folded(text) for text in as_bytes(texts)], _AT_PUNCTUATION)
 
+    @property
+    def n_bytes(self) -> np.ndarray:
+        """The length of each word, text after text."""
+        return self._lengths
+
     def hashes(self, stem: int | None = None) -> Ragged:
         """A hash of each word, or of its first ``stem`` bytes, with one row per text."""
         starts = self._starts

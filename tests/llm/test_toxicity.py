@@ -10,6 +10,7 @@ from pricetrail.llm.queries import read_table
 from pricetrail.llm.ragged import Ragged
 from pricetrail.llm.toxicity import Training, drop_toxic, fit_severity, grade_severity
 from pricetrail.plans.constants import small_table
+from tests.conftest import sample_folder
 from tests.llm.corpora import by_id, documents, prose
 
 LABELS = "doc_id bigint, grade int"
@@ -53,6 +54,28 @@ def test_four_grades_are_told_apart_on_held_out_texts(spark):
     assert again.weights.tolist() == model.weights.tolist()
 
 
+def model_of(spark, remarks):
+    """A model of texts that each end with one of the remarks, which map to their grades."""
+    rows = [*remarks.items()] * 30
+    docs = documents(spark, [f"{prose(40, n)} {remark}" for n, (remark, _) in enumerate(rows)])
+    labels = small_table(spark, [(n, grade) for n, (_, grade) in enumerate(rows)], LABELS)
+    return fit_severity(docs, labels)
+
+
+def test_insults_only_seen_together_each_count_alone(spark):
+    model = model_of(spark, {"": 0, " ".join(INSULTS): 1})
+    texts = documents(spark, [f"{prose(40, -1)} {f'{insult} ' * 3}" for insult in INSULTS])
+    graded = by_id(grade_severity(texts, model))
+    assert [graded[n].toxic for n in range(4)] == [False, True, True, True]
+
+
+def test_a_harmless_word_may_be_the_start_of_an_insult(spark):
+    model = model_of(spark, {"": 0, "snarfakoid": 1, "snarfakish": 1})
+    texts = documents(spark, ["snar " * 9, "snarfaky " * 9])
+    graded = by_id(grade_severity(texts, model))
+    assert [graded[n].toxic for n in range(2)] == [False, True]
+
+
 @pytest.mark.parametrize("labels, severity", [([], 0), ([(0, 2)], 2), ([(0, 0), (1, 1)], 0.5)])
 def test_too_few_labels_give_a_constant_model(spark, labels, severity):
     docs = documents(spark, ["some words", None])
@@ -67,3 +90,12 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, medium_folder):
     held_out = labels.where("doc_id % 4 = 0").collect()
     assert np.mean([graded[row.doc_id].toxic for row in held_out if row.toxic]) >= 0.5
     assert np.mean([graded[row.doc_id].toxic for row in held_out if not row.toxic]) <= 0.02
+
+
+def test_a_few_hundred_labels_find_most_toxic_documents(spark):
+    docs, labels = (read_table(spark, sample_folder("sf0.1"), n) for n in ("documents", "labels"))
+    model = fit_severity(docs, labels.where("doc_id % 3 > 0"), "toxic", Training(max_rows=400))
+    graded = by_id(grade_severity(docs, model))
+    held_out = labels.where("doc_id % 3 = 0").collect()
+    assert np.mean([graded[row.doc_id].toxic for row in held_out if row.toxic]) >= 0.85
+    assert np.mean([graded[row.doc_id].toxic for row in held_out if not row.toxic]) <= 0.005

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pricetrail.llm.frames import SideTable, digest, with_totals_before
 from pricetrail.plans.constants import constant
 from pricetrail.plans.scratch import materialize, materialize_measured
+from pricetrail.plans.skew import lookup, slice_rows
 
 # What a record costs besides its text: an id and a length.
 RECORD_HEADER_BYTES = 16
@@ -142,13 +143,36 @@ def assign_shards(
         F.greatest(record_bytes() if size is None else size, F.lit(1)).cast("bigint").alias("size"),
     )
     rows = docs.select(F.struct("*").alias("row"), entry.alias("entry"))
-    places = _place(materialize(rows.groupBy("entry").count()), n_shards)
-    repeat = F.row_number().over(Window.partitionBy("entry").orderBy("entry")) - 1
-    placed = rows.join(places, "entry").withColumn("slot", F.col("first_slot") + repeat)
-    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
+    is_hot = F.col("count") > slice_rows(docs.sparkSession)
+    entries, counts = materialize_measured(rows.groupBy("entry").count(), n_hot=F.count_if(is_hot))
+    places = _place(entries, n_shards)
+    if counts["n_hot"]:
+        hot = SideTable(entries.where(is_hot).select("entry")).for_join
+        placed = _with_repeats(rows.join(hot, "entry", "anti"), places)
+        placed = placed.unionByName(_with_many_repeats(rows.join(hot, "entry", "semi"), places))
+    else:
+        placed = _with_repeats(rows, places)
+    slot = F.col("first_slot") + F.col("repeat")
+    row = F.col("row").withField("shard", F.col("shard")).withField("slot", slot)
     return placed.select(row.alias("row")).select("row.*")
 
 
+def _with_repeats(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Add the place of each row's ``entry``, and which ``repeat`` of it the row is, from 0."""
+    repeat = F.row_number().over(Window.partitionBy("entry").orderBy("entry")) - 1
+    return rows.join(places, "entry").withColumn("repeat", repeat)
+
+
+def _with_many_repeats(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Like ``_with_repeats``, for entries that have too many rows for one task.
+
+    Nothing tells such rows apart, so they get serial numbers, stored so that retries see the same.
+    """
+    serials = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
+    numbered = with_totals_before(serials, ["serial"], ["entry"], repeat=F.lit(1))
+    return lookup(numbered, places, ["entry"], ["serial"]).drop("serial")
+
+
 def _place(entries: DataFrame, n_shards: int) -> DataFrame:
     """The ``shard`` and ``first_slot`` of each distinct ``entry``."""
     entries = entries.select("*", "entry.*")

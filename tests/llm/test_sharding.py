@@ -1,6 +1,7 @@
 """Minimax cuts against dynamic programming, and the shards and slots that follow from them."""
 
 import random
+import re
 import zlib
 from collections import defaultdict
 from itertools import accumulate, pairwise
@@ -12,7 +13,7 @@ import pytest
 from pricetrail.llm import queries, sharding
 from pricetrail.llm.sharding import assign_shards, minimax_cuts, write_shards
 from pricetrail.plans.constants import small_table
-from tests.llm.corpora import by_id, documents, prose
+from tests.llm.corpora import by_id, documents, plan_of, prose
 
 
 def least_largest(sizes, n_shards):
@@ -98,6 +99,18 @@ def test_odd_rows(spark, no_broadcasts, tmp_path):
     assert slots == sorted(slots)
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_numbered_by_several_tasks(spark, request):
+    rows = [(n, prose(n % 20 + 1, n)) for n in range(100)] + [(None, None), (7, "again")] * 100
+    docs = documents(spark, rows).repartition(5)
+    plain = assign_shards(docs, 4).collect()
+    request.getfixturevalue("tiny_slices")
+    spread = assign_shards(docs, 4)
+    found = spread.collect()
+    assert sorted(found, key=repr) == sorted(plain, key=repr)
+    assert assert_well_placed(found, lambda row: row.text) == list(range(4))
+    assert re.search(r"windowspecdefinition\(entry#\d+, _range#", plan_of(spread))
+
+
 def test_the_query(spark, medium_folder):
     table = pq.read_table(f"{medium_folder}/documents.parquet").to_pylist()
     texts = {row["doc_id"]: row["text"].encode() for row in table}

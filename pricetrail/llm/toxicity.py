@@ -62,6 +62,15 @@ def _features(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     return Ragged(hashes.ravel(), whole.offsets * hashes.shape[1]).where(goes_on.ravel()), scale
 
 
+def _hits(features: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``find``. Most hashes are no feature, which their low bits show without a search."""
+    is_used = np.zeros(1 << 16, bool)
+    is_used[features.astype(np.uint16)] = True
+    likely = np.flatnonzero(is_used[hashes.astype(np.uint16)])
+    found, places = find(features, hashes[likely])
+    return likely[found], places
+
+
 @dataclass(frozen=True)
 class SeverityModel:
     """Ascending ``features``, their ``weights``, and a threshold between each two ``grades``."""
@@ -74,7 +83,7 @@ class SeverityModel:
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The expected grade, the median grade, and the chance of any grade above zero."""
         hashes, scale = _features(texts)
-        hits, features = find(self.features, hashes.values)
+        hits, features = _hits(self.features, hashes.values)
         scores = scale * np.bincount(hashes.row_at(hits), self.weights[features], len(hashes))
         at_least = sigmoid(scores[:, None] - [-np.inf, *self.thresholds, np.inf])
         chances = -np.diff(at_least, axis=1)
@@ -122,7 +131,7 @@ def _design(sample: DataFrame, features: np.ndarray) -> pa.Table:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches):
             hashes, scale = _features(batch["text"])
-            hits, slots = find(features, hashes.values)
+            hits, slots = _hits(features, hashes.values)
             cells, counts = np.unique(hashes.row_at(hits) << 32 | slots, return_counts=True)
             rows, slots = np.divmod(cells, 1 << 32)
             lengths = np.bincount(rows, minlength=len(hashes))

@@ -1,16 +1,14 @@
 """Finding benchmark items that have leaked into a corpus.
 
-A window as long as an item slides over every document, word by word, and gets a SimHash
-fingerprint. Multi-index Hamming blocks give all item fingerprints within a radius of it, and the
-exact weighted share of the item's shingles in that place decides. Item lengths are rounded down to
-a ladder, a quarter apart, so that the cost follows the number of rungs and not that of lengths.
-All the windows of an item are indexed; so a verbatim copy is at distance zero and is always found,
-whatever its case, punctuation or spacing. The corpus is scanned and never shuffled.
+An item has leaked if a window of its length holds enough of the weight of its shingles, whatever
+the case, punctuation or spacing. Every shingle of a document is looked up in an index of the items'
+shingles, which bounds from above the weight that any of its windows can hold. Where that bound is
+high enough, the exact share decides; so no copy is missed, however it was edited. The corpus is
+scanned and never shuffled.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -21,21 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.llm.frames import SideTable, texts_of, with_totals_before, without_ids
-from pricetrail.llm.hamming import CODE_BITS, ExpandedIndex, pack
 from pricetrail.llm.ragged import Ragged, find, ranges
 from pricetrail.llm.words import Words, in_chunks, run_hashes, shingle_sets
 from pricetrail.plans.scratch import materialize, materialize_measured
 from pricetrail.plans.skew import fan_out
 
 _LEAKS = "doc_id bigint, item_id bigint, first_word bigint, n_words bigint, similarity double"
-_WINDOWS_AT_ONCE = 16_384
-# The first and last word of a copy may have run together with the text around it.
-_EDGE_WORDS = 2
 
 
 @dataclass(frozen=True)
 class LeakSearch:
-    """What counts as a leak, and how far fingerprints may differ for a place to be checked.
+    """What counts as a leak.
 
     A benchmark of more than ``words_per_scan`` words is searched for in several scans, which
     bounds what is broadcast and does not change the result.
@@ -43,38 +37,23 @@ class LeakSearch:
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 7
     words_per_scan: int = 500_000
 
 
-def window_words(n_words: int, shingle_words: int) -> int:
-    """The rung for an item's length. Rungs are odd, so that no bit's vote is tied."""
-    rung, longest = 1, max(n_words - _EDGE_WORDS, shingle_words)
-    while (above := max(rung + 2, rung * 5 // 4 | 1)) <= longest:
-        rung = above
-    return rung
+def _spans(groups: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct groups, ascending, each with its least first and its greatest last place."""
+    order = np.argsort(groups)
+    distinct, starts = np.unique(groups[order], return_index=True)
+    first = np.minimum.reduceat(firsts[order], starts)
+    return distinct, first, np.maximum.reduceat(lasts[order], starts)
 
 
-def simhashes(words: np.ndarray, widths: list[int]) -> Iterator[tuple[int, int, np.ndarray]]:
-    """The fingerprints of all windows, in runs: the width, the first window's place, the codes.
+class _Items:
+    """Benchmark items with an index of their heavier shingles.
 
-    The votes for each bit are summed from the start, several counters to a machine word. Counters
-    overflow into their neighbours, but that cancels in the difference across a window.
+    An item's lightest shingles, up to half the weight that a leak needs, are taken to be in every
+    document instead. That loses no leak, and a phrase that many items share is not paired with all.
     """
-    widest = max(widths)
-    counter = np.min_scalar_type(widest)
-    for start in range(0, len(words), _WINDOWS_AT_ONCE):
-        stretch = words[start : start + _WINDOWS_AT_ONCE + widest - 1]
-        votes = np.zeros((len(stretch) + 1, CODE_BITS), counter)
-        votes[1:] = np.unpackbits(stretch.view(np.uint8)).reshape(-1, CODE_BITS)
-        so_far = np.cumsum(votes.view(np.uint64), axis=0)
-        for width in widths:
-            in_window = (so_far[width:] - so_far[:-width])[:_WINDOWS_AT_ONCE]
-            yield width, start, pack(in_window.view(counter) > width // 2)
-
-
-class _Items:
-    """Benchmark items with an index of their window fingerprints for each rung."""
 
     def __init__(self, items: pa.Table, search: LeakSearch):
         self._search = search
@@ -82,22 +61,23 @@ class _Items:
         self._words, self._shingles, self._weights = (
             Ragged.from_arrow(items[name]) for name in ("words", "shingles", "weights")
         )
-        rungs = np.array([window_words(n, search.shingle_words) for n in self._words.lengths])
-        self._indexes = {}
-        for width in np.unique(rungs).tolist():
-            chosen = np.flatnonzero(rungs == width)
-            words = self._words.take(chosen)
-            n_windows = words.lengths - width + 1
-            codes = np.concatenate([codes for _, _, codes in simhashes(words.values, [width])])
-            index = ExpandedIndex(codes[ranges(words.offsets[:-1], n_windows)], search.radius)
-            self._indexes[width] = index, np.repeat(chosen, n_windows)
+        owners, weights = self._weights.rows, self._weights.values
+        self._totals = np.bincount(owners, weights)
+        order = np.lexsort((weights, owners))
+        so_far = np.cumsum(weights[order]) - (np.cumsum(self._totals) - self._totals)[owners]
+        is_light = so_far / self._totals[owners] < search.min_similarity / 2
+        self._assumed = np.bincount(owners, weights[order] * is_light)
+        filed = order[~is_light]
+        filed = filed[np.argsort(self._shingles.values[filed])]
+        self._keys, sizes = np.unique(self._shingles.values[filed], return_counts=True)
+        self._postings = Ragged.of(filed, sizes)
 
     def leaks_in(self, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = Words.normalised(docs["text"]).hashes()
         leaks = []
-        for (row, item), places in self._candidates(words).items():
+        for row, item, first, last in self._candidates(words):
             n_words = len(self._words[item])
-            start, end = max(0, min(places) - n_words), max(places) + 2 * n_words
+            start, end = max(0, first - n_words), last + n_words
             place, similarity = self._best_window(item, words[row][start:end])
             if similarity >= self._search.min_similarity:
                 leaks.append((row, item, start + place, min(n_words, len(words[row])), similarity))
@@ -106,19 +86,29 @@ class _Items:
             names = [column.split()[0] for column in _LEAKS.split(",")]
             yield pa.record_batch([docs["doc_id"].take(rows), self._ids.take(items), *found], names)
 
-    def _candidates(self, words: Ragged) -> dict[tuple[int, int], list[int]]:
-        """Per document and item, where the windows start whose fingerprints are near."""
-        candidates = defaultdict(list)
-        runs = simhashes(words.values, list(self._indexes)) if self._indexes else ()
-        for width, start, codes in runs:
-            index, item_of = self._indexes[width]
-            windows, near = index.pairs(codes)
-            rows = words.row_at(start + windows)
-            is_in_one_text = start + windows + width <= words.offsets[rows + 1]
-            hits = np.column_stack([rows, item_of[near], start + windows - words.offsets[rows]])
-            for row, item, place in hits[is_in_one_text].tolist():
-                candidates[row, item].append(place)
-        return candidates
+    def _hits(self, words: Ragged) -> tuple[np.ndarray, ...]:
+        """Each document and indexed shingle in it, with the shingle's first and last place."""
+        width = self._search.shingle_words
+        places, keys = find(self._keys, run_hashes(words.values, width))
+        rows = words.row_at(places)
+        is_in_one_text = places + width <= words.offsets[rows + 1]
+        places = (places - words.offsets[rows])[is_in_one_text]
+        pairs = (rows * len(self._keys) + keys)[is_in_one_text]
+        pairs, firsts, lasts = _spans(pairs, places, places)
+        return *np.divmod(pairs, len(self._keys)), firsts, lasts
+
+    def _candidates(self, words: Ragged) -> list[list[int]]:
+        """Each document and item that may share enough weight, with their first and last hit."""
+        rows, keys, firsts, lasts = self._hits(words)
+        postings = self._postings.take(keys)
+        hits = postings.rows
+        met = rows[hits] * len(self._ids) + self._shingles.row_at(postings.values)
+        pairs, firsts, lasts = _spans(met, firsts[hits], lasts[hits])
+        held = np.bincount(np.searchsorted(pairs, met), self._weights.values[postings.values])
+        rows, items = np.divmod(pairs, len(self._ids))
+        at_most = (held + self._assumed[items]) / self._totals[items]
+        candidates = np.column_stack([rows, items, firsts, lasts])
+        return candidates[at_most >= self._search.min_similarity].tolist()
 
     def _best_window(self, item: int, words: np.ndarray) -> tuple[int, float]:
         """Where a window of the item's length holds most of its shingle weight, and what share."""

@@ -4,7 +4,6 @@ import math
 import re
 from collections import Counter
 
-import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,10 +13,7 @@ from pricetrail.llm.decontamination import (
     drop_contaminated,
     find_leaks,
     flag_contaminated,
-    simhashes,
-    window_words,
 )
-from pricetrail.llm.hamming import pack
 from tests.llm.corpora import by_id, documents, edited, prose
 
 ITEMS = "item_id bigint, text string"
@@ -44,25 +40,10 @@ def best_similarities(texts, items):
     return best
 
 
-@pytest.mark.parametrize("width", [1, 9, 255, 257])
-def test_fingerprints_are_the_majority_of_each_bit(width):
-    words = np.random.default_rng(0).integers(-(2**63), 2**63, 20_000)
-    words[5_000:5_600] = -1
-    codes = np.concatenate([codes for _, _, codes in simhashes(words, [width])])
-    bits = np.unpackbits(words.view(np.uint8)).reshape(-1, 64)
-    assert len(codes) == len(words) - width + 1
-    for at in (0, 5_100, 16_383, 16_384, len(codes) - 1):
-        assert codes[at] == pack(2 * bits[at : at + width].sum(axis=0) > width)[0]
-
-
-def test_windows_are_about_as_long_as_their_items():
-    assert all(0.7 * (n - 4) <= window_words(n, 5) <= n for n in range(5, 2000))
-
-
 def test_every_verbatim_copy_is_found_however_the_benchmark_is_sliced(spark):
     items = [prose(n, seed=n) for n in [*range(5, 70), 400]]
     texts = [f"{prose(n % 4 * 30, -n)} {item} {prose(n % 3, -n)}" for n, item in enumerate(items)]
-    search = LeakSearch(radius=0, words_per_scan=1_500)
+    search = LeakSearch(words_per_scan=1_500)
     leaks = find_leaks(documents(spark, texts), documents(spark, items, ITEMS), search)
     expected = [(n, n, n % 4 * 30, len(item.split()), 1.0) for n, item in enumerate(items)]
     assert sorted(leaks.collect()) == expected
@@ -75,7 +56,28 @@ def test_edited_copies_get_their_exact_similarity(spark):
     truth = {pair: share for pair, share in best_similarities(texts, items).items() if share >= 0.8}
     leaks = find_leaks(documents(spark, texts), documents(spark, items, ITEMS)).collect()
     assert all(row.similarity == pytest.approx(truth[row.doc_id, row.item_id]) for row in leaks)
-    assert len(truth) > 100 and len(leaks) >= 0.95 * len(truth)
+    assert len(truth) > 100 and len(leaks) == len(truth)
+
+
+@pytest.mark.parametrize("least", [0.8, 0.5])
+def test_every_copy_just_above_the_least_similarity_is_found(spark, least):
+    # The rewordings and cuts are made up for the test.
+    template = "which of the following statements is true about "
+    items = [template * (n % 2) + prose(n, seed=n) for n in range(20, 60)]
+    items += [prose(50, seed=n, vocabulary=3) for n in range(3)]
+    texts = []
+    for n, words in enumerate(map(str.split, items)):
+        lost = int((1 - least) * (len(words) - 4))
+        clause = prose(max(1, lost - 4), f"clause {n}").split()
+        reworded = [*words[:9], *clause, *words[9 + len(clause) :]]
+        for copy in (reworded, words[lost:], words[:-lost], words[12:] + words[:12]):
+            texts.append(" ".join([prose(n % 3 * 20, -n), *copy, prose(n % 5 * 5, f"end {n}")]))
+    truth = {pair: s for pair, s in best_similarities(texts, items).items() if s >= least}
+    search = LeakSearch(min_similarity=least)
+    leaks = find_leaks(documents(spark, texts), documents(spark, items, ITEMS), search).collect()
+    assert sum(share < least + 0.05 for share in truth.values()) > 60
+    assert len(leaks) == len(truth)
+    assert {(row.doc_id, row.item_id): row.similarity for row in leaks} == truth
 
 
 def test_odd_rows(spark):

@@ -30,9 +30,11 @@ class Catalogue:
 # From the least to the most restrictive.
 KINDS = ("public_domain", "permissive", "copyleft", "restricted", "reserved")
 
+# Whatever a pattern below can match must hold one of these, or the pattern is never tried on it.
 _KEYWORDS = (
-    "licen", "copyright", "reserved", "permission", "redistribut", "warrant", "liable", "endorse",
-    "advertising", "public", "commons", "software", "released", "distributed", "under",
+    "licen", "copyright", "reserved", "permission", "distribut", "warrant", "liable", "endorse",
+    "advertising", "public", "commons", "software", "released", "under", "covered", "governed",
+    "terms", "gpl", "gnu",
 )
 
 # Words by which a text puts itself under a licence, up to the licence's name.

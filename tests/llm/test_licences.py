@@ -1,5 +1,7 @@
 """Licence notices as they appear in files. The holders named in them are made up for the tests."""
 
+from dataclasses import replace
+
 import pyarrow.parquet as pq
 
 from pricetrail.llm import queries
@@ -79,6 +81,26 @@ def test_notices_and_whole_licences(spark):
     assert [row.kind for row in found[-2:]] == ["reserved"] * 2
 
 
+def test_the_keywords_hide_no_known_sentence(spark):
+    # The notices are made up for the test.
+    verbs = "licensed, released, distributed, available, published, provided, modify it".split(", ")
+    phrases = [f"{verb} under" for verb in verbs]
+    phrases += ["This file is covered by", "Use is governed by", "Subject to the\n * terms of"]
+    phrases += ["SPDX-License-Identifier:", "Licence:"]
+    names = {"GNU GPL v2": "GPL-2.0-only", "CC BY-NC 4.0": "CC-BY-NC-4.0", "MPL 2.0": "MPL-2.0"}
+    notices = {f"{phrase} {name}.": [names[name]] for phrase in phrases for name in names} | {
+        "Released under GPL v2. That means GPL v2 or later.": ["GPL-2.0-or-later"],
+        "You should have received a copy of the GNU FDL.": [],
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute it.": [],
+    }
+    docs = documents(spark, list(notices))
+    unfiltered = sorted(scan_licences(docs, replace(common_licences(), keywords=("",))).collect())
+    assert [row.licences for row in unfiltered] == list(notices.values())
+    assert all(row.sentence_ids for row in unfiltered)
+    filtered = by_id(scan_licences(docs))
+    assert [text for text, row in zip(notices, unfiltered) if filtered[row.doc_id] != row] == []
+
+
 def test_rules_name_only_known_sentences_and_kinds():
     catalogue = common_licences()
     for rule in catalogue.rules:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.clock import utc_day
@@ -26,13 +26,14 @@ def ingest_report(listings: DataFrame) -> DataFrame:
     )
 
 
-def hourly_report(screened: DataFrame) -> DataFrame:
+def hourly_report(screened: DataFrame, *aggregates: Column) -> DataFrame:
     """Per search and UTC hour: the distinct screened listings found, saved and priced."""
     hour = F.window("parsed_at", "1 hour")["start"].alias("window_start")
     return screened.groupBy("target", hour).agg(
         F.count("*").alias("n_listings"),
         F.count_if(is_saved()).alias("n_saved"),
         F.count_if(is_priced()).alias("n_priced"),
+        *aggregates,
     )
 
 

@@ -13,12 +13,11 @@ from pricetrail.operators.listings import screen
 from pricetrail.operators.offers import OBSERVATION_ORDER, priced
 from pricetrail.operators.trends import product_series
 from pricetrail.plans.ranking import last_per_key
-from pricetrail.plans.scratch import materialize
+from pricetrail.plans.scratch import materialize, materialize_measured
 from pricetrail.sources.ledger import Ledger
 from pricetrail.sources.store import Store
 from pricetrail.sources.tables import LISTINGS, PRICE_HISTORY, Table
-from pricetrail.streaming.results import Results
-from pricetrail.streaming.revising import Accumulating
+from pricetrail.streaming.results import Results, net, signed
 from pricetrail.streaming.running import Pace, checkpoint_in
 
 LATEST_PRICES = Table(
@@ -27,22 +26,11 @@ LATEST_PRICES = Table(
     key=("product_id",),
     newest="n_prices",
 )
-HOURLY_LISTINGS = Accumulating(
-    events=Table(
-        "verdicts",
-        "obs_id bigint, target string, verdict string, parsed_at timestamp",
-        time="parsed_at",
-    ),
-    results=Results(
-        "hourly_listings",
-        "target string, window_start timestamp, n_listings bigint, n_saved bigint, n_priced bigint",
-        time="window_start",
-        reach=micros(HOUR),
-    ),
-    compute=hourly_report,
-    gain=lambda new, _: hourly_report(new),
-    key=("target", "window_start"),
-    merge=lambda: [F.sum(name).alias(name) for name in ("n_listings", "n_saved", "n_priced")],
+HOURLY_LISTINGS = Results(
+    "hourly_listings",
+    "target string, window_start timestamp, n_listings bigint, n_saved bigint, n_priced bigint",
+    time="window_start",
+    reach=micros(HOUR),
 )
 MARKET_WINDOWS = Table(
     "market_windows",
@@ -78,12 +66,33 @@ def read_latest_prices(spark: SparkSession, output_path: str) -> DataFrame:
 def start_hourly_listings(
     spark: SparkSession, feed_path: str, output_path: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Count the listings found, saved and priced per search and UTC hour."""
-    return HOURLY_LISTINGS.start(screen(pace.read(spark, LISTINGS, feed_path)), output_path, pace)
+    """Count the listings found, saved and priced per search and UTC hour.
+
+    Spark's state has no watermark here, so a listing counts once however late it or a repeat comes.
+    """
+    screened = screen(pace.read(spark, LISTINGS, feed_path))
+    verdicts = screened.select("obs_id", "target", "verdict", "parsed_at").dropDuplicates()
+    totals = hourly_report(verdicts, F.max("parsed_at").alias("last_at"))
+
+    def handle(changed: DataFrame, _: int) -> None:
+        since, newest = F.unix_micros(F.min("window_start")), F.unix_micros(F.max("last_at"))
+        changed, measured = materialize_measured(changed, since=since, newest=newest)
+        if not measured["n_rows"]:
+            return
+        ledger = Ledger(changed.sparkSession, output_path)
+        new, old = changed.drop("last_at"), HOURLY_LISTINGS.standing(ledger, measured["since"])
+        same_key = [old[name].eqNullSafe(new[name]) for name in ("target", "window_start")]
+        # The totals of a repeated batch cancel against those that it published the first time.
+        changes = net(signed(new, 1).unionByName(signed(old.join(new, same_key, "semi"), -1)))
+        ledger.commit(add=HOURLY_LISTINGS.write(ledger, changes))
+        HOURLY_LISTINGS.settle(ledger, pace.mark(measured["newest"]))
+
+    checkpoint = checkpoint_in(output_path, HOURLY_LISTINGS.name)
+    return pace.for_each_batch(totals, handle, checkpoint, mode="update")
 
 
 def read_hourly_listings(spark: SparkSession, output_path: str) -> DataFrame:
-    return HOURLY_LISTINGS.results.read(spark, output_path)
+    return HOURLY_LISTINGS.read(spark, output_path)
 
 
 def start_market_windows(

@@ -225,6 +225,23 @@ def test_a_repeated_batch_is_harmless(spark, awkward_folder, tmp_path, crash_aft
     assert_matches_sql(read(spark, output), awkward_folder, definition)
 
 
+def test_hourly_counts_live_in_sparks_state_and_take_late_rows_once(spark, tmp_path):
+    source, output = str(tmp_path / "listings"), str(tmp_path / "output")
+    # The listings are made up for the test. The second delivery has a repeat and a very late row.
+    for sightings in ([(1, 0), (2, 40)], [(1, 0), (3, 0)]):
+        rows = [(obs_id, None, "RTX 4060", "/p/1", "90", at(days=day)) for obs_id, day in sightings]
+        deliver(tmp_path, "listings", rows)
+        query = summaries.start_hourly_listings(spark, source, output)
+        query.awaitTermination()
+
+    held = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
+    assert held == {"dedupe": 3, "stateStoreSave": 2}
+    ledger, results = Ledger(spark, output), summaries.HOURLY_LISTINGS
+    assert_rows(ledger.read(results.final).select("n_listings"), [(1,)])
+    assert_rows(ledger.read(results.corrections).select("n_listings", "change"), [(1, -1), (2, 1)])
+    assert_rows(summaries.read_hourly_listings(spark, output).select("n_listings"), [(1,), (2,)])
+
+
 def test_an_alert_is_final_behind_the_mark_and_corrected_by_a_later_row(spark, tmp_path):
     source, output = str(tmp_path / "listings"), str(tmp_path / "output")
     results = alerts.PRICE_DROPS.results

@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from pricetrail.plans.skew import fan_out
@@ -22,23 +18,23 @@ _CARD = "card_no int, product_name string, link string, price_text string"
 
 
 def with_cards(pages: DataFrame) -> DataFrame:
-    """Replace each page's ``url`` and ``html`` by the array ``cards``, which may be empty."""
-    spark_type = ArrayType(StructType.fromDDL(_CARD))
-    arrow_type = to_arrow_type(spark_type)
+    """Replace each page's ``url`` and ``html`` by the array ``cards``, which may be empty.
+
+    Arrow would hand a worker ten thousand whole pages at once; a plain UDF gets a hundred.
+    """
+    reader = CardReader()
 
-    @F.arrow_udf(spark_type)
-    def page_cards(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        reader = CardReader()
-        for urls, htmls in batches:
-            pairs = zip(urls.to_pylist(), htmls.to_pylist())
-            yield pa.array([list(reader.read(url, html or "")) for url, html in pairs], arrow_type)
+    @F.udf(returnType=ArrayType(StructType.fromDDL(_CARD)), useArrow=False)
+    def page_cards(url: str, html: str | None) -> list[tuple]:
+        return list(reader.read(url, html or ""))
 
     return fan_out(pages).withColumn("cards", page_cards("url", "html")).drop("url", "html")
 
 
 def extract_listings(pages: DataFrame) -> DataFrame:
     """One raw listing per product card with a name; ``card_no`` counts all cards of its page."""
-    listings = with_cards(pages).select("page_id", "target", "fetched_at", F.inline("cards"))
-    return listings.select(
+    # After a plain inline, Spark would add a filter that reads every page in a second worker.
+    listings = with_cards(pages).select("page_id", "target", "fetched_at", F.inline_outer("cards"))
+    return listings.where(F.col("card_no").isNotNull()).select(
         "page_id", "card_no", "target", "product_name", "link", "price_text", "fetched_at"
     )

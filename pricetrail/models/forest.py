@@ -16,10 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.functions.titles import FEATURES
+from pricetrail.models.tallied_trees import fit_tallied
 from pricetrail.models.training import SEED, NoTrainingDataError, encoding_stages, with_holdout
 from pricetrail.plans.scratch import materialize_measured
 from pricetrail.plans.skew import lookup
 
+# MLlib walks every product through every tree at every level, which only a small catalog affords.
+MAX_UNTALLIED_ROWS = 20_000
 _MIN_ROWS_PER_TASK = 500
 _MAX_ROWS_PER_TASK = 200_000
 # Enough thresholds to tell apart every memory size in use.
@@ -54,11 +57,6 @@ class Forest:
         if not measured["n_rows"]:
             raise NoTrainingDataError("no priced products to fit the price model on")
         encoding = Pipeline(stages=encoding_stages()).fit(rows)
-        # Resampling follows the layout of the rows, so a fixed layout makes the fit repeatable.
-        n_tasks = _n_tasks(measured["n_rows"])
-        rows = rows.repartition(n_tasks, "product_id").sortWithinPartitions("product_id")
-        # One-hot slots split the same as plain numbers, which need no least number of rows.
-        encoded = encoding.transform(rows).withMetadata("features", {})
         trees = RandomForestRegressor(
             labelCol="price",
             predictionCol="mean_of_trees",
@@ -68,13 +66,24 @@ class Forest:
             seed=self.seed,
             featureSubsetStrategy="all",
         )
+        grow = fit_tallied if measured["n_rows"] > MAX_UNTALLIED_ROWS else _fit_row_by_row
+        grown = grow(trees, rows, encoding, _n_tasks(measured["n_rows"]))
         in_range = f"least(greatest(mean_of_trees, {measured['low']}), {measured['high']})"
         clamp = SQLTransformer(statement=f"SELECT *, {in_range} AS predicted_price FROM __THIS__")
-        return PipelineModel([*encoding.stages, trees.fit(encoded), clamp])
+        return PipelineModel([*encoding.stages, grown, clamp])
+
+
+def _fit_row_by_row(
+    trees: RandomForestRegressor, rows: DataFrame, encoding: Transformer, n_tasks: int
+) -> RandomForestRegressionModel:
+    # Resampling follows the layout of the rows, so a fixed layout makes the fit repeatable.
+    rows = rows.repartition(n_tasks, "product_id").sortWithinPartitions("product_id")
+    # One-hot slots split the same as plain numbers, which need no least number of rows.
+    return trees.fit(encoding.transform(rows).withMetadata("features", {}))
 
 
 def _n_tasks(n_rows: int) -> int:
-    """Every task gets the trees at every level, so tasks grow in size as well as in number."""
+    """Every task sends sums for all the trees, so tasks grow in size as well as in number."""
     return math.ceil(max(math.sqrt(n_rows / _MIN_ROWS_PER_TASK), n_rows / _MAX_ROWS_PER_TASK))
 
 

@@ -17,11 +17,14 @@ from pricetrail.plans.asof import aggregate_up_to
 from pricetrail.plans.crossing import next_at_or_below
 from pricetrail.plans.intervals import TimeGrid
 from pricetrail.plans.scratch import materialize
-from pricetrail.plans.skew import HotKeys, KeyFilter, fan_out, lookup
+from pricetrail.plans.skew import HotKeys, KeyFilter, fan_out, lookup, tasks_for
 from pricetrail.plans.timeline import running_min, running_sum
 
 WATCH_FOR = DAY
 
+# A listing is repeated for every facet and level of the time grid before it is tallied.
+LISTINGS_PER_TASK = 50_000
+
 
 def first_hits(requests: DataFrame, products: DataFrame, history: DataFrame) -> DataFrame:
     """Per request, taken as a standing alert: the first later observation that fits it, if any.
@@ -68,7 +71,7 @@ def following_hits(
     """
     grid = TimeGrid.fitting(requests, "requested_at")
     start, seen = grid.at_or_before("requested_at"), grid.at_or_before("parsed_at")
-    first_seen, last_seen = sightings.agg(F.min(seen), F.max(seen)).first()
+    first_seen, last_seen, n_rows = sightings.agg(F.min(seen), F.max(seen), F.count("*")).first()
     spans = with_facet(requests).select(
         "request_id",
         "requested_at",
@@ -81,8 +84,11 @@ def following_hits(
     probes = grid.cover(spans.where(overlaps))
 
     cell = ["facet", "cell"]
+    # Neighbours in time share their cells, so a task that holds them can tally most of its rows.
+    n_tasks = tasks_for(sightings.sparkSession, n_rows, LISTINGS_PER_TASK)
+    stretches = sightings.repartitionByRange(n_tasks, *OBSERVATION_ORDER)
     tallies = (
-        per_facet(Facets(requests).match(fan_out(sightings)))
+        per_facet(Facets(requests).match(stretches))
         .withColumn("cell", F.explode(grid.cells_around(seen)))
         .transform(KeyFilter(probes, cell))
         .groupBy(*cell, "price")

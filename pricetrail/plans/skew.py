@@ -26,6 +26,7 @@ MAX_SLICES = 16_384
 MAX_FILTER_KEYS = 4_000_000
 
 _SAMPLES_PER_SLICE = 64
+_MAX_TASKS = 100_000
 _SEED = 17
 
 
@@ -38,6 +39,12 @@ def sampled_share(spark: SparkSession) -> float:
     return min(1.0, _SAMPLES_PER_SLICE / slice_rows(spark))
 
 
+def tasks_for(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """Enough tasks to keep each to its number of rows, and to give every core some of the work."""
+    busy = min(spark.sparkContext.defaultParallelism, n_rows // slice_rows(spark) + 1)
+    return min(max(busy, math.ceil(n_rows / rows_per_task)), _MAX_TASKS)
+
+
 def thin_sample(rows: DataFrame) -> DataFrame:
     """A few dozen rows for each slice of the table."""
     return rows.sample(sampled_share(rows.sparkSession), _SEED)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, RegexTokenizer, SQLTransformer
 from pyspark.ml.regression import LinearRegression
@@ -9,11 +11,14 @@ from pyspark.sql import DataFrame
 
 from pricetrail.functions.prices import MAX_PLAUSIBLE_PRICE
 from pricetrail.models.training import NoTrainingDataError, encoding_stages
+from pricetrail.plans.scratch import materialize
 
 # A word in fewer titles, such as an article number, could only memorise their prices.
 MIN_TITLES_PER_WORD = 3
 # Words are hashed to this many codes. That bounds the model without leaving any word out of it.
 WORD_CODES = 1 << 22
+# At every step of the fit each task sends a number for every word, so tasks are few and large.
+_TITLES_PER_TASK = 250_000
 
 # The chip and its memory together count as one more word, as their effects do not simply add up.
 _PREPARE = """
@@ -39,18 +44,25 @@ def fit_title_words(
     ``offers`` have ``product_name``, the features and a positive price. The pipeline holds the
     word codes, ignores those it has not met and gives ``predicted_price`` in roubles.
     """
-    n_titles = offers.limit(MIN_TITLES_PER_WORD).count()
+    n_titles = offers.count()
     if not n_titles:
         raise NoTrainingDataError("no priced products to fit the title model on")
+    least = min(n_titles, MIN_TITLES_PER_WORD)
     stages = [
         SQLTransformer(statement=_PREPARE),
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"(?U)\s+"),
         SQLTransformer(statement=_TO_CODES.format(n_codes)),
         CountVectorizer(
-            inputCol="codes", outputCol="word_slots", minDF=n_titles, vocabSize=n_codes, binary=True
+            inputCol="codes", outputCol="word_slots", minDF=least, vocabSize=n_codes, binary=True
         ),
         *encoding_stages(("is_ti", "log_vram", "word_slots")),
-        LinearRegression(labelCol="log_price", predictionCol="log_prediction", regParam=shrinkage),
-        SQLTransformer(statement=_TO_PRICE),
     ]
-    return Pipeline(stages=stages).fit(offers.selectExpr("*", "ln(price) AS log_price"))
+    encoding = Pipeline(stages=stages).fit(offers)
+    encoded = encoding.transform(offers).selectExpr("features", "ln(price) AS log_price")
+    # Lineage and slot names both hold the vocabulary, which would travel with every step's tasks.
+    bare = encoded.withMetadata("features", {})
+    bare = materialize(bare.repartition(math.ceil(n_titles / _TITLES_PER_TASK)))
+    ridge = LinearRegression(
+        labelCol="log_price", predictionCol="log_prediction", regParam=shrinkage
+    )
+    return PipelineModel([*encoding.stages, ridge.fit(bare), SQLTransformer(statement=_TO_PRICE)])

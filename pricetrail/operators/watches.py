@@ -14,7 +14,7 @@ from pricetrail.functions.clock import DAY
 from pricetrail.operators.facets import Facets, per_facet, with_facet
 from pricetrail.operators.offers import OBSERVATION_ORDER, priced
 from pricetrail.plans.asof import aggregate_up_to
-from pricetrail.plans.crossing import next_at_or_below
+from pricetrail.plans.crossing import dealt_by_block, next_at_or_below
 from pricetrail.plans.intervals import TimeGrid
 from pricetrail.plans.scratch import materialize
 from pricetrail.plans.skew import HotKeys, KeyFilter, fan_out, lookup, tasks_for
@@ -22,6 +22,8 @@ from pricetrail.plans.timeline import running_min, running_sum
 
 WATCH_FOR = DAY
 
+# Spark sizes tasks by the bytes that they read, but these repeat each row for all of its facets.
+OBSERVATIONS_PER_TASK = 250_000
 # A listing is repeated for every facet and level of the time grid before it is tallied.
 LISTINGS_PER_TASK = 50_000
 
@@ -38,7 +40,7 @@ def first_hits(requests: DataFrame, products: DataFrame, history: DataFrame) ->
     tick = grid.clamped_at_or_after("parsed_at")
     later = priced(history).withColumn("tick", tick).where(F.col("tick") > 0)
     hot_products = HotKeys.find(history, ["product_id"])
-    sightings = per_facet(hot_products.join(fan_out(later), matched, ["obs_id"]))
+    sightings = hot_products.join(fan_out(later), matched, ["obs_id"])
 
     watches = with_facet(requests).select(
         "request_id",
@@ -46,12 +48,15 @@ def first_hits(requests: DataFrame, products: DataFrame, history: DataFrame) ->
         grid.at_or_before("requested_at").alias("tick"),
         F.col("max_price").alias("bound"),
     )
-    lows = sightings.select("facet", "tick", F.col("price").alias("value"))
+    n_tasks = tasks_for(history.sparkSession, history.count(), OBSERVATIONS_PER_TASK)
+    dealt = dealt_by_block(sightings, later, ["obs_id"], n_tasks)
+    lows = per_facet(dealt).select("facet", "_block", "tick", F.col("price").alias("value"))
     triggered = materialize(next_at_or_below(watches, lows, ["facet"], grid.n_ticks))
 
     moment = ["facet", "tick"]
     candidates = (
-        sightings.transform(KeyFilter(triggered, moment))
+        per_facet(sightings)
+        .transform(KeyFilter(triggered, moment))
         .groupBy(*moment, F.col("price").alias("bound"))
         .agg(F.min(F.struct(*OBSERVATION_ORDER, "product_id", "price")).alias("candidate"))
     )

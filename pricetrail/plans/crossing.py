@@ -15,11 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.plans.scratch import materialize
-from pricetrail.plans.skew import lookup
+from pricetrail.plans.skew import HotKeys, lookup
 
 _BITS = 8
 
 
+def dealt_by_block(
+    rows: DataFrame, sample: DataFrame, spread_by: Sequence[str], n_tasks: int
+) -> DataFrame:
+    """Add ``_block`` and give each task whole blocks of ticks, but for those hot in ``sample``.
+
+    A series that is made of these rows, and keeps that column, is rolled up where it lies.
+    """
+    block = F.shiftright("tick", _BITS)
+    hot = HotKeys.find(sample.withColumn("_block", block), ["_block"])
+    salt = [F.pmod(F.xxhash64(*spread_by), hot.n_slices)] if hot else []
+    return rows.withColumn("_block", block).repartition(n_tasks, "_block", *salt)
+
+
 def next_at_or_below(
     probes: DataFrame, series: DataFrame, keys: Sequence[str], last_tick: int
 ) -> DataFrame:
@@ -29,14 +42,17 @@ def next_at_or_below(
     nothing are dropped.
     """
     levels = []
-    lows = series.groupBy(*keys, "tick").agg(F.min("value").alias("value"))
+    if "_block" not in series.columns:
+        series = series.withColumn("_block", F.shiftright("tick", _BITS))
+    lows = series.groupBy(*keys, "_block", "tick").agg(F.min("value").alias("value"))
     for _ in range(max(1, math.ceil(last_tick.bit_length() / _BITS))):
-        blocks = lows.groupBy(*keys, F.shiftright("tick", _BITS).alias("_block")).agg(
+        blocks = lows.groupBy(*keys, "_block").agg(
             F.collect_list(F.struct("tick", "value")).alias("_parts"), F.min("value").alias("value")
         )
         blocks = materialize(blocks)
         levels.append(blocks.drop("value"))
         lows = blocks.select(*keys, F.col("_block").alias("tick"), "value")
+        lows = lows.withColumn("_block", F.shiftright("tick", _BITS))
 
     found = probes.withColumn("_block", F.lit(0).cast("bigint"))
     for level, blocks in reversed(list(enumerate(levels))):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.operators import watches
 from pricetrail.plans.constants import small_table
+from pricetrail.sources.tables import PRICE_HISTORY, PRODUCTS
 from tests.compare import assert_rows
 from tests.samples import at
 
@@ -37,3 +38,18 @@ def test_listings_are_tallied_in_tasks_of_bounded_size(spark, monkeypatch, large
     hits = watches.following_hits(requests, small_table(spark, rows, columns))
     assert_rows(hits.select("request_id", "n_hits", "obs_id", "price"), [(1, 300, 999, 1)])
     assert largest_task() <= 100
+
+
+@pytest.mark.parametrize("last_request", [at(days=9), at()])
+def test_first_hits_are_sought_in_tasks_of_bounded_size(
+    spark, monkeypatch, largest_task, last_request
+):
+    monkeypatch.setattr(watches, "OBSERVATIONS_PER_TASK", 50, raising=False)
+    rows = [(n, 1, 1_000 - n, at(minutes=5 * n + 5)) for n in range(1_000)]
+    hits = watches.first_hits(
+        small_table(spark, [(1, at(), 300, "msi", ""), (2, last_request, 0, "", "")], REQUEST),
+        small_table(spark, [(1, "MSI 8", "/p/1")], PRODUCTS.columns),
+        small_table(spark, rows, PRICE_HISTORY.columns),
+    )
+    assert_rows(hits.select("request_id", "obs_id", "price"), [(1, 700, 300), (2, None, None)])
+    assert largest_task() <= 150

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetrail.functions.titles import with_title_features
-from pricetrail.jobs.loading import load_listings
+from pricetrail.jobs.loading import load_saved
 from pricetrail.models.forest import Forest, score
 from pricetrail.models.registry import NewestModel, SavedModel, load_model, save_model, saved_rules
 from pricetrail.models.training import NoTrainingDataError, training_set
@@ -20,6 +20,7 @@ from pricetrail.plans.scratch import materialize
 from pricetrail.sources.ledger import Ledger
 from pricetrail.sources.store import Store
 from pricetrail.sources.tables import LISTINGS, PRICE_HISTORY, Table
+from pricetrail.streaming.following import LatestPrices
 from pricetrail.streaming.running import Pace, checkpoint_in
 
 log = logging.getLogger(__name__)
@@ -32,17 +33,17 @@ APPRAISALS = Table(
 )
 
 
-def _appraise(listings: DataFrame, model: SavedModel | None, output: Ledger) -> None:
-    """Record each priced listing once. Without a model, it gets version 0 and no fair price.
+def _appraise(kept: DataFrame, model: SavedModel | None, output: Ledger) -> None:
+    """Record each saved price once. Without a model, it gets version 0 and no fair price.
 
     Repeats are equal in time too, so appraisals older than the batch need not be read.
     """
-    prices = priced(saved(listings))
+    prices = priced(kept)
     if model:
         prices = with_title_features(prices, rules=model.rules)
     prices = prices.drop("product_name").distinct()
     if output.parts(APPRAISALS.name):
-        earliest = listings.agg(F.min(F.unix_micros("parsed_at"))).first()[0]
+        earliest = kept.agg(F.min(F.unix_micros("parsed_at"))).first()[0]
         prices = prices.join(output.read(APPRAISALS, earliest), "obs_id", "anti")
     if model:
         scored = score(materialize(prices), model.pipeline)
@@ -59,7 +60,7 @@ def start_deal_alerts(
     model = load_model(spark, model_path)
 
     def handle(batch: DataFrame, _: int) -> None:
-        _appraise(batch, model, Ledger(batch.sparkSession, output_path))
+        _appraise(saved(batch), model, Ledger(batch.sparkSession, output_path))
 
     listings = pace.read(spark, LISTINGS, feed_path)
     return pace.for_each_batch(listings, handle, checkpoint_in(output_path, APPRAISALS.name))
@@ -85,9 +86,9 @@ def start_scoring(
     model = NewestModel(model_path)
 
     def handle(batch: DataFrame, _: int) -> None:
-        session = batch.sparkSession
-        _appraise(batch, model.get(session), Ledger(session, output_path))
-        load_listings(Store.open(session, store_path), batch)
+        session, kept = batch.sparkSession, materialize(saved(batch))
+        _appraise(kept, model.get(session), Ledger(session, output_path))
+        load_saved(Store.open(session, store_path), kept)
 
     listings = pace.read(spark, LISTINGS, feed_path)
     return pace.for_each_batch(listings, handle, checkpoint_in(output_path, "scoring"))
@@ -102,6 +103,7 @@ def start_retraining(
     forest: Forest = Forest(),
 ) -> StreamingQuery:
     """Follow the store's commits, and save a new model whenever it has gained enough prices."""
+    latest = LatestPrices()
 
     def handle(commits: DataFrame, _: int) -> None:
         session = commits.sparkSession
@@ -111,7 +113,7 @@ def start_retraining(
             return
         rules = saved_rules(models)
         try:
-            model = forest.fit(training_set(*store.tables(), rules))
+            model = forest.fit(training_set(store.products(), latest.get(store), rules))
         except NoTrainingDataError:
             log.info("%s has no priced product yet; training waits for one", store_path)
             return

@@ -12,10 +12,13 @@ from pricetrail.operators.history import product_timeline
 from pricetrail.operators.offers import OBSERVATION_ORDER, priced
 from pricetrail.plans.ranking import top
 from pricetrail.plans.scratch import materialize, materialize_measured
+from pricetrail.plans.skew import KeyFilter
 from pricetrail.plans.timeline import Timeline, min_before, previous, running_min
 
 DISCOUNTS_SHOWN = 5
 RECENT = timedelta(days=30)
+# How many products are searched first for the largest drops. Any number gives the same result.
+FIRST_SEARCHED = 1_000
 
 _SHOWN = ("product_id", "obs_id", "product_name", "old_price", "current_price", "discount", "link")
 
@@ -49,8 +52,30 @@ def _largest_first() -> list[Column | str]:
 def top_discounts(
     products: DataFrame, history: DataFrame, limit: int = DISCOUNTS_SHOWN
 ) -> DataFrame:
-    """The largest drops that catalog products ever had; a product may appear several times."""
-    return top(_catalogued_drops(products, history).select(*_SHOWN), _largest_first(), limit)
+    """The largest drops that catalog products ever had; a product may appear several times.
+
+    No drop exceeds the span of its product's prices, which needs no sorting. The drops of the
+    widest spans set a bar, and only products whose span reaches it have their prices put in order.
+    """
+
+    def largest(catalog: DataFrame, observations: DataFrame) -> DataFrame:
+        drops = _catalogued_drops(catalog, observations)
+        return top(drops.select(*_SHOWN), _largest_first(), limit)
+
+    span = F.max("price").cast("decimal(20,0)") - F.min("price")
+    spans = history.groupBy("product_id").agg(span.alias("span")).where("span > 0")
+    spans = materialize(spans.join(products, "product_id", "semi"))
+    widest = spans.orderBy(F.desc("span"), "product_id").limit(FIRST_SEARCHED)
+    first = KeyFilter(widest, ["product_id"])
+    leaders, measured = materialize_measured(
+        largest(first(products), materialize(first(history))), least=F.min("discount")
+    )
+    bar = measured["least"] if measured["n_rows"] == limit else 0
+    contenders = spans.where(F.col("span") >= bar)
+    if contenders.count() <= FIRST_SEARCHED:
+        return leaders
+    contending = KeyFilter(contenders, ["product_id"])
+    return largest(contending(products), contending(history))
 
 
 def top_discounts_over_time(

@@ -20,6 +20,7 @@ from pricetrail.plans.ranking import last_per_key
 from pricetrail.sources.ledger import Ledger, Part
 from pricetrail.sources.store import Store
 from pricetrail.sources.tables import INTERACTIONS, Table
+from pricetrail.streaming.following import LatestPrices
 from pricetrail.streaming.loading import start_listing_ingest
 from pricetrail.streaming.results import Results, signed
 from pricetrail.streaming.revising import Replaying
@@ -66,7 +67,7 @@ class _Desk:
 
     def __init__(self, store_path: str, model_path: str, replies_path: str, pace: Pace):
         self._store_path, self._replies_path, self._pace = store_path, replies_path, pace
-        self._model = NewestModel(model_path)
+        self._model, self._latest = NewestModel(model_path), LatestPrices()
         self._versions: tuple[int, int | None] | None = None
         self._answers: replies.Answers | None = None
 
@@ -108,7 +109,8 @@ class _Desk:
             "discounts": replies.ranking_lines(drops),
             "ai": deal_lines,
         }
-        self._answers, self._versions = replies.Answers(latest_offers(*tables), fixed), versions
+        offers = latest_offers(store.products(), self._latest.get(store))
+        self._answers, self._versions = replies.Answers(offers, fixed), versions
         return self._answers
 
 

@@ -40,13 +40,16 @@ def train_price_model(
     forest: Forest = Forest(),
     max_price: int | None = None,
     rules: TitleRules = TitleRules(),
+    latest: DataFrame | None = None,
 ) -> TrainedModel:
     """Measure the holdout error, refit on all products and save that model, whatever the error.
 
     Every latest price counts, unless ``max_price`` leaves out those that must be misreadings. The
     title rules are saved with the model, and whatever scores with it reads titles by them.
+    Given the store's ``latest`` prices, it does not read the history for them.
     """
-    training = training_set(*Store.open(spark, store_path).tables(), rules)
+    products, history = Store.open(spark, store_path).tables()
+    training = training_set(products, history if latest is None else latest, rules)
     if max_price is not None:
         training = training.where(F.col("price") <= max_price)
     trained = train(training, forest)
@@ -86,22 +89,31 @@ def tune_price_model(
     return errors
 
 
-def score_catalog(spark: SparkSession, store_path: str, model_path: str) -> DataFrame:
+def score_catalog(
+    spark: SparkSession, store_path: str, model_path: str, latest: DataFrame | None = None
+) -> DataFrame:
     """Every product's features, latest price if it has one, and fair price by the saved model.
 
     A product is ``reclassified`` if the model's title rules read it otherwise than the usual ones.
+    Given the store's ``latest`` prices, it does not read the history for them.
     """
     model = load_model(spark, model_path)
     products, history = Store.open(spark, store_path).tables()
-    kind = F.struct("brand", "series")
-    usual = with_title_features(products).withColumn("usual", kind)
-    described = with_title_features(usual, rules=model.rules).select(
-        "product_id", *FEATURES, (kind != F.col("usual")).alias("reclassified")
-    )
-    scored = score(described, model.pipeline).join(latest_prices(history), "product_id", "left")
+    described = materialize(_classified(products, model.rules))
+    prices = latest_prices(history) if latest is None else latest
+    scored = score(described, model.pipeline).join(prices, "product_id", "left")
     return scored.select(*described.columns, "price", "predicted_price")
 
 
+def _classified(products: DataFrame, rules: TitleRules) -> DataFrame:
+    """Title features by ``rules``, and whether the usual rules give another brand or series."""
+    kind = F.struct("brand", "series")
+    described = with_title_features(products).withColumn("usual", kind)
+    if rules != TitleRules():
+        described = with_title_features(described, rules=rules)
+    return described.select("product_id", *FEATURES, (kind != F.col("usual")).alias("reclassified"))
+
+
 def retarget(
     spark: SparkSession,
     store_path: str,
@@ -110,8 +122,9 @@ def retarget(
     forest: Forest = Forest(),
 ) -> DataFrame:
     """Track other brands and chips: retrain under the rules and score the catalog anew."""
-    train_price_model(spark, store_path, model_path, forest, rules=rules)
-    return score_catalog(spark, store_path, model_path)
+    latest = materialize(latest_prices(Store.open(spark, store_path).history()))
+    train_price_model(spark, store_path, model_path, forest, rules=rules, latest=latest)
+    return score_catalog(spark, store_path, model_path, latest)
 
 
 def train_title_word_model(spark: SparkSession, store_path: str, model_path: str) -> DataFrame:

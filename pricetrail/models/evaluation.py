@@ -94,11 +94,10 @@ def backtest(
     """For cutoffs 1 to ``n_weeks`` weeks ago: fit on what was known then, test on the next week."""
     spark = history.sparkSession
     now = history.agg(F.max(F.unix_micros("parsed_at"))).first()[0] or 0
-    # One pass serves all cutoffs: a last price per recent week, and one for all the time before.
-    weeks_ago = F.least(F.floor((now - F.unix_micros("parsed_at")) / micros(WEEK)), F.lit(n_weeks))
-    dated = history.where(is_plausible()).withColumn("weeks_ago", weeks_ago)
-    weekly = last_per_key(dated, ["product_id", "weeks_ago"], OBSERVATION_ORDER).join(
-        with_title_features(products).select("product_id", *FEATURES), "product_id"
+    weekly = (
+        _weekly_closes(history.where(is_plausible()), now, n_weeks)
+        .join(with_title_features(products).select("product_id", *FEATURES), "product_id")
+        .select("product_id", F.inline("closes"), *FEATURES)
     )
     weekly, measured = materialize_measured(weekly, weeks=F.collect_set("weeks_ago"))
 
@@ -120,6 +119,19 @@ def backtest(
     return report.withColumn("cutoff", F.timestamp_micros("cutoff"))
 
 
+def _weekly_closes(prices: DataFrame, now: int, n_weeks: int) -> DataFrame:
+    """Each product's ``closes``: its last price of each recent week, and of all the time before.
+
+    One pass serves all cutoffs. Grouping by the product alone sorts the history by a single number,
+    which is much faster than by product and week, and shuffles one row per product and task.
+    """
+    weeks_ago = F.least(F.floor((now - F.unix_micros("parsed_at")) / micros(WEEK)), F.lit(n_weeks))
+    close = F.struct(*OBSERVATION_ORDER, "weeks_ago", "price")
+    closes = [F.max(F.when(F.col("weeks_ago") == week, close)) for week in range(n_weeks + 1)]
+    by_product = prices.withColumn("weeks_ago", weeks_ago).groupBy("product_id")
+    return by_product.agg(F.array_compact(F.array(*closes)).alias("closes"))
+
+
 def feature_importance(training: DataFrame, model: PipelineModel) -> DataFrame:
     """Each feature's share of the squared error that the forest's splits remove."""
     indexer, trees = model.stages[0], trees_of(model)

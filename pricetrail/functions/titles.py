@@ -47,7 +47,9 @@ def series(title: Column, tracked: Sequence[str] = SERIES) -> Column:
 
 def memory_gb(title: Column) -> Column:
     """The first number that is followed by the memory unit."""
-    digits = F.regexp_extract(title, rf"(?U)(?<![0-9])([0-9]++)\s*+{MEMORY_UNIT}", 1)
+    # No match must give null: try_cast throws and catches an exception for every empty string.
+    number = r"[0-9](?<![0-9]{2})[0-9]*+"
+    digits = F.regexp_substr(title, F.lit(rf"(?U){number}(?=\s*+{MEMORY_UNIT})"))
     return F.coalesce(digits.try_cast("int"), F.lit(USUAL_MEMORY_GB))
 
 

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql.classic.column import Column
 
 from pricetrail.plans.skew import SLICE_ROWS_SETTING
 from pricetrail.session import build_session
@@ -63,3 +64,9 @@ def tiny_slices(spark):
     spark.conf.set(SLICE_ROWS_SETTING, "12")
     yield
     spark.conf.unset(SLICE_ROWS_SETTING)
+
+
+@pytest.fixture
+def strict_casts(monkeypatch):
+    """Let out the exceptions that ``try_cast`` catches, each of which costs more than many rows."""
+    monkeypatch.setattr(Column, "try_cast", Column.cast)

@@ -17,7 +17,9 @@ def parse_price(text: Column | str) -> Column:
     The currency sign and plain spaces may stand anywhere, other white space only at the ends.
     """
     bare = F.replace(F.replace(text, F.lit(CURRENCY_SIGN)), F.lit(" "))
-    return F.regexp_extract(bare, r"(?U)\A\s*+([0-9]++)\s*+\z", 1).try_cast("bigint")
+    digits = F.regexp_extract(bare, r"(?U)\A\s*+([0-9]++)\s*+\z", 1)
+    # No match must give null: try_cast throws and catches an exception for every empty string.
+    return F.nullif(digits, F.lit("")).try_cast("bigint")
 
 
 def is_plausible(price: str = "price") -> Column:

@@ -69,9 +69,11 @@ def refit_price_model(
     model_path: str,
     forest: Forest = Forest(),
     rules: TitleRules = TitleRules(),
+    latest: DataFrame | None = None,
 ) -> int:
     """Save the same model as ``train_price_model`` without the trial fit; returns its version."""
-    model = forest.fit(training_set(*Store.open(spark, store_path).tables(), rules))
+    products, history = Store.open(spark, store_path).tables()
+    model = forest.fit(training_set(products, history if latest is None else latest, rules))
     return save_model(spark, model, model_path, rules, holdout_mae=None)
 
 
@@ -114,6 +116,15 @@ def _classified(products: DataFrame, rules: TitleRules) -> DataFrame:
     return described.select("product_id", *FEATURES, (kind != F.col("usual")).alias("reclassified"))
 
 
+def refit_and_score(
+    spark: SparkSession, store_path: str, model_path: str, forest: Forest = Forest()
+) -> DataFrame:
+    """Save a new model and score the catalog by it, in one pass over the history."""
+    latest = materialize(latest_prices(Store.open(spark, store_path).history()))
+    refit_price_model(spark, store_path, model_path, forest, latest=latest)
+    return score_catalog(spark, store_path, model_path, latest)
+
+
 def retarget(
     spark: SparkSession,
     store_path: str,

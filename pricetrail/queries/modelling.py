@@ -77,7 +77,7 @@ def _saved_model(spark: SparkSession, folder: str) -> str:
 
 def score_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """A fair price for every product, priced or not, from the saved and reloaded model."""
-    return modelling.score_catalog(spark, folder, _saved_model(spark, folder)).drop("reclassified")
+    return modelling.refit_and_score(spark, folder, new_folder(spark, "model")).drop("reclassified")
 
 
 def retarget_monitor(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.jobs import modelling
 from pricetrail.models.forest import Forest
+from pricetrail.queries.modelling import score_catalog
 from pricetrail.sources.store import Store
 from tests.compare import assert_rows
 from tests.samples import at, write_folder
@@ -33,3 +34,25 @@ def test_each_title_is_read_once(spark, tmp_path, monkeypatch):
         ],
     )
     assert n_read.value == 2
+
+
+def test_the_fit_and_the_scoring_share_one_pass_over_the_history(spark, tmp_path, monkeypatch):
+    folder = write_folder(
+        tmp_path,
+        products=[(1, "MSI 4060 Ti 16 ГБ", "a"), (2, None, "b")],
+        price_history=[(1, 1, 800, at()), (2, 1, 900, at()), (3, 1, None, at(days=1))],
+    )
+    n_read, history = spark.sparkContext.accumulator(0), Store.history
+
+    @F.udf("boolean", useArrow=False)
+    def is_counted(_):
+        n_read.add(1)
+        return True
+
+    counted = is_counted.asNondeterministic()("obs_id")
+    monkeypatch.setattr(Store, "history", lambda store: history(store).where(counted))
+    assert_rows(
+        score_catalog(spark, folder),
+        [(1, "MSI", 1, 16, "4060", 900, 900.0), (2, "Other", 0, 8, "Unknown", None, 900.0)],
+    )
+    assert n_read.value == 3
